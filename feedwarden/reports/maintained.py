@@ -1,0 +1,71 @@
+"""Stored summaries of the stop predictions that are kept current from new arrivals, without rereading old ones."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedwarden.functions.clock import moment
+from feedwarden.functions.text import is_spaces, none_blank
+from feedwarden.reports import delays
+from feedwarden.schemas import PREDICTED_FIELDS, PREDICTION_ORDER, TRIPS, VISIT
+from feedwarden.sinks.merged_table import MergedTable
+
+
+def arrived_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The rows that were stored from `start` on and before `end`. None leaves that side open."""
+    if start is not None:
+        rows = rows.where(F.col("created_at") >= moment(start))
+    return rows if end is None else rows.where(F.col("created_at") < moment(end))
+
+
+def service_day() -> Column:
+    """The partition of a trip. Whatever does not look like a date shares one, so junk cannot multiply folders."""
+    start_date = F.col("start_date")
+    return F.when(start_date.rlike(r"\A20[0-9]{2}[01][0-9][0-3][0-9]\z"), start_date).otherwise("undated")
+
+
+class LatestPredictions:
+    """The newest prediction for each visit of a trip to a stop, and how often and since when it was predicted."""
+
+    _WINNER = ("trip_update_id", "route_id", "vehicle_id", *PREDICTED_FIELDS, "batch_time")
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        columns = {name: TRIPS.columns[name] for name in (*VISIT, *self._WINNER)}
+        columns |= {"first_seen": "timestamp_ntz", "report_count": "bigint", "service_day": "string"}
+        self._table = MergedTable(spark, f"{output_dir}/latest_predictions", columns, "service_day")
+
+    def merge(self, load: str, trips: DataFrame) -> None:
+        """Merge in a load of predictions. Poll time decides, so a late row never replaces a newer one."""
+        reports = trips.where(none_blank("trip_id", "stop_id")).withColumns(
+            {"first_seen": F.col("batch_time"), "report_count": F.lit(1), "service_day": service_day()}
+        )
+        winner = F.max_by(F.struct(*self._WINNER), F.struct(*PREDICTION_ORDER))
+        merges = [
+            *(winner[name].alias(name) for name in self._WINNER),
+            F.min("first_seen").alias("first_seen"),
+            F.sum("report_count").alias("report_count"),
+        ]
+        self._table.upsert(load, reports, VISIT, merges)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("service_day")
+
+
+class DailyRouteDelays:
+    """The delay figures per day and route."""
+
+    _KEYS = {"batch_date": "date", "route_id": "string"}
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        columns = self._KEYS | delays.total_columns()
+        self._table = MergedTable(spark, f"{output_dir}/daily_route_delays", columns, "batch_date")
+
+    def merge(self, load: str, trips: DataFrame) -> None:
+        """Add a load of predictions. A late row goes to the day of its poll."""
+        routed = trips.where(~is_spaces("route_id")).withColumn("batch_date", F.to_date("batch_time"))
+        keys = list(self._KEYS)
+        self._table.upsert(load, routed.groupBy(*keys).agg(*delays.totals()), keys, delays.merged_totals())
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*self._KEYS, *delays.figures())
