@@ -17,18 +17,13 @@ def reporting_views(tables: Mapping[Table, DataFrame], as_of: datetime | None =
     """The views by name. Without `as_of`, freshness is measured at the moment a view is queried."""
     batches, checks, snapshots, predictions = (tables[table] for table in (LEDGER, CHECKS, TRAINS, TRIPS))
     return {
-        "ingestion_batch_summary": ledger.batch_summary(batches),
-        "combined_batch_monitor": ledger.batch_monitor(batches),
-        "transit_batch_summary": ledger.transit_batch_monitor(batches),
+        **ledger.listings(batches),
         "batch_record_trend": ledger.ordered_batch_trend(batches),
-        "dashboard_combined_batch_trend": ledger.batch_trend(batches),
-        "dashboard_rail_batch_trend": ledger.rail_batch_trend(batches),
         "dashboard_overview_kpis": ledger.overview(batches),
         "dashboard_source_summary": ledger.feed_summary(batches),
         "latest_ingestion_freshness": freshness.latest_freshness(batches, as_of),
         "batch_volume_anomaly": volume.volume_anomalies(batches),
-        "quality_check_summary": health.check_summary(checks),
-        "transit_quality_summary": health.transit_check_summary(checks),
+        **health.listings(checks),
         "latest_quality_status": health.latest_checks(batches, checks),
         "batch_health_score": health.batch_health(batches, checks),
         "dashboard_quality_issue_summary": health.issue_summary(checks),
@@ -48,47 +43,53 @@ def reporting_views(tables: Mapping[Table, DataFrame], as_of: datetime | None =
     }
 
 
-def register(tables: Mapping[Table, DataFrame], as_of: datetime | None = None) -> dict[str, str]:
-    """Make the tables and their views answer SQL by name in this session. Returns the type of each name.
+def register(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Make the frames answer SQL by their names in this session, and return them."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return frames
 
-    A table's name and its views share one list of files. So the views show at once what `INSERT INTO <name>` adds,
-    and what another application added after `REFRESH TABLE <name>`.
-    """
-    objects = {"table": {table.name: rows for table, rows in tables.items()}, "view": reporting_views(tables, as_of)}
-    for frames in objects.values():
-        for name, frame in frames.items():
-            frame.createOrReplaceTempView(name)
-    return {name: object_type for object_type, frames in objects.items() for name in frames}
 
+def register_all(tables: Mapping[Table, DataFrame], as_of: datetime | None = None) -> dict[str, str]:
+    """Register the tables and their views. Returns for each name whether it is a `table` or a `view`.
 
-def create_tables(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database and those of the six tables that it lacks."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": location})
-    for table in STORED_TABLES:
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet"
-        spark.sql(statement, {"name": f"{database}.{table.name}"})
+    A table's name and its views share one list of files. So the views show at once what `INSERT INTO <name>` adds,
+    and what was added in any other way after `REFRESH TABLE <name>`.
+    """
+    table_names = register({table.name: rows for table, rows in tables.items()})
+    return dict.fromkeys(table_names, "table") | dict.fromkeys(register(reporting_views(tables, as_of)), "view")
 
 
-def set_up(
-    spark: SparkSession, database: str, location: str, rows: Mapping[Table, DataFrame], as_of: datetime | None = None
-) -> DataFrame:
-    """Create the tables, add the `rows` whose keys they lack, register all names, and return what each name holds."""
-    create_tables(spark, database, location)
+def load_tables(spark: SparkSession, database: str, output_dir: str, rows: Mapping[Table, DataFrame]) -> None:
+    """Create the database and those of the six tables that it lacks, and add the `rows` whose keys they lack."""
+    location = {"name": database, "path": f"{output_dir}/catalog"}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", location)
 
-    def add_missing(table: Table) -> None:
+    def load(table: Table) -> None:
         name = f"{database}.{table.name}"
-        rows[table].join(spark.table(name), table.key, "left_anti").select(*table.columns).write.insertInto(name)
-
-    run_together(spark, [partial(add_missing, table) for table in rows])
-    objects = register({table: spark.table(f"{database}.{table.name}") for table in STORED_TABLES}, as_of)
-    return stack(_describe(spark, name, object_type) for name, object_type in objects.items())
-
-
-def _describe(spark: SparkSession, name: str, object_type: str) -> DataFrame:
-    answer = spark.sql(f"SELECT * FROM {name}")
-    return answer.agg(
-        F.lit(name).alias("object_name"),
-        F.lit(object_type).alias("object_type"),
-        F.count("*").alias("row_count"),
-        F.lit(len(answer.columns)).alias("column_count"),
+        # With a location of its own, a table finds its rows again even if the session has no lasting metastore.
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet LOCATION :path"
+        spark.sql(statement, {"name": name, "path": f"{output_dir}/catalog/{table.folder}"})
+        if table in rows:
+            rows[table].join(spark.table(name), table.key, "left_anti").select(*table.columns).write.insertInto(name)
+
+    run_together(spark, [partial(load, table) for table in STORED_TABLES])
+
+
+def open_database(spark: SparkSession, database: str, as_of: datetime | None = None) -> dict[str, str]:
+    """Register the tables of a database that `load_tables` made, and their views."""
+    return register_all({table: spark.table(f"{database}.{table.name}") for table in STORED_TABLES}, as_of)
+
+
+def describe(spark: SparkSession, objects: Mapping[str, str]) -> DataFrame:
+    """The numbers of rows and columns that querying each registered name gives."""
+    answers = {name: spark.sql(f"SELECT * FROM {name}") for name in objects}
+    return stack(
+        answer.agg(
+            F.lit(name).alias("object_name"),
+            F.lit(objects[name]).alias("object_type"),
+            F.count("*").alias("row_count"),
+            F.lit(len(answer.columns)).alias("column_count"),
+        )
+        for name, answer in answers.items()
     )

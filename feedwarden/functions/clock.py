@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedwarden.functions.numbers import clamp
+
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
@@ -26,7 +28,7 @@ def moment(value: datetime) -> Column:
 
 def utc_now() -> Column:
     """The time at which the query runs."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), moment(EPOCH))
+    return from_epoch_micros(F.unix_micros(F.current_timestamp()))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -48,10 +50,17 @@ def epoch_seconds(time: Column | str) -> Column:
     return seconds_between(moment(EPOCH), time)
 
 
+def epoch_micros(time: Column) -> Column:
+    return ((time - moment(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))
+
+
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """The time of an epoch second. Feeds send wild values, so those beyond the calendar stop at its ends."""
-    clamped = F.least(F.greatest(seconds, F.lit(_EARLIEST_SECOND)), F.lit(_LATEST_SECOND))
-    return F.when(F.isnotnull(seconds), F.timestamp_add("SECOND", clamped, moment(EPOCH)))
+    return F.timestamp_add("SECOND", clamp(_column(seconds), _EARLIEST_SECOND, _LATEST_SECOND), moment(EPOCH))
 
 
 def time_slot(time: Column | str, seconds: int) -> Column:

@@ -1,4 +1,4 @@
-"""Number conversions that are rounded from the exact value, never from a binary approximation of it."""
+"""Limits and conversions of numbers. Rounding starts from the exact value, never from a binary approximation."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, or the limit that it lies beyond. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The ratio of two whole numbers, rounded half away from zero to two places: 201 / 200 gives 1.01."""
     return F.round(F.try_divide(numerator.cast("decimal(19,0)"), denominator), 2).cast("double")

@@ -10,7 +10,6 @@ from feedwarden.feeds.rail import COORDINATES, TAGS, read_train_fields
 from feedwarden.feeds.records import record_rows
 from feedwarden.functions.arrays import struct_of
 from feedwarden.ingest.kinds import RAIL
-from feedwarden.ingest.store import ARCHIVE_FOLDER
 from feedwarden.quality import checks
 from feedwarden.quality.checks import Check
 from feedwarden.session import run_together
@@ -66,7 +65,7 @@ def validate_train_polls(deliveries: DataFrame, output_dir: str) -> DataFrame:
         steps = [
             partial(export_csv, results, f"{output_dir}/checks"),
             partial(write_fields_csv, records, f"{output_dir}/records", {tag: column for column, tag in TAGS.items()}),
-            partial(PayloadArchive(spark, f"{output_dir}/{ARCHIVE_FOLDER}", RAIL.name).add, polls),
+            partial(PayloadArchive(spark, output_dir, RAIL.name).add, polls),
         ]
         return run_together(spark, steps)[0]
 
@@ -82,7 +81,7 @@ def export_raw_trains(deliveries: DataFrame, output_dir: str) -> DataFrame:
         records = record_rows(decoded, "poll_id", records="raw_records")
         steps = [
             partial(write_fields_csv, records, f"{output_dir}/raw_records"),
-            partial(PayloadArchive(spark, f"{output_dir}/{ARCHIVE_FOLDER}", RAIL.name).add, polls),
+            partial(PayloadArchive(spark, output_dir, RAIL.name).add, polls),
         ]
         run_together(spark, steps)
     return read_fields_csv(spark, f"{output_dir}/raw_records", {"poll_id": "bigint", "record_no": "int"})

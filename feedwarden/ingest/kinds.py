@@ -22,11 +22,6 @@ class FeedKind:
     read_records: Callable[[DataFrame], DataFrame]
     checks: Sequence[Check] = ()
 
-    @property
-    def tables(self) -> tuple[schemas.Table, ...]:
-        """The stored tables that a load of this kind adds to."""
-        return (schemas.LEDGER, self.record_table, *([schemas.CHECKS] if self.checks else []))
-
 
 RAIL = FeedKind("rail", schemas.RAIL_SOURCE, schemas.RAIL_POLLS, schemas.TRAINS, read_trains, RAIL_CHECKS)
 TRIP = FeedKind("trip", schemas.TRANSIT_SOURCE, schemas.TRIP_POLLS, schemas.TRIPS, read_stop_predictions, TRIP_CHECKS)

@@ -1,47 +1,48 @@
-"""The folder that the loaders fill: six Parquet tables, the raw archive and CSV copies.
+"""The folder that the loaders fill. It is a data folder like any other, so every report and stream can read it.
 
-    <table>/feed_kind=<kind>/load=<n>/batch_date=<day>/
-    csv/<table>/feed_kind=<kind>/load=<n>/
-    archive/feed_kind=<kind>/batch_date=<day>/
-    finished/<kind>/<n>
+    <table>.parquet/batch_date=<day>/load=<kind>-<n>/    the six tables
+    csv/<table>/batch_date=<day>/load=<kind>-<n>/        records and checks once more, for people
+    archive/feed_kind=<kind>/batch_date=<day>/           the raw payloads
+    loads/<kind>/<n>                                     one marker per load
 
-Each run of a loader is a load with its own sub-folder in every table. It becomes visible, in all tables at once,
-when its marker in `finished` is written. A load that stops before that keeps its number, so the next run writes over
-what it left. Kinds share no folder and can be loaded side by side, by one loader per kind.
+Parquet has no transaction across tables. So each run of a loader, a load, is written to `staging` first, counts from
+the moment its marker exists, and is then moved into the tables, the ledger last. A run that stops before the marker
+has stored nothing, and one that stops after it is completed by the next. Files in the tables never change.
+
+Kinds of feed share no file and can be loaded side by side, by one loader per kind.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.ingest.kinds import FEED_KINDS, FeedKind
 from feedwarden.operators.groups import stack
-from feedwarden.schemas import CHECKS, LEDGER, STORED_TABLES, Table, to_ddl
+from feedwarden.schemas import CHECKS, LEDGER, RECORD_TABLES, STORED_TABLES, Table
 from feedwarden.session import run_together
 from feedwarden.sinks import files
-from feedwarden.sinks.archive import PayloadArchive
+from feedwarden.sinks.csv_files import write_csv
 
 # The `feed_kind` of rows that were taken over from an earlier system instead of being loaded from polls.
 HISTORY = "history"
-ARCHIVE_FOLDER = "archive"
 
 
 @dataclass(frozen=True)
 class Load:
-    """A load that has begun. All ids from `first_free_id` up are unused by its kind and by the history."""
+    """One run of a loader. Neither its kind nor the history has used an id from `free_id` up."""
 
     feed_kind: str
     number: int
-    first_free_id: int
-
-    def folder(self, table: Table) -> str:
-        return f"{table.name}/feed_kind={self.feed_kind}/load={self.number}"
+    free_id: int
+    attempt: str
 
-    def csv_folder(self, table: Table) -> str:
-        return f"csv/{self.folder(table)}"
+    @property
+    def name(self) -> str:
+        return f"{self.feed_kind}-{self.number}"
 
 
 @dataclass(frozen=True)
@@ -49,57 +50,75 @@ class Store:
     spark: SparkSession
     root: str
 
-    def read(self, table: Table, kinds: Sequence[FeedKind] | None = None) -> DataFrame:
-        """The finished loads of a table, of all kinds and the history unless `kinds` narrows it down.
-
-        Beside the declared columns, rows have their `feed_kind`, `batch_date` and what traces them to their poll.
-        """
-        columns = _stored_columns(table)
-        names = [kind.name for kind in kinds] if kinds else [HISTORY, *(kind.name for kind in FEED_KINDS)]
-        parts = [files.no_rows(self.spark, {**columns, "feed_kind": "string"})]
-        for name in names:
-            folder = f"{self.root}/{table.name}/feed_kind={name}"
-            if files.exists(self.spark, folder) and (finished := self._finished_loads(name)):
-                loads = self.spark.read.schema(to_ddl({**columns, "load": "int"})).parquet(folder)
-                parts.append(loads.where(F.col("load") < finished).select(*columns, F.lit(name).alias("feed_kind")))
-        return stack(parts)
+    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
+        """A table, or some days of it, with the columns that trace each row to its poll."""
+        path, columns = f"{self.root}/{table.folder}", _stored_columns(table)
+        if days is None:
+            return files.read_if_written(self.spark, path, columns)
+        return files.read_partitions(self.spark, path, columns, "batch_date", days)
+
+    def count_loads(self, feed_kind: str) -> int:
+        return files.count_entries(self.spark, f"{self.root}/loads/{feed_kind}")
+
+    def begin(self, feed_kind: str) -> Load:
+        """Start the next load of a kind, after completing the one before in case it was interrupted."""
+        number = self.count_loads(feed_kind)
+        marker = files.read_marker(self.spark, self._marker(feed_kind, number - 1) if number else self._marker(HISTORY))
+        previous = Load(**json.loads(marker)) if marker else None
+        if previous:
+            self._publish(previous)
+        for table in STORED_TABLES:
+            files.make_folder(self.spark, f"{self.root}/{table.folder}")
+        return Load(feed_kind, number, previous.free_id if previous else 1, uuid.uuid4().hex)
+
+    def stage(self, load: Load, table: Table, rows: DataFrame) -> None:
+        dated = _with_day(rows)
+        present = [column for column in _stored_columns(table) if column in dated.columns]
+        dated.select(*present).write.partitionBy("batch_date").parquet(self._staged(load, table.folder))
 
-    def tables(self) -> dict[Table, DataFrame]:
-        """The six tables with just their declared columns, as the reports expect them."""
-        return {table: self.read(table).select(*table.columns) for table in STORED_TABLES}
+    def stage_csv(self, load: Load, table: Table, rows: DataFrame) -> None:
+        write_csv(_with_day(rows), self._staged(load, csv_folder(table)), "batch_date")
 
-    def archive(self, kind: FeedKind) -> PayloadArchive:
-        return PayloadArchive(self.spark, f"{self.root}/{ARCHIVE_FOLDER}", kind.name)
+    def commit(self, load: Load, next_free_id: int) -> None:
+        marker = json.dumps(asdict(replace(load, free_id=next_free_id)))
+        files.write_marker(self.spark, self._marker(load.feed_kind, load.number), marker)
+        self._publish(load)
 
     def adopt_history(self, history: Mapping[Table, DataFrame]) -> None:
         """Start the store from existing tables, whose rows keep their ids. Does nothing the second time."""
-        if self._finished_loads(HISTORY):
+        load = self.begin(HISTORY)
+        if load.number:
             return
-        if any(self._finished_loads(kind.name) for kind in FEED_KINDS):
+        if files.stored_partitions(self.spark, f"{self.root}/{LEDGER.folder}", "batch_date"):
             raise ValueError("History can only be adopted before the first load, or its ids could clash.")
-        load = Load(HISTORY, 0, 0)
-        keys = stack(rows.select(F.greatest(table.key, "batch_id").alias("id")) for table, rows in history.items())
-        writes = [partial(self.write, load, table, rows) for table, rows in history.items()]
-        highest, *_ = run_together(self.spark, [keys.agg(F.max("id")).first, *writes])
-        self.finish(load, next_free_id=max(highest[0] or 0, 0) + 1)
-
-    def begin(self, kind: FeedKind) -> Load:
-        number = self._finished_loads(kind.name)
-        previous = f"{kind.name}/{number - 1}" if number else f"{HISTORY}/0"
-        return Load(kind.name, number, int(files.read_marker(self.spark, f"{self.root}/finished/{previous}") or 1))
-
-    def write(self, load: Load, table: Table, rows: DataFrame) -> None:
-        dated = rows.withColumn("batch_date", F.to_date("batch_time"))
-        present = [column for column in _stored_columns(table) if column in dated.columns]
-        files.replace_folder(dated.select(*present), f"{self.root}/{load.folder(table)}", "batch_date")
+        ids = stack(rows.select(F.greatest(table.key, "batch_id").alias("id")) for table, rows in history.items())
+        writes = [partial(self.stage, load, table, rows) for table, rows in history.items()]
+        highest, *_ = run_together(self.spark, [ids.agg(F.greatest(F.max("id"), F.lit(0))).first, *writes])
+        self.commit(load, next_free_id=highest[0] + 1)
+
+    def _publish(self, load: Load) -> None:
+        details = (*RECORD_TABLES, CHECKS)
+        for folder in (*map(csv_folder, details), *(table.folder for table in details), LEDGER.folder):
+            staged = self._staged(load, folder)
+            for day in files.stored_partitions(self.spark, staged, "batch_date"):
+                partition = f"batch_date={day}"
+                files.move(self.spark, f"{staged}/{partition}", f"{self.root}/{folder}/{partition}/load={load.name}")
+
+    def _marker(self, feed_kind: str, number: int = 0) -> str:
+        return f"{self.root}/loads/{feed_kind}/{number}"
+
+    def _staged(self, load: Load, folder: str) -> str:
+        return f"{self.root}/staging/{load.attempt}/{folder}"
+
+
+def csv_folder(table: Table) -> str:
+    return f"csv/{table.name}"
 
-    def finish(self, load: Load, next_free_id: int) -> None:
-        files.write_marker(self.spark, f"{self.root}/finished/{load.feed_kind}/{load.number}", str(next_free_id))
 
-    def _finished_loads(self, feed_kind: str) -> int:
-        return files.count_entries(self.spark, f"{self.root}/finished/{feed_kind}")
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_date", F.to_date("batch_time"))
 
 
 def _stored_columns(table: Table) -> dict[str, str]:
-    trace = {LEDGER: {"failure_stage": "string"}, CHECKS: {}}.get(table, {"record_no": "int"})
-    return {**table.columns, "poll_id": "bigint", **trace, "batch_date": "date"}
+    traces = {LEDGER: {"feed_kind": "string", "failure_stage": "string"}, CHECKS: {}}
+    return {**table.columns, "poll_id": "bigint", **traces.get(table, {"record_no": "int"}), "batch_date": "date"}

@@ -1,6 +1,6 @@
 """Per-group results by aggregation, which shrinks a hot group before the shuffle, instead of by window."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The same with a first `column` that names the frame a row came from."""
+    return stack(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
+
+
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Of each group the row that comes last in `order`, with its keys, order columns and further `columns`."""
     return rows.groupBy(*keys).agg(F.max(F.struct(*order, *columns)).alias("last")).select(*keys, "last.*")

@@ -62,13 +62,14 @@ def alert_impact(alerts: DataFrame, trips: DataFrame) -> DataFrame:
         struct_of({"batch_time": F.col("start"), "opened": F.lit(1)}),
         struct_of({"batch_time": F.greatest("start", "end"), "opened": F.lit(-1)}),
     )
-    events = stack([alert_periods(alerts).select("route_id", F.inline(bounds)), trips.where(~is_blank("route_id"))])
-    opened = F.sum("opened")
-    moments = events.groupBy("route_id", "batch_time").agg(opened.alias("opened"), *delays.totals(delays.ARRIVALS))
+    opened, moment = F.sum("opened"), ("route_id", "batch_time")
+    changes = alert_periods(alerts).select("route_id", F.inline(bounds)).groupBy(*moment).agg(opened.alias("opened"))
+    predictions = trips.where(~is_blank("route_id")).groupBy(*moment).agg(*delays.totals(delays.ARRIVALS))
 
     within_hour = Window.partitionBy("route_id", "hour").orderBy("batch_time")
     levels = (
-        moments.withColumn("hour", time_slot("batch_time", SECONDS_PER_HOUR))
+        stack([changes, predictions])
+        .withColumn("hour", time_slot("batch_time", SECONDS_PER_HOUR))
         .withColumn("opened_in_hour", F.coalesce(opened.over(within_hour), F.lit(0)))
         .groupBy("route_id", "hour", "opened_in_hour")
         .agg(opened.alias("opened"), *delays.merged_totals(delays.ARRIVALS))
@@ -83,4 +84,5 @@ def alert_impact(alerts: DataFrame, trips: DataFrame) -> DataFrame:
         .groupBy("route_id", "under_alert")
         .agg(*delays.merged_totals(delays.ARRIVALS))
         .select("route_id", "under_alert", *delays.figures(delays.ARRIVALS))
+        .drop("max_arrival_delay_seconds")
     )

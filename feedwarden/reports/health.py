@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.operators.sequences import runs
 from feedwarden.reports.ledger import BATCH_COLUMNS, of_source
-from feedwarden.schemas import BATCH_ORDER, CHECKS, FEED, RAIL_SOURCE, TRANSIT_SOURCE
+from feedwarden.schemas import BATCH_ORDER, CHECK_FIELDS, CHECKS, FEED, RAIL_SOURCE, TRANSIT_SOURCE
 
 # The check status that each tally counts.
 STATUS_TALLIES = {"passed_checks": "pass", "warning_checks": "warning", "failed_checks": "fail"}
@@ -41,18 +41,19 @@ def batch_health(ledger: DataFrame, checks: DataFrame, source_name: str | None =
     return graded.select(*BATCH_COLUMNS, F.col("status").alias("batch_status"), *TALLIES, "health_status")
 
 
-def check_summary(checks: DataFrame) -> DataFrame:
-    return checks.select(*CHECKS.columns)
-
-
-def transit_check_summary(checks: DataFrame) -> DataFrame:
-    return of_source(check_summary(checks), TRANSIT_SOURCE).drop("source_name")
+def listings(checks: DataFrame) -> dict[str, DataFrame]:
+    """The plain views of the check log by name."""
+    summary = checks.select(*CHECKS.columns)
+    return {
+        "quality_check_summary": summary,
+        "transit_quality_summary": of_source(summary, TRANSIT_SOURCE).drop("source_name"),
+    }
 
 
 def latest_checks(ledger: DataFrame, checks: DataFrame, source_name: str | None = RAIL_SOURCE) -> DataFrame:
     """The checks of the batch of a source that was logged last. There are none if that batch failed."""
     newest = of_source(ledger, source_name).agg(F.max("batch_id")).scalar()
-    return check_summary(checks).where(F.col("batch_id") == newest).drop("check_id", "created_at")
+    return checks.where(F.col("batch_id") == newest).select("batch_id", "source_name", *CHECK_FIELDS, "batch_time")
 
 
 def issue_summary(checks: DataFrame) -> DataFrame:

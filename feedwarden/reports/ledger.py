@@ -22,33 +22,24 @@ def of_source(rows: DataFrame, source_name: str | None) -> DataFrame:
     return rows if source_name is None else rows.where(F.col("source_name") == source_name)
 
 
-def batch_summary(ledger: DataFrame) -> DataFrame:
-    """Every batch with its outcome and the places of its files."""
-    paths = ("raw_file_path", "processed_file_path")
-    return ledger.select(*BATCH_COLUMNS, "status", "error_message", *paths, "created_at")
-
-
-def batch_monitor(ledger: DataFrame, source_name: str | None = None) -> DataFrame:
-    """Every batch with its outcome and the time at which it was logged."""
-    return of_source(ledger, source_name).select(*BATCH_COLUMNS, "status", "error_message", "created_at")
-
-
-def transit_batch_monitor(ledger: DataFrame) -> DataFrame:
-    return batch_monitor(ledger, TRANSIT_SOURCE)
-
-
-def batch_trend(ledger: DataFrame, source_name: str | None = None) -> DataFrame:
-    """The points of a chart of record counts over time, in no order."""
-    return of_source(ledger, source_name).select(*BATCH_COLUMNS, "status")
-
-
-def rail_batch_trend(ledger: DataFrame) -> DataFrame:
-    return of_source(ledger, RAIL_SOURCE).select("batch_id", "batch_time", "record_count", "status", "endpoint_name")
+def listings(ledger: DataFrame) -> dict[str, DataFrame]:
+    """The plain views of the ledger by name: from everything about a batch down to the points of a chart."""
+    points = (*BATCH_COLUMNS, "status")
+    summary = ledger.select(*points, "error_message", "raw_file_path", "processed_file_path", "created_at")
+    monitor = summary.drop("raw_file_path", "processed_file_path")
+    rail_points = ("batch_id", "batch_time", "record_count", "status", "endpoint_name")
+    return {
+        "ingestion_batch_summary": summary,
+        "combined_batch_monitor": monitor,
+        "transit_batch_summary": of_source(monitor, TRANSIT_SOURCE),
+        "dashboard_combined_batch_trend": monitor.drop("created_at"),
+        "dashboard_rail_batch_trend": of_source(ledger, RAIL_SOURCE).select(*rail_points),
+    }
 
 
 def ordered_batch_trend(ledger: DataFrame, source_name: str | None = RAIL_SOURCE) -> DataFrame:
-    """The same points in time order, in which a batch that was logged late takes the place of its poll."""
-    return batch_trend(ledger, source_name).orderBy(*BATCH_ORDER)
+    """The batches of a source in time order, in which one that was logged late takes the place of its poll."""
+    return of_source(ledger, source_name).select(*BATCH_COLUMNS, "status").orderBy(*BATCH_ORDER)
 
 
 def overview(ledger: DataFrame) -> DataFrame:

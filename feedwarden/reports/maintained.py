@@ -1,22 +1,29 @@
-"""Stored summaries of the stop predictions that are kept current from new arrivals, without rereading old ones."""
+"""Stored summaries of the stop predictions that are kept current from new arrivals, without merging old ones again."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.clock import moment
+from feedwarden.functions.clock import epoch_micros, from_epoch_micros, moment
 from feedwarden.functions.text import is_spaces, none_blank
 from feedwarden.reports import delays
 from feedwarden.schemas import PREDICTED_FIELDS, PREDICTION_ORDER, TRIPS, VISIT
 from feedwarden.sinks.merged_table import MergedTable
+from feedwarden.workspace import materialise
 
+_WINNER = ("trip_update_id", "route_id", "vehicle_id", *PREDICTED_FIELDS, "batch_time")
 
-def arrived_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The rows that were stored from `start` on and before `end`. None leaves that side open."""
-    if start is not None:
-        rows = rows.where(F.col("created_at") >= moment(start))
-    return rows if end is None else rows.where(F.col("created_at") < moment(end))
+
+def arrival_day() -> Column:
+    """Numbers the loads so that each holds the rows that were stored on one day."""
+    return F.unix_date(F.to_date("created_at"))
+
+
+def arrival_period(ends: Sequence[datetime]) -> Column:
+    """Numbers the loads so that each holds the rows that were stored before one of the times, and the last the rest."""
+    return sum(((F.col("created_at") >= moment(end)).cast("int") for end in ends), F.lit(0))
 
 
 def service_day() -> Column:
@@ -25,47 +32,54 @@ def service_day() -> Column:
     return F.when(start_date.rlike(r"\A20[0-9]{2}[01][0-9][0-3][0-9]\z"), start_date).otherwise("undated")
 
 
-class LatestPredictions:
-    """The newest prediction for each visit of a trip to a stop, and how often and since when it was predicted."""
-
-    _WINNER = ("trip_update_id", "route_id", "vehicle_id", *PREDICTED_FIELDS, "batch_time")
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        columns = {name: TRIPS.columns[name] for name in (*VISIT, *self._WINNER)}
-        columns |= {"first_seen": "timestamp_ntz", "report_count": "bigint", "service_day": "string"}
-        self._table = MergedTable(spark, f"{output_dir}/latest_predictions", columns, "service_day")
-
-    def merge(self, load: str, trips: DataFrame) -> None:
-        """Merge in a load of predictions. Poll time decides, so a late row never replaces a newer one."""
-        reports = trips.where(none_blank("trip_id", "stop_id")).withColumns(
-            {"first_seen": F.col("batch_time"), "report_count": F.lit(1), "service_day": service_day()}
-        )
-        winner = F.max_by(F.struct(*self._WINNER), F.struct(*PREDICTION_ORDER))
-        merges = [
-            *(winner[name].alias(name) for name in self._WINNER),
-            F.min("first_seen").alias("first_seen"),
-            F.sum("report_count").alias("report_count"),
-        ]
-        self._table.upsert(load, reports, VISIT, merges)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("service_day")
-
-
-class DailyRouteDelays:
-    """The delay figures per day and route."""
-
-    _KEYS = {"batch_date": "date", "route_id": "string"}
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        columns = self._KEYS | delays.total_columns()
-        self._table = MergedTable(spark, f"{output_dir}/daily_route_delays", columns, "batch_date")
-
-    def merge(self, load: str, trips: DataFrame) -> None:
-        """Add a load of predictions. A late row goes to the day of its poll."""
-        routed = trips.where(~is_spaces("route_id")).withColumn("batch_date", F.to_date("batch_time"))
-        keys = list(self._KEYS)
-        self._table.upsert(load, routed.groupBy(*keys).agg(*delays.totals()), keys, delays.merged_totals())
-
-    def read(self) -> DataFrame:
-        return self._table.read().select(*self._KEYS, *delays.figures())
+def update_latest_predictions(trips: DataFrame, output_dir: str, load_number: Column) -> DataFrame:
+    """Keep the newest prediction for each visit of a trip to a stop, and how often and since when it was predicted.
+
+    Poll time decides, so a row that arrives late never replaces a newer one.
+    """
+    columns = {name: TRIPS.columns[name] for name in (*VISIT, *_WINNER)}
+    columns |= {"first_seen": "timestamp_ntz", "report_count": "bigint", "service_day": "string"}
+    table = MergedTable(trips.sparkSession, f"{output_dir}/latest_predictions", columns, "service_day")
+
+    reports = trips.where(none_blank("trip_id", "stop_id")).withColumns(
+        {"first_seen": F.col("batch_time"), "report_count": F.lit(1), "service_day": service_day()}
+    )
+    winner = F.max_by(F.struct(*_WINNER), F.struct(*PREDICTION_ORDER))
+    merges = [
+        *(winner[name].alias(name) for name in _WINNER),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("report_count").alias("report_count"),
+    ]
+    _merge_arrivals(table, reports, load_number, VISIT, merges, merges)
+    return table.read().drop("service_day")
+
+
+def update_daily_route_delays(trips: DataFrame, output_dir: str, load_number: Column) -> DataFrame:
+    """Keep the delay figures per day and route. A row that arrives late goes to the day of its poll."""
+    keys = {"batch_date": "date", "route_id": "string"}
+    columns = keys | delays.total_columns()
+    table = MergedTable(trips.sparkSession, f"{output_dir}/daily_route_delays", columns, "batch_date")
+    routed = trips.where(~is_spaces("route_id")).withColumn("batch_date", F.to_date("batch_time"))
+    _merge_arrivals(table, routed, load_number, ["route_id"], delays.totals(), delays.merged_totals())
+    return table.read().select(*keys, *delays.figures())
+
+
+def _merge_arrivals(
+    table: MergedTable,
+    rows: DataFrame,
+    load_number: Column,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    merges: Sequence[Column],
+) -> None:
+    """Merge, load by load, the rows that were stored after the newest one that the table has seen.
+
+    One pass condenses all of them, so catching up on many loads does not scan the input once per load.
+    """
+    if (seen := table.position()) is not None:
+        rows = rows.where(F.col("created_at") > from_epoch_micros(F.lit(seen)))
+    newest = epoch_micros(F.max("created_at")).alias("position")
+    condensed = rows.groupBy(load_number.alias("load"), table.partition, *keys).agg(newest, *aggregates)
+    changes = materialise(condensed, "changes", "load")
+    for load, position in sorted(changes.groupBy("load").agg(F.max("position")).collect()):
+        table.upsert(position, changes.where(F.col("load") == load), keys, merges)

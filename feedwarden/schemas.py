@@ -29,6 +29,11 @@ class Table:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def folder(self) -> str:
+        """Where the table lies in a data folder."""
+        return f"{self.name}.parquet"
+
     @property
     def ddl(self) -> str:
         return to_ddl(self.columns)

@@ -31,8 +31,9 @@ class AppendTable:
         partitions, to save the shuffle that keeps the files from getting small.
         """
         if files.exists(self.spark, self.path):
-            touched = files.in_partitions(self.partition, files.partition_values(rows, self.partition))
-            rows = join_groups(rows, self.read().where(touched).select(*self.keys), self.keys, "left_anti")
+            touched = files.partition_values(rows, self.partition)
+            stored = files.read_partitions(self.spark, self.path, self.columns, self.partition, touched)
+            rows = join_groups(rows, stored.select(*self.keys), self.keys, "left_anti")
             clustered = False
         rows = rows.select(*self.columns)
         if not clustered:

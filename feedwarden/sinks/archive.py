@@ -19,10 +19,11 @@ _COLUMNS = {
 
 
 class PayloadArchive:
-    """The payloads of one kind of feed, packed into Parquet files under `<root>/feed_kind=…/batch_date=…`."""
+    """The payloads of one kind of feed, packed into Parquet files in `archive/feed_kind=…/batch_date=…`."""
 
-    def __init__(self, spark: SparkSession, root: str, feed_kind: str) -> None:
-        self._table = AppendTable(spark, f"{root}/feed_kind={feed_kind}", _COLUMNS, POLL_KEY, "batch_date")
+    def __init__(self, spark: SparkSession, output_dir: str, feed_kind: str) -> None:
+        self.folder = f"archive/feed_kind={feed_kind}"
+        self._table = AppendTable(spark, f"{output_dir}/{self.folder}", _COLUMNS, POLL_KEY, "batch_date")
 
     def add(self, polls: DataFrame, clustered: bool = False) -> None:
         """Archive the distinct polls that have a payload, readable or not, unless they are archived already."""

@@ -26,9 +26,9 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 MAX_TAG_COLUMNS = 200
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, *partitions: str) -> None:
     """Write rows as the whole content of a CSV folder."""
-    rows.write.mode("overwrite").options(timestampNTZFormat=_TIME_FORMAT, **_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(timestampNTZFormat=_TIME_FORMAT, **_DIALECT).partitionBy(*partitions).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Small marker files and folder reads, on any file system that Spark can write to."""
+"""Parquet folders and small marker files, on any file system that Spark can write to."""
 
 from collections.abc import Collection, Mapping
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.schemas import to_ddl
@@ -14,11 +14,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, target = _locate(spark, path)
+    file_system.mkdirs(target)
+
+
 def count_entries(spark: SparkSession, folder: str) -> int:
     file_system, target = _locate(spark, folder)
     return len(file_system.listStatus(target)) if file_system.exists(target) else 0
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new, unused path."""
+    file_system, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"Could not move {source} to {destination}.")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     file_system, target = _locate(spark, path)
     if not file_system.exists(target):
@@ -31,22 +44,21 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a file that appears with all its text or not at all."""
-    file_system, target = _locate(spark, path)
-    draft = target.getParent().suffix(".draft")
-    stream = file_system.create(draft)
+    """Create a new file that appears with all its text or not at all."""
+    draft = f"{path.rpartition('/')[0]}.draft"
+    file_system, target = _locate(spark, draft)
+    stream = file_system.create(target)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    file_system.mkdirs(target.getParent())
-    if not file_system.rename(draft, target):
-        raise OSError(f"Could not create {path}.")
+    move(spark, draft, path)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty frame that Catalyst knows to be empty, so that joins against it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(sql_type).alias(name) for name, sql_type in columns.items())).limit(0)
+    nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_if_written(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -56,13 +68,27 @@ def read_if_written(spark: SparkSession, path: str, columns: Mapping[str, str])
     return spark.read.schema(to_ddl(columns)).parquet(path).select(*columns)
 
 
+def stored_partitions(spark: SparkSession, path: str, partition: str) -> list[str]:
+    """The values of its first partition column that a Parquet folder holds."""
+    file_system, folder = _locate(spark, path)
+    names = [entry.getPath().getName() for entry in file_system.listStatus(folder)] if exists(spark, path) else []
+    return [name.removeprefix(f"{partition}=") for name in names if name.startswith(f"{partition}=")]
+
+
 def partition_values(rows: DataFrame, partition: str) -> list[str]:
     """The partitions that rows belong to. Partition columns are days or fixed buckets, so the list stays short."""
     return [row[0] for row in rows.select(partition).distinct().select(F.col(partition).cast("string")).collect()]
 
 
-def in_partitions(partition: str, values: Collection[str]) -> Column:
-    return F.col(partition).cast("string").isin(list(values))
+def read_partitions(
+    spark: SparkSession, path: str, columns: Mapping[str, str], partition: str, values: Collection[str]
+) -> DataFrame:
+    """Some partitions of a Parquet folder. The others are not even listed, so their number costs nothing."""
+    folders = [f"{path}/{partition}={value}" for value in values]
+    folders = [folder for folder in folders if exists(spark, folder)]
+    if not folders:
+        return no_rows(spark, columns)
+    return spark.read.schema(to_ddl(columns)).option("basePath", path).parquet(*folders).select(*columns)
 
 
 def replace_folder(rows: DataFrame, path: str, *partitions: str) -> None:

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table that named loads are merged into, each exactly once.
+"""A partitioned Parquet table that a series of loads is merged into, each exactly once.
 
 The table itself, `<path>/rows`, is plain Parquet that any tool can read. A load rewrites only the partitions that it
 touches. Their new content is first written to `<path>/staged`, so if a run stops while the partitions are being
@@ -16,7 +16,10 @@ from feedwarden.sinks import files
 
 @dataclass(frozen=True)
 class MergedTable:
-    """One writer at a time. The `partition` column is never null, and a load's name is a valid file name."""
+    """One writer at a time. The `partition` column is never null.
+
+    A load is known by its `position`, a number that rises from load to load, such as the id of a micro-batch.
+    """
 
     spark: SparkSession
     path: str
@@ -26,49 +29,56 @@ class MergedTable:
     def read(self) -> DataFrame:
         return files.read_if_written(self.spark, f"{self.path}/rows", self.columns)
 
-    def awaits(self, load: str) -> bool:
-        """Whether the load still has to be merged. Finishes an interrupted load first, so `read` is then whole."""
-        staged = files.read_marker(self.spark, self._staged_marker)
-        if staged is not None:
-            self._publish(**json.loads(staged))
-        return not files.exists(self.spark, self._applied_marker(load))
+    def partitions(self) -> list[str]:
+        return files.stored_partitions(self.spark, f"{self.path}/rows", self.partition)
 
-    def upsert(self, load: str, changes: DataFrame, keys: Sequence[str], merges: Sequence[Column]) -> None:
-        """Insert new keys and update known ones, by aggregating each key's stored row and changes with `merges`."""
-        if not self.awaits(load):
-            return
-        rows = changes.select(*self.columns)
-        if files.exists(self.spark, f"{self.path}/rows"):
-            rows = rows.union(self._read_partitions(files.partition_values(changes, self.partition)))
-        self._commit(load, rows.groupBy(*dict.fromkeys([*keys, self.partition])).agg(*merges), replaced=[])
-
-    def rewrite(self, load: str, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `partitions` by `update(those rows)`, which may move rows between these partitions."""
-        if self.awaits(load):
-            self._commit(load, update(self._read_partitions(partitions)), replaced=list(partitions))
+    def position(self) -> int | None:
+        """The position of the last load. If that was interrupted it is finished first, so `read` is then whole."""
+        number = files.count_entries(self.spark, f"{self.path}/loads") - 1
+        if number < 0:
+            return None
+        load = json.loads(files.read_marker(self.spark, f"{self.path}/loads/{number}"))
+        if number > 0 and not files.exists(self.spark, f"{self.path}/swapped/{number}"):
+            self._swap(number, load["replaced"])
+        return load["position"]
 
-    @property
-    def _staged_marker(self) -> str:
-        return f"{self.path}/staged/_load"
+    def awaits(self, position: int) -> bool:
+        reached = self.position()
+        return reached is None or reached < position
 
-    def _applied_marker(self, load: str) -> str:
-        return f"{self.path}/applied/{load}"
+    def upsert(self, position: int, changes: DataFrame, keys: Sequence[str], merges: Sequence[Column]) -> None:
+        """Insert new keys and update known ones, by aggregating each key's stored row and changes with `merges`."""
 
-    def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        return self.read().where(files.in_partitions(self.partition, partitions))
+        def merge(stored: DataFrame) -> DataFrame:
+            rows = stored.union(changes.select(*self.columns))
+            return rows.groupBy(*dict.fromkeys([*keys, self.partition])).agg(*merges)
 
-    def _commit(self, load: str, rows: DataFrame, replaced: list[str]) -> None:
-        files.replace_folder(rows.select(*self.columns), f"{self.path}/staged")
-        files.write_marker(self.spark, self._staged_marker, json.dumps({"load": load, "replaced": replaced}))
-        self._publish(load, replaced)
+        if self.awaits(position):
+            self.rewrite(position, files.partition_values(changes, self.partition) if self.partitions() else [], merge)
 
-    def _publish(self, load: str, replaced: list[str]) -> None:
-        if files.exists(self.spark, self._applied_marker(load)):
+    def rewrite(self, position: int, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of `partitions` by `update(those rows)`, which may move rows between these partitions."""
+        if not self.awaits(position):
             return
+        number = files.count_entries(self.spark, f"{self.path}/loads")
+        replaced = sorted(set(partitions) & set(self.partitions())) if number else []
+        stored = files.read_partitions(self.spark, f"{self.path}/rows", self.columns, self.partition, replaced)
+        rows = update(stored).select(*self.columns)
+        if number:
+            files.replace_folder(rows, f"{self.path}/staged")
+        else:
+            # The first load, often by far the largest, has nothing to protect and is written only once.
+            files.replace_folder(rows.hint("rebalance", self.partition), f"{self.path}/rows", self.partition)
+        load = {"position": position, "replaced": replaced}
+        files.write_marker(self.spark, f"{self.path}/loads/{number}", json.dumps(load))
+        if number:
+            self._swap(number, replaced)
+
+    def _swap(self, number: int, replaced: Sequence[str]) -> None:
         staged = files.read_if_written(self.spark, f"{self.path}/staged", self.columns)
-        if replaced and files.exists(self.spark, f"{self.path}/rows"):
+        files.replace_partitions(staged.hint("rebalance", self.partition), f"{self.path}/rows", self.partition)
+        if replaced:
             for emptied in set(replaced) - set(files.partition_values(staged, self.partition)):
                 nothing = staged.drop(self.partition).limit(0)
                 files.replace_folder(nothing, f"{self.path}/rows/{self.partition}={emptied}")
-        files.replace_partitions(staged.hint("rebalance", self.partition), f"{self.path}/rows", self.partition)
-        files.write_marker(self.spark, self._applied_marker(load))
+        files.write_marker(self.spark, f"{self.path}/swapped/{number}")

@@ -31,10 +31,15 @@ class Codec(Protocol):
     def to_arrow(self, parsed: list[Any]) -> pa.Array: ...
 
 
+def with_batch_time(deliveries: DataFrame) -> DataFrame:
+    """Add `batch_time` and `batch_date`, which follow the time of the poll however late it landed."""
+    times = {"batch_time": whole_seconds("polled_at"), "batch_date": F.to_date("polled_at")}
+    return deliveries.withColumns(times).drop("landed_at")
+
+
 def distinct_polls(deliveries: DataFrame) -> DataFrame:
     """One row per poll, however often it was delivered, with its `batch_time` and `batch_date`."""
-    polls = deliveries.withColumn("batch_time", whole_seconds("polled_at")).drop("landed_at")
-    return polls.dropDuplicates(list(POLL_KEY)).withColumn("batch_date", F.to_date("batch_time"))
+    return with_batch_time(deliveries).dropDuplicates(list(POLL_KEY))
 
 
 def decode_payloads(polls: DataFrame, new_codec: Callable[[], Codec], content: pa.Field) -> DataFrame:

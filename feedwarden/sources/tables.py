@@ -1,6 +1,5 @@
 """The declared tables of a data folder, where each is a Parquet file or folder called `<name>.parquet`."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from feedwarden.schemas import STORED_TABLES, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(f"{_literal(data_dir)}/{table.name}.parquet")
+    return spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(f"{data_dir}/{table.folder}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[Table] = STORED_TABLES) -> dict[Table, DataFrame]:
@@ -18,12 +17,8 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[Table] = ST
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, max_files: int | None = None) -> DataFrame:
     """The table as a stream of its present and future files, at most `max_files` of them per micro-batch."""
-    reader = spark.readStream.schema(table.ddl)
+    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source takes a single file only as the match of a pattern, hence the braces.
-    return reader.parquet(f"{_literal(data_dir)}/{{{table.name}.parquet}}")
-
-
-def _literal(path: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path.rstrip("/"))
+    return reader.parquet(f"{data_dir}/{{{table.folder}}}")

@@ -39,7 +39,7 @@ class BatchHealth:
     def apply(self, arrivals: DataFrame, micro_batch: int) -> None:
         id_range = F.pmod(F.floor(F.col("batch_id") / IDS_PER_PARTITION), F.lit(MAX_PARTITIONS))
         merges = [*(F.max(name).alias(name) for name in _ENTRY), *(F.sum(name).alias(name) for name in _TALLIES)]
-        self._table.upsert(str(micro_batch), arrivals.withColumn("id_range", id_range), ["batch_id"], merges)
+        self._table.upsert(micro_batch, arrivals.withColumn("id_range", id_range), ["batch_id"], merges)
 
     def read(self) -> DataFrame:
         logged = self._table.read().where(F.col("batch_time").isNotNull())

@@ -5,39 +5,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feedwarden.ingest.kinds import CHECKED_KINDS, FeedKind
+from feedwarden.ingest.kinds import FeedKind
 from feedwarden.ingest.loader import load_polls
 from feedwarden.ingest.store import Store
 from feedwarden.session import run_together
 from feedwarden.streaming.runner import Schedule, run_stream
 
-SINGLE_FEED_SCHEDULE = Schedule(interval_seconds=300)
-COMBINED_SCHEDULE = Schedule(interval_seconds=60)
 
-
-def keep_loading(store: Store, kind: FeedKind, deliveries: DataFrame, schedule: Schedule = SINGLE_FEED_SCHEDULE) -> None:
-    """Make a load of every micro-batch of a stream of deliveries.
-
-    The checkpoint only saves rereading old files. It is the ledger that keeps a poll from being loaded twice, so
-    a redelivery, a replayed micro-batch and even a lost checkpoint are all harmless.
-    """
-    checkpoint = f"{store.root}/checkpoints/{kind.name}"
-    run_stream(deliveries, lambda arrivals, _: load_polls(store, kind, arrivals), checkpoint, schedule)
-
-
-def keep_loading_together(
-    store: Store,
-    open_stream: Callable[[FeedKind], DataFrame],
-    kinds: Sequence[FeedKind] = CHECKED_KINDS,
-    schedule: Schedule = COMBINED_SCHEDULE,
+def keep_loading(
+    store: Store, kinds: Sequence[FeedKind], open_stream: Callable[[FeedKind], DataFrame], schedule: Schedule
 ) -> None:
-    """Load several kinds of feed into one ledger and one check log.
+    """Make a load of every micro-batch of deliveries, for several kinds of feed into one ledger and one check log.
 
     Each kind is its own query. One that cannot start or breaks down leaves the others running, and its error is
     raised once they have ended.
+
+    The checkpoints only save rereading old files. It is the ledger that keeps a poll from being loaded twice, so
+    a redelivery, a replayed micro-batch and even a lost checkpoint are all harmless.
     """
 
-    def keep_loading_kind(kind: FeedKind) -> None:
-        keep_loading(store, kind, open_stream(kind), schedule)
+    def follow_kind(kind: FeedKind) -> None:
+        checkpoint = f"{store.root}/checkpoints/{kind.name}"
+        run_stream(open_stream(kind), lambda arrivals, _: load_polls(store, kind, arrivals), checkpoint, schedule)
 
-    run_together(store.spark, [partial(keep_loading_kind, kind) for kind in kinds])
+    run_together(store.spark, [partial(follow_kind, kind) for kind in kinds])

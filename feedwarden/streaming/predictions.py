@@ -32,7 +32,7 @@ class RouteDelayWindows:
             .groupBy(*self._KEYS, "window_date")
             .agg(*delays.totals(delays.ARRIVALS))
         )
-        self._table.upsert(str(micro_batch), totals, list(self._KEYS), delays.merged_totals(delays.ARRIVALS))
+        self._table.upsert(micro_batch, totals, list(self._KEYS), delays.merged_totals(delays.ARRIVALS))
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._KEYS, *delays.figures(delays.ARRIVALS))

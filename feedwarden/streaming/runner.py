@@ -7,15 +7,13 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-_IDLE_POLL_SECONDS = 0.1
-
 
 @dataclass(frozen=True)
 class Schedule:
-    """Look for new input every `interval_seconds`, `runs` times or, for None, until the query is stopped."""
+    """Take in what has arrived every `interval_seconds`, `runs` times or, for None, until the query is stopped."""
 
     interval_seconds: int = 300
-    runs: int | None = None
+    runs: int | None = 1
 
     def __post_init__(self) -> None:
         if self.interval_seconds < 1 or (self.runs is not None and self.runs < 1):
@@ -23,7 +21,7 @@ class Schedule:
 
 
 # Take in whatever has arrived since the last run, then stop.
-ONCE = Schedule(runs=1)
+ONCE = Schedule()
 
 
 class LiveTable(Protocol):
@@ -41,21 +39,12 @@ def run_stream(
 ) -> None:
     """Hand each micro-batch to `apply` until the schedule ends. A later call resumes from the checkpoint."""
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if schedule.runs == 1:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        query = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds").start()
-    try:
-        if schedule.runs in (None, 1):
-            query.awaitTermination()
-        else:
-            query.awaitTermination((schedule.runs - 1) * schedule.interval_seconds)
-            while query.isActive and query.status["isTriggerActive"]:
-                time.sleep(_IDLE_POLL_SECONDS)
-    finally:
-        query.stop()
-    if (error := query.exception()) is not None:
-        raise error
+    if schedule.runs is None:
+        writer.trigger(processingTime=f"{schedule.interval_seconds} seconds").start().awaitTermination()
+        return
+    for run in range(schedule.runs):
+        time.sleep(schedule.interval_seconds if run else 0)
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def follow(stream: DataFrame, table: LiveTable, schedule: Schedule = ONCE) -> DataFrame:

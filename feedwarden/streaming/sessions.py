@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from feedwarden.functions.clock import time_slot
 from feedwarden.functions.text import is_blank
 from feedwarden.operators.groups import stack
-from feedwarden.sinks.files import partition_values
 from feedwarden.sinks.merged_table import MergedTable
 
 MAX_SILENCE = timedelta(minutes=30)
@@ -32,8 +31,7 @@ class VehicleSessions:
         self._table = MergedTable(spark, self.path, _COLUMNS, "end_date")
 
     def apply(self, arrivals: DataFrame, micro_batch: int) -> None:
-        load = str(micro_batch)
-        if not self._table.awaits(load):
+        if not self._table.awaits(micro_batch):
             return
         reports = arrivals.where(~is_blank("vehicle_id")).select(
             "vehicle_id",
@@ -47,15 +45,17 @@ class VehicleSessions:
         # Reports in one slot of the silence's length share a session, so even a hot vehicle shrinks to 48 rows a day.
         slot = time_slot("session_start", int(MAX_SILENCE.total_seconds())).alias("slot")
         pieces = reports.groupBy("vehicle_id", slot).agg(*_merges()).drop("slot")
-
-        # A session that ended more than a silence before the earliest new report cannot change.
-        first_day = reports.agg(F.to_date(F.min("session_start") - MAX_SILENCE)).scalar()
-        days = partition_values(stack([reports, self._table.read().where(F.col("end_date") >= first_day)]), "end_date")
-        self._table.rewrite(load, days, lambda stored: _join_pieces(stack([stored, pieces])))
+        self._table.rewrite(micro_batch, self._open_days(reports), lambda stored: _join_pieces(stack([stored, pieces])))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("end_date")
 
+    def _open_days(self, reports: DataFrame) -> list[str]:
+        """A session that ended more than a silence before the earliest new report cannot change."""
+        days = self._table.partitions()
+        earliest = reports.agg(F.to_date(F.min("session_start") - MAX_SILENCE)).first()[0] if days else None
+        return [day for day in days if earliest and day >= earliest.isoformat()]
+
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     by_start = Window.partitionBy("vehicle_id").orderBy("session_start")

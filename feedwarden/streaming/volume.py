@@ -29,14 +29,13 @@ class VolumeWarnings:
         self._calendar = MergedTable(spark, f"{self.path}/calendar", _CALENDAR_COLUMNS, "batch_date")
 
     def apply(self, arrivals: DataFrame, micro_batch: int) -> None:
-        load = str(micro_batch)
-        if not self._calendar.awaits(load):
+        if not self._calendar.awaits(micro_batch):
             return
         new = arrivals.where(succeeded()).select(*BATCH_COLUMNS, F.to_date("batch_time").alias("batch_date"))
         new_days = new.groupBy(*FEED, "batch_date").agg(F.count("*").alias("batches"))
         days = partition_values(_days_within_reach(self._calendar.read(), new_days), "batch_date")
-        self._rated.rewrite(load, days, lambda stored: _rate_again(stored, new))
-        self._calendar.upsert(load, new_days, FEED, [F.sum("batches").alias("batches")])
+        self._rated.rewrite(micro_batch, days, lambda stored: _rate_again(stored, new))
+        self._calendar.upsert(micro_batch, new_days, FEED, [F.sum("batches").alias("batches")])
 
     def read(self) -> DataFrame:
         return self._rated.read().where(has_volume_warning()).drop("batch_date")

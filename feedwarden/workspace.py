@@ -18,14 +18,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that a job was told to write to or, for a trial run without one, a new working folder."""
+    return output_dir or new_folder(spark, "trial")
+
+
+def materialise(rows: DataFrame, purpose: str, *partitions: str) -> DataFrame:
     """Write rows to a working table and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it gives later joins the true size of the rows.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partitions).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
