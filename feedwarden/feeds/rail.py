@@ -17,7 +17,7 @@ TRAIN_STATES = ("N", "R", "T")
 
 
 def read_trains(polls: DataFrame) -> DataFrame:
-    """Replace `payload` by `records`, in the shape of the train table, and `parse_error`.
+    """Replace `payload` by `records`, in the shape of the train table.
 
     Unknown fields are dropped. Absent fields, and coordinates that are not numbers, become null.
     """
@@ -25,7 +25,7 @@ def read_trains(polls: DataFrame) -> DataFrame:
 
 
 def read_train_fields(polls: DataFrame) -> DataFrame:
-    """Replace `payload` by `records`, with all their fields as text under lower-case tags, and `parse_error`."""
+    """Replace `payload` by `records`, with all their fields as text under lower-case tags."""
     lower_case = F.transform("raw_records", lambda raw: raw.withField("tags", F.transform(raw.tags, F.lower)))
     return decode_xml(polls).withColumn("records", lower_case).drop("raw_records")
 

@@ -5,20 +5,9 @@ from pyspark.sql import functions as F
 
 
 def with_outcome(decoded: DataFrame) -> DataFrame:
-    """Add what the ledger says of a poll: `status`, `record_count`, `failure_stage` and `error_message`.
-
-    A poll succeeds if its payload could be read, even when it holds no records or faulty ones.
-    """
-    failed = F.col("records").isNull()
-    reason = F.coalesce("parse_error", F.nullif("fetch_error", F.lit("")), F.lit("The fetch gave no payload"))
-    return decoded.withColumns(
-        {
-            "status": F.when(failed, "failed").otherwise("success"),
-            "record_count": F.coalesce(F.array_size("records"), F.lit(0)),
-            "failure_stage": F.when(F.col("parse_error").isNotNull(), "parse").when(failed, "fetch"),
-            "error_message": F.when(failed, reason),
-        }
-    )
+    """Add a poll's `status` and `record_count`. It succeeds if it could be read, even with no or faulty records."""
+    status = F.when(F.isnull("failure_stage"), "success").otherwise("failed")
+    return decoded.withColumns({"status": status, "record_count": F.coalesce(F.array_size("records"), F.lit(0))})
 
 
 def record_rows(decoded: DataFrame, *poll_columns: str, records: Column | str = "records") -> DataFrame:

@@ -17,17 +17,17 @@ IN_TRANSIT_TO = 2
 
 
 def read_stop_predictions(polls: DataFrame) -> DataFrame:
-    """Replace `payload` by `records`, one per stop-time update, and `parse_error`."""
+    """Replace `payload` by `records`, one per stop-time update."""
     return _read(polls, "trip_update", F.flatten(F.transform(_entities_with("trip_update"), _stop_predictions)))
 
 
 def read_vehicle_positions(polls: DataFrame) -> DataFrame:
-    """Replace `payload` by `records`, one per vehicle position, and `parse_error`."""
+    """Replace `payload` by `records`, one per vehicle position."""
     return _read(polls, "vehicle", F.transform(_entities_with("vehicle"), vehicle_position))
 
 
 def read_service_alerts(polls: DataFrame) -> DataFrame:
-    """Replace `payload` by `records`, one per alert, active period and affected entity, and `parse_error`."""
+    """Replace `payload` by `records`, one per alert, active period and affected entity."""
     return _read(polls, "alert", F.flatten(F.transform(_entities_with("alert"), _alert_records)))
 
 

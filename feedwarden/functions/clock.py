@@ -4,7 +4,7 @@
 fall into a daylight-saving gap. Subtraction and `timestamp_add` do not, so everything here is built on those.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
-_EARLIEST_SECOND = int((datetime.min - EPOCH).total_seconds())
-_LATEST_SECOND = int((datetime.max - EPOCH).total_seconds())
+_EARLIEST_SECOND = (datetime.min - EPOCH) // timedelta(seconds=1)
+_LATEST_SECOND = (datetime.max - EPOCH) // timedelta(seconds=1)
 
 
 def moment(value: datetime) -> Column:

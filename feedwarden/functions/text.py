@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text of Unicode white space only."""
-    return F.isnull(text) | ~F.rlike(text, F.lit(r"\P{IsWhite_Space}"))
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly all ids start with a visible ASCII character, and comparing bytes is much cheaper than the pattern.
+    return text.isNull() | ~(text.between("!", "~") | text.rlike(r"\P{IsWhite_Space}"))
 
 
 def is_spaces(text: Column | str) -> Column:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.ingest.kinds import FeedKind
-from feedwarden.ingest.loader import run_load
+from feedwarden.ingest.loader import Scope, run_load
 from feedwarden.ingest.store import Store
 from feedwarden.operators.groups import last_per_group
 from feedwarden.schemas import LEDGER
-from feedwarden.sinks.files import partition_values
 from feedwarden.sources.polls import with_batch_time
 
 # Adopted history has no poll ids, so a replayed poll is recognised by its feed and second.
@@ -21,15 +20,15 @@ def backfill(store: Store, kind: FeedKind, deliveries: DataFrame) -> int:
     Of several polls of a feed in one second the last counts. Old ledger rows never change: a recovered poll keeps its
     failed row beside the new success, and a poll that fails again is not logged again.
     """
-    load = store.begin(kind.name)
-    timed = with_batch_time(deliveries)
-    polls = last_per_group(timed, _IDENTITY, ["poll_id"], ["polled_at", "batch_date", "payload", "fetch_error"])
+    load, scope = store.begin(kind.name), Scope.of(deliveries)
+    delivered = ["polled_at", "batch_date", "payload", "fetch_error"]
+    polls = last_per_group(with_batch_time(deliveries), _IDENTITY, ["poll_id"], delivered)
     logged = (
-        store.read(LEDGER, partition_values(timed, "batch_date"))
+        store.read(LEDGER, scope.days)
         .where(F.col("source_name") == kind.source_name)
         .groupBy(*_IDENTITY)
         .agg(F.bool_or(F.col("status").eqNullSafe("success")).alias("loaded"))
     )
     unknown = F.col("loaded").isNull()
     wanted = polls.join(logged, _IDENTITY, "left").where(unknown | ~F.col("loaded"))
-    return run_load(store, kind, load, wanted, admit=unknown | (F.col("status") == "success"))
+    return run_load(store, kind, load, wanted, scope.tasks, admit=unknown | (F.col("status") == "success"))

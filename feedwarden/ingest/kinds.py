@@ -5,28 +5,45 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedwarden import schemas
 from feedwarden.feeds.rail import read_trains
 from feedwarden.feeds.transit import read_service_alerts, read_stop_predictions, read_vehicle_positions
 from feedwarden.quality.checks import RAIL_CHECKS, TRIP_CHECKS, Check
+from feedwarden.schemas import (
+    ALERT_POLLS,
+    ALERTS,
+    RAIL_POLLS,
+    RAIL_SOURCE,
+    TRAINS,
+    TRANSIT_SOURCE,
+    TRIP_POLLS,
+    TRIPS,
+    VEHICLE_POLLS,
+    VEHICLES,
+    Table,
+)
+from feedwarden.sources.gtfs_realtime import decode_gtfs_realtime
+from feedwarden.sources.xml_records import decode_xml
 
 
 @dataclass(frozen=True)
 class FeedKind:
-    """`read_records` replaces a poll's `payload` by `records`, in the shape of `record_table`, and `parse_error`."""
+    """Both functions replace a poll's `payload`: `parse` does no more than it takes to tell whether that is readable,
+    and `read_records` gives `records` in the shape of the `record_table`.
+    """
 
     name: str
     source_name: str
-    poll_table: schemas.Table
-    record_table: schemas.Table
+    poll_table: Table
+    record_table: Table
+    parse: Callable[[DataFrame], DataFrame]
     read_records: Callable[[DataFrame], DataFrame]
     checks: Sequence[Check] = ()
 
 
-RAIL = FeedKind("rail", schemas.RAIL_SOURCE, schemas.RAIL_POLLS, schemas.TRAINS, read_trains, RAIL_CHECKS)
-TRIP = FeedKind("trip", schemas.TRANSIT_SOURCE, schemas.TRIP_POLLS, schemas.TRIPS, read_stop_predictions, TRIP_CHECKS)
-VEHICLE = FeedKind("vehicle", schemas.TRANSIT_SOURCE, schemas.VEHICLE_POLLS, schemas.VEHICLES, read_vehicle_positions)
-ALERT = FeedKind("alert", schemas.TRANSIT_SOURCE, schemas.ALERT_POLLS, schemas.ALERTS, read_service_alerts)
+RAIL = FeedKind("rail", RAIL_SOURCE, RAIL_POLLS, TRAINS, decode_xml, read_trains, RAIL_CHECKS)
+TRIP = FeedKind("trip", TRANSIT_SOURCE, TRIP_POLLS, TRIPS, decode_gtfs_realtime, read_stop_predictions, TRIP_CHECKS)
+VEHICLE = FeedKind("vehicle", TRANSIT_SOURCE, VEHICLE_POLLS, VEHICLES, decode_gtfs_realtime, read_vehicle_positions)
+ALERT = FeedKind("alert", TRANSIT_SOURCE, ALERT_POLLS, ALERTS, decode_gtfs_realtime, read_service_alerts)
 
 # A kind's position decides which ids it gives out, so new kinds go at the end.
 FEED_KINDS = (RAIL, TRIP, VEHICLE, ALERT)

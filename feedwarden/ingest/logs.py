@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.feeds.records import with_outcome
 from feedwarden.ingest.kinds import FeedKind
 from feedwarden.operators.groups import stack
 from feedwarden.quality.checks import run_checks
@@ -39,22 +38,21 @@ def log_failures(spark: SparkSession, deliveries: Mapping[FeedKind, DataFrame],
     """Append a failed ledger row for each poll that could not be fetched or read, and return that ledger."""
     keys = ("source_name", *POLL_KEY)
     ledger = AppendTable(spark, f"{output_dir}/failed_batches", _FAILURE_COLUMNS, keys, "batch_date")
-    outcomes = stack(with_outcome(_decode(kind, polls)).drop("records") for kind, polls in deliveries.items())
-    ledger.append_missing(outcomes.where(F.col("status") == "failed"))
+    failures = stack(
+        kind.parse(_polls_of(kind, rows)).where(F.isnotnull("failure_stage")) for kind, rows in deliveries.items()
+    )
+    ledger.append_missing(failures.withColumns({"status": F.lit("failed"), "record_count": F.lit(0)}))
     return ledger.read().drop("batch_date")
 
 
-def log_checks(spark: SparkSession, deliveries: Mapping[FeedKind, DataFrame], output_dir: str) -> DataFrame:
-    """Append the loader's checks of each readable poll to a log that all sources share, and return that log."""
+def log_checks(spark: SparkSession, kind: FeedKind, deliveries: DataFrame, output_dir: str) -> DataFrame:
+    """Append the loader's checks of each readable poll to a log that all sources share. Returns this source's part."""
     keys = ("source_name", *POLL_KEY, "check_name")
     log = AppendTable(spark, f"{output_dir}/check_log", _CHECK_COLUMNS, keys, "batch_date")
-    results = stack(
-        run_checks(_decode(kind, polls), kind.checks, "source_name", *POLL_KEY, "batch_date")
-        for kind, polls in deliveries.items()
-    )
-    log.append_missing(results)
-    return log.read().drop("batch_date")
+    decoded = kind.read_records(_polls_of(kind, deliveries))
+    log.append_missing(run_checks(decoded, kind.checks, "source_name", *POLL_KEY, "batch_date"))
+    return log.read().where(F.col("source_name") == kind.source_name).drop("batch_date")
 
 
-def _decode(kind: FeedKind, deliveries: DataFrame) -> DataFrame:
-    return kind.read_records(distinct_polls(deliveries)).withColumn("source_name", F.lit(kind.source_name))
+def _polls_of(kind: FeedKind, deliveries: DataFrame) -> DataFrame:
+    return distinct_polls(deliveries).withColumn("source_name", F.lit(kind.source_name))

@@ -1,7 +1,7 @@
 """The folder that the loaders fill. It is a data folder like any other, so every report and stream can read it.
 
     <table>.parquet/batch_date=<day>/load=<kind>-<n>/    the six tables
-    csv/<table>/batch_date=<day>/load=<kind>-<n>/        records and checks once more, for people
+    csv/<table>/load=<kind>-<n>/                         records and checks once more, for people
     archive/feed_kind=<kind>/batch_date=<day>/           the raw payloads
     loads/<kind>/<n>                                     one marker per load
 
@@ -44,6 +44,9 @@ class Load:
     def name(self) -> str:
         return f"{self.feed_kind}-{self.number}"
 
+    def csv_folder(self, table: Table) -> str:
+        return f"csv/{table.name}/load={self.name}"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -57,12 +60,9 @@ class Store:
             return files.read_if_written(self.spark, path, columns)
         return files.read_partitions(self.spark, path, columns, "batch_date", days)
 
-    def count_loads(self, feed_kind: str) -> int:
-        return files.count_entries(self.spark, f"{self.root}/loads/{feed_kind}")
-
     def begin(self, feed_kind: str) -> Load:
         """Start the next load of a kind, after completing the one before in case it was interrupted."""
-        number = self.count_loads(feed_kind)
+        number = files.count_entries(self.spark, f"{self.root}/loads/{feed_kind}")
         marker = files.read_marker(self.spark, self._marker(feed_kind, number - 1) if number else self._marker(HISTORY))
         previous = Load(**json.loads(marker)) if marker else None
         if previous:
@@ -72,12 +72,12 @@ class Store:
         return Load(feed_kind, number, previous.free_id if previous else 1, uuid.uuid4().hex)
 
     def stage(self, load: Load, table: Table, rows: DataFrame) -> None:
-        dated = _with_day(rows)
+        dated = rows.withColumn("batch_date", F.to_date("batch_time"))
         present = [column for column in _stored_columns(table) if column in dated.columns]
         dated.select(*present).write.partitionBy("batch_date").parquet(self._staged(load, table.folder))
 
     def stage_csv(self, load: Load, table: Table, rows: DataFrame) -> None:
-        write_csv(_with_day(rows), self._staged(load, csv_folder(table)), "batch_date")
+        write_csv(rows, self._staged(load, load.csv_folder(table)))
 
     def commit(self, load: Load, next_free_id: int) -> None:
         marker = json.dumps(asdict(replace(load, free_id=next_free_id)))
@@ -97,12 +97,12 @@ class Store:
         self.commit(load, next_free_id=highest[0] + 1)
 
     def _publish(self, load: Load) -> None:
-        details = (*RECORD_TABLES, CHECKS)
-        for folder in (*map(csv_folder, details), *(table.folder for table in details), LEDGER.folder):
-            staged = self._staged(load, folder)
-            for day in files.stored_partitions(self.spark, staged, "batch_date"):
-                partition = f"batch_date={day}"
-                files.move(self.spark, f"{staged}/{partition}", f"{self.root}/{folder}/{partition}/load={load.name}")
+        for table in (*RECORD_TABLES, CHECKS, LEDGER):
+            if files.exists(self.spark, csv := self._staged(load, load.csv_folder(table))):
+                files.move(self.spark, csv, f"{self.root}/{load.csv_folder(table)}")
+            for day in files.stored_partitions(self.spark, self._staged(load, table.folder), "batch_date"):
+                folder = f"{table.folder}/batch_date={day}"
+                files.move(self.spark, self._staged(load, folder), f"{self.root}/{folder}/load={load.name}")
 
     def _marker(self, feed_kind: str, number: int = 0) -> str:
         return f"{self.root}/loads/{feed_kind}/{number}"
@@ -111,14 +111,6 @@ class Store:
         return f"{self.root}/staging/{load.attempt}/{folder}"
 
 
-def csv_folder(table: Table) -> str:
-    return f"csv/{table.name}"
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("batch_date", F.to_date("batch_time"))
-
-
 def _stored_columns(table: Table) -> dict[str, str]:
     traces = {LEDGER: {"feed_kind": "string", "failure_stage": "string"}, CHECKS: {}}
     return {**table.columns, "poll_id": "bigint", **traces.get(table, {"record_no": "int"}), "batch_date": "date"}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.arrays import struct_of
 from feedwarden.functions.clock import seconds_between
 from feedwarden.functions.numbers import clamp
+from feedwarden.operators.groups import join_groups, with_group_values
 from feedwarden.quality.checks import TOTAL_ROWS
 from feedwarden.reports.delays import is_late
 from feedwarden.reports.health import found_issues
@@ -54,8 +55,8 @@ def score_batches(ledger: DataFrame, checks: DataFrame, trips: DataFrame) -> Dat
     `flagged_by_rules` tells whether a check or the volume rule has already drawn attention to the batch.
     """
     batches = materialise(_signals(ledger, checks, trips), "signals")
-    deviations = _in_spreads_from_median(batches)
-    weighted = deviations.join(_precision_matrices(deviations), list(FEED))
+    deviations = materialise(_in_spreads_from_median(batches), "deviations")
+    weighted = join_groups(deviations, _precision_matrices(deviations), FEED)
 
     values = [F.col(signal) for signal in SIGNALS]
     contributions = [
@@ -115,7 +116,7 @@ def _in_spreads_from_median(batches: DataFrame) -> DataFrame:
         low, median, high = (F.col(f"{signal}_deciles")[place] for place in range(3))
         spread = F.greatest((high - low) / _DECILE_RANGE, F.lit(least_spread))
         deviations[signal] = F.zeroifnull((F.col(signal) - median) / spread)
-    return batches.join(batches.groupBy(*FEED).agg(*deciles), list(FEED)).withColumns(deviations)
+    return with_group_values(batches, FEED, *deciles).withColumns(deviations).select(*batches.columns)
 
 
 def _precision_matrices(deviations: DataFrame) -> DataFrame:

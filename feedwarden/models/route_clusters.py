@@ -44,7 +44,9 @@ def cluster_routes(trips: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*BANDS)))
-    starts = [partial(KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100).fit, points) for seed in SEEDS]
+    # The block solver fails when there are fewer different profiles than clusters.
+    k_means = partial(KMeans, k=clusters, initSteps=clusters, maxIter=100, solver="row")
+    starts = [partial(k_means(seed=seed).fit, points) for seed in SEEDS]
     model = min(run_together(trips.sparkSession, starts), key=_fewest_empty_then_tightest)
 
     centres = model.clusterCenters()

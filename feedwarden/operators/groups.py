@@ -1,6 +1,6 @@
 """Per-group results by aggregation, which shrinks a hot group before the shuffle, instead of by window."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,24 @@ def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     return rows.groupBy(*keys).agg(F.max(F.struct(*order, *columns)).alias("last")).select(*keys, "last.*")
 
 
+def consecutive_pairs(
+    rows: DataFrame, keys: Sequence[str], position: str, value: Column, aggregate: Callable[[Column], Column] = F.max
+) -> DataFrame:
+    """Each `position` of a key at which, and right after which, it has rows, with a summary of each of the two.
+
+    `here` and `following` are the `aggregate` of the rows' non-null `value`. Positions are positive whole numbers. Every
+    row is counted into its own position and into the one before, so that a single aggregation does the pairing.
+    """
+    follows = F.col("_follows")
+    sides = {"here": F.when(~follows, value), "following": F.when(follows, value)}
+    return (
+        rows.withColumn("_follows", F.explode(F.lit([False, True])))
+        .groupBy(*keys, (F.col(position) - follows.cast("int")).alias(position))
+        .agg(*(aggregate(side).alias(name) for name, side in sides.items()))
+        .dropna(subset=list(sides))
+    )
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys the way `groupBy` compares them, with null equal to null.
 

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from feedwarden.functions.clock import SECONDS_PER_HOUR, time_slot
 from feedwarden.operators.groups import join_groups
 
-POSITIONS_PER_BLOCK = 1024
-
 
 def with_neighbours(
     rows: DataFrame,
@@ -95,23 +93,6 @@ def with_run_start(rows: DataFrame, keys: Sequence[str], order: Sequence[str], s
     return joined.select(*rows.columns, F.coalesce("_change", "_inherited").alias("run_start"))
 
 
-def consecutive_pairs(rows: DataFrame, keys: Sequence[str], position: str, *columns: str) -> DataFrame:
-    """The rows whose key also has a row at `position` + 1, with that row's `columns` in the struct `following`.
-
-    A position is a positive whole number that occurs once per key. Keys are sorted in blocks of positions, and the
-    row that opens a block is lent to the block before.
-    """
-    at = F.col(position).cast("bigint")
-    blocks = F.sequence(F.floor((at - 1) / POSITIONS_PER_BLOCK), F.floor(at / POSITIONS_PER_BLOCK))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumn("following", F.lead(F.struct(position, *columns)).over(in_block))
-        .where(F.col("following")[position] == at + 1)
-        .drop("_block")
-    )
-
-
 def _with_hour(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.withColumn("_hour", time_slot(order[0], SECONDS_PER_HOUR))
 

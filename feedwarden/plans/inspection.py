@@ -1,14 +1,13 @@
 """Jobs that read raw polls without loading them: decoding, checking and looking at what the feeds send."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwarden.feeds import inspection
 from feedwarden.feeds.records import record_rows
 from feedwarden.ingest import dry_runs, logs
 from feedwarden.ingest.kinds import ALERT, CHECKED_KINDS, RAIL, TRIP, VEHICLE, FeedKind
 from feedwarden.operators.groups import stack_labelled
-from feedwarden.schemas import ALERT_FIELDS, RAIL_POLLS, VEHICLE_FIELDS, VEHICLE_POLLS
+from feedwarden.schemas import ALERT_FIELDS, RAIL_POLLS, TRIP_POLLS, VEHICLE_FIELDS, VEHICLE_POLLS
 from feedwarden.sinks.archive import with_payload_digest
 from feedwarden.sources.landing import scan_snapshots
 from feedwarden.sources.polls import distinct_polls
@@ -64,12 +63,12 @@ def rail_raw_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def rail_quality_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the loader's checks of every train poll: empty answer, codes, coordinates and status."""
-    return _log_checks(spark, data_dir, output_dir, RAIL)
+    return logs.log_checks(spark, RAIL, read_table(spark, data_dir, RAIL_POLLS), output_folder(spark, output_dir))
 
 
 def trip_quality_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the loader's checks of every trip poll: empty feed, missing ids and duplicate stop times."""
-    return _log_checks(spark, data_dir, output_dir, TRIP)
+    return logs.log_checks(spark, TRIP, read_table(spark, data_dir, TRIP_POLLS), output_folder(spark, output_dir))
 
 
 def failed_batch_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,9 +80,3 @@ def failed_batch_capture(spark: SparkSession, data_dir: str, output_dir: str | N
 def _decode(spark: SparkSession, data_dir: str, kind: FeedKind) -> DataFrame:
     polls = distinct_polls(read_table(spark, data_dir, kind.poll_table))
     return record_rows(kind.read_records(polls), "poll_id", "batch_time")
-
-
-def _log_checks(spark: SparkSession, data_dir: str, output_dir: str | None, kind: FeedKind) -> DataFrame:
-    deliveries = {kind: read_table(spark, data_dir, kind.poll_table)}
-    shared_log = logs.log_checks(spark, deliveries, output_folder(spark, output_dir))
-    return shared_log.where(F.col("source_name") == kind.source_name)

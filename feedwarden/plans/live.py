@@ -1,7 +1,11 @@
 """Jobs that follow the stored tables as streams and keep a report up to date."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden.plans.defaults import REFRESH_TIMES
 from feedwarden.schemas import CHECKS, LEDGER, TRIPS, VEHICLES
 from feedwarden.sources.tables import stream_table
 from feedwarden.streaming.freshness import FeedBoard
@@ -9,6 +13,7 @@ from feedwarden.streaming.health import BatchHealth, batch_events
 from feedwarden.streaming.predictions import DistinctPredictions, RouteDelayWindows
 from feedwarden.streaming.runner import ONCE, Schedule, follow
 from feedwarden.streaming.sessions import VehicleSessions
+from feedwarden.streaming.summaries import DailyRouteDelays, LatestPredictions
 from feedwarden.streaming.volume import VolumeWarnings
 from feedwarden.workspace import output_folder
 
@@ -59,3 +64,23 @@ def stream_vehicle_sessions(
     """Cut each vehicle's positions into reporting sessions that end after 30 silent minutes."""
     sessions = VehicleSessions(spark, output_folder(spark, output_dir))
     return follow(stream_table(spark, data_dir, VEHICLES), sessions, schedule)
+
+
+def latest_prediction_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ONCE
+) -> DataFrame:
+    """Merge each day's arrivals into a table of the newest prediction for every stop of every trip."""
+    latest = LatestPredictions(spark, output_folder(spark, output_dir))
+    return follow(stream_table(spark, data_dir, TRIPS), latest, schedule)
+
+
+def route_delay_incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    refresh_times: Sequence[datetime] = REFRESH_TIMES,
+) -> DataFrame:
+    """Refresh a daily delay summary per route with what arrived before each of the times, and then with the rest."""
+    summary = DailyRouteDelays(spark, output_folder(spark, output_dir), refresh_times)
+    return follow(stream_table(spark, data_dir, TRIPS), summary, schedule)

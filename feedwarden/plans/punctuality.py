@@ -1,15 +1,10 @@
 """Jobs that tell from the stop predictions where and when services run late."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.plans.defaults import REFRESH_TIMES
-from feedwarden.reports import cross_feed, delays, estimates, maintained, network, punctuality
+from feedwarden.reports import cross_feed, delays, estimates, network, punctuality
 from feedwarden.schemas import ALERTS, LEDGER, TRIPS, VEHICLES
 from feedwarden.sources.tables import read_table
-from feedwarden.workspace import output_folder
 
 
 def delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +89,3 @@ def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_travel_times(spark: SparkSession, data_dir: str, hub_stop_id: str = "HUB1") -> DataFrame:
     """Give the shortest riding time from a hub to every stop that can be reached from it."""
     return network.travel_times(read_table(spark, data_dir, TRIPS), hub_stop_id)
-
-
-def latest_prediction_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each day's arrivals into a table of the newest prediction for every stop of every trip."""
-    trips, folder = read_table(spark, data_dir, TRIPS), output_folder(spark, output_dir)
-    return maintained.update_latest_predictions(trips, folder, maintained.arrival_day())
-
-
-def route_delay_incremental_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh_times: Sequence[datetime] = REFRESH_TIMES
-) -> DataFrame:
-    """Refresh a daily delay summary per route with what arrived before each of the times, and then with the rest."""
-    trips, folder = read_table(spark, data_dir, TRIPS), output_folder(spark, output_dir)
-    return maintained.update_daily_route_delays(trips, folder, maintained.arrival_period(refresh_times))

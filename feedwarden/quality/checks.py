@@ -84,10 +84,10 @@ TRIP_CHECKS = (
 )
 
 
-def run_checks(decoded: DataFrame, suite: Sequence[Check], *poll_columns: str) -> DataFrame:
-    """One row per poll and check that applies to it, numbered by `check_no`. A failed poll gives none."""
+def check_results(suite: Sequence[Check]) -> Column:
+    """The array of the results of the checks that apply to a poll's `records`. None applies to a failed poll."""
     records = F.col("records")
-    counts = [
+    counts = (
         struct_of(
             {
                 "check_name": F.lit(check.name),
@@ -97,11 +97,15 @@ def run_checks(decoded: DataFrame, suite: Sequence[Check], *poll_columns: str) -
             }
         )
         for check in suite
-    ]
-    applied = F.filter(F.array(*counts), lambda result: result.issue_count.isNotNull())
-    passed = (F.col("issue_count") == 0) & (F.col("status") != "info")
-    return (
-        record_rows(decoded, *poll_columns, records=applied)
-        .withColumnRenamed("record_no", "check_no")
-        .withColumn("status", F.when(passed, "pass").otherwise(F.col("status")))
     )
+
+    def graded(result: Column) -> Column:
+        passed = (result.issue_count == 0) & (result.status != "info")
+        return result.withField("status", F.when(passed, "pass").otherwise(result.status))
+
+    return F.transform(F.filter(F.array(*counts), lambda result: result.issue_count.isNotNull()), graded)
+
+
+def run_checks(decoded: DataFrame, suite: Sequence[Check], *poll_columns: str) -> DataFrame:
+    """One row per poll and check that applies to it."""
+    return record_rows(decoded, *poll_columns, records=check_results(suite)).drop("record_no")

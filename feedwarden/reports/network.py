@@ -1,12 +1,12 @@
 """The network of stops, as far as the reported trips reveal it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.functions.arrays import struct_of
 from feedwarden.functions.text import is_blank, none_blank
 from feedwarden.operators.graph import connected_components, shortest_paths
-from feedwarden.operators.groups import last_per_group, value_summary, with_group_values
-from feedwarden.operators.sequences import consecutive_pairs
+from feedwarden.operators.groups import consecutive_pairs, value_summary, with_group_values
 from feedwarden.workspace import materialise
 
 MAX_LINK_SECONDS = 3600
@@ -34,13 +34,12 @@ def running_times(trips: DataFrame) -> DataFrame:
     """The links from a `source` stop to the next, the `target`, with the median predicted seconds as `length`."""
     arrival, departure = F.col("arrival_time_utc"), F.col("departure_time_utc")
     timed = _placed(trips).withColumn("time", F.when(arrival > 0, arrival).otherwise(departure)).where("time > 0")
-    stops = last_per_group(timed, _PLACE, ["trip_update_id"], ["stop_id", "time"])
-    observed = consecutive_pairs(stops, _REPORT, "stop_sequence", "stop_id", "time").select(
-        F.col("stop_id").alias("source"),
-        F.col("following.stop_id").alias("target"),
-        (F.col("following.time") - F.col("time")).alias("seconds"),
+    reported = F.struct("trip_update_id", "stop_id", "time")
+    observed = consecutive_pairs(timed, _REPORT, "stop_sequence", reported).select(
+        *_link_ends(), (F.col("following.time") - F.col("here.time")).alias("seconds")
     )
-    medians = value_summary(observed.where(F.col("seconds").between(1, MAX_LINK_SECONDS)), ["source", "target"], "seconds")
+    plausible = observed.where(F.col("seconds").between(1, MAX_LINK_SECONDS))
+    medians = value_summary(plausible, ["source", "target"], "seconds")
     return medians.select("source", "target", F.col("lower_middle").alias("length"))
 
 
@@ -48,24 +47,30 @@ def _placed(trips: DataFrame) -> DataFrame:
     return trips.where((F.col("stop_sequence") > 0) & none_blank("entity_id", "stop_id"))
 
 
+def _link_ends() -> tuple[Column, Column]:
+    return F.col("here.stop_id").alias("source"), F.col("following.stop_id").alias("target")
+
+
 def _adjacent_stops(trips: DataFrame) -> DataFrame:
     """Edges that connect all stops at one place of a trip with all stops at its next place.
 
     A faulty report can put several stops at one place. Pairing them all could explode, so one stop stands for each
     place, and the others are tied to it afterwards.
     """
+
+    def place(stop_id: Column) -> Column:
+        lowest = F.min(stop_id)
+        return F.when(lowest.isNotNull(), struct_of({"stop_id": lowest, "shared": lowest != F.max(stop_id)}))
+
     placed = _placed(trips)
-    places = placed.groupBy(*_PLACE).agg(
-        F.min("stop_id").alias("stop_id"), (F.min("stop_id") != F.max("stop_id")).alias("shared")
-    )
-    steps = consecutive_pairs(places, _REPORT, "stop_sequence", "stop_id", "shared").select(
-        F.col("stop_id").alias("source"),
-        F.col("following.stop_id").alias("target"),
-        F.when(F.col("shared") | F.col("following.shared"), F.struct(*_PLACE)).alias("shared_place"),
+    shared_place = F.when(F.col("here.shared") | F.col("following.shared"), F.struct(*_PLACE))
+    pairs = consecutive_pairs(placed, _REPORT, "stop_sequence", F.col("stop_id"), place)
+    steps = materialise(pairs.select(*_link_ends(), shared_place.alias("shared_place")).distinct(), "steps")
+
+    others = (
+        steps.where(F.isnotnull("shared_place"))
+        .select("source", "shared_place.*")
+        .withColumn("stop_sequence", F.explode(F.array("stop_sequence", F.col("stop_sequence") + 1)))
+        .join(placed, list(_PLACE))
     )
-    steps = materialise(steps.distinct(), "steps")
-
-    shared_steps = steps.where(F.isnotnull("shared_place")).select("source", "shared_place.*")
-    both_places = shared_steps.withColumn("stop_sequence", F.explode(F.array("stop_sequence", F.col("stop_sequence") + 1)))
-    others = both_places.join(placed, list(_PLACE)).select("source", F.col("stop_id").alias("target"))
-    return steps.select("source", "target").union(others)
+    return steps.select("source", "target").union(others.select("source", "stop_id"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import SECONDS_PER_DAY, from_epoch_seconds, seconds_between
 from feedwarden.functions.text import none_blank
-from feedwarden.operators.groups import last_per_group, value_summary, with_group_values
-from feedwarden.operators.sequences import consecutive_pairs, with_previous
+from feedwarden.operators.groups import consecutive_pairs, last_per_group, value_summary, with_group_values
+from feedwarden.operators.sequences import with_previous
 from feedwarden.reports.delays import is_late
 from feedwarden.schemas import PREDICTION_ORDER, TRIP, VISIT
 
@@ -58,11 +58,11 @@ def prediction_errors(trips: DataFrame) -> DataFrame:
 def segment_gains(trips: DataFrame) -> DataFrame:
     """The delay that trips pick up (or, if negative, make up) between neighbouring stops."""
     usable = trips.where(F.isnotnull(_DELAY) & (F.col("stop_sequence") > 0) & none_blank("trip_id", "stop_id"))
-    stops = last_per_group(usable, [*TRIP, "stop_sequence"], PREDICTION_ORDER, ["stop_id", _DELAY])
-    passages = consecutive_pairs(stops, TRIP, "stop_sequence", "stop_id", _DELAY).select(
-        F.col("stop_id").alias("from_stop_id"),
+    reported = F.struct(*PREDICTION_ORDER, "stop_id", F.col(_DELAY).cast("bigint").alias("delay"))
+    passages = consecutive_pairs(usable, TRIP, "stop_sequence", reported).select(
+        F.col("here.stop_id").alias("from_stop_id"),
         F.col("following.stop_id").alias("to_stop_id"),
-        (F.col("following")[_DELAY].cast("bigint") - F.col(_DELAY)).alias("gain"),
+        (F.col("following.delay") - F.col("here.delay")).alias("gain"),
     )
     segment = ("from_stop_id", "to_stop_id")
     return value_summary(passages, segment, "gain").select(

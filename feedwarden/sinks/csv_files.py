@@ -23,12 +23,15 @@ _DIALECT = {
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Values may hold line breaks, so a reader cannot split a file. This keeps files small enough for one task.
+ROWS_PER_FILE = 500_000
 MAX_TAG_COLUMNS = 200
 
 
-def write_csv(rows: DataFrame, path: str, *partitions: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as the whole content of a CSV folder."""
-    rows.write.mode("overwrite").options(timestampNTZFormat=_TIME_FORMAT, **_DIALECT).partitionBy(*partitions).csv(path)
+    writer = rows.write.options(timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
+    writer.mode("overwrite").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedwarden.operators.groups import stack_labelled
 from feedwarden.schemas import LEDGER, Table
 from feedwarden.session import run_together, runs_in_one_process
+from feedwarden.sinks.files import no_rows
 
 SETTING_PREFIX = "spark.feedwarden.database."
 DEFAULT_CONNECTIONS = 8
@@ -58,11 +59,13 @@ class Database:
         key = self._quoted(table.key)
         reader = self.spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True, **self.properties)
         low, high = reader.load(dbtable=f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table.name}) k").first()
+        if low is None:
+            return no_rows(self.spark, table.columns)
         return reader.load(
             dbtable=table.name,
             partitionColumn=table.key,
-            lowerBound=low or 0,
-            upperBound=high or 0,
+            lowerBound=low,
+            upperBound=high,
             numPartitions=self.connections,
             fetchsize=ROWS_PER_ROUND_TRIP,
         )

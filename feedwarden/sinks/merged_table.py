@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedwarden.sinks import files
 
+# Every task writes a file to each partition. Beyond this many, a shuffle that gathers their rows first pays off.
+FEW_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -32,53 +35,60 @@ class MergedTable:
     def partitions(self) -> list[str]:
         return files.stored_partitions(self.spark, f"{self.path}/rows", self.partition)
 
-    def position(self) -> int | None:
-        """The position of the last load. If that was interrupted it is finished first, so `read` is then whole."""
-        number = files.count_entries(self.spark, f"{self.path}/loads") - 1
-        if number < 0:
-            return None
-        load = json.loads(files.read_marker(self.spark, f"{self.path}/loads/{number}"))
-        if number > 0 and not files.exists(self.spark, f"{self.path}/swapped/{number}"):
-            self._swap(number, load["replaced"])
-        return load["position"]
-
     def awaits(self, position: int) -> bool:
-        reached = self.position()
-        return reached is None or reached < position
-
-    def upsert(self, position: int, changes: DataFrame, keys: Sequence[str], merges: Sequence[Column]) -> None:
-        """Insert new keys and update known ones, by aggregating each key's stored row and changes with `merges`."""
+        """Whether a load still has to be merged. Finishes an interrupted load first, so `read` is then whole."""
+        last = self._count_loads() - 1
+        if last < 0:
+            return True
+        load = json.loads(files.read_marker(self.spark, f"{self.path}/loads/{last}"))
+        if last > 0 and not files.exists(self.spark, f"{self.path}/swapped/{last}"):
+            self._swap(last, load["replaced"])
+        return load["position"] < position
+
+    def upsert(
+        self,
+        position: int,
+        changes: DataFrame,
+        keys: Sequence[str],
+        merges: Sequence[Column],
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Insert new keys and update known ones, by aggregating each key's stored row and changes with `merges`.
+
+        A caller that knows the `partitions` of the changes saves a pass over them.
+        """
 
         def merge(stored: DataFrame) -> DataFrame:
-            rows = stored.union(changes.select(*self.columns))
-            return rows.groupBy(*dict.fromkeys([*keys, self.partition])).agg(*merges)
+            return stored.union(changes.select(*self.columns)).groupBy(*keys, self.partition).agg(*merges)
 
         if self.awaits(position):
-            self.rewrite(position, files.partition_values(changes, self.partition) if self.partitions() else [], merge)
+            if partitions is None:
+                partitions = files.partition_values(changes, self.partition) if self._count_loads() else []
+            self.rewrite(position, partitions, merge)
 
     def rewrite(self, position: int, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `partitions` by `update(those rows)`, which may move rows between these partitions."""
+        """Replace the rows of `partitions` by `update(those rows)`, which belong to these partitions or new ones."""
         if not self.awaits(position):
             return
-        number = files.count_entries(self.spark, f"{self.path}/loads")
+        number = self._count_loads()
         replaced = sorted(set(partitions) & set(self.partitions())) if number else []
         stored = files.read_partitions(self.spark, f"{self.path}/rows", self.columns, self.partition, replaced)
         rows = update(stored).select(*self.columns)
-        if number:
-            files.replace_folder(rows, f"{self.path}/staged")
-        else:
-            # The first load, often by far the largest, has nothing to protect and is written only once.
-            files.replace_folder(rows.hint("rebalance", self.partition), f"{self.path}/rows", self.partition)
+        if not 0 < len(partitions) <= FEW_PARTITIONS:
+            rows = rows.hint("rebalance", self.partition)
+        # The first load, often by far the largest, has nothing to protect and goes straight into the table.
+        files.replace_folder(rows, f"{self.path}/{'staged' if number else 'rows'}", self.partition)
         load = {"position": position, "replaced": replaced}
         files.write_marker(self.spark, f"{self.path}/loads/{number}", json.dumps(load))
         if number:
             self._swap(number, replaced)
 
+    def _count_loads(self) -> int:
+        return files.count_entries(self.spark, f"{self.path}/loads")
+
     def _swap(self, number: int, replaced: Sequence[str]) -> None:
         staged = files.read_if_written(self.spark, f"{self.path}/staged", self.columns)
-        files.replace_partitions(staged.hint("rebalance", self.partition), f"{self.path}/rows", self.partition)
-        if replaced:
-            for emptied in set(replaced) - set(files.partition_values(staged, self.partition)):
-                nothing = staged.drop(self.partition).limit(0)
-                files.replace_folder(nothing, f"{self.path}/rows/{self.partition}={emptied}")
+        files.replace_partitions(staged, f"{self.path}/rows", self.partition)
+        for emptied in set(replaced) - set(files.stored_partitions(self.spark, f"{self.path}/staged", self.partition)):
+            files.replace_folder(staged.drop(self.partition).limit(0), f"{self.path}/rows/{self.partition}={emptied}")
         files.write_marker(self.spark, f"{self.path}/swapped/{number}")

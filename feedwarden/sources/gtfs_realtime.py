@@ -7,8 +7,8 @@ and flattening are left to Spark expressions.
 import sys
 from collections.abc import Sequence
 from functools import partial
-from itertools import chain
-from operator import attrgetter, methodcaller
+from itertools import chain, compress
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +89,7 @@ _SCALAR_TYPES = {
 
 
 def decode_gtfs_realtime(polls: DataFrame, entity_kinds: Sequence[str] = ()) -> DataFrame:
-    """Replace `payload` by its `message` and `parse_error`.
+    """Replace `payload` by its `message`, or by the reason why there is none.
 
     The whole payload is validated, but an entity keeps only its id and the parts named in `entity_kinds`
     (`trip_update`, `vehicle`, `alert`), because Spark cannot prune columns inside a Python step.
@@ -117,9 +117,8 @@ class _FeedMessageCodec:
         return self._message_class.FromString(payload)
 
     def to_arrow(self, parsed: list) -> pa.Array:
-        absent = np.array([message is None for message in parsed])
-        messages = [self._message_class() if message is None else message for message in parsed]
-        return _to_arrow(messages, self._message_type, absent)
+        present = [message is not None for message in parsed]
+        return _spread(_to_arrow(list(compress(parsed, present)), self._message_type), present)
 
 
 def _field_descriptor(name: str, number: int, declared: str) -> dict[str, object]:
@@ -137,30 +136,37 @@ def _arrow_type(declared: str) -> pa.DataType:
     return _SCALAR_TYPES[declared]
 
 
-def _to_arrow(values: list, arrow_type: pa.DataType, absent: np.ndarray | None = None) -> pa.Array:
+def _to_arrow(values: list, arrow_type: pa.DataType) -> pa.Array:
     """Convert one field of many messages at a time, which is several times faster than message by message."""
     if pa.types.is_list(arrow_type):
         offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, _to_arrow(list(chain.from_iterable(values)), arrow_type.value_type))
     if pa.types.is_struct(arrow_type):
-        children = [_field_to_arrow(values, field) for field in arrow_type]
-        mask = None if absent is None else pa.array(absent)
-        return pa.StructArray.from_arrays(children, fields=list(arrow_type), mask=mask)
+        children = [_field_to_arrow(values, field.name, field.type) for field in arrow_type]
+        return pa.StructArray.from_arrays(children, fields=list(arrow_type))
     try:
-        return pa.array(values, arrow_type, mask=absent)
+        return pa.array(values, arrow_type)
     except (pa.ArrowInvalid, OverflowError):
-        return pa.array([_representable(value, arrow_type) for value in values], arrow_type, mask=absent)
+        return pa.array([_representable(value, arrow_type) for value in values], arrow_type)
 
 
-def _field_to_arrow(messages: list, field: pa.Field) -> pa.Array:
-    values = list(map(attrgetter(field.name), messages))
-    if pa.types.is_list(field.type):
-        return _to_arrow(values, field.type)
-    present = np.fromiter(map(methodcaller("HasField", field.name), messages), bool, len(messages))
-    return _to_arrow(values, field.type, ~present)
+def _field_to_arrow(messages: list, name: str, arrow_type: pa.DataType) -> pa.Array:
+    if pa.types.is_struct(arrow_type):
+        present = [message.HasField(name) for message in messages]
+        return _spread(_to_arrow(list(map(attrgetter(name), compress(messages, present))), arrow_type), present)
+    values = list(map(attrgetter(name), messages))
+    if not pa.types.is_list(arrow_type):
+        # An unset field reads as zero or empty text, so only those values need a second look.
+        values = [value if value or message.HasField(name) else None for value, message in zip(values, messages)]
+    return _to_arrow(values, arrow_type)
+
+
+def _spread(values: pa.Array, present: list[bool]) -> pa.Array:
+    """The values at the places that are `present`, with nulls in between."""
+    return values.take(pa.array(np.cumsum(present, dtype=np.int64) - 1, mask=np.logical_not(present)))
 
 
-def _representable(value: str | bytes | int, arrow_type: pa.DataType) -> str | int | None:
-    if pa.types.is_integer(arrow_type):
+def _representable(value: str | bytes | int | None, arrow_type: pa.DataType) -> str | int | None:
+    if isinstance(value, int):
         return value if value < 1 << (arrow_type.bit_width - 1) else None
     return value.decode(errors="replace") if isinstance(value, bytes) else value

@@ -43,12 +43,12 @@ def distinct_polls(deliveries: DataFrame) -> DataFrame:
 
 
 def decode_payloads(polls: DataFrame, new_codec: Callable[[], Codec], content: pa.Field) -> DataFrame:
-    """Replace `payload` by its decoded `content` and a `parse_error`.
+    """Replace `payload` and `fetch_error` by the decoded `content`, a `failure_stage` and an `error_message`.
 
-    An unreadable payload gives an error text instead of content, so it never fails the task. Without a payload both
-    are null.
+    A poll fails at the stage `fetch` if it has no payload, and at `parse` if that is unreadable. It then has a message
+    instead of content, and never fails the task.
     """
-    kept = polls.drop("payload").schema
+    polls = polls.withColumns({"payload": F.col("payload").cast("binary"), "answered": F.isnotnull("payload")})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = new_codec()
@@ -60,8 +60,14 @@ def decode_payloads(polls: DataFrame, new_codec: Callable[[], Codec], content: p
                 .append_column("parse_error", pa.array(errors, pa.string()))
             )
 
-    schema = kept[:].add(content.name, from_arrow_type(content.type)).add("parse_error", "string")
-    return polls.withColumn("payload", F.col("payload").cast("binary")).mapInArrow(decode, schema)
+    schema = polls.drop("payload").schema[:].add(content.name, from_arrow_type(content.type))
+    decoded = polls.mapInArrow(decode, schema.add("parse_error", "string"))
+    no_answer = F.coalesce(F.nullif("fetch_error", F.lit("")), F.lit("The fetch gave no payload"))
+    failure = {
+        "failure_stage": F.when(~F.col("answered"), "fetch").when(F.isnotnull("parse_error"), "parse"),
+        "error_message": F.when(F.col("answered"), F.col("parse_error")).otherwise(no_answer),
+    }
+    return decoded.withColumns(failure).drop("answered", "fetch_error", "parse_error")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

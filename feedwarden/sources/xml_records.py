@@ -20,7 +20,7 @@ _RECORDS = pa.list_(pa.struct({"tags": pa.list_(pa.string()), "texts": pa.list_(
 
 
 def decode_xml(polls: DataFrame) -> DataFrame:
-    """Replace `payload` by `raw_records` and `parse_error`.
+    """Replace `payload` by `raw_records`, or by the reason why there are none.
 
     A raw record has the `tags` of its fields, without namespace, and their `texts`, null for an empty element. Both
     list the fields from last to first, so that a search finds the occurrence of a repeated tag that counts.

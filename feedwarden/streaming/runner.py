@@ -1,8 +1,8 @@
 """Starting streaming queries and waiting for them."""
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -43,7 +43,8 @@ def run_stream(
         writer.trigger(processingTime=f"{schedule.interval_seconds} seconds").start().awaitTermination()
         return
     for run in range(schedule.runs):
-        time.sleep(schedule.interval_seconds if run else 0)
+        if run:
+            sleep(schedule.interval_seconds)
         writer.trigger(availableNow=True).start().awaitTermination()
 
 

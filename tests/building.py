@@ -50,7 +50,10 @@ def add_file(data_dir: Path, table: Table, rows: Iterable[Mapping] | pa.Table) -
     """Let rows arrive in a table of a data folder."""
     folder = data_dir / table.folder
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), folder / f"{uuid.uuid4()}.parquet")
+    # Spark ignores a name with a leading dot, so a running stream never sees the file half written.
+    draft = folder / ".draft"
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), draft)
+    draft.rename(folder / f"{uuid.uuid4()}.parquet")
 
 
 def train_xml(*trains: Mapping[str, str]) -> str:
