@@ -53,10 +53,12 @@ def register(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def register_all(tables: Mapping[Table, DataFrame], as_of: datetime | None = None) -> dict[str, str]:
     """Register the tables and their views. Returns for each name whether it is a `table` or a `view`.
 
-    A table's name and its views share one list of files. So the views show at once what `INSERT INTO <name>` adds,
-    and what was added in any other way after `REFRESH TABLE <name>`.
+    The views show at once what this application appends to a table. What another one appends shows after
+    `REFRESH TABLE <name>`, as for any Parquet table in Spark.
     """
     table_names = register({table.name: rows for table, rows in tables.items()})
+    for rows in tables.values():
+        _follow_appends(rows)
     return dict.fromkeys(table_names, "table") | dict.fromkeys(register(reporting_views(tables, as_of)), "view")
 
 
@@ -93,3 +95,11 @@ def describe(spark: SparkSession, objects: Mapping[str, str]) -> DataFrame:
         )
         for name, answer in answers.items()
     )
+
+
+def _follow_appends(table: DataFrame) -> None:
+    """Views share their table's list of files, which a write renews only if some cached plan uses it.
+
+    A cached plan without rows does that at no cost. It takes the place of the one from any earlier set-up.
+    """
+    table.limit(0).unpersist().persist()

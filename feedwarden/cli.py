@@ -22,10 +22,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def time_or_now(text: str) -> datetime | None:
-    return None if text == "now" else datetime.fromisoformat(text)
-
-
 def count_or_forever(text: str) -> int | None:
     return None if text == "forever" else int(text)
 
@@ -38,7 +34,7 @@ _OPTION_FORMS = {
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "DAY"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
-    datetime | None: {"type": time_or_now, "metavar": "TIME|now"},
+    datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME", "default": None, "help": "default: now"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
 }
 
@@ -78,4 +74,4 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--runs", type=count_or_forever, default=default.runs, metavar="N|forever", help=hint)
     else:
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, default=default, help=hint, **_OPTION_FORMS[parameter.annotation])
+        command.add_argument(flag, **{"default": default, "help": hint, **_OPTION_FORMS[parameter.annotation]})

@@ -3,66 +3,73 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.feeds.rail import read_train_fields, read_trains
+from feedwarden.feeds.rail import read_train_fields, typed_train
 from feedwarden.feeds.records import record_rows
 from feedwarden.feeds.transit import vehicle_position
 from feedwarden.functions.arrays import struct_of
 from feedwarden.functions.clock import epoch_seconds
 from feedwarden.operators.sequences import with_previous
 from feedwarden.sources.gtfs_realtime import decode_gtfs_realtime
-from feedwarden.sources.polls import distinct_polls
+from feedwarden.sources.polls import POLL_KEY, per_poll
 
 PREVIEW_RECORDS = 5
 
 
 def header_summary(deliveries: DataFrame) -> DataFrame:
     """Per readable GTFS Realtime poll: when the provider made it, how old it then was and how many entities it has."""
-    made_at = F.coalesce("message.header.timestamp", F.lit(0))
-    readable = decode_gtfs_realtime(distinct_polls(deliveries)).where(F.col("message").isNotNull())
-    return readable.select(
-        "poll_id",
-        "endpoint_name",
-        "batch_time",
-        made_at.alias("feed_timestamp"),
-        F.array_size("message.entity").alias("entity_count"),
-        F.when(made_at != 0, epoch_seconds("batch_time") - made_at).alias("feed_age_seconds"),
-    )
+    made_at = F.zeroifnull("message.header.timestamp")
+
+    def header(polls: DataFrame) -> DataFrame:
+        readable = decode_gtfs_realtime(polls).where(F.isnotnull("message"))
+        return readable.select(
+            "poll_id",
+            "endpoint_name",
+            "batch_time",
+            made_at.alias("feed_timestamp"),
+            F.array_size("message.entity").alias("entity_count"),
+            F.when(made_at != 0, epoch_seconds("batch_time") - made_at).alias("feed_age_seconds"),
+        )
+
+    return per_poll(deliveries, header)
 
 
 def preview_trains(deliveries: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     """Code and position of the first trains of each poll."""
-    trains = record_rows(read_trains(distinct_polls(deliveries)), "poll_id", records=F.slice("records", 1, count))
-    return trains.select(
+    first = F.slice("records", 1, count).alias("records")
+    polls = per_poll(deliveries, lambda polls: read_train_fields(polls).select(*POLL_KEY, first))
+    train = typed_train(F.struct("tags", "texts"))
+    return record_rows(polls, "poll_id").select(
         "poll_id",
         "record_no",
-        F.col("train_code").alias("record_id"),
-        F.col("train_latitude").alias("latitude"),
-        F.col("train_longitude").alias("longitude"),
+        train.train_code.alias("record_id"),
+        train.train_latitude.alias("latitude"),
+        train.train_longitude.alias("longitude"),
     )
 
 
 def preview_vehicles(deliveries: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     """The first entities of each poll. One that is not a vehicle position keeps its place and shows only its id."""
-    messages = decode_gtfs_realtime(distinct_polls(deliveries), ["vehicle"])
-    entities = record_rows(messages, "poll_id", records=F.slice("message.entity", 1, count))
-    record = vehicle_position(F.struct("id", "vehicle"))
+    first = F.slice("message.entity", 1, count).alias("records")
+    polls = per_poll(deliveries, lambda polls: decode_gtfs_realtime(polls, ["vehicle"]).select(*POLL_KEY, first))
+    position = vehicle_position(F.struct("id", "vehicle"))
     shown = ("trip_id", "route_id", "vehicle_id", "latitude", "longitude", "timestamp_utc")
-    return entities.select(
+    return record_rows(polls, "poll_id").select(
         "poll_id",
         "record_no",
-        record.entity_id.alias("record_id"),
-        *(F.when(F.col("vehicle").isNotNull(), record[name]).alias(name) for name in shown),
+        position.entity_id.alias("record_id"),
+        *(F.when(F.isnotnull("vehicle"), position[name]).alias(name) for name in shown),
     )
 
 
 def schema_drift(deliveries: DataFrame) -> DataFrame:
     """The fields that a train feed `added` or `removed` since its previous poll with records."""
-    field_sets = (
-        read_train_fields(distinct_polls(deliveries))
-        .withColumn("fields", F.array_distinct(F.flatten("records.tags")))
-        .where(F.array_size("records") > 0)
-        .select("endpoint_name", "polled_at", "poll_id", "batch_time", "fields")
-    )
+
+    def field_set(polls: DataFrame) -> DataFrame:
+        fields = F.array_distinct(F.flatten("records.tags")).alias("fields")
+        sized = read_train_fields(polls).withColumn("record_count", F.array_size("records"))
+        return sized.select(*POLL_KEY, "endpoint_name", "polled_at", "record_count", fields)
+
+    field_sets = per_poll(deliveries, field_set).where(F.col("record_count") > 0)
     compared = with_previous(field_sets, ["endpoint_name"], ["polled_at", "poll_id"], "poll_id", "fields")
     changes = F.concat(_only_in("fields", "previous.fields", "added"), _only_in("previous.fields", "fields", "removed"))
     return compared.withColumn("drift", F.explode(changes)).select(

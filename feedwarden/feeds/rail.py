@@ -21,7 +21,7 @@ def read_trains(polls: DataFrame) -> DataFrame:
 
     Unknown fields are dropped. Absent fields, and coordinates that are not numbers, become null.
     """
-    return read_train_fields(polls).withColumn("records", F.transform("records", _typed_train))
+    return read_train_fields(polls).withColumn("records", F.transform("records", typed_train))
 
 
 def read_train_fields(polls: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def train_state(status: Column) -> Column:
     return F.when(F.upper(status).isin(*TRAIN_STATES), F.upper(status))
 
 
-def _typed_train(record: Column) -> Column:
+def typed_train(record: Column) -> Column:
+    """A record from `read_train_fields` in the shape of the train table."""
     texts = {column: field_text(record, tag) for column, tag in TAGS.items()}
     numbers = {column: parse_decimal(texts[column], TRAIN_FIELDS[column]) for column in COORDINATES}
     return struct_of({**texts, **numbers})

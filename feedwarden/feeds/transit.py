@@ -33,9 +33,9 @@ def read_service_alerts(polls: DataFrame) -> DataFrame:
 
 def vehicle_position(entity: Column) -> Column:
     """The record of an entity that holds a vehicle position."""
-    report = entity.vehicle
+    report, fix = entity.vehicle, entity.vehicle.position
     position = {
-        name: F.when(report.position.isNotNull(), float_to_decimal(_number(report.position[name]), VEHICLE_FIELDS[name]))
+        name: F.when(fix.isNotNull(), float_to_decimal(_number(fix[name]), VEHICLE_FIELDS[name]))
         for name in ("latitude", "longitude", "bearing", "speed")
     }
     return struct_of(

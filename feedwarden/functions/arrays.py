@@ -1,4 +1,4 @@
-"""Expressions over the array that holds one poll's records."""
+"""Building structs and arrays, and counting in the array that holds one poll's records."""
 
 from collections.abc import Callable, Mapping
 
@@ -10,6 +10,11 @@ def struct_of(fields: Mapping[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The array of the names whose condition is true."""
+    return F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items())), "")
+
+
 def count_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.array_size(F.filter(items, condition))
 

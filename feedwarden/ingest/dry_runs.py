@@ -15,7 +15,7 @@ from feedwarden.quality.checks import Check
 from feedwarden.session import run_together
 from feedwarden.sinks.archive import PayloadArchive
 from feedwarden.sinks.csv_files import export_csv, read_fields_csv, write_fields_csv
-from feedwarden.sources.polls import distinct_polls
+from feedwarden.sources.polls import POLL_KEY, distinct_polls
 from feedwarden.sources.xml_records import decode_xml, field_text, has_field
 from feedwarden.workspace import cached
 
@@ -52,19 +52,20 @@ VALIDATION_CHECKS = (
 def validate_train_polls(deliveries: DataFrame, output_dir: str) -> DataFrame:
     """Check train polls and return the results.
 
-    Leaves the payloads in `archive`, the records with all their fields in `records` and the results in `checks`.
+    Leaves the payloads in `archive`, the records with all their fields in `validated_records.csv` and the results in
+    `validation_checks.csv`.
     """
     spark = deliveries.sparkSession
     polls = distinct_polls(deliveries)
+    headers = {tag: column for column, tag in TAGS.items()}
     with cached(read_train_fields(polls)) as decoded:
         named = decoded.withColumn("records", F.transform("records", _with_text_columns))
-        results = checks.run_checks(named, VALIDATION_CHECKS, "poll_id", "batch_time").select(
+        results = record_rows(named, *POLL_KEY, records=checks.check_results(VALIDATION_CHECKS)).select(
             "poll_id", "check_name", "batch_time", "issue_count", "status", "details"
         )
-        records = record_rows(decoded, "poll_id", "batch_time")
         steps = [
-            partial(export_csv, results, f"{output_dir}/checks"),
-            partial(write_fields_csv, records, f"{output_dir}/records", {tag: column for column, tag in TAGS.items()}),
+            partial(export_csv, results, f"{output_dir}/validation_checks.csv"),
+            partial(write_fields_csv, record_rows(decoded, *POLL_KEY), f"{output_dir}/validated_records.csv", headers),
             partial(PayloadArchive(spark, output_dir, RAIL.name).add, polls),
         ]
         return run_together(spark, steps)[0]
@@ -73,18 +74,17 @@ def validate_train_polls(deliveries: DataFrame, output_dir: str) -> DataFrame:
 def export_raw_trains(deliveries: DataFrame, output_dir: str) -> DataFrame:
     """Export train polls with whatever fields they carry, and return one row per exported value.
 
-    Leaves the payloads in `archive` and the records, under their tags as sent, in `raw_records`.
+    Leaves the payloads in `archive` and the records, under their tags as sent, in `raw_records.csv`.
     """
-    spark = deliveries.sparkSession
+    spark, path = deliveries.sparkSession, f"{output_dir}/raw_records.csv"
     polls = distinct_polls(deliveries)
     with cached(decode_xml(polls)) as decoded:
-        records = record_rows(decoded, "poll_id", records="raw_records")
         steps = [
-            partial(write_fields_csv, records, f"{output_dir}/raw_records"),
+            partial(write_fields_csv, record_rows(decoded, "poll_id", records="raw_records"), path),
             partial(PayloadArchive(spark, output_dir, RAIL.name).add, polls),
         ]
         run_together(spark, steps)
-    return read_fields_csv(spark, f"{output_dir}/raw_records", {"poll_id": "bigint", "record_no": "int"})
+    return read_fields_csv(spark, path, {"poll_id": "bigint", "record_no": "int"})
 
 
 def _with_text_columns(record: Column) -> Column:

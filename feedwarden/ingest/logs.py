@@ -1,15 +1,18 @@
 """Keeping only the failures or only the check results of polls, for watching feeds whose records are not wanted."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.feeds.records import record_rows
 from feedwarden.ingest.kinds import FeedKind
 from feedwarden.operators.groups import stack
-from feedwarden.quality.checks import run_checks
+from feedwarden.quality.checks import check_results
 from feedwarden.sinks.append_table import AppendTable
-from feedwarden.sources.polls import POLL_KEY, distinct_polls
+from feedwarden.sources.polls import POLL_KEY, per_poll
+from feedwarden.workspace import cached
 
 _FAILURE_COLUMNS = {
     "source_name": "string",
@@ -36,23 +39,30 @@ _CHECK_COLUMNS = {
 
 def log_failures(spark: SparkSession, deliveries: Mapping[FeedKind, DataFrame], output_dir: str) -> DataFrame:
     """Append a failed ledger row for each poll that could not be fetched or read, and return that ledger."""
+    failures = stack(per_poll(rows, partial(_failures, kind)) for kind, rows in deliveries.items())
     keys = ("source_name", *POLL_KEY)
-    ledger = AppendTable(spark, f"{output_dir}/failed_batches", _FAILURE_COLUMNS, keys, "batch_date")
-    failures = stack(
-        kind.parse(_polls_of(kind, rows)).where(F.isnotnull("failure_stage")) for kind, rows in deliveries.items()
-    )
-    ledger.append_missing(failures.withColumns({"status": F.lit("failed"), "record_count": F.lit(0)}))
-    return ledger.read().drop("batch_date")
+    return _append(AppendTable(spark, f"{output_dir}/failed_batches", _FAILURE_COLUMNS, keys, "batch_date"), failures)
 
 
 def log_checks(spark: SparkSession, kind: FeedKind, deliveries: DataFrame, output_dir: str) -> DataFrame:
     """Append the loader's checks of each readable poll to a log that all sources share. Returns this source's part."""
+    results = check_results(kind.checks).alias("checks")
+    checked = per_poll(deliveries, lambda polls: kind.read_records(polls).select(*POLL_KEY, "batch_date", results))
+    rows = record_rows(checked, *POLL_KEY, "batch_date", records="checks")
+
     keys = ("source_name", *POLL_KEY, "check_name")
     log = AppendTable(spark, f"{output_dir}/check_log", _CHECK_COLUMNS, keys, "batch_date")
-    decoded = kind.read_records(_polls_of(kind, deliveries))
-    log.append_missing(run_checks(decoded, kind.checks, "source_name", *POLL_KEY, "batch_date"))
-    return log.read().where(F.col("source_name") == kind.source_name).drop("batch_date")
+    source_name = F.lit(kind.source_name)
+    return _append(log, rows.withColumn("source_name", source_name)).where(F.col("source_name") == source_name)
+
+
+def _failures(kind: FeedKind, polls: DataFrame) -> DataFrame:
+    outcome = {"source_name": F.lit(kind.source_name), "status": F.lit("failed"), "record_count": F.lit(0)}
+    return kind.parse(polls).where(F.isnotnull("failure_stage")).withColumns(outcome).select(*_FAILURE_COLUMNS)
 
 
-def _polls_of(kind: FeedKind, deliveries: DataFrame) -> DataFrame:
-    return distinct_polls(deliveries).withColumn("source_name", F.lit(kind.source_name))
+def _append(log: AppendTable, rows: DataFrame) -> DataFrame:
+    # Appending to a log that exists looks at the rows twice, and they are costly to decode.
+    with cached(rows):
+        log.append_missing(rows)
+    return log.read().drop("batch_date")

@@ -83,6 +83,7 @@ class Store:
         marker = json.dumps(asdict(replace(load, free_id=next_free_id)))
         files.write_marker(self.spark, self._marker(load.feed_kind, load.number), marker)
         self._publish(load)
+        files.remove_scratch(self.spark, self._staged(load))
 
     def adopt_history(self, history: Mapping[Table, DataFrame]) -> None:
         """Start the store from existing tables, whose rows keep their ids. Does nothing the second time."""
@@ -107,7 +108,7 @@ class Store:
     def _marker(self, feed_kind: str, number: int = 0) -> str:
         return f"{self.root}/loads/{feed_kind}/{number}"
 
-    def _staged(self, load: Load, folder: str) -> str:
+    def _staged(self, load: Load, folder: str = "") -> str:
         return f"{self.root}/staging/{load.attempt}/{folder}"
 
 

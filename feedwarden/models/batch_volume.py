@@ -25,7 +25,7 @@ BLENDS = [list(blend) for blend in product(range(PARTS + 1), repeat=len(GUIDES))
 # A situation that never came up in training is an odd one, in which the median is the safest guide.
 UNTRAINED_BLEND = [0, 0, PARTS]
 
-# A count has jumped if it is more than this many times, or less than one in this many times, the one it is held against.
+# A count has jumped if it differs from another by more than this factor, up or down.
 JUMP_FACTOR = 1.5
 # Below this count a few records more or less look like a jump.
 FEW_RECORDS = 10

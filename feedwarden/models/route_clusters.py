@@ -27,11 +27,11 @@ SEEDS = range(4)
 def lateness_profiles(trips: DataFrame, min_rows: int = MIN_DASHBOARD_ROWS) -> DataFrame:
     """Each route's share of late arrivals per band of the day. A band without rows takes the route's overall share."""
     late, hour = is_late().cast("int"), F.hour("batch_time")
-    shares = [F.coalesce(F.avg(F.when(hour.isin(hours), late)), F.avg(late)).alias(band) for band, hours in BANDS.items()]
+    shares = {band: F.coalesce(F.avg(F.when(hour.isin(hours), late)), F.avg(late)) for band, hours in BANDS.items()}
     return (
         trips.where(late.isNotNull() & ~is_spaces("route_id"))
         .groupBy("route_id")
-        .agg(F.count("*").alias("rows"), *shares)
+        .agg(F.count("*").alias("rows"), *(share.alias(band) for band, share in shares.items()))
         .where(F.col("rows") >= min_rows)
         .drop("rows")
     )

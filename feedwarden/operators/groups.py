@@ -27,8 +27,8 @@ def consecutive_pairs(
 ) -> DataFrame:
     """Each `position` of a key at which, and right after which, it has rows, with a summary of each of the two.
 
-    `here` and `following` are the `aggregate` of the rows' non-null `value`. Positions are positive whole numbers. Every
-    row is counted into its own position and into the one before, so that a single aggregation does the pairing.
+    `here` and `following` are the `aggregate` of the rows' non-null `value`. Positions are positive whole numbers.
+    Every row is counted into its own position and into the one before, so that one aggregation does the pairing.
     """
     follows = F.col("_follows")
     sides = {"here": F.when(~follows, value), "following": F.when(follows, value)}

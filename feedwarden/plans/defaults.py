@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-# The end of the period. It stands in for the clock in freshness reports; pass `as_of=None` for the real time.
+# The end of the period. It stands in for the clock in freshness reports. `as_of=None`, which is what the command line
+# passes unless told otherwise, means the real time.
 AS_OF = datetime(2025, 3, 17)
 
 # Models learn from what was polled before this time and are applied to the rest.

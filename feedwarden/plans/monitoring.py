@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden import catalog
 from feedwarden.operators.groups import stack_labelled
 from feedwarden.plans.defaults import AS_OF
-from feedwarden.reports import failures, freshness, health, ledger, monitoring, volume
+from feedwarden.reports import cadence, failures, freshness, health, ledger, monitoring, volume
 from feedwarden.schemas import CHECKS, LEDGER, RAIL_SOURCE
 from feedwarden.sources.tables import read_table
 
@@ -57,6 +57,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.outages(read_table(spark, data_dir, LEDGER))
 
 
+def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the polls that were due but never logged, as when the collector itself was down."""
+    return cadence.gaps(read_table(spark, data_dir, LEDGER))
+
+
+def load_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per feed and day how long polls took to reach the ledger."""
+    return cadence.load_lags(read_table(spark, data_dir, LEDGER))
+
+
 def failure_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count failed batches by the pattern of their error text."""
     return failures.failure_causes(read_table(spark, data_dir, LEDGER))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.quality import audit
 from feedwarden.quality.quarantine import quarantine
-from feedwarden.reports import trains, trip_quality
-from feedwarden.schemas import LEDGER, TRAINS, TRIPS
+from feedwarden.reports import plausibility, trains, trip_quality
+from feedwarden.schemas import LEDGER, TRAINS, TRIPS, VEHICLES
 from feedwarden.sinks.files import export_parquet
 from feedwarden.sources.tables import read_table, read_tables
 from feedwarden.workspace import output_folder
@@ -82,6 +82,21 @@ def trip_churn_between_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_quality.trip_churn(read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, TRIPS))
 
 
+def implausible_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stop predictions whose delays or times cannot be right, such as times in milliseconds."""
+    return plausibility.faulty_predictions(read_table(spark, data_dir, TRIPS))
+
+
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find route and stop ids that are another id in different case or with padding."""
+    return plausibility.spelling_variants(read_table(spark, data_dir, TRIPS))
+
+
+def vehicle_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the unusable, stale and repeated positions in each vehicle batch."""
+    return plausibility.vehicle_faults(read_table(spark, data_dir, VEHICLES))
+
+
 def trip_issue_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the stop predictions into a clean table and a quarantine. Returns where each row went, and why."""
     screened = quarantine(read_table(spark, data_dir, TRIPS), output_folder(spark, output_dir))

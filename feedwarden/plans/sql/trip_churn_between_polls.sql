@@ -1,8 +1,6 @@
 WITH listed AS (
-    SELECT batch_id,
-        list_distinct(list(CASE WHEN regexp_matches(trip_id, '[^\t-\r\x85\pZ]') THEN json_array(trip_id, start_date) END))
-            AS trips
-    FROM trip_updates
+    SELECT batch_id, list_distinct(list(if(named, json_array(trip_id, start_date), NULL))) AS trips
+    FROM (SELECT *, regexp_matches(trip_id, '[^\t-\r\x85\pZ]') AS named FROM trip_updates)
     GROUP BY ALL
 ),
 compared AS (

@@ -6,11 +6,10 @@ A check is an expression over the poll's array of records, so a whole suite runs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedwarden.feeds.rail import COORDINATES, train_state
-from feedwarden.feeds.records import record_rows
 from feedwarden.functions.arrays import count_repeated, count_where, struct_of
 from feedwarden.functions.text import is_blank
 from feedwarden.schemas import STOP_TIME
@@ -54,7 +53,7 @@ def duplicates(name: str, fields: Sequence[str]) -> Check:
     return Check(name, "warning", f"Records that share their {', '.join(fields)} with another", count)
 
 
-def _count_unknown_states(records: Column) -> Column:
+def _count_odd_states(records: Column) -> Column:
     return count_where(records, lambda record: train_state(record.train_status).isNull())
 
 
@@ -62,7 +61,7 @@ TOTAL_ROWS = Check("total_rows", "info", "Records in the poll", F.array_size, F.
 EMPTY_RAIL_POLL = empty_poll("empty_api_response")
 MISSING_TRAIN_CODE = missing("train_code", "fail")
 DUPLICATE_TRAIN_CODE = duplicates("duplicate_train_code", ["train_code"])
-UNEXPECTED_TRAIN_STATUS = Check("unexpected_train_status", "warning", "Records in no known state", _count_unknown_states)
+UNEXPECTED_TRAIN_STATUS = Check("unexpected_train_status", "warning", "Records in no known state", _count_odd_states)
 
 RAIL_CHECKS = (
     TOTAL_ROWS,
@@ -104,8 +103,3 @@ def check_results(suite: Sequence[Check]) -> Column:
         return result.withField("status", F.when(passed, "pass").otherwise(result.status))
 
     return F.transform(F.filter(F.array(*counts), lambda result: result.issue_count.isNotNull()), graded)
-
-
-def run_checks(decoded: DataFrame, suite: Sequence[Check], *poll_columns: str) -> DataFrame:
-    """One row per poll and check that applies to it."""
-    return record_rows(decoded, *poll_columns, records=check_results(suite)).drop("record_no")

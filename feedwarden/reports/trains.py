@@ -38,7 +38,8 @@ def position_jumps(trains: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> D
     located = trains.where(is_real_position(latitude, longitude)).withColumn(
         "position", F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
     )
-    moves = with_previous(_sightings(located, "position"), TRAIN, ["batch_time"], "snapshot_id", "batch_time", "position")
+    sightings = _sightings(located, "position")
+    moves = with_previous(sightings, TRAIN, ["batch_time"], "snapshot_id", "batch_time", "position")
     distance = great_circle_km(F.col("previous.position"), F.col("position"))
     return moves.select(
         "snapshot_id",

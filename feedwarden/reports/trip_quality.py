@@ -78,7 +78,8 @@ def frozen_batches(ledger: DataFrame, trips: DataFrame) -> DataFrame:
     row = [*TRIP_FIELDS, *(F.isnull(field) for field in TRIP_FIELDS)]
     sums = {seed: F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(19,0)")) for seed in ("first_sum", "second_sum")}
     contents = trips.groupBy("batch_id").agg(struct_of({"stored_rows": F.count("*"), **sums}).alias("content"))
-    batches = with_run_start(ledger.select(*FEED, *BATCH_ORDER).join(contents, "batch_id"), FEED, BATCH_ORDER, "content")
+    logged = ledger.select(*FEED, *BATCH_ORDER).join(contents, "batch_id")
+    batches = with_run_start(logged, FEED, BATCH_ORDER, "content")
     return batches.where(F.col("batch_id") != F.col("run_start.batch_id")).select(
         "batch_id",
         *FEED,

@@ -5,11 +5,11 @@ The settings `spark.feedwarden.database.url`, `.user`, `.password` and `.driver`
 """
 
 import logging
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -20,6 +20,7 @@ from feedwarden.operators.groups import stack_labelled
 from feedwarden.schemas import LEDGER, Table
 from feedwarden.session import run_together, runs_in_one_process
 from feedwarden.sinks.files import no_rows
+from feedwarden.workspace import new_folder
 
 SETTING_PREFIX = "spark.feedwarden.database."
 DEFAULT_CONNECTIONS = 8
@@ -38,12 +39,10 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """The configured database or, for a trial run without one, an empty one inside Spark's own process."""
+        """The configured database or, for a trial run without one, an empty one embedded in Spark's own process."""
         names = ("url", "user", "password", "driver", "connections")
         settings = {name: value for name in names if (value := spark.conf.get(SETTING_PREFIX + name, None))}
-        if "url" not in settings and not runs_in_one_process(spark):
-            raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
-        url = settings.pop("url", f"jdbc:derby:memory:trial_{uuid.uuid4().hex};create=true")
+        url = settings.pop("url", None) or _trial_url(spark)
         connections = int(settings.pop("connections", DEFAULT_CONNECTIONS))
         return cls(spark, url, settings, connections)
 
@@ -72,7 +71,7 @@ class Database:
 
     def receipt(self, tables: Sequence[Table]) -> DataFrame:
         """What the database holds per table and batch, for holding against the source."""
-        return stack_labelled("table_name", {table.name: summarise_batches(self.read(table), table) for table in tables})
+        return stack_labelled("table_name", {table.name: _summarise(self.read(table), table) for table in tables})
 
     def _append_missing(self, table: Table, rows: DataFrame) -> None:
         """Each task is one transaction, and the key is unique in the database.
@@ -113,7 +112,7 @@ class Database:
             yield connection
 
 
-def summarise_batches(rows: DataFrame, table: Table) -> DataFrame:
+def _summarise(rows: DataFrame, table: Table) -> DataFrame:
     """Per batch of a table: its rows, the range of their keys, their null cells and their latest time."""
     null_cells = sum(F.isnull(column).cast("int") for column in table.columns)
     return rows.groupBy("batch_id").agg(
@@ -123,3 +122,10 @@ def summarise_batches(rows: DataFrame, table: Table) -> DataFrame:
         F.sum(null_cells).alias("null_cells"),
         F.max("batch_time").alias("latest_batch_time"),
     )
+
+
+def _trial_url(spark: SparkSession) -> str:
+    folder = urlparse(new_folder(spark, "database"), scheme="file")
+    if folder.scheme != "file" or not runs_in_one_process(spark):
+        raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
+    return f"jdbc:derby:{folder.path};create=true"

@@ -32,6 +32,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}.")
 
 
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder with a random name that the caller itself made in this run."""
+    file_system, target = _locate(spark, folder)
+    file_system.delete(target, True)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     file_system, target = _locate(spark, path)
     if not file_system.exists(target):

@@ -23,22 +23,11 @@ def scan_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("file_name", "source_name", "endpoint_name", "batch_time", F.col("content").alias("payload"))
 
 
-def read_landed_polls(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
-    """The files of one source as raw polls, ready for the loader."""
-    return _as_polls(spark.read.format("binaryFile").option("pathGlobFilter", _pattern(source_name)).load(folder))
-
-
-def stream_landed_polls(spark: SparkSession, folder: str, source_name: str, max_files: int | None = None) -> DataFrame:
-    """The present and future files of one source as a stream of raw polls."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", _pattern(source_name))
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _as_polls(reader.load(folder))
-
-
-def _pattern(source_name: str) -> str:
+def stream_landed_polls(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
+    """The present and future files of one source as a stream of raw polls, ready for the loader."""
     extension = EXTENSIONS[source_name]
-    return f"*.{{{extension},{extension}.err}}"
+    reader = file_stream(spark, _FILE_SCHEMA).option("pathGlobFilter", f"*.{{{extension},{extension}.err}}")
+    return _as_polls(reader.load(folder, "binaryFile"))
 
 
 def _with_name_parts(files: DataFrame) -> DataFrame:

@@ -42,6 +42,18 @@ def distinct_polls(deliveries: DataFrame) -> DataFrame:
     return with_batch_time(deliveries).dropDuplicates(list(POLL_KEY))
 
 
+def per_poll(deliveries: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `condense` makes of each poll: at most one small row, which keeps the `POLL_KEY`.
+
+    Repeated deliveries are dropped afterwards, so payloads are decoded where they are read and are not shuffled. The
+    exception is an input that is too small to give every core a task.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if deliveries.rdd.getNumPartitions() < cores:
+        deliveries = deliveries.repartition(cores)
+    return condense(with_batch_time(deliveries)).dropDuplicates(list(POLL_KEY))
+
+
 def decode_payloads(polls: DataFrame, new_codec: Callable[[], Codec], content: pa.Field) -> DataFrame:
     """Replace `payload` and `fetch_error` by the decoded `content`, a `failure_stage` and an `error_message`.
 

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedwarden.schemas import STORED_TABLES, Table
 
+MICRO_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(f"{data_dir}/{table.folder}")
@@ -15,10 +18,14 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[Table] = ST
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table, max_files: int | None = None) -> DataFrame:
-    """The table as a stream of its present and future files, at most `max_files` of them per micro-batch."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The table as a stream of its present and future files."""
+    reader = file_stream(spark, table.ddl).option("recursiveFileLookup", True)
     # The file source takes a single file only as the match of a pattern, hence the braces.
     return reader.parquet(f"{data_dir}/{{{table.folder}}}")
+
+
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that works off a backlog of any size in micro-batches that suit the size of the cluster."""
+    limit = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)

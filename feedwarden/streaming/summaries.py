@@ -12,7 +12,7 @@ from feedwarden.reports import delays
 from feedwarden.schemas import PREDICTED_FIELDS, PREDICTION_ORDER, TRIPS, VISIT
 from feedwarden.sinks.merged_table import MergedTable
 from feedwarden.streaming.predictions import service_day
-from feedwarden.workspace import materialise
+from feedwarden.workspace import split_up
 
 _LOADS_PER_MICRO_BATCH = 1 << 32
 
@@ -80,8 +80,8 @@ def _merge_loads(
     table: MergedTable, micro_batch: int, changes: DataFrame, keys: Sequence[str], merges: Sequence[Column]
 ) -> None:
     """Merge changes in the order of their `load`. They are split up once, so that each load reads only its own."""
-    changes = materialise(changes, "loads", "load")
     touched = F.collect_set(F.col(table.partition).cast("string"))
-    for load, partitions in sorted(changes.groupBy("load").agg(touched).collect()):
-        position = micro_batch * _LOADS_PER_MICRO_BATCH + load
-        table.upsert(position, changes.where(F.col("load") == load), keys, merges, partitions)
+    with split_up(changes, "load") as loads:
+        for load, partitions in sorted(loads.groupBy("load").agg(touched).collect()):
+            position = micro_batch * _LOADS_PER_MICRO_BATCH + load
+            table.upsert(position, loads.where(F.col("load") == load), keys, merges, partitions)

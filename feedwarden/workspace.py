@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.session import is_single_machine
+from feedwarden.sinks import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,15 +24,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "trial")
 
 
-def materialise(rows: DataFrame, purpose: str, *partitions: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a working table and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it gives later joins the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.partitionBy(*partitions).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return files.export_parquet(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def split_up(rows: DataFrame, partition: str) -> Iterator[DataFrame]:
+    """Keep rows in a partitioned working table while each partition is read on its own."""
+    folder = new_folder(rows.sparkSession, partition)
+    try:
+        yield files.export_parquet(rows, folder, partition)
+    finally:
+        files.remove_scratch(rows.sparkSession, folder)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from feedwarden import schemas
 from feedwarden.functions.clock import EPOCH
 from tests.building import add_file, encode
 
-BLANKS = [None, "", "  ", "\t", " "]
+BLANKS = [None, "", "  ", "\t", "\u00a0"]
 TEXTS = [None, "", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#hash", "Ærø 🚆", '""']
 DELAYS = [None, 0, -61, 60, 120, 300, 301, 301, 7201, -(2**31), 2**31 - 1]
 # Polling sessions across midnight, through a skipped daylight-saving hour, and across the times that the jobs assume.
@@ -133,8 +133,9 @@ def _prediction(random: Random, batch_time: datetime) -> dict:
     }
 
 
-def _position(random: Random, _: datetime) -> dict:
-    return _trip(random) | {name: random.choice([None, 0, Decimal("7.25")]) for name in ("latitude", "longitude", "speed")}
+def _position(random: Random, batch_time: datetime) -> dict:
+    measures = {name: random.choice([None, 0, Decimal("7.25")]) for name in ("latitude", "longitude", "speed")}
+    return _trip(random) | measures | {"timestamp_utc": _epoch_second(random, batch_time)}
 
 
 def _alert(random: Random, batch_time: datetime) -> dict:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden.schemas import Table
 
 START = datetime(2025, 3, 3, 10)
+START_SECOND = 1_740_996_000
 
 _ARROW_TYPES = {
     "int": pa.int32(),

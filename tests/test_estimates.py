@@ -37,9 +37,9 @@ def test_percentiles(spark, data_dir):
     rows = punctuality.approx_route_delay_percentiles(spark, data_dir).collect()
     assert {row.route_id: row.delay_count for row in rows} == {route: len(values) for route, values in delays.items()}
     for row in rows:
-        slack = 0.002 * row.delay_count + 1
+        ascending, slack = delays[row.route_id], 0.002 * row.delay_count + 1
         for name, share in estimates.PERCENTILES.items():
-            first, last = bisect_left(delays[row.route_id], row[name]) + 1, bisect_right(delays[row.route_id], row[name])
+            first, last = bisect_left(ascending, row[name]) + 1, bisect_right(ascending, row[name])
             assert first <= last
             assert first - slack <= share * row.delay_count <= last + slack
 
@@ -67,7 +67,8 @@ def test_frequent_late_stops(spark, data_dir):
 def test_frequent_stops_are_found_among_more_stops_than_the_sketch_tracks(spark):
     number = F.col("id")
     stop = F.when(number % 100 == 0, "one percent").when(number % 150 == 1, "too few").otherwise(number.cast("string"))
-    trips = spark.range(90_000).withColumns({"batch_id": F.lit(1), "stop_id": stop, "arrival_delay_seconds": F.lit(301)})
+    late = {"batch_id": F.lit(1), "stop_id": stop, "arrival_delay_seconds": F.lit(301)}
+    trips = spark.range(90_000).withColumns(late)
     [found] = estimates.frequent_late_stops(frame(spark, LEDGER, [{}]), trips).collect()
     assert found.stop_id == "one percent"
     assert 900 <= found.late_rows <= 900 + 0.002 * 90_000

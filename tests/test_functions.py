@@ -12,7 +12,7 @@ def evaluate(spark, expressions):
 
 
 def test_the_two_meanings_of_a_missing_id(spark):
-    spaces, other_white_space, present = [None, "", "  "], ["\t", " ", "\r\n　"], [" a", "~z", "é", "​"]
+    spaces, other_white_space, present = [None, "", "  "], ["\t", "\u00a0", "\r\n\u3000"], [" a", "~z", "é", "\u200b"]
     values = [F.lit(value).cast("string") for value in spaces + other_white_space + present]
     assert evaluate(spark, map(text.is_blank, values)) == [True] * 6 + [False] * 4
     assert evaluate(spark, map(text.is_spaces, values)) == [True] * 3 + [False] * 7

@@ -48,7 +48,8 @@ def place(row):
 @pytest.mark.parametrize("reach", [1, 5])
 def test_neighbours_equal_a_plain_window(series, reach):
     def columns(window):
-        return {"behind": F.sum("value").over(window.rowsBetween(-reach, -1)), "ahead": F.lead("id", reach).over(window)}
+        behind = F.sum("value").over(window.rowsBetween(-reach, -1))
+        return {"behind": behind, "ahead": F.lead("id", reach).over(window)}
 
     expected = series.withColumns(columns(Window.partitionBy("key").orderBy(*ORDER)))
     assert_same_rows(sequences.with_neighbours(series, ["key"], ORDER, columns, reach).collect(), expected.collect())
@@ -75,7 +76,7 @@ def test_as_of_join_takes_the_newest_candidate_within_the_tolerance(series):
     offers = candidates.collect()
 
     def match(row):
-        near = [offer for offer in offers if offer.key == row.key and 0 <= (row.time - offer.time).total_seconds() <= 600]
+        near = [each for each in offers if each.key == row.key and 0 <= (row.time - each.time).total_seconds() <= 600]
         return max(near, key=attrgetter("time")).offer if near else None
 
     joined = asof_join(series, candidates, ["key"], "time", 600).select("id", "match.offer")
@@ -98,7 +99,8 @@ def test_group_values_reach_rows_with_a_null_key(series):
 
 def test_pairs_need_both_positions(spark):
     top = 2**31 - 1
-    rows = [(None, 1, "a"), (None, 2, "b"), (None, 2, "c"), (None, 4, "d"), (1, 3, "e"), (1, top - 1, "f"), (1, top, "g")]
+    rows = [(None, 1, "a"), (None, 2, "b"), (None, 2, "c"), (None, 4, "d")]
+    rows += [(1, 3, "e"), (1, top - 1, "f"), (1, top, "g")]
     stops = spark.createDataFrame(rows, "trip int, position int, stop string")
     pairs = groups.consecutive_pairs(stops, ["trip"], "position", F.col("stop"))
     assert_same_rows(pairs.collect(), [(None, 1, "a", "c"), (1, top - 1, "f", "g")])

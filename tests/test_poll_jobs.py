@@ -72,15 +72,20 @@ def test_records(spark, data_dir, job, kind):
     assert_holds(job(spark, data_dir), expected, free=["batch_id"])
 
 
-@pytest.mark.parametrize(("job", "kind"), [(inspection.rail_quality_suite, RAIL), (inspection.trip_quality_suite, TRIP)])
+@pytest.mark.parametrize(
+    ("job", "kind"), [(inspection.rail_quality_suite, RAIL), (inspection.trip_quality_suite, TRIP)]
+)
 def test_check_suites(spark, data_dir, job, kind):
     expected = (row for poll in outcomes(data_dir, kind) for row in check_rows(poll, poll["checks"]))
     assert_holds(job(spark, data_dir), expected, free=["details"])
 
 
 def test_validation(spark, data_dir):
-    polls = plain.readable_polls(data_dir, RAIL_POLLS)
-    expected = (row for poll in polls for row in check_rows(poll, plain.rail_checks(plain.train_texts(poll["content"]))))
+    expected = (
+        row
+        for poll in plain.readable_polls(data_dir, RAIL_POLLS)
+        for row in check_rows(poll, plain.rail_checks(plain.train_texts(poll["content"])))
+    )
     assert_holds(inspection.rail_validation_run(spark, data_dir), expected, free=["details"])
 
 
@@ -135,8 +140,8 @@ def test_preview(spark, data_dir):
     expected = []
     for poll in plain.readable_polls(data_dir, RAIL_POLLS):
         for number, train in enumerate(plain.trains(poll["content"])[:5], 1):
-            shown = {name: train[f"train_{name}"] for name in ("latitude", "longitude")}
-            expected.append(poll | nothing | shown | dict(feed_kind="rail", record_no=number, record_id=train["train_code"]))
+            shown = nothing | {name: train[f"train_{name}"] for name in ("latitude", "longitude")}
+            expected.append(poll | shown | dict(feed_kind="rail", record_no=number, record_id=train["train_code"]))
     for poll in plain.readable_polls(data_dir, VEHICLE_POLLS):
         for number, entity in enumerate(poll["content"][2][:5], 1):
             [shown] = plain.positions({2: [entity]}) or [nothing]

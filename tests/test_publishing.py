@@ -41,12 +41,13 @@ def test_catalog_can_be_set_up_again_and_shows_later_rows(spark, small_dir, tmp_
         "transit_quality_summary": 8,
     }
 
-    for appended in (1, 2):
-        frame(spark, TRIPS, [{"route_id": "new"}]).write.insertInto(TRIPS.name)
-        assert spark.sql("SELECT stop_update_count FROM delay_by_route WHERE route_id = 'new'").first()[0] == appended
+    rows_on_new_route = "SELECT stop_update_count FROM delay_by_route WHERE route_id = 'new'"
+    for appended, table_name in enumerate(["trip_updates", f"{name}.trip_updates", f"{name}.trip_updates"], 1):
+        frame(spark, TRIPS, [{"route_id": "new"}]).write.insertInto(table_name)
+        assert spark.sql(rows_on_new_route).first()[0] == appended
     add_file(tmp_path / "catalog", TRIPS, [{"route_id": "new"}])
     spark.sql("REFRESH TABLE trip_updates")
-    assert spark.sql("SELECT stop_update_count FROM delay_by_route WHERE route_id = 'new'").first()[0] == 3
+    assert spark.sql(rows_on_new_route).first()[0] == 4
 
 
 def test_each_listing_answers_by_name_with_its_own_columns(spark, small_dir):
@@ -76,8 +77,8 @@ def test_a_task_that_is_repeated_after_its_commit_adds_nothing_twice(spark, data
 def test_the_database_comes_from_settings(spark):
     session = spark.newSession()
     # The credentials are made up for the test.
-    settings = {"url": "jdbc:derby:memory:set;create=true", "user": "reports", "password": "made-up", "connections": "2"}
-    for name, value in settings.items():
+    credentials = {"user": "reports", "password": "made-up"}
+    for name, value in {"url": "jdbc:derby:memory:set;create=true", "connections": "2", **credentials}.items():
         session.conf.set(SETTING_PREFIX + name, value)
     database = Database.from_settings(session)
     database.publish({CHECKS: frame(session, CHECKS, [{}])})
@@ -94,7 +95,8 @@ def test_other_tools_read_an_export_without_loss_and_a_second_one_replaces_it(sp
     for path in tmp_path.glob("*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             rows += [(int(row["batch_id"]), row["details"]) for row in csv.DictReader(file, strict=True)]
-    assert_same_rows(rows, as_tuples(run_sql("SELECT batch_id, coalesce(details, '') FROM quality_checks", awkward_dir)))
+    stored = run_sql("SELECT batch_id, coalesce(details, '') FROM quality_checks", awkward_dir)
+    assert_same_rows(rows, as_tuples(stored))
 
 
 def test_a_raw_export_keeps_more_tags_than_it_has_columns(spark, tmp_path, monkeypatch):
@@ -107,6 +109,7 @@ def test_a_raw_export_keeps_more_tags_than_it_has_columns(spark, tmp_path, monke
 def test_validation_leaves_files_with_extra_fields_and_no_tables(spark, tmp_path):
     add_file(tmp_path, RAIL_POLLS, [{"payload": train_xml({"TrainCode": "A1", "Platform": "2"})}])
     inspection.rail_validation_run(spark, str(tmp_path), str(tmp_path / "output"))
-    [record] = spark.read.csv(str(tmp_path / "output" / "records"), header=True).collect()
+    [record] = spark.read.csv(str(tmp_path / "output" / "validated_records.csv"), header=True).collect()
     assert (record.train_code, record.platform, record.batch_time) == ("A1", "2", "2025-03-03 10:00:00.000000")
-    assert {path.name for path in (tmp_path / "output").iterdir()} == {"archive", "records", "checks"}
+    left = {path.name for path in (tmp_path / "output").iterdir()}
+    assert left == {"archive", "validated_records.csv", "validation_checks.csv"}

@@ -77,7 +77,8 @@ def test_the_ledger_leads_to_the_files_of_a_poll(store, tmp_path):
 
     assert archived.first().payload == POLLS[4]["payload"].encode()
     assert [row["public_message"] for row in clean] == ["", ' "late",\nsorry ']
-    assert (ledger[3].raw_file_path, ledger[3].processed_file_path, ledger[3].error_message) == (None, None, "Timed out")
+    assert (ledger[3].raw_file_path, ledger[3].processed_file_path) == (None, None)
+    assert ledger[3].error_message == "Timed out"
 
 
 @pytest.mark.parametrize(

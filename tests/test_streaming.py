@@ -7,7 +7,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from feedwarden.ingest.store import Store
 from feedwarden.plans import live, loading
@@ -71,21 +71,24 @@ def states(spark, live_table, table, micro_batches, *columns):
         yield sorted(live_table.read().select(*columns).collect())
 
 
-def test_late_batches_withdraw_and_raise_warnings_weeks_ahead(spark, tmp_path):
-    def batch(day, count):
-        return {"batch_id": day, "batch_time": minute(day * DAY), "status": "success", "record_count": count}
+def batch(day, count):
+    return {"batch_id": day, "batch_time": minute(day * DAY), "status": "success", "record_count": count}
+
+
+def volume_warnings(spark, tmp_path, micro_batches):
+    warnings = VolumeWarnings(spark, str(tmp_path))
+    return list(states(spark, warnings, LEDGER, micro_batches, "batch_id", "previous_avg_record_count"))
 
+
+def test_late_batches_withdraw_and_raise_warnings_weeks_ahead(spark, tmp_path):
     arrivals = [[batch(1, 100), batch(30, 130)], [batch(10, 120)], [batch(20, 500)], []]
-    shown = states(spark, VolumeWarnings(spark, str(tmp_path)), LEDGER, arrivals, "batch_id", "previous_avg_record_count")
-    assert list(shown) == [[(30, 100)], [], [(20, 110), (30, 240)], [(20, 110), (30, 240)]]
+    in_the_end = [(20, 110), (30, 240)]
+    assert volume_warnings(spark, tmp_path, arrivals) == [[(30, 100)], [], in_the_end, in_the_end]
 
 
 def test_a_late_batch_reaches_exactly_five_batches_each_way(spark, tmp_path):
-    def batch(day, count):
-        return {"batch_id": day, "batch_time": minute(day * DAY), "status": "success", "record_count": count}
-
     arrivals = [[batch(day, 10 * (day != 3)) for day in range(1, 16) if day != 8], [batch(8, 60)]]
-    *_, shown = states(spark, VolumeWarnings(spark, str(tmp_path)), LEDGER, arrivals, "batch_id", "previous_avg_record_count")
+    *_, shown = volume_warnings(spark, tmp_path, arrivals)
     assert shown == [(3, 10), (4, 20 / 3), (5, 7.5), (6, 8), (7, 8), (8, 8), *((day, 20) for day in range(9, 14))]
 
 
@@ -128,15 +131,16 @@ def test_redelivered_polls_are_loaded_once_and_flow_on_into_live_tables(spark, t
         add_file(tmp_path, TRIP_POLLS, delivery)
         ledger = loading.trip_stream_ingest(spark, str(tmp_path), store_dir)
         windows = live.stream_route_delay_windows(spark, store_dir, str(tmp_path / "live"))
-    assert_same_rows(ledger.select("poll_id", "stored_rows", "stored_checks").collect(), [(0, 2, 5), (1, 2, 5), (2, 2, 5)])
+    stored = ledger.select("poll_id", "stored_rows", "stored_checks").collect()
+    assert_same_rows(stored, [(0, 2, 5), (1, 2, 5), (2, 2, 5)])
     assert windows.first().stop_update_count == 6
 
 
 def test_a_source_that_cannot_be_read_does_not_stop_the_other(spark, tmp_path):
     add_file(tmp_path, TRIP_POLLS, [{"payload": b""}])
-    with pytest.raises((AnalysisException, StreamingQueryException)):
-        # Made up for the test: a file that is no Parquet.
-        (tmp_path / RAIL_POLLS.folder).write_text("damaged")
+    # Made up for the test: a file that is no Parquet.
+    (tmp_path / RAIL_POLLS.folder).write_text("damaged")
+    with pytest.raises(StreamingQueryException):
         loading.combined_stream_ingest(spark, str(tmp_path), str(tmp_path / "store"))
     assert Store(spark, str(tmp_path / "store")).read(LEDGER).select("source_name").collect() == [("transit",)]
 
@@ -154,7 +158,8 @@ def test_a_finite_schedule_takes_in_what_arrives_between_its_runs(spark, tmp_pat
 def test_an_endless_schedule_runs_until_its_query_is_stopped(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     add_file(tmp_path, RAIL_POLLS, [])
-    job = threading.Thread(target=loading.rail_stream_ingest, args=(spark, str(tmp_path), store.root, Schedule(1, None)))
+    endless = Schedule(interval_seconds=1, runs=None)
+    job = threading.Thread(target=loading.rail_stream_ingest, args=(spark, str(tmp_path), store.root, endless))
     job.start()
     try:
         wait_until(lambda: spark.streams.active and spark.streams.active[0].lastProgress)
