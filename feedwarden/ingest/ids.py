@@ -1,11 +1,12 @@
 """Ids for the batches, records and checks of a load, given out without a shuffle or a shared counter.
 
-A load reserves a block of ids that is large enough for its fullest task and its longest poll. Within the block, a
-poll's id follows from its place in its task, and the ids of its rows from their numbers. So ids have gaps, but they
-rise from load to load and, within a load, in the order of the rows.
+A load reserves as many ids as it would need if every task were its fullest and every poll its longest. A poll's id
+then follows from its place in its task, and the ids of its rows from their numbers. So ids have gaps, but they rise
+from load to load and, within a load, in the order of the rows.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,35 @@ STEP = 10
 _ROW_BITS = 33
 
 
+class FreeIds(NamedTuple):
+    """The ids for batches, and for their records and checks, from which on all are unused."""
+
+    batch: int = 1
+    row: int = 1
+
+
 @dataclass(frozen=True)
-class Block:
-    """The ids from `start` up to `end`, for a number of `polls`."""
+class Reservation:
+    """The ids from `first` on for a number of `polls`."""
 
+    first: FreeIds
     polls: int
-    start: int
-    end: int
-    ids_per_task: int
-    ids_per_poll: int
+    tasks: int
+    polls_per_task: int
+    rows_per_poll: int
 
     def batch_id(self) -> Column:
         task, row = _task_and_row()
-        return self.start + task * self.ids_per_task + row * self.ids_per_poll
+        return self.first.batch + STEP * (task * self.polls_per_task + row)
+
+    def row_id(self) -> Column:
+        """The id of a record or check, from its `batch_id` and `record_no`."""
+        earlier_polls = (F.col("batch_id") - self.first.batch) * self.rows_per_poll
+        return self.first.row + earlier_polls + STEP * (F.col("record_no").cast("bigint") - 1)
+
+    def next_free(self) -> FreeIds:
+        batch_ids = STEP * self.tasks * self.polls_per_task
+        return FreeIds(self.first.batch + batch_ids, self.first.row + batch_ids * self.rows_per_poll)
 
 
 def with_place(polls: DataFrame) -> DataFrame:
@@ -39,21 +56,13 @@ def with_place(polls: DataFrame) -> DataFrame:
     return polls.withColumn("place", F.monotonically_increasing_id())
 
 
-def reserve(placed: DataFrame, kind: FeedKind, free_id: int) -> Block:
-    """The block above `free_id` that holds decoded polls with their `place`."""
+def reserve(placed: DataFrame, kind: FeedKind, free: FreeIds) -> Reservation:
+    """Ids for decoded polls that have their `place`."""
     task, row = _task_and_row()
     maxima = (F.zeroifnull(F.max(size)) for size in (task + 1, row + 1, "record_count"))
     polls, tasks, polls_per_task, records_per_poll = placed.agg(F.count("*"), *maxima).first()
-
-    start = (free_id // STEP + 1) * STEP + FEED_KINDS.index(kind)
-    ids_per_poll = STEP * (1 + max(records_per_poll, len(kind.checks)))
-    ids_per_task = polls_per_task * ids_per_poll
-    return Block(polls, start, start + tasks * ids_per_task, ids_per_task, ids_per_poll)
-
-
-def row_id() -> Column:
-    """The id of a record or check, from its `batch_id` and `record_no`."""
-    return F.col("batch_id") + F.col("record_no").cast("bigint") * STEP
+    first = FreeIds(*(lowest + (FEED_KINDS.index(kind) - lowest) % STEP for lowest in free))
+    return Reservation(first, polls, tasks, polls_per_task, max(records_per_poll, len(kind.checks)))
 
 
 def _task_and_row() -> tuple[Column, Column]:

@@ -15,12 +15,13 @@ Kinds of feed share no file and can be loaded side by side, by one loader per ki
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.ingest.ids import FreeIds
 from feedwarden.operators.groups import stack
 from feedwarden.schemas import CHECKS, LEDGER, RECORD_TABLES, STORED_TABLES, Table
 from feedwarden.session import run_together
@@ -33,11 +34,11 @@ HISTORY = "history"
 
 @dataclass(frozen=True)
 class Load:
-    """One run of a loader. Neither its kind nor the history has used an id from `free_id` up."""
+    """One run of a loader. Neither its kind nor the history has used any of the `free_ids`."""
 
     feed_kind: str
     number: int
-    free_id: int
+    free_ids: FreeIds
     attempt: str
 
     @property
@@ -63,13 +64,15 @@ class Store:
     def begin(self, feed_kind: str) -> Load:
         """Start the next load of a kind, after completing the one before in case it was interrupted."""
         number = files.count_entries(self.spark, f"{self.root}/loads/{feed_kind}")
-        marker = files.read_marker(self.spark, self._marker(feed_kind, number - 1) if number else self._marker(HISTORY))
-        previous = Load(**json.loads(marker)) if marker else None
-        if previous:
-            self._publish(previous)
+        previous = (feed_kind, number - 1) if number else (HISTORY, 0)
+        free_ids = FreeIds()
+        if text := files.read_marker(self.spark, self._marker(*previous)):
+            marker = json.loads(text)
+            free_ids = FreeIds(**marker["free_ids"])
+            self._publish(Load(*previous, free_ids, marker["attempt"]))
         for table in STORED_TABLES:
             files.make_folder(self.spark, f"{self.root}/{table.folder}")
-        return Load(feed_kind, number, previous.free_id if previous else 1, uuid.uuid4().hex)
+        return Load(feed_kind, number, free_ids, uuid.uuid4().hex)
 
     def stage(self, load: Load, table: Table, rows: DataFrame) -> None:
         dated = rows.withColumn("batch_date", F.to_date("batch_time"))
@@ -79,9 +82,9 @@ class Store:
     def stage_csv(self, load: Load, table: Table, rows: DataFrame) -> None:
         write_csv(rows, self._staged(load, load.csv_folder(table)))
 
-    def commit(self, load: Load, next_free_id: int) -> None:
-        marker = json.dumps(asdict(replace(load, free_id=next_free_id)))
-        files.write_marker(self.spark, self._marker(load.feed_kind, load.number), marker)
+    def commit(self, load: Load, still_free: FreeIds) -> None:
+        marker = {"attempt": load.attempt, "free_ids": still_free._asdict()}
+        files.write_marker(self.spark, self._marker(load.feed_kind, load.number), json.dumps(marker))
         self._publish(load)
         files.remove_scratch(self.spark, self._staged(load))
 
@@ -92,10 +95,11 @@ class Store:
             return
         if files.stored_partitions(self.spark, f"{self.root}/{LEDGER.folder}", "batch_date"):
             raise ValueError("History can only be adopted before the first load, or its ids could clash.")
-        ids = stack(rows.select(F.greatest(table.key, "batch_id").alias("id")) for table, rows in history.items())
+        ids = stack(rows.select("batch_id", F.col(table.key).alias("row_id")) for table, rows in history.items())
+        above = ids.agg(*(F.greatest(F.max(column), F.lit(0)) + 1 for column in ids.columns))
         writes = [partial(self.stage, load, table, rows) for table, rows in history.items()]
-        highest, *_ = run_together(self.spark, [ids.agg(F.greatest(F.max("id"), F.lit(0))).first, *writes])
-        self.commit(load, next_free_id=highest[0] + 1)
+        free_ids, *_ = run_together(self.spark, [above.first, *writes])
+        self.commit(load, FreeIds(*free_ids))
 
     def _publish(self, load: Load) -> None:
         for table in (*RECORD_TABLES, CHECKS, LEDGER):
@@ -105,7 +109,7 @@ class Store:
                 folder = f"{table.folder}/batch_date={day}"
                 files.move(self.spark, self._staged(load, folder), f"{self.root}/{folder}/load={load.name}")
 
-    def _marker(self, feed_kind: str, number: int = 0) -> str:
+    def _marker(self, feed_kind: str, number: int) -> str:
         return f"{self.root}/loads/{feed_kind}/{number}"
 
     def _staged(self, load: Load, folder: str = "") -> str:

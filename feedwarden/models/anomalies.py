@@ -6,6 +6,7 @@ ordinary on their own but not in combination, such as rush-hour delays in a batc
 """
 
 import sys
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,7 @@ SIGNALS = {
 
 # The middle 80 percent of a normal distribution are this many standard deviations wide.
 _DECILE_RANGE = 2.563
+_DECILE_ACCURACY = 1000
 # While learning, deviations count as at most this many spreads, so that anomalies do not pass for normal behaviour.
 _TRAINING_LIMIT = 3.0
 # Signals are taken to be independent with the weight of this many batches, which protects feeds with little history.
@@ -55,22 +57,18 @@ def score_batches(ledger: DataFrame, checks: DataFrame, trips: DataFrame) -> Dat
     `flagged_by_rules` tells whether a check or the volume rule has already drawn attention to the batch.
     """
     batches = materialise(_signals(ledger, checks, trips), "signals")
-    deviations = materialise(_in_spreads_from_median(batches), "deviations")
-    weighted = join_groups(deviations, _precision_matrices(deviations), FEED)
-
-    values = [F.col(signal) for signal in SIGNALS]
-    contributions = [
-        value * sum(F.col("precision")[row * len(values) + column] * other for column, other in enumerate(values))
-        for row, value in enumerate(values)
-    ]
-    explained = weighted.withColumns(dict(zip(SIGNALS, contributions)))
-    score = F.round(F.sqrt(F.abs(sum(values))), 3)
-    main = F.greatest(*(struct_of({"share": F.col(signal), "signal": F.lit(signal)}) for signal in SIGNALS))
+    batches = materialise(_with_deviations(batches), "deviations")
+
+    deviations = F.col("deviations")
+    shares = F.zip_with(deviations, "precision", lambda deviation, row: deviation * _dot(row, deviations))
+    explained = join_groups(batches, _precision_matrices(batches), FEED).withColumn("shares", shares)
+    score = F.round(F.sqrt(F.abs(_total(F.col("shares")))), 3)
+    main = F.array_position("shares", F.array_max("shares")).cast("int")
     return explained.select(
         *BATCH_COLUMNS,
         score.alias("anomaly_score"),
         (score > ANOMALY_SCORE).alias("is_anomaly"),
-        main.signal.alias("main_signal"),
+        F.element_at(F.lit(list(SIGNALS)), main).alias("main_signal"),
         "flagged_by_rules",
     )
 
@@ -108,28 +106,40 @@ def _log(amount: Column) -> Column:
     return F.log1p(F.when(amount >= 0, amount))
 
 
-def _in_spreads_from_median(batches: DataFrame) -> DataFrame:
-    """Express each signal as its distance from the feed's median, in robust standard deviations; 0 if unknown."""
-    deciles = (F.percentile_approx(signal, [0.1, 0.5, 0.9]).alias(f"{signal}_deciles") for signal in SIGNALS)
-    deviations = {}
+def _with_deviations(batches: DataFrame) -> DataFrame:
+    """Replace the signals by their `deviations` from the feed's median, in robust standard deviations; 0 if unknown."""
+    deciles, deviations = [], []
     for signal, least_spread in SIGNALS.items():
+        deciles.append(F.percentile_approx(signal, [0.1, 0.5, 0.9], _DECILE_ACCURACY).alias(f"{signal}_deciles"))
         low, median, high = (F.col(f"{signal}_deciles")[place] for place in range(3))
         spread = F.greatest((high - low) / _DECILE_RANGE, F.lit(least_spread))
-        deviations[signal] = F.zeroifnull((F.col(signal) - median) / spread)
-    return with_group_values(batches, FEED, *deciles).withColumns(deviations).select(*batches.columns)
+        deviations.append(F.zeroifnull((F.col(signal) - median) / spread))
+    kept = batches.drop(*SIGNALS).columns
+    return with_group_values(batches, FEED, *deciles).select(*kept, F.array(*deviations).alias("deviations"))
 
 
-def _precision_matrices(deviations: DataFrame) -> DataFrame:
-    """Per feed, the inverse of the correlation matrix of its signals, row by row in the array `precision`."""
-    limited = deviations.withColumns({name: clamp(F.col(name), -_TRAINING_LIMIT, _TRAINING_LIMIT) for name in SIGNALS})
-    products = (F.sum(F.col(min(pair)) * F.col(max(pair))) for pair in ((a, b) for a in SIGNALS for b in SIGNALS))
-    invert = F.pandas_udf(_invert_correlations, "array<double>")
-    return limited.groupBy(*FEED).agg(F.array(*products).alias("sums")).select(*FEED, invert("sums").alias("precision"))
+def _precision_matrices(batches: DataFrame) -> DataFrame:
+    """Per feed, the inverse of the correlation matrix of its signals as `precision`."""
+    limited = {
+        signal: clamp(F.col("deviations")[place], -_TRAINING_LIMIT, _TRAINING_LIMIT)
+        for place, signal in enumerate(SIGNALS)
+    }
+    sums = F.array(*(F.sum(F.col(min(pair)) * F.col(max(pair))) for pair in product(SIGNALS, repeat=2)))
+    feeds = batches.withColumns(limited).groupBy(*FEED).agg(sums.alias("product_sums"))
+    invert = F.pandas_udf(_invert_correlations, "array<array<double>>")
+    return feeds.select(*FEED, invert("product_sums").alias("precision"))
 
 
 def _invert_correlations(product_sums: pd.Series) -> pd.Series:
     size = len(SIGNALS)
     scatter = np.stack(product_sums).reshape(-1, size, size) + _PRIOR_BATCHES * np.eye(size)
     lengths = np.sqrt(np.diagonal(scatter, axis1=1, axis2=2))
-    correlations = scatter / lengths[:, :, None] / lengths[:, None, :]
-    return pd.Series(list(np.linalg.inv(correlations).reshape(-1, size * size)))
+    return pd.Series(np.linalg.inv(scatter / lengths[:, :, None] / lengths[:, None, :]).tolist())
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return _total(F.zip_with(left, right, lambda one, other: one * other))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
