@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.ingest.kinds import FeedKind
-from feedwarden.ingest.loader import Scope, run_load
+from feedwarden.ingest.loader import run_load
+from feedwarden.ingest.scope import Scope
 from feedwarden.ingest.store import Store
 from feedwarden.operators.groups import last_per_group
 from feedwarden.schemas import LEDGER
@@ -31,4 +32,4 @@ def backfill(store: Store, kind: FeedKind, deliveries: DataFrame) -> int:
     )
     unknown = F.col("loaded").isNull()
     wanted = polls.join(logged, _IDENTITY, "left").where(unknown | ~F.col("loaded"))
-    return run_load(store, kind, load, wanted, scope.tasks, admit=unknown | (F.col("status") == "success"))
+    return run_load(store, kind, load, scope.in_time_order(wanted), admit=unknown | (F.col("status") == "success"))

@@ -1,5 +1,7 @@
 """Runs that look at train polls and leave files for people to read, but load nothing."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -10,9 +12,9 @@ from feedwarden.feeds.rail import COORDINATES, TAGS, read_train_fields
 from feedwarden.feeds.records import record_rows
 from feedwarden.functions.arrays import struct_of
 from feedwarden.ingest.kinds import RAIL
+from feedwarden.ingest.scope import Scope
 from feedwarden.quality import checks
 from feedwarden.quality.checks import Check
-from feedwarden.session import run_together
 from feedwarden.sinks.archive import PayloadArchive
 from feedwarden.sinks.csv_files import export_csv, read_fields_csv, write_fields_csv
 from feedwarden.sources.polls import POLL_KEY, distinct_polls
@@ -55,20 +57,13 @@ def validate_train_polls(deliveries: DataFrame, output_dir: str) -> DataFrame:
     Leaves the payloads in `archive`, the records with all their fields in `validated_records.csv` and the results in
     `validation_checks.csv`.
     """
-    spark = deliveries.sparkSession
-    polls = distinct_polls(deliveries)
     headers = {tag: column for column, tag in TAGS.items()}
-    with cached(read_train_fields(polls)) as decoded:
+    with _archived(deliveries, output_dir) as polls, cached(read_train_fields(polls)) as decoded:
+        write_fields_csv(record_rows(decoded, *POLL_KEY), f"{output_dir}/validated_records.csv", headers)
         named = decoded.withColumn("records", F.transform("records", _with_text_columns))
-        results = record_rows(named, *POLL_KEY, records=checks.check_results(VALIDATION_CHECKS)).select(
-            "poll_id", "check_name", "batch_time", "issue_count", "status", "details"
-        )
-        steps = [
-            partial(export_csv, results, f"{output_dir}/validation_checks.csv"),
-            partial(write_fields_csv, record_rows(decoded, *POLL_KEY), f"{output_dir}/validated_records.csv", headers),
-            partial(PayloadArchive(spark, output_dir, RAIL.name).add, polls),
-        ]
-        return run_together(spark, steps)[0]
+        results = record_rows(named, *POLL_KEY, records=checks.check_results(VALIDATION_CHECKS))
+        columns = ("poll_id", "check_name", "batch_time", "issue_count", "status", "details")
+        return export_csv(results.select(*columns), f"{output_dir}/validation_checks.csv")
 
 
 def export_raw_trains(deliveries: DataFrame, output_dir: str) -> DataFrame:
@@ -76,15 +71,18 @@ def export_raw_trains(deliveries: DataFrame, output_dir: str) -> DataFrame:
 
     Leaves the payloads in `archive` and the records, under their tags as sent, in `raw_records.csv`.
     """
-    spark, path = deliveries.sparkSession, f"{output_dir}/raw_records.csv"
-    polls = distinct_polls(deliveries)
-    with cached(decode_xml(polls)) as decoded:
-        steps = [
-            partial(write_fields_csv, record_rows(decoded, "poll_id", records="raw_records"), path),
-            partial(PayloadArchive(spark, output_dir, RAIL.name).add, polls),
-        ]
-        run_together(spark, steps)
-    return read_fields_csv(spark, path, {"poll_id": "bigint", "record_no": "int"})
+    path = f"{output_dir}/raw_records.csv"
+    with _archived(deliveries, output_dir) as polls, cached(decode_xml(polls)) as decoded:
+        write_fields_csv(record_rows(decoded, "poll_id", records="raw_records"), path)
+    return read_fields_csv(deliveries.sparkSession, path, {"poll_id": "bigint", "record_no": "int"})
+
+
+@contextmanager
+def _archived(deliveries: DataFrame, output_dir: str) -> Iterator[DataFrame]:
+    """The distinct polls, once their payloads are in the archive."""
+    with cached(Scope.of(deliveries).in_time_order(distinct_polls(deliveries))) as polls:
+        PayloadArchive(deliveries.sparkSession, output_dir, RAIL.name).add(polls, clustered=True)
+        yield polls
 
 
 def _with_text_columns(record: Column) -> Column:

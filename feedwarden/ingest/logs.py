@@ -1,6 +1,7 @@
 """Keeping only the failures or only the check results of polls, for watching feeds whose records are not wanted."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def _failures(kind: FeedKind, polls: DataFrame) -> DataFrame:
 
 
 def _append(log: AppendTable, rows: DataFrame) -> DataFrame:
-    # Appending to a log that exists looks at the rows twice, and they are costly to decode.
-    with cached(rows):
+    # Appending to a log that has rows looks at the new ones twice, and they are costly to decode.
+    with nullcontext() if log.is_new() else cached(rows):
         log.append_missing(rows)
     return log.read().drop("batch_date")

@@ -1,0 +1,33 @@
+"""Sizing a run to its input, which may be five minutes of polls or years of them."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedwarden.sources.polls import POLL_KEY
+
+# A run is spread over all cores, as long as that gives each task between these many payload bytes. Every task writes
+# its own files, so a small run must not be spread thinly.
+MIN_TASK_BYTES = 1 << 20
+MAX_TASK_BYTES = 128 << 20
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The days on which some deliveries were polled, and the number of tasks that they call for."""
+
+    days: list[str]
+    tasks: int
+
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> "Scope":
+        day, payload_bytes = F.to_date("polled_at").cast("string"), F.octet_length("payload")
+        days, size = deliveries.agg(F.collect_set(day), F.zeroifnull(F.sum(payload_bytes))).first()
+        cores = deliveries.sparkSession.sparkContext.defaultParallelism
+        return cls(days, max(1, min(cores, size // MIN_TASK_BYTES), math.ceil(size / MAX_TASK_BYTES)))
+
+    def in_time_order(self, polls: DataFrame) -> DataFrame:
+        """Distinct polls, sorted so that each task has few days to write and gets the same rows if it is run again."""
+        return polls.repartitionByRange(self.tasks, *POLL_KEY).sortWithinPartitions(*POLL_KEY)

@@ -14,7 +14,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.arrays import struct_of
 from feedwarden.functions.clock import seconds_between
 from feedwarden.functions.numbers import clamp
 from feedwarden.operators.groups import join_groups, with_group_values

@@ -24,13 +24,16 @@ class AppendTable:
     def read(self) -> DataFrame:
         return files.read_if_written(self.spark, self.path, self.columns)
 
+    def is_new(self) -> bool:
+        return not files.exists(self.spark, self.path)
+
     def append_missing(self, rows: DataFrame, clustered: bool = False) -> None:
         """Store those of the rows, which have distinct keys, that the table lacks.
 
         Only the keys of the partitions concerned are read. Pass `clustered` if each task already holds rows of few
         partitions, to save the shuffle that keeps the files from getting small.
         """
-        if files.exists(self.spark, self.path):
+        if not self.is_new():
             touched = files.partition_values(rows, self.partition)
             stored = files.read_partitions(self.spark, self.path, self.columns, self.partition, touched)
             rows = join_groups(rows, stored.select(*self.keys), self.keys, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import from_epoch_seconds
 from feedwarden.schemas import RAIL_SOURCE, TRANSIT_SOURCE
+from feedwarden.sources.tables import file_stream
 
 EXTENSIONS = {RAIL_SOURCE: "xml", TRANSIT_SOURCE: "pb"}
 

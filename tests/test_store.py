@@ -105,7 +105,7 @@ def test_ids_agree_between_tables_when_cached_polls_are_lost(store, monkeypatch)
         stage(*arguments)
 
     monkeypatch.setattr(Store, "stage", lose_cache_and_stage)
-    monkeypatch.setattr("feedwarden.ingest.loader.MAX_TASK_BYTES", 200)
+    monkeypatch.setattr("feedwarden.ingest.scope.MAX_TASK_BYTES", 200)
     load(store, POLLS)
     assert contents(store) == LOADED
 
