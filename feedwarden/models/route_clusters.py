@@ -1,5 +1,6 @@
 """Groups of routes that run late at the same times of day."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -22,6 +23,7 @@ BANDS = {
 CLUSTERS = 4
 # k-means can settle on a poor grouping, so it is started from several seeds and the best outcome is kept.
 SEEDS = range(4)
+ROUTES_PER_TASK = 20_000
 
 
 def lateness_profiles(trips: DataFrame, min_rows: int = MIN_DASHBOARD_ROWS) -> DataFrame:
@@ -40,13 +42,16 @@ def lateness_profiles(trips: DataFrame, min_rows: int = MIN_DASHBOARD_ROWS) -> D
 def cluster_routes(trips: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """The profiles with a `cluster_id` from 0, for the group that is least often late, upwards."""
     profiles = materialise(lateness_profiles(trips), "route-profiles")
-    if profiles.isEmpty():
+    routes = profiles.count()
+    if not routes:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*BANDS)))
+    # A seed picks the same starting points only if the rows come in the same tasks and order.
+    ordered = points.repartition(math.ceil(routes / ROUTES_PER_TASK), "route_id").sortWithinPartitions("route_id")
     # The block solver fails when there are fewer different profiles than clusters.
     k_means = partial(KMeans, k=clusters, initSteps=clusters, maxIter=100, solver="row")
-    starts = [partial(k_means(seed=seed).fit, points) for seed in SEEDS]
+    starts = [partial(k_means(seed=seed).fit, ordered) for seed in SEEDS]
     model = min(run_together(trips.sparkSession, starts), key=_fewest_empty_then_tightest)
 
     centres = model.clusterCenters()

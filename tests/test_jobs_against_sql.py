@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedwarden.cli import JOBS
@@ -7,6 +9,15 @@ from feedwarden.plans.sql import statements
 from tests.comparing import assert_same_table, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected jobs run side by side, because on small tables each of them leaves most cores idle."""
+    selected = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(lambda job: JOBS[job](spark, data_dir).toArrow(), job) for job in sorted(set(selected))}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", statements())
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_same_table(JOBS[job](spark, data_dir).toArrow(), run_sql(statements()[job], data_dir))
+def test_job_matches_its_statement(results, data_dir, job):
+    assert_same_table(results[job].result(), run_sql(statements()[job], data_dir))

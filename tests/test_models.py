@@ -90,6 +90,11 @@ def test_route_clusters_are_tight(spark, sample_dir):
     assert distances.min(axis=1).sum() < 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_route_clusters_do_not_depend_on_partitioning(spark, sample_dir):
+    trips = read_table(spark, sample_dir, TRIPS)
+    assert_same_rows(*(route_clusters.cluster_routes(rows).collect() for rows in (trips, trips.repartition(7))))
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
