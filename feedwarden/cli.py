@@ -5,6 +5,7 @@ Every public function in `feedwarden.plans` is a job, and its parameters are the
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -45,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "runs" in options:
         options["schedule"] = Schedule(options.pop("interval_seconds"), options.pop("runs"))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feedwarden").setLevel(logging.INFO)
     result = job(start_session(), **options)
     if save:
         result.write.parquet(save)

@@ -70,8 +70,8 @@ class Store:
             marker = json.loads(text)
             free_ids = FreeIds(**marker["free_ids"])
             self._publish(Load(*previous, free_ids, marker["attempt"]))
-        for table in STORED_TABLES:
-            files.make_folder(self.spark, f"{self.root}/{table.folder}")
+        if not number:
+            self._create_tables()
         return Load(feed_kind, number, free_ids, uuid.uuid4().hex)
 
     def stage(self, load: Load, table: Table, rows: DataFrame) -> None:
@@ -83,6 +83,7 @@ class Store:
         write_csv(rows, self._staged(load, load.csv_folder(table)))
 
     def commit(self, load: Load, still_free: FreeIds) -> None:
+        """Make a staged load count. If another loader of its kind committed since it began, this fails instead."""
         marker = {"attempt": load.attempt, "free_ids": still_free._asdict()}
         files.write_marker(self.spark, self._marker(load.feed_kind, load.number), json.dumps(marker))
         self._publish(load)
@@ -93,7 +94,7 @@ class Store:
         load = self.begin(HISTORY)
         if load.number:
             return
-        if files.stored_partitions(self.spark, f"{self.root}/{LEDGER.folder}", "batch_date"):
+        if self._has_ledger():
             raise ValueError("History can only be adopted before the first load, or its ids could clash.")
         ids = stack(rows.select("batch_id", F.col(table.key).alias("row_id")) for table, rows in history.items())
         above = ids.agg(*(F.greatest(F.max(column), F.lit(0)) + 1 for column in ids.columns))
@@ -101,6 +102,15 @@ class Store:
         free_ids, *_ = run_together(self.spark, [above.first, *writes])
         self.commit(load, FreeIds(*free_ids))
 
+    def _has_ledger(self) -> bool:
+        return files.count_entries(self.spark, f"{self.root}/{LEDGER.folder}") > 0
+
+    def _create_tables(self) -> None:
+        if self._has_ledger() and not files.exists(self.spark, f"{self.root}/loads"):
+            raise ValueError(f"{self.root} holds tables that no loader made. Import them into a new store first.")
+        for table in STORED_TABLES:
+            files.make_folder(self.spark, f"{self.root}/{table.folder}")
+
     def _publish(self, load: Load) -> None:
         for table in (*RECORD_TABLES, CHECKS, LEDGER):
             if files.exists(self.spark, csv := self._staged(load, load.csv_folder(table))):

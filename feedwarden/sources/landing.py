@@ -8,7 +8,6 @@ of zero length, which Spark does not list.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.functions.clock import from_epoch_seconds
 from feedwarden.schemas import RAIL_SOURCE, TRANSIT_SOURCE
 from feedwarden.sources.tables import file_stream
 
@@ -34,12 +33,11 @@ def stream_landed_polls(spark: SparkSession, folder: str, source_name: str) -> D
 def _with_name_parts(files: DataFrame) -> DataFrame:
     named = files.withColumn("file_name", F.substring_index("path", "/", -1))
     endpoint, time, extension, error_suffix = (F.regexp_extract("file_name", _FILE_NAME, part) for part in (1, 2, 3, 4))
+    iso_time = F.regexp_replace(time, r"(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
     parts = {
         "source_name": F.when(extension == EXTENSIONS[RAIL_SOURCE], RAIL_SOURCE).otherwise(TRANSIT_SOURCE),
         "endpoint_name": endpoint,
-        "batch_time": F.regexp_replace(time, r"(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast(
-            "timestamp_ntz"
-        ),
+        "batch_time": iso_time.try_cast("timestamp_ntz"),
         "fetch_failed": error_suffix != "",
     }
     return named.withColumns(parts).where(F.col("batch_time").isNotNull())
@@ -52,7 +50,6 @@ def _as_polls(files: DataFrame) -> DataFrame:
         F.xxhash64("file_name").alias("poll_id"),
         "endpoint_name",
         F.col("batch_time").alias("polled_at"),
-        from_epoch_seconds(F.unix_seconds("modificationTime")).alias("landed_at"),
         F.when(~failed, F.col("content")).alias("payload"),
         F.when(failed, F.make_valid_utf8(F.col("content").cast("string"))).alias("fetch_error"),
     )

@@ -19,6 +19,7 @@ POLL_KEY = ("batch_time", "poll_id")
 
 # Parsed payloads take many times their own size in memory, so only this many bytes are parsed at a time.
 CHUNK_BYTES = 1 << 20
+# An input of no more splits than this for each core counts as small.
 SMALL_INPUT_SPLITS_PER_CORE = 2
 
 

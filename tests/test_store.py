@@ -13,7 +13,7 @@ from feedwarden.plans import loading, monitoring, record_quality
 from feedwarden.schemas import CHECKS, LEDGER, RAIL_POLLS, TRAINS, TRIP_POLLS
 from feedwarden.sinks import files
 from feedwarden.sinks.archive import PayloadArchive
-from tests.building import frame, minute, train_xml, trip_feed
+from tests.building import add_file, frame, minute, train_xml, trip_feed
 from tests.comparing import assert_same_rows
 from tests.faults import Interrupted, interrupt
 
@@ -139,6 +139,19 @@ def test_history_cannot_be_adopted_after_a_load(store):
         store.adopt_history({LEDGER: frame(store.spark, LEDGER, [{}])})
 
 
+def test_a_folder_with_foreign_tables_is_not_loaded_into(store, tmp_path):
+    add_file(tmp_path, LEDGER, [{}])
+    with pytest.raises(ValueError, match="no loader made"):
+        load(store, POLLS)
+
+
+def test_of_two_loaders_of_one_kind_only_the_first_can_commit(store):
+    first, second = store.begin(RAIL.name), store.begin(RAIL.name)
+    store.commit(first, first.free_ids)
+    with pytest.raises(OSError):
+        store.commit(second, second.free_ids)
+
+
 def test_archived_days_can_be_replayed_into_another_store(store):
     load(store, POLLS)
     replayed = loading.archive_replay(store.spark, store.root, first_day=date(2025, 3, 4))
