@@ -1,9 +1,10 @@
-"""Operators on the time-ordered rows of a key, such as the batches of a feed or the sightings of a train.
+"""Operators on the ordered rows of a key, such as the batches of a feed or the sightings of a train.
 
-A plain window sorts all rows of a key in one task. These operators work on one hour of a key at a time and then
-repair the seams between hours from a few rows of each, so a hot key is spread over as many tasks as it has hours.
+A plain window sorts all rows of a key in one task. These operators have Spark cut the ordered rows into slices of equal
+size, work on each slice by itself, and then repair the seams from the few rows at the slices' ends. A hot key is thus
+spread over tasks in proportion to its size, even if all its rows have the same time.
 
-Throughout, `order` starts with a timestamp column and is unique within a key.
+Throughout, `order` is unique within a key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,8 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedwarden.functions.clock import SECONDS_PER_HOUR, time_slot
 from feedwarden.operators.groups import join_groups
+from feedwarden.workspace import materialise
 
 
 def with_neighbours(
@@ -22,21 +23,22 @@ def with_neighbours(
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     reach: int = 1,
 ) -> DataFrame:
-    """Add window columns that look at most `reach` rows back or ahead, however far away in time those rows are.
+    """Add window columns that look at most `reach` rows back or ahead.
 
     The result equals `rows.withColumns(columns(Window.partitionBy(keys).orderBy(order)))`.
     """
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    position = F.row_number().over(in_hour)
-    size = F.count("*").over(in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    hourly = _with_hour(rows, order).withColumns({"_depth": F.least(position - 1, size - position), **columns(in_hour)})
-
-    # Rows within reach of an end of their hour are redone in the null lane, among all rows that they can reach.
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    position = F.row_number().over(in_slice)
+    size = F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows_to_nearer_end = F.least(position - 1, size - position)
+    sliced = _sliced(rows, keys, order).withColumns({"_depth": rows_to_nearer_end, **columns(in_slice)})
+
+    # A row less than `reach` deep in its slice may have neighbours in another. All rows that it can reach are less
+    # than twice as deep, so those leave their slices and meet in the null slice, where it is worked out again.
     depth = F.col("_depth")
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
-    repaired = {name: F.when(depth < reach, value).otherwise(F.col(name)) for name, value in columns(in_lane).items()}
-    lanes = hourly.withColumn("_lane", F.when(depth >= 2 * reach, F.col("_hour")))
-    return lanes.withColumns(repaired).drop("_hour", "_depth", "_lane")
+    regrouped = sliced.withColumn("_slice", F.when(depth >= 2 * reach, F.col("_slice")))
+    repaired = {name: F.when(depth < reach, value).otherwise(F.col(name)) for name, value in columns(in_slice).items()}
+    return regrouped.withColumns(repaired).drop("_slice", "_depth")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
@@ -53,48 +55,33 @@ def runs(
     of the order columns: its `first` row, its `last` row, and the `next` row after it (null for a key's last run).
     """
     place = F.struct(*order)
-    single_rows = _with_hour(rows, order).withColumns(
+    single_rows = _sliced(rows, keys, order).withColumns(
         {"first": place, "last": place, "next": F.when(F.lit(False), place), "length": F.lit(1)}
     )
-    hourly = _fuse_runs(single_rows, [*keys, "_hour"], state, maxima)
+    within_slices = _fuse_runs(single_rows, [*keys, "_slice"], state, maxima)
 
-    # Only an hour's first and last run can go on in another hour. They meet in the null lane.
+    # Only a slice's first and last run can go on in another slice. They meet in the null slice.
     enclosed = (F.col("_run") > 1) & F.col("next").isNotNull()
-    lanes = hourly.withColumn("_lane", F.when(enclosed, F.col("_hour")))
-    return _fuse_runs(lanes, [*keys, "_lane"], state, maxima).drop("_lane", "_run")
+    regrouped = within_slices.withColumn("_slice", F.when(enclosed, F.col("_slice")))
+    return _fuse_runs(regrouped, [*keys, "_slice"], state, maxima).drop("_slice", "_run")
 
 
 def with_run_start(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
     """Add `run_start`: the order columns of the row since which the non-null `state` has not changed."""
-    place = F.struct(*order)
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    hourly = (
-        _with_hour(rows, order)
-        .withColumn("_change", F.when(F.lag(state).over(in_hour) != F.col(state), place))
-        .withColumn("_change", F.max("_change").over(in_hour))
-    )
+    changed = ~F.col("previous")[state].eqNullSafe(F.col(state))
+    marked = with_previous(rows, keys, order, state).withColumn("_start", F.when(changed, F.struct(*order)))
+    # Slices are cut by sampling. They are used twice below, so they are written down to be the same both times.
+    sliced = materialise(_sliced(marked.drop("previous"), keys, order), "slices")
 
-    # Rows before an hour's first change belong to a run that opens the hour or began in an earlier one.
-    by_hour = Window.partitionBy(*keys).orderBy("_hour")
-    goes_on = F.lag("_last_state").over(by_hour).eqNullSafe(F.col("_first_state"))
-    earlier_start = F.max(F.coalesce("_change", "_opening")).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
-    hours = (
-        hourly.groupBy(*keys, "_hour")
-        .agg(
-            F.min(place).alias("_first"),
-            F.min_by(state, place).alias("_first_state"),
-            F.max_by(state, place).alias("_last_state"),
-            F.max("_change").alias("_change"),
-        )
-        .withColumn("_opening", F.when(~goes_on, F.col("_first")))
-        .select(*keys, "_hour", F.coalesce("_opening", earlier_start).alias("_inherited"))
-    )
-    joined = join_groups(hourly, hours, [*keys, "_hour"])
-    return joined.select(*rows.columns, F.coalesce("_change", "_inherited").alias("run_start"))
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = sliced.groupBy(*keys, "_slice").agg(F.max(F.max("_start")).over(earlier_slices).alias("_inherited"))
+    own = F.max("_start").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    joined = join_groups(sliced, inherited, [*keys, "_slice"])
+    return joined.select(*rows.columns, F.coalesce(own, "_inherited").alias("run_start"))
 
 
-def _with_hour(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_hour", time_slot(order[0], SECONDS_PER_HOUR))
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
 
 
 def _fuse_runs(pieces: DataFrame, group: Sequence[str], state: str, maxima: Sequence[str]) -> DataFrame:

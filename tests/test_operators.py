@@ -17,20 +17,23 @@ from tests.comparing import assert_same_rows
 ORDER = ("time", "id")
 
 
-@pytest.fixture(scope="module")
-def series(spark):
-    """A hot key with crowded hours and tied times, a null key, and keys with long pauses or a single row."""
+@pytest.fixture(scope="module", params=[5, 150], ids=["long slices", "slices of a few rows"])
+def series(spark, request):
+    """A hot key with tied times, a null key, and keys with long pauses or a single row."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", request.param)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     random = Random(7)
     spans = {"hot": (900, 400), None: (60, 200), "sparse": (40, 20_000), "single": (1, 1)}
     rows = []
     for key, (count, minutes) in spans.items():
         state = 0
         for time in sorted(random.randrange(minutes) for _ in range(count)):
-            # The hot key keeps its state through several whole hours.
+            # The hot key keeps its state through several whole slices.
             state = random.randrange(3) if random.random() < 0.3 and not 100 < time < 310 else state
             rows.append((key, minute(time), len(rows), state, random.choice([None, 1, 5, 9, 40])))
     random.shuffle(rows)
-    return spark.createDataFrame(rows, "key string, time timestamp_ntz, id int, state int, value int").cache()
+    return session.createDataFrame(rows, "key string, time timestamp_ntz, id int, state int, value int").cache()
 
 
 def plain_runs(series):
@@ -55,7 +58,7 @@ def test_neighbours_equal_a_plain_window(series, reach):
     assert_same_rows(sequences.with_neighbours(series, ["key"], ORDER, columns, reach).collect(), expected.collect())
 
 
-def test_runs_go_on_across_hours(series):
+def test_runs_go_on_across_slices(series):
     found = sequences.runs(series, ["key"], ORDER, "state", maxima=["id"])
     assert_same_rows(
         found.select("key", "first", "last", "next", "state", "length", "id").collect(),

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwarden import catalog, workspace
-from feedwarden.functions.clock import from_epoch_seconds
+from feedwarden.functions.clock import moment
 from feedwarden.operators import groups, sequences
 from feedwarden.plans import inspection, monitoring, punctuality, record_quality
 from feedwarden.sources.tables import read_tables
+from tests.building import START
 
 ROWS = 600_000
 
@@ -47,13 +48,13 @@ def session(spark):
 
 @pytest.fixture
 def skewed(session):
-    """One row a second, a third of them with the same key."""
+    """A third of the rows have the same key, and all have the same time."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
-    return session.range(ROWS, numPartitions=16).withColumns({"key": key, "time": from_epoch_seconds("id")})
+    return session.range(ROWS, numPartitions=16).withColumns({"key": key, "time": moment(START)})
 
 
 def test_a_hot_key_is_spread_over_tasks_in_a_window(skewed):
-    compared = sequences.with_previous(skewed, ["key"], ["time"], "id")
+    compared = sequences.with_previous(skewed, ["key"], ["time", "id"], "id")
     assert largest_task_share(compared.where(F.col("previous.id") < F.col("id"))) < 0.1
 
 
