@@ -57,7 +57,7 @@ def shortest_paths(edges: DataFrame, origin: str, edges_per_block: int = EDGES_P
     edges = materialise(edges.select("source", "target", "length"), "edges")
     # Cutting by target spreads the edges of a hub over the blocks that they lead into.
     edges = materialise(_in_blocks(edges, math.ceil(edges.count() / edges_per_block), "target", "source"), "blocks")
-    entrances = edges.select(F.col("source").alias("node"), "block").distinct()
+    entrances = materialise(edges.select(F.col("source").alias("node"), "block").distinct(), "entrances")
 
     start = [F.lit(origin), F.lit(0).cast("bigint"), F.lit(0), F.lit(-1)]
     best = edges.sparkSession.range(1).select(*start).toDF("node", "distance", "hops", "found_by")
@@ -85,7 +85,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find in one block: name each node after the lowest-ranked node that it is connected to there."""
+    """Union-find in one block: name each node after the lowest-ranked node that it is connected to there.
+
+    A node is at home in the blocks that hold edges leaving it.
+    """
     parents: dict[tuple[int, str], tuple[int, str]] = {}
 
     def root(node: tuple[int, str]) -> tuple[int, str]:

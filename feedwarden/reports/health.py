@@ -18,9 +18,9 @@ def found_issues() -> Column:
     return F.col("status").isin("warning", "fail")
 
 
-def health_status() -> Column:
+def health_status(failed_checks: Column, warning_checks: Column) -> Column:
     """Red with a failed check, else amber with a warning, else green. A failed batch has no checks, so it is green."""
-    return F.when(F.col("failed_checks") > 0, "red").when(F.col("warning_checks") > 0, "amber").otherwise("green")
+    return F.when(failed_checks > 0, "red").when(warning_checks > 0, "amber").otherwise("green")
 
 
 def check_tallies(checks: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def check_tallies(checks: DataFrame) -> DataFrame:
 def with_health(ledger: DataFrame, checks: DataFrame) -> DataFrame:
     """Add the `TALLIES` and the `health_status` to each batch."""
     tallied = ledger.join(check_tallies(checks), "batch_id", "left").fillna(0, list(TALLIES))
-    return tallied.withColumn("health_status", health_status())
+    return tallied.withColumn("health_status", health_status(F.col("failed_checks"), F.col("warning_checks")))
 
 
 def batch_health(ledger: DataFrame, checks: DataFrame, source_name: str | None = RAIL_SOURCE) -> DataFrame:

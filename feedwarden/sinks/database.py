@@ -1,7 +1,7 @@
 """Publishing stored tables to a relational database over JDBC, for reporting tools that cannot read Parquet.
 
 The settings `spark.feedwarden.database.url`, `.user`, `.password` and `.driver` say where the database is, and
-`.connections` how many tasks may use it at once.
+`.connections` how many tasks may read or write one table at once.
 """
 
 import logging

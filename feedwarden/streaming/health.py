@@ -33,14 +33,17 @@ class BatchHealth:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.path = f"{output_dir}/batch_health"
-        columns = {"batch_id": "bigint", **_ENTRY, **_TALLIES, "id_range": "bigint"}
+        columns = {"batch_id": "bigint", **_ENTRY, **_TALLIES, "health_status": "string", "id_range": "bigint"}
         self._table = MergedTable(spark, self.path, columns, "id_range")
 
     def apply(self, arrivals: DataFrame, micro_batch: int) -> None:
         id_range = F.pmod(F.floor(F.col("batch_id") / IDS_PER_PARTITION), F.lit(MAX_PARTITIONS))
-        merges = [*(F.max(name).alias(name) for name in _ENTRY), *(F.sum(name).alias(name) for name in _TALLIES)]
+        merges = [
+            *(F.max(name).alias(name) for name in _ENTRY),
+            *(F.sum(name).alias(name) for name in _TALLIES),
+            health_status(F.sum("failed_checks"), F.sum("warning_checks")).alias("health_status"),
+        ]
         self._table.upsert(micro_batch, arrivals.withColumn("id_range", id_range), ["batch_id"], merges)
 
     def read(self) -> DataFrame:
-        logged = self._table.read().where(F.col("batch_time").isNotNull())
-        return logged.drop("id_range").withColumn("health_status", health_status())
+        return self._table.read().where(F.isnotnull("batch_time")).drop("id_range")
