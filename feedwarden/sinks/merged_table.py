@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from feedwarden.operators.groups import stack
 from feedwarden.sinks import files
 
 # Every task writes a file to each partition. Beyond this many, a shuffle that gathers their rows first pays off.
@@ -59,7 +60,7 @@ class MergedTable:
         """
 
         def merge(stored: DataFrame) -> DataFrame:
-            return stored.union(changes.select(*self.columns)).groupBy(*keys, self.partition).agg(*merges)
+            return stack([stored, changes]).groupBy(*keys, self.partition).agg(*merges)
 
         if self.awaits(position):
             if partitions is None:

@@ -9,9 +9,7 @@ import pyarrow as pa
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Statements may use `is_named(text)`, which is true for text that holds more than white space."""
     with duckdb.connect() as connection:
-        connection.execute(r"CREATE MACRO is_named(text) AS regexp_matches(text, '[^\t-\r\x85\pZ]')")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")

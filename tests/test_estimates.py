@@ -1,66 +1,67 @@
 """The sketches stay within their error bounds of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from feedwarden.plans import punctuality
 from feedwarden.reports import estimates
-from feedwarden.schemas import LEDGER
+from feedwarden.schemas import LEDGER, TRIPS
 from tests.building import frame
-from tests.comparing import as_tuples, run_sql
-
-DELAYS = """
-SELECT route_id, list(arrival_delay_seconds ORDER BY arrival_delay_seconds)
-FROM trip_updates WHERE arrival_delay_seconds IS NOT NULL AND trim(route_id, ' ') <> '' GROUP BY ALL
-"""
-COVERAGE = """
-WITH ids AS (
-    SELECT batch_time::DATE AS seen, unnest(['trip', 'route', 'stop', 'vehicle']) AS kind,
-        unnest([if(is_named(id), id, NULL) FOR id IN [trip_id, route_id, stop_id, vehicle_id]]) AS id
-    FROM trip_updates
-)
-SELECT day, kind, count(id) FILTER (seen = day), count(DISTINCT id) FILTER (seen = day), count(DISTINCT id)
-FROM (SELECT DISTINCT seen AS day FROM ids) JOIN ids ON seen BETWEEN day - 6 AND day
-GROUP BY ALL
-"""
-LATE_STOPS = """
-SELECT source_name, endpoint_name, stop_id, count(*), sum(count(*)) OVER (PARTITION BY source_name, endpoint_name)::INT
-FROM trip_updates JOIN ingestion_batches USING (batch_id)
-WHERE arrival_delay_seconds > 300 AND trim(stop_id, ' ') <> ''
-GROUP BY source_name, endpoint_name, stop_id
-"""
+from tests.plain_tables import grouped, named, rows_of
+
+
+def delayed(data_dir, key):
+    trips = rows_of(data_dir, TRIPS)
+    return [row for row in trips if row.arrival_delay_seconds is not None and named(getattr(row, key), blank=" ")]
 
 
 def test_percentiles(spark, data_dir):
-    delays = dict(as_tuples(run_sql(DELAYS, data_dir)))
-    rows = punctuality.approx_route_delay_percentiles(spark, data_dir).collect()
-    assert {row.route_id: row.delay_count for row in rows} == {route: len(values) for route, values in delays.items()}
-    for row in rows:
-        ascending, slack = delays[row.route_id], 0.002 * row.delay_count + 1
+    routes = grouped(delayed(data_dir, "route_id"), "route_id")
+    for row in punctuality.approx_route_delay_percentiles(spark, data_dir).collect():
+        ascending = sorted(each.arrival_delay_seconds for each in routes.pop((row.route_id,)))
+        slack = 0.002 * len(ascending) + 1
+        assert row.delay_count == len(ascending)
         for name, share in estimates.PERCENTILES.items():
             first, last = bisect_left(ascending, row[name]) + 1, bisect_right(ascending, row[name])
             assert first <= last
-            assert first - slack <= share * row.delay_count <= last + slack
+            assert first - slack <= share * len(ascending) <= last + slack
+    assert not routes
 
 
 def test_coverage(spark, data_dir):
-    rows = sorted(punctuality.approx_daily_coverage(spark, data_dir).collect())
-    for row, exact in zip(rows, sorted(as_tuples(run_sql(COVERAGE, data_dir))), strict=True):
-        assert row[:3] == exact[:3]
-        assert all(abs(estimate - truth) <= max(0.05 * truth, 2) for estimate, truth in zip(row[3:], exact[3:]))
+    trips = rows_of(data_dir, TRIPS)
+
+    def ids(kind, last_day, days):
+        recent = (row for row in trips if 0 <= (last_day - row.batch_time.date()).days < days)
+        return [text for row in recent if named(text := getattr(row, f"{kind}_id"))]
+
+    rows = punctuality.approx_daily_coverage(spark, data_dir).collect()
+    days = {row.batch_time.date() for row in trips}
+    assert sorted(row[:2] for row in rows) == sorted(product(days, ["trip", "route", "stop", "vehicle"]))
+    for row in rows:
+        day, week = (ids(row.id_kind, row.batch_date, days) for days in (1, 7))
+        assert row.rows_with_id == len(day)
+        for estimate, truth in ((row.distinct_day, len(set(day))), (row.distinct_week, len(set(week)))):
+            assert abs(estimate - truth) <= max(0.05 * truth, 2)
 
 
 def test_frequent_late_stops(spark, data_dir):
+    feeds = {row.batch_id: (row.source_name, row.endpoint_name) for row in rows_of(data_dir, LEDGER)}
+    late = [row for row in delayed(data_dir, "stop_id") if row.arrival_delay_seconds > 300 and row.batch_id in feeds]
+    by_feed = Counter(feeds[row.batch_id] for row in late)
+
     found = {row[:3]: row for row in punctuality.approx_frequent_late_stops(spark, data_dir).collect()}
-    for *key, late_rows, feed_rows in as_tuples(run_sql(LATE_STOPS, data_dir)):
-        row = found.pop(tuple(key), None)
+    for (feed, stop_id), late_rows in Counter((feeds[row.batch_id], row.stop_id) for row in late).items():
+        row = found.pop((*feed, stop_id), None)
         if row is None:
-            assert late_rows < 0.01 * feed_rows
+            assert late_rows < 0.01 * by_feed[feed]
         else:
-            assert late_rows >= 0.008 * feed_rows
-            assert abs(row.late_rows - late_rows) <= 0.002 * feed_rows
-            assert row.feed_late_rows == feed_rows
+            assert late_rows >= 0.008 * by_feed[feed]
+            assert abs(row.late_rows - late_rows) <= 0.002 * by_feed[feed]
+            assert row.feed_late_rows == by_feed[feed]
     assert not found
 
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -11,46 +12,55 @@ from feedwarden.functions.clock import moment
 from feedwarden.models import anomalies, arrivals, batch_volume, late_trips, route_clusters
 from feedwarden.plans import learning
 from feedwarden.plans.defaults import TRAINING_END
-from feedwarden.schemas import CHECKS, LEDGER, TRIPS
+from feedwarden.schemas import CHECKS, FEED, LEDGER, TRIP, TRIPS, VISIT
 from feedwarden.sources.tables import read_table
 from tests.building import frame, minute
-from tests.comparing import as_tuples, assert_same_rows, run_sql
-
-VISITS = """
-SELECT trip_id, start_date, stop_sequence, stop_id, min(batch_time) AS first_seen,
-    first(arrival_delay_seconds ORDER BY batch_time, trip_update_id),
-    last(arrival_delay_seconds ORDER BY batch_time, trip_update_id)
-FROM trip_updates WHERE arrival_delay_seconds BETWEEN -7200 AND 7200 AND is_named(trip_id) AND is_named(stop_id)
-GROUP BY ALL HAVING first_seen < max(batch_time) AND first_seen >= '2025-03-13'
-"""
-TRIP_OUTCOMES = """
-SELECT trip_id, start_date, min(batch_time) AS first_seen,
-    last(arrival_delay_seconds ORDER BY batch_time, trip_update_id) > 300
-FROM trip_updates WHERE arrival_delay_seconds IS NOT NULL AND is_named(trip_id)
-GROUP BY ALL HAVING first_seen < max(batch_time) AND first_seen >= '2025-03-13'
-"""
-BATCHES = """
-SELECT batch_id, source_name, endpoint_name, batch_time, record_count, avg(record_count) OVER (
-    PARTITION BY source_name, endpoint_name ORDER BY batch_time, batch_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
-) AS baseline
-FROM ingestion_batches WHERE status = 'success' AND record_count IS NOT NULL
-QUALIFY baseline IS NOT NULL AND batch_time >= '2025-03-13'
-"""
-PROFILES = """
-WITH rows AS (SELECT route_id, hour(batch_time) AS hour, (arrival_delay_seconds > 300)::INT AS late FROM trip_updates)
-SELECT route_id,
-    coalesce(avg(late) FILTER (hour BETWEEN 6 AND 9), avg(late)),
-    coalesce(avg(late) FILTER (hour BETWEEN 10 AND 14), avg(late)),
-    coalesce(avg(late) FILTER (hour BETWEEN 15 AND 18), avg(late)),
-    coalesce(avg(late) FILTER (hour NOT BETWEEN 6 AND 18), avg(late))
-FROM rows WHERE trim(route_id, ' ') <> '' GROUP BY ALL HAVING count(late) >= 10
-"""
-
-
-def estimated(result, statement, data_dir):
-    """The result in pandas, after checking that it is the statement's rows with a finite estimate as last column."""
+from tests.comparing import as_tuples, assert_same_rows
+from tests.plain_tables import grouped, named, rows_of
+
+
+def delayed(data_dir):
+    return [row for row in rows_of(data_dir, TRIPS) if row.arrival_delay_seconds is not None]
+
+
+def held_out(rows, columns):
+    """Key, first row and last row of the groups that begin after training and span several polls."""
+    ends = ((key, group[0], group[-1]) for key, group in grouped(rows, *columns).items())
+    return [(key, first, last) for key, first, last in ends if TRAINING_END <= first.batch_time < last.batch_time]
+
+
+def plain_visits(data_dir):
+    rows = (row for row in delayed(data_dir) if abs(row.arrival_delay_seconds) <= 7200)
+    for key, first, last in held_out((row for row in rows if named(row.trip_id, row.stop_id)), VISIT):
+        yield *key, first.batch_time, first.arrival_delay_seconds, last.arrival_delay_seconds
+
+
+def plain_trips(data_dir):
+    for key, first, last in held_out((row for row in delayed(data_dir) if named(row.trip_id)), TRIP):
+        yield *key, first.batch_time, last.arrival_delay_seconds > 300
+
+
+def plain_batches(data_dir):
+    counted = (row for row in rows_of(data_dir, LEDGER) if row.status == "success" and row.record_count is not None)
+    for feed, batches in grouped(counted, *FEED).items():
+        for place, batch in enumerate(batches):
+            if place and batch.batch_time >= TRAINING_END:
+                baseline = fmean(earlier.record_count for earlier in batches[:place][-5:])
+                yield batch.batch_id, *feed, batch.batch_time, batch.record_count, baseline
+
+
+def plain_profiles(data_dir):
+    bands = [range(6, 10), range(10, 15), range(15, 19), [*range(6), *range(19, 24)]]
+    for (route_id,), rows in grouped(delayed(data_dir), "route_id").items():
+        if named(route_id, blank=" ") and len(rows) >= 10:
+            by_band = ([row for row in rows if row.batch_time.hour in hours] or rows for hours in bands)
+            yield route_id, *(fmean(row.arrival_delay_seconds > 300 for row in band) for band in by_band)
+
+
+def estimated(result, expected):
+    """The result in pandas, after checking that it is the expected rows with a finite estimate as last column."""
     table = result.toArrow()
-    assert_same_rows([row[:-1] for row in as_tuples(table)], as_tuples(run_sql(statement, data_dir)))
+    assert_same_rows([row[:-1] for row in as_tuples(table)], expected)
     assert np.isfinite(table.columns[-1].to_numpy()).all()
     return table.to_pandas()
 
@@ -60,27 +70,27 @@ def mean_error(estimate, truth):
 
 
 def test_corrected_delays_beat_the_first_prediction(spark, sample_dir):
-    visits = estimated(learning.arrival_delay_model(spark, sample_dir), VISITS, sample_dir)
+    visits = estimated(learning.arrival_delay_model(spark, sample_dir), plain_visits(sample_dir))
     final = visits.final_delay_seconds
     assert mean_error(visits.predicted_delay_seconds, final) < 0.9 * mean_error(visits.first_delay_seconds, final)
 
 
 def test_late_trips_get_higher_probabilities(spark, sample_dir):
-    trips = estimated(learning.late_trip_classifier(spark, sample_dir), TRIP_OUTCOMES, sample_dir)
+    trips = estimated(learning.late_trip_classifier(spark, sample_dir), plain_trips(sample_dir))
     late, punctual = (trips.late_probability[trips.ended_late == outcome].to_numpy() for outcome in (True, False))
     assert trips.late_probability.between(0, 1).all()
     assert (late[:, None] > punctual).mean() > 0.85
 
 
 def test_volume_forecast_beats_the_mean_of_five(spark, sample_dir):
-    batches = estimated(learning.batch_volume_forecast(spark, sample_dir), BATCHES, sample_dir)
+    batches = estimated(learning.batch_volume_forecast(spark, sample_dir), plain_batches(sample_dir))
     actual = batches.record_count
     assert (batches.expected_record_count >= 0).all()
     assert mean_error(batches.expected_record_count, actual) < 0.9 * mean_error(batches.baseline_record_count, actual)
 
 
 def test_route_clusters_are_tight(spark, sample_dir):
-    routes = estimated(learning.route_delay_clusters(spark, sample_dir), PROFILES, sample_dir)
+    routes = estimated(learning.route_delay_clusters(spark, sample_dir), plain_profiles(sample_dir))
     profiles = routes[list(route_clusters.BANDS)]
     centres = profiles.groupby(routes.cluster_id).mean()
     distances = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -96,16 +106,16 @@ def test_route_clusters_do_not_depend_on_partitioning(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"),
+    ("job", "plain_rows"),
     [
-        pytest.param(learning.arrival_delay_model, VISITS, id="arrivals"),
-        pytest.param(learning.late_trip_classifier, TRIP_OUTCOMES, id="trips"),
-        pytest.param(learning.batch_volume_forecast, BATCHES, id="volume"),
-        pytest.param(learning.route_delay_clusters, PROFILES, id="clusters"),
+        (learning.arrival_delay_model, plain_visits),
+        (learning.late_trip_classifier, plain_trips),
+        (learning.batch_volume_forecast, plain_batches),
+        (learning.route_delay_clusters, plain_profiles),
     ],
 )
-def test_awkward_rows_get_finite_estimates(spark, awkward_dir, job, statement):
-    assert len(estimated(job(spark, awkward_dir), statement, awkward_dir)) > 0
+def test_awkward_rows_get_finite_estimates(spark, awkward_dir, job, plain_rows):
+    assert len(estimated(job(spark, awkward_dir), plain_rows(awkward_dir))) > 0
 
 
 @pytest.mark.parametrize(
@@ -181,5 +191,5 @@ def test_anomalies_that_pass_every_rule_are_found(spark):
 
 def test_every_successful_batch_gets_a_score(spark, data_dir):
     scores = learning.batch_anomaly_scores(spark, data_dir).select("batch_id", "anomaly_score")
-    batches = estimated(scores, "SELECT batch_id FROM ingestion_batches WHERE status = 'success'", data_dir)
+    batches = estimated(scores, [(row.batch_id,) for row in rows_of(data_dir, LEDGER) if row.status == "success"])
     assert (batches.anomaly_score >= 0).all()

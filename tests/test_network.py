@@ -1,7 +1,9 @@
 """Graph operators and the stop network, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 from random import Random
+from statistics import median_low
 
 import pytest
 
@@ -10,26 +12,17 @@ from feedwarden.plans import punctuality
 from feedwarden.reports import network
 from feedwarden.schemas import TRIPS
 from tests.building import frame
-from tests.comparing import as_tuples, assert_same_rows, run_sql
-
-LINKS = """
-WITH placed AS (FROM trip_updates WHERE stop_sequence > 0 AND is_named(entity_id) AND is_named(stop_id))
-SELECT DISTINCT here.stop_id, there.stop_id
-FROM placed AS here JOIN placed AS there USING (batch_id, entity_id)
-WHERE here.stop_sequence = there.stop_sequence - 1
-"""
-RUNNING_TIMES = """
-WITH timed AS (
-    SELECT *, if(arrival_time_utc > 0, arrival_time_utc, departure_time_utc) AS time
-    FROM trip_updates
-    WHERE time > 0 AND stop_sequence > 0 AND is_named(entity_id) AND is_named(stop_id)
-    QUALIFY trip_update_id = max(trip_update_id) OVER (PARTITION BY batch_id, entity_id, stop_sequence)
-)
-SELECT here.stop_id, there.stop_id, quantile_disc(there.time - here.time, 0.5)
-FROM timed AS here JOIN timed AS there USING (batch_id, entity_id)
-WHERE here.stop_sequence = there.stop_sequence - 1 AND there.time - here.time BETWEEN 1 AND 3600
-GROUP BY ALL
-"""
+from tests.comparing import assert_same_rows
+from tests.plain_tables import grouped, named, rows_of
+
+
+def neighbouring_places(trips):
+    """The rows at one place of a report beside the rows at its next place."""
+    placed = (row for row in trips if (row.stop_sequence or 0) > 0 and named(row.entity_id, row.stop_id))
+    places = grouped(placed, "batch_id", "entity_id", "stop_sequence")
+    for (*report, number), here in places.items():
+        if following := places.get((*report, number + 1)):
+            yield here, following
 
 
 def lowest_connected(nodes, edges):
@@ -78,15 +71,24 @@ def test_paths_do_not_depend_on_the_blocks(spark, edges, edges_per_block):
 
 
 def test_stop_components(spark, data_dir):
-    stops = as_tuples(run_sql("SELECT DISTINCT stop_id FROM trip_updates WHERE is_named(stop_id)", data_dir))
-    lowest = lowest_connected([stop for (stop,) in stops], as_tuples(run_sql(LINKS, data_dir)))
+    trips = rows_of(data_dir, TRIPS)
+    links = {(one.stop_id, other.stop_id) for places in neighbouring_places(trips) for one, other in product(*places)}
+    lowest = lowest_connected({row.stop_id for row in trips if named(row.stop_id)}, links)
     sizes = Counter(lowest.values())
     expected = [(stop, component, sizes[component]) for stop, component in lowest.items()]
     assert_same_rows(punctuality.stop_network_components(spark, data_dir).collect(), expected)
 
 
 def test_travel_times(spark, data_dir):
-    expected = best_paths(as_tuples(run_sql(RUNNING_TIMES, data_dir)), "HUB1")
+    def time(row):
+        return next((time for time in (row.arrival_time_utc, row.departure_time_utc) if (time or 0) > 0), None)
+
+    observed = defaultdict(list)
+    for places in neighbouring_places(filter(time, rows_of(data_dir, TRIPS))):
+        here, following = (max(rows, key=lambda row: row.trip_update_id) for rows in places)
+        if 1 <= time(following) - time(here) <= 3600:
+            observed[here.stop_id, following.stop_id].append(time(following) - time(here))
+    expected = best_paths([(*link, median_low(seconds)) for link, seconds in observed.items()], "HUB1")
     assert len(expected) > 1
     assert_same_rows(punctuality.hub_travel_times(spark, data_dir).collect(), expected)
 
