@@ -5,9 +5,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedwarden.operators.groups import stack
 from feedwarden.reports import delays, freshness, health, ledger, monitoring, trains, trip_quality, volume
 from feedwarden.schemas import CHECKS, LEDGER, STORED_TABLES, TRAINS, TRIPS, Table
 from feedwarden.session import run_together
@@ -85,16 +83,11 @@ def open_database(spark: SparkSession, database: str, as_of: datetime | None = N
 
 def describe(spark: SparkSession, objects: Mapping[str, str]) -> DataFrame:
     """The numbers of rows and columns that querying each registered name gives."""
-    answers = {name: spark.sql(f"SELECT * FROM {name}") for name in objects}
-    return stack(
-        answer.agg(
-            F.lit(name).alias("object_name"),
-            F.lit(objects[name]).alias("object_type"),
-            F.count("*").alias("row_count"),
-            F.lit(len(answer.columns)).alias("column_count"),
-        )
-        for name, answer in answers.items()
+    sizes = (
+        f"SELECT '{name}', '{object_type}', count(*), {len(spark.table(name).columns)} FROM {name}"
+        for name, object_type in objects.items()
     )
+    return spark.sql(" UNION ALL ".join(sizes)).toDF("object_name", "object_type", "row_count", "column_count")
 
 
 def _follow_appends(table: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """Parquet folders and small marker files, on any file system that Spark can write to."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:
-    file_system, target = _locate(spark, folder)
-    return len(file_system.listStatus(target)) if file_system.exists(target) else 0
+    return len(_entries(spark, folder))
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
@@ -76,8 +75,7 @@ def read_if_written(spark: SparkSession, path: str, columns: Mapping[str, str])
 
 def stored_partitions(spark: SparkSession, path: str, partition: str) -> list[str]:
     """The values of its first partition column that a Parquet folder holds."""
-    file_system, folder = _locate(spark, path)
-    names = [entry.getPath().getName() for entry in file_system.listStatus(folder)] if exists(spark, path) else []
+    names = (entry.getPath().getName() for entry in _entries(spark, path))
     return [name.removeprefix(f"{partition}=") for name in names if name.startswith(f"{partition}=")]
 
 
@@ -113,6 +111,12 @@ def export_parquet(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     return read_if_written(rows.sparkSession, path, dict(rows.dtypes))
 
 
+def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    file_system, target = _locate(spark, folder)
+    return file_system.listStatus(target) if file_system.exists(target) else []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class in one piece saves a search of the class path for every level of its package.
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

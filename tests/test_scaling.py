@@ -12,6 +12,7 @@ from feedwarden import catalog, workspace
 from feedwarden.functions.clock import moment
 from feedwarden.operators import groups, sequences
 from feedwarden.plans import inspection, monitoring, punctuality, record_quality
+from feedwarden.sinks.database import Database
 from feedwarden.sources.tables import read_tables
 from tests.building import START
 
@@ -101,8 +102,11 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert file.startswith(f"file://{spark.conf.get('spark.checkpoint.dir')}/")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_must_name_its_shared_folder_and_its_database():
     settings = {"spark.master": "spark://cluster.invalid:7077"}
     cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.new_folder(cluster, "test")
+    settings["spark.checkpoint.dir"] = "/shared"
+    with pytest.raises(ValueError, match="database.url"):
+        Database.from_settings(cluster)

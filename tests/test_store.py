@@ -110,7 +110,8 @@ def test_ids_agree_between_tables_when_cached_polls_are_lost(store, monkeypatch)
     assert contents(store) == LOADED
 
 
-def test_reports_read_a_store_as_their_data_folder(store):
+def test_a_store_of_several_loads_and_kinds_passes_the_audits(store):
+    load(store, POLLS[:2])
     load(store, POLLS)
     load_polls(store, TRIP, frame(store.spark, TRIP_POLLS, [{"poll_id": 1, "payload": trip_feed(("T", "ABC"))}]))
 

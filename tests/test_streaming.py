@@ -49,6 +49,14 @@ def test_rows_may_arrive_in_any_order_between_restarts(spark, small_dir, tmp_pat
     assert_same_table(result.toArrow(), run_sql(statements()[job.__name__], small_dir))
 
 
+def test_a_backlog_is_worked_off_in_several_micro_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedwarden.sources.tables.MICRO_BATCH_BYTES_PER_CORE", 1)
+    for _ in range(3):
+        add_file(tmp_path, TRIPS, [{"route_id": "R"}])
+    assert live.stream_route_delay_windows(spark, str(tmp_path), str(tmp_path)).first().stop_update_count == 3
+    assert files.count_entries(spark, f"{tmp_path}/route_delay_windows/loads") == 3
+
+
 @pytest.mark.parametrize("step", ["write_marker", "replace_partitions"])
 def test_a_micro_batch_that_stops_midway_counts_once(spark, tmp_path, step):
     def counts():
