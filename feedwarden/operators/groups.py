@@ -75,3 +75,20 @@ def value_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row has, nulls equal, with the number of those rows as `duplicate_count`."""
     return rows.groupBy(*keys).agg(F.count("*").alias("duplicate_count")).where(F.col("duplicate_count") > 1)
+
+
+def repeated_serials(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
+    """`repeated_keys` for a whole-number id that should be unique within `keys`, without shuffling every id.
+
+    Each run of 64 ids first shrinks to a word with one bit per id. Ids are then counted one by one only across the
+    range of those words that have more rows than bits, and normally there are none.
+    """
+    value = F.col(serial)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    words = rows.groupBy(*keys, F.shiftright(value, 6)).agg(
+        (F.count(value) > F.bit_count(F.bit_or(bit))).alias("has_repeats"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+    suspect = words.where("has_repeats").agg(F.array(F.min("low"), F.max("high"))).scalar()
+    return repeated_keys(rows.where(value.between(suspect[0], suspect[1]) | value.isNull()), [*keys, serial])

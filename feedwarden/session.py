@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Joins on keys that may be hot leave it to adaptive execution to split the oversized partitions.
 SETTINGS = {
+    # Adaptive execution splits the hot keys of joins, and saves their sorts where it finds one side small enough.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -107,3 +107,10 @@ def test_pairs_need_both_positions(spark):
     stops = spark.createDataFrame(rows, "trip int, position int, stop string")
     pairs = groups.consecutive_pairs(stops, ["trip"], "position", F.col("stop"))
     assert_same_rows(pairs.collect(), [(None, 1, "a", "c"), (1, top - 1, "f", "g")])
+
+
+@pytest.mark.parametrize("repeats", [[], [63], [-1, 200, 200], [-(2**63), 2**63 - 1, None]])
+def test_repeated_serials_equal_repeated_keys(spark, repeats):
+    serials = [*range(-70, 300), -(2**63), 2**63 - 1, None, *repeats]
+    rows = spark.createDataFrame([(serial,) for serial in serials], "id bigint")
+    assert_same_rows(groups.repeated_serials(rows, [], "id").collect(), groups.repeated_keys(rows, ["id"]).collect())
