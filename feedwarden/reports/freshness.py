@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions import clock
 from feedwarden.operators.sequences import with_neighbours
 from feedwarden.reports.ledger import succeeded
-from feedwarden.schemas import FEED
+from feedwarden.schemas import BATCH_ORDER, FEED
 
 # A feed is fresh, or else in warning, up to and including these ages. Beyond them it is stale.
 FRESH_MINUTES = 10
@@ -43,15 +43,11 @@ def latest_freshness(ledger: DataFrame, as_of: datetime | None = None) -> DataFr
 def freshness_by_day(ledger: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The seconds that each feed spent fresh, in warning and stale on every day from its first success to `as_of`."""
     now = clock_at(as_of)
-    successes = (
-        ledger.where(succeeded() & (F.col("batch_time") < now))
-        .select(*FEED, clock.whole_seconds("batch_time").alias("success"))
-        .distinct()
-    )
-    spans = with_neighbours(successes, FEED, ["success"], lambda window: {"next": F.lead("success").over(window)})
+    successes = ledger.where(succeeded() & (F.col("batch_time") < now))
+    spans = with_neighbours(successes, FEED, BATCH_ORDER, lambda window: {"next": F.lead("batch_time").over(window)})
     spans = spans.select(
         *FEED,
-        clock.epoch_seconds("success").alias("start"),
+        clock.epoch_seconds("batch_time").alias("start"),
         clock.epoch_seconds(F.coalesce("next", now)).alias("end"),
     )
     start, end, midnight = F.col("start"), F.col("end"), F.col("day") * clock.SECONDS_PER_DAY

@@ -17,6 +17,7 @@ MAX_LEAD_MINUTES = 60
 BUNCHED_SECONDS = 120
 
 _DELAY = "arrival_delay_seconds"
+_TIME = "arrival_time_utc"
 
 
 def worst_routes(trips: DataFrame, top: int = WORST_ROUTES, min_visits: int = MIN_RANKED_VISITS) -> DataFrame:
@@ -78,25 +79,19 @@ def headways(trips: DataFrame, bunched_seconds: int = BUNCHED_SECONDS) -> DataFr
     """The gaps between successive arrivals of a route at a stop within a service day."""
     # Times that are unset or given in milliseconds lie far from their poll.
     earliest, latest = (F.timestamp_add("SECOND", F.lit(sign * SECONDS_PER_DAY), "batch_time") for sign in (-1, 1))
-    usable = trips.withColumn("arrival", from_epoch_seconds("arrival_time_utc")).where(
-        none_blank(*TRIP, "route_id", "stop_id") & F.col("arrival").between(earliest, latest)
-    )
-    service = ("route_id", "stop_id", "start_date")
-    moments = (
-        last_per_group(usable, VISIT, PREDICTION_ORDER, ["route_id", "arrival"])
-        .groupBy(*service, "arrival")
-        .agg((F.count("*") - 1).alias("zero_gaps"))
-    )
-    gap = seconds_between("previous.arrival", "arrival")
-    count = F.count(gap) + F.sum("zero_gaps")
+    near_poll = from_epoch_seconds(_TIME).between(earliest, latest)
+    usable = trips.where(none_blank(*TRIP, "route_id", "stop_id") & near_poll)
+    arrivals = last_per_group(usable, VISIT, PREDICTION_ORDER, ["route_id", _TIME])
+
+    gap = F.col(_TIME) - F.col("previous")[_TIME]
     return (
-        with_previous(moments, service, ["arrival"], "arrival")
+        with_previous(arrivals, ["stop_id", "route_id", "start_date"], [_TIME, "trip_update_id"], _TIME)
+        .where(gap.isNotNull())
         .groupBy("route_id", "stop_id")
         .agg(
-            count.alias("headways"),
-            F.try_divide(F.coalesce(F.sum(gap), F.lit(0)), count).alias("avg_headway_seconds"),
-            F.coalesce(F.max(gap), F.lit(0)).alias("max_headway_seconds"),
-            (F.count_if(gap < bunched_seconds) + F.sum("zero_gaps")).alias("bunched_headways"),
+            F.count("*").alias("headways"),
+            F.avg(gap).alias("avg_headway_seconds"),
+            F.max(gap).alias("max_headway_seconds"),
+            F.count_if(gap < bunched_seconds).alias("bunched_headways"),
         )
-        .where(F.col("headways") > 0)
     )
