@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from feedwarden.ingest import loader
 from feedwarden.ingest.backfill import backfill
 from feedwarden.ingest.kinds import RAIL, TRIP
 from feedwarden.ingest.loader import load_polls
@@ -97,14 +98,16 @@ def test_an_interrupted_load_is_made_good_by_the_next(store, tmp_path, owner, st
 
 
 def test_ids_agree_between_tables_when_cached_polls_are_lost(store, monkeypatch):
-    stage = Store.stage
+    stage = loader._stage
 
     def lose_cache_and_stage(*arguments):
-        for cached in store.spark.sparkContext._jsc.getPersistentRDDs().values():
+        held = list(store.spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert held
+        for cached in held:
             cached.unpersist(True)
         stage(*arguments)
 
-    monkeypatch.setattr(Store, "stage", lose_cache_and_stage)
+    monkeypatch.setattr(loader, "_stage", lose_cache_and_stage)
     monkeypatch.setattr("feedwarden.ingest.scope.MAX_TASK_BYTES", 200)
     load(store, POLLS)
     assert contents(store) == LOADED
