@@ -10,6 +10,11 @@ def struct_of(fields: Mapping[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value worked out once. Named directly in a lambda, it is worked out once per element."""
+    return F.transform(F.array(value), lambda variable: use(variable))[0]
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the names whose condition is true."""
     return F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items())), "")
@@ -26,5 +31,4 @@ def count_repeated(keys: Column) -> Column:
         repeated = F.filter(ordered, lambda key, at: (key == F.get(ordered, at - 1)) | (key == F.get(ordered, at + 1)))
         return F.array_size(repeated)
 
-    # The one-element array binds the sorted keys to a variable. Named directly, they would be sorted once per key.
-    return F.transform(F.array(F.sort_array(keys)), count_in_order)[0]
+    return bound(F.sort_array(keys), count_in_order)

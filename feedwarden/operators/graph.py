@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import join_groups
-from feedwarden.workspace import materialise
+from feedwarden.workspace import materialise, working_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,22 +31,26 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     names are the edges of the next level. Names are picked by hash, so the graph shrinks by a constant factor per
     level whatever the ids look like (Bögeholz et al., "In-database connected component analysis", 2020).
     """
-    levels = []
-    edges = _simplified(edges)
-    while size := edges.count():
-        both_ways = edges.union(edges.select("target", "source"))
-        ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(len(levels)), end) for end in edges.columns})
-        blocks = _in_blocks(ranked, math.ceil(2 * size / edges_per_block), "source", "target").groupBy("block")
-        names = materialise(blocks.applyInPandas(_contract, "node string, name string, at_home boolean"), "names")
-        chosen = names.where("at_home").groupBy("node").agg(F.min("name").alias("component"))
-        levels.append(chosen)
-        edges = _simplified(join_groups(names, chosen, ["node"]).selectExpr("name as source", "component as target"))
-
-    components = levels.pop() if levels else edges.toDF("node", "component")
-    for finer in reversed(levels):
-        merged = finer.join(components.toDF("component", "merged_into"), "component", "left")
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
-    return components
+    node_type = dict(edges.dtypes)["source"]
+    schema = f"node {node_type}, name {node_type}, at_home boolean"
+    with working_tables(edges.sparkSession, "contraction") as keep:
+        levels = []
+        edges = keep(_simplified(edges))
+        while size := edges.count():
+            both_ways = edges.union(edges.select("target", "source"))
+            ranks = {f"{end}_rank": F.xxhash64(F.lit(len(levels)), end) for end in edges.columns}
+            blocks = _in_blocks(both_ways.withColumns(ranks), math.ceil(2 * size / edges_per_block), "source", "target")
+            names = keep(blocks.groupBy("block").applyInPandas(_contract, schema))
+            chosen = names.where("at_home").groupBy("node").agg(F.min("name").alias("component"))
+            levels.append(chosen)
+            aliases = join_groups(names, chosen, ["node"]).selectExpr("name as source", "component as target")
+            edges = keep(_simplified(aliases))
+
+        components = levels.pop() if levels else edges.toDF("node", "component")
+        for finer in reversed(levels):
+            merged = finer.join(components.toDF("component", "merged_into"), "component", "left")
+            components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        return materialise(components, "components")
 
 
 def shortest_paths(edges: DataFrame, origin: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -75,13 +79,15 @@ def shortest_paths(edges: DataFrame, origin: str, edges_per_block: int = EDGES_P
 
 def _in_blocks(edges: DataFrame, blocks: int, *order: str) -> DataFrame:
     """Add `block`. Ranges of ids keep the stops of a network together, which saves steps but is not relied on."""
-    return edges.repartitionByRange(max(1, blocks), *order).withColumn("block", F.spark_partition_id())
+    if blocks <= 1:
+        return edges.withColumn("block", F.lit(0))
+    return edges.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id())
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     undirected = edges.where(F.col("source") != F.col("target")).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-    return materialise(undirected.distinct(), "edges")
+    return undirected.distinct()
 
 
 def _contract(edges: pd.DataFrame) -> pd.DataFrame:

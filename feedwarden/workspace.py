@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -32,6 +32,16 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return files.export_parquet(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialise` for the steps of one computation, whose tables are removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield lambda rows: files.export_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.remove_scratch(spark, folder)
+
+
 @contextmanager
 def split_up(rows: DataFrame, partition: str) -> Iterator[DataFrame]:
     """Keep rows in a partitioned working table while each partition is read on its own."""
