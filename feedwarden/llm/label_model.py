@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ITERATIONS = 25
+MAX_ITERATIONS, TOLERANCE = 300, 1e-3
 
-# The first guess: without flags one document in a hundred is positive, and each flag is wrong one time in five.
-_UNFLAGGED_SHARE, _FALSE_FLAGS = 0.01, 0.2
+# The prior: without flags one document in a hundred is positive, and each flag is wrong one time in five. It weighs as
+# much as so many labelled documents, and keeps voters that only ever agree from being explained away as dependent.
+_UNFLAGGED_SHARE, _FALSE_FLAGS, _PRIOR_WEIGHT = 0.01, 0.2, 100
 _SMOOTHING = 0.1
 
 
@@ -58,13 +59,16 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def fit_label_model(votes: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to weighted rows of votes. `labels` are 0 or 1 where the class is known, and NaN elsewhere."""
-    positive = 1 - (1 - _UNFLAGGED_SHARE) * _FALSE_FLAGS ** votes.sum(axis=1)
-    for _ in range(ITERATIONS):
-        positive = np.where(np.isnan(labels), positive, labels)
-        pairs = np.stack([_pair_counts(votes, weights * share) for share in (1 - positive, positive)])
+    prior = positive = 1 - (1 - _UNFLAGGED_SHARE) * _FALSE_FLAGS ** votes.sum(axis=1)
+    prior_share = _PRIOR_WEIGHT / (_PRIOR_WEIGHT + weights.sum())
+    for _ in range(MAX_ITERATIONS):
+        believed = prior_share * prior + (1 - prior_share) * np.where(np.isnan(labels), positive, labels)
+        pairs = np.stack([_pair_counts(votes, weights * share) for share in (1 - believed, believed)])
         pairs /= pairs[:, 0, 0].sum()
         model = LabelModel(pairs, _strongest_tree(_dependence(pairs)))
-        positive = model.posterior(votes)
+        before, positive = positive, model.posterior(votes)
+        if np.allclose(before, positive, rtol=0, atol=TOLERANCE):
+            break
     return model
 
 

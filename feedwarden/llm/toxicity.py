@@ -4,12 +4,12 @@
    which is how other languages are learned.
 2. A generative label model is fitted to how often each combination of flags occurs in the whole corpus. It estimates
    how accurate the voters are and how they are correlated, and so gives each document a chance of being toxic.
-3. A sparse logistic regression on words and stems is trained on those chances. It alone scores texts, and it also
+3. A logistic regression on words and stems is trained on those chances. It alone scores texts, and it also
    learns terms that no voter knows.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.llm.arrays import bounds_of, lists, scramble, structs
+from feedwarden.llm.arrays import enumerate_lists, lists, run_bounds, scramble, structs
 from feedwarden.llm.label_model import LabelModel, fit_label_model, logistic
 from feedwarden.llm.words import Words, folded_words, map_texts
 from feedwarden.workspace import working_tables
@@ -44,14 +44,17 @@ MINED_LEXICONS = 12
 MINED_TERMS, FEATURES = 512, 8192
 
 # A word's terms are the word itself and its beginnings of so many bytes.
-STEM_BYTES = (4, 5)
+STEM_BYTES = range(4, 9)
 
-_L1_PENALTY, _STEPS = 0.2, 1000
+# A term needs to be seen in so many toxic documents to count at all, and in so many to count fully.
+LEAST_SUPPORT, FULL_SUPPORT = 2.5, 10
+
+_RIDGE, _STEPS = 0.05, 600
 
 
 @dataclass(frozen=True)
 class TermCounts:
-    """A sparse matrix of documents by terms. A value is 1 for one occurrence and grows with the logarithm of more."""
+    """A sparse matrix of documents by terms. A value is 1 for one occurrence and nears 4 for many."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -97,7 +100,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 10_000)
     with working_tables(docs.sparkSession, "toxicity") as keep:
         sample = keep(_sample(docs, labels, sample_docs))
         labelled = sample.dropna(subset="toxic")
-        mined = _mine_lexicons(*_training_data(labelled, F.col("toxic")))
+        mined = _mine_lexicons(*_training_data(labelled))
         lexicons = {name: folded_words(pa.array([words])).hashes().view(np.int64) for name, words in LEXICONS.items()}
         lexicons |= {f"mined_{number}": terms for number, terms in enumerate(mined, 1)}
         voters = [*lexicons, *PATTERNS]
@@ -110,7 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 10_000)
             return pa.array(label_model.posterior(_unpack(packed.to_numpy(), len(voters))))
 
         relabelled = keep(sample.withColumn("toxic", F.coalesce("toxic", posterior(flags))))
-        terms, counts, targets = _training_data(relabelled, F.col("toxic"))
+        terms, counts, targets = _training_data(relabelled)
     return ToxicityModel(terms, *_fit_classifier(counts, targets), voters, label_model)
 
 
@@ -138,37 +141,44 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of hashed terms for each word, and the bounds between the texts."""
+    """For each occurrence of a term the number of its text, and the term's hash."""
     words = folded_words(texts)
-    terms = np.column_stack([words.hashes(), *(scramble(words.heads(size)) for size in STEM_BYTES)])
-    return terms.view(np.int64), words.bounds
+    owners, heads, sizes = enumerate_lists(words.counts)[0], words.heads(8), words.ends - words.starts
+    found = [(owners, words.hashes())]
+    for size in STEM_BYTES:
+        long_enough = np.flatnonzero(sizes >= size)
+        owners, heads, sizes = owners[long_enough], heads[long_enough], sizes[long_enough]
+        found.append((owners, scramble(heads << 8 * (8 - size))))
+    owners, terms = map(np.concatenate, zip(*found))
+    return owners, terms.view(np.int64)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    terms, bounds = _terms(texts)
-    distinct = [np.unique(own) for own in np.split(terms, bounds[1:-1])]
-    return lists(bounds_of([len(own) for own in distinct]), np.concatenate(distinct))
+    owners, terms = _terms(texts)
+    order = np.lexsort([terms, owners])
+    distinct = order[run_bounds(terms[order], owners[order])[:-1]]
+    return lists(np.searchsorted(owners[distinct], np.arange(len(texts) + 1)), terms[distinct])
 
 
 def _count_terms(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
-    terms, bounds = _terms(texts)
+    owners, terms = _terms(texts)
     # Nearly all terms are unknown, and a table of the known ones' low bits tells so faster than a search.
     low_bits = np.zeros(1 << 18, bool)
     low_bits[vocabulary & len(low_bits) - 1] = True
     places = np.flatnonzero(low_bits[terms & len(low_bits) - 1])
-    columns = np.searchsorted(vocabulary[:-1], terms.flat[places])
-    known = vocabulary[columns] == terms.flat[places]
-    rows = np.searchsorted(bounds, places[known] // terms.shape[1], "right") - 1
-    cells, counts = np.unique(rows << 32 | columns[known], return_counts=True)
-    return TermCounts(cells >> 32, cells.astype(np.int32), np.log2(1 + counts), (len(texts), len(vocabulary)))
+    columns = np.searchsorted(vocabulary[:-1], terms[places])
+    known = vocabulary[columns] == terms[places]
+    cells, counts = np.unique(owners[places[known]] << 32 | columns[known], return_counts=True)
+    return TermCounts(cells >> 32, cells.astype(np.int32), 4 * counts / (counts + 3), (len(texts), len(vocabulary)))
 
 
-def _training_data(sample: DataFrame, target: Column) -> tuple[np.ndarray, TermCounts, np.ndarray]:
+def _training_data(sample: DataFrame) -> tuple[np.ndarray, TermCounts, np.ndarray]:
     """The commonest terms that mostly occur in toxic documents, their counts in the sample, and its targets."""
+    target = F.col("toxic")
     usual = sample.agg(F.avg(target)).first()[0] or 0.0
     occurrences = sample.select(F.explode(map_texts(_distinct_terms, "array<long>", "text")).alias("term"), target)
     totals = occurrences.groupBy("term").agg(F.round(F.sum(target), 3).alias("support"), F.avg(target).alias("share"))
-    telling = totals.where((F.col("support") > 1.5) & (F.col("share") >= (1 + usual) / 2))
+    telling = totals.where((F.col("support") > LEAST_SUPPORT) & (F.col("share") >= (1 + usual) / 2))
     vocabulary = np.sort(telling.orderBy(F.desc("support"), "term").limit(FEATURES).toArrow()["term"].to_numpy())
 
     def cells(texts: pa.Array) -> pa.Array:
@@ -218,15 +228,23 @@ def _model_voters(docs: DataFrame, labelled: DataFrame, flags: Column, voters: i
 
 
 def _fit_classifier(counts: TermCounts, targets: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression with sparse, non-negative weights, by accelerated proximal gradient steps."""
+    """Logistic regression with non-negative weights, by accelerated projected gradient steps.
+
+    Terms are first scaled by the evidence for them, so that the penalty falls hardest on those that may be chance (Wang
+    and Manning, "Baselines and bigrams", 2012).
+    """
     documents, terms = counts.shape
+    toxic, clean = (np.bincount(counts.columns, share[counts.rows], terms) for share in (targets, 1 - targets))
+    evidence = np.minimum(toxic / FULL_SUPPORT, 1) * np.log1p(toxic / (clean + 1)) / 2
+    counts = replace(counts, values=counts.values * evidence[counts.columns])
+
     # Steps follow from a bound on the curvature in each coordinate. The last coordinate is the bias.
     row_sums = counts.per_row(np.ones(terms)) + 1
     steps = 4 / (np.append(counts.per_column(row_sums), row_sums.sum()) + 1)
     current = ahead = np.zeros(terms + 1)
-    for step in range(_STEPS if documents else 0):
+    for step in range(_STEPS):
         errors = logistic(counts.per_row(ahead) + ahead[-1]) - targets
-        moved = ahead - steps * np.append(counts.per_column(errors) + _L1_PENALTY, errors.sum())
+        moved = ahead - steps * np.append(counts.per_column(errors) + _RIDGE * ahead[:-1], errors.sum())
         moved[:-1] = np.maximum(moved[:-1], 0)
         current, ahead = moved, moved + step / (step + 3) * (moved - current)
-    return current[:-1], float(current[-1])
+    return current[:-1] * evidence, float(current[-1])
