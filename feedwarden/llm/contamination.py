@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.arrays import bounds_of, enumerate_lists, lists, merge_intervals, structs
-from feedwarden.llm.frames import DOCUMENT, broadcast_if_small, keyed, unpacked
+from feedwarden.llm.frames import DOCUMENT, keyed, unpacked
 from feedwarden.llm.words import NOT_ALPHANUMERIC, Words, map_texts
 from feedwarden.workspace import materialise
 
@@ -51,7 +51,7 @@ def find_contamination(
     scanned = _scan_for(next(parts), rows.withColumns(nothing), window)
     for items in parts:
         so_far = materialise(scanned.select(*DOCUMENT, "found.hits", "found.item_ids"), "benchmark-hits")
-        so_far = broadcast_if_small(so_far.where(F.size("hits") > 0).distinct(), ["hits", "item_ids"])
+        so_far = so_far.where(F.size("hits") > 0).distinct()
         scanned = _scan_for(items, rows.join(so_far, DOCUMENT, "left"), window)
 
     found = {name: F.col("found")[name] for name in ("n_words", "n_hit", "item_ids", "hits")}

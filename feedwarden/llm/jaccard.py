@@ -10,7 +10,6 @@
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -21,8 +20,9 @@ from pyspark.sql import functions as F
 
 from feedwarden.llm import links
 from feedwarden.llm.arrays import bounds_of, from_binary, run_bounds, scramble, smallest_connected, structs, to_binary
-from feedwarden.llm.frames import DOCUMENT, broadcast_if_small, keyed, map_groups
+from feedwarden.llm.frames import DOCUMENT, keyed, map_groups
 from feedwarden.llm.words import Words, map_texts
+from feedwarden.operators.groups import with_group_values
 from feedwarden.workspace import materialise, working_tables
 
 TREES, DEPTH = 32, 8
@@ -60,8 +60,8 @@ def drop_near_duplicates(
     fates = linked.groupBy(*DOCUMENT, "kept").count().where("NOT kept OR count > 1")
     fates = materialise(fates, "near-duplicates")
     rows = keyed(docs)
-    untouched = rows.join(broadcast_if_small(fates), DOCUMENT, "left_anti")
-    repeated = rows.join(broadcast_if_small(fates.where("kept")), DOCUMENT, "left_semi")
+    untouched = rows.join(fates, DOCUMENT, "left_anti")
+    repeated = rows.join(fates.where("kept"), DOCUMENT, "left_semi")
     return untouched.union(repeated.dropDuplicates(DOCUMENT)).select("row.*")
 
 
@@ -95,36 +95,34 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, recall: flo
         nodes = sketches.where(comparable).groupBy("content").agg(first, F.count("*").alias("copies"))
         nodes = keep(nodes.select("content", "copies", "first.*", F.col("first.doc").alias("node")))
 
-        families = links.components_of(_search_forest(nodes, lengths, agreement, tile_nodes))
-        members = _with_texts(nodes.drop("signature").join(families, "node"), texts, tile_nodes, keep)
+        leaves = _leaves(nodes, lengths)
+        # Nearly all subtrees have a single leaf. Signatures are sent only to the others.
+        shared = leaves.groupBy("group").count().where("count > 1")
+        shared = keep(shared.select("group", F.ceil(F.col("count") / tile_nodes).alias("tiles")))
+        leaves = links.in_hashed_tile_pairs(leaves.join(shared, "group").join(nodes["node", "signature"], "node"))
+        edges = map_groups(leaves, links.TILE_PAIR, partial(_climb, agreement), "node long, leader long")
+
+        families = links.components_of(edges)
+        members = _with_texts(nodes.drop("signature").join(families, "node"), texts, tile_nodes)
         exactly = partial(_exact_comparison, shingle_words, threshold)
         found = keep(links.find_links(links.in_hashed_tile_pairs(members), exactly))
         classified = links.with_classes(sketches, links.classes_of(nodes, found), "doc_id")
         return materialise(classified.drop("sketch", "content"), "text-classes")
 
 
-def _search_forest(nodes: DataFrame, lengths: list[int], agreement: int, tile_nodes: int) -> DataFrame:
-    """Edges from `node` to `leader` that connect all nodes that share a prefix and agree in enough digits."""
+def _leaves(nodes: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each `node` once per `tree`, with the subtree under its prefix as `group`."""
     prefixes = [F.substring("signature", tree * DEPTH + 1, length) for tree, length in enumerate(lengths)]
     subtrees = F.array(*(F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)))
-    leaves = nodes.select("node", F.posexplode(subtrees).alias("tree", "group"))
-    # Nearly all subtrees have a single leaf. Signatures are sent only to the others.
-    shared = leaves.groupBy("group").count().where("count > 1")
-    shared = shared.select("group", F.ceil(F.col("count") / tile_nodes).alias("tiles"))
-    leaves = leaves.join(shared, "group").join(nodes.select("node", "signature"), "node")
-    climb = partial(_climb, agreement)
-    return map_groups(links.in_hashed_tile_pairs(leaves), links.TILE_PAIR, climb, "node long, leader long")
+    return nodes.select("node", F.posexplode(subtrees).alias("tree", "group"))
 
 
-def _with_texts(
-    members: DataFrame, texts: DataFrame, tile_nodes: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _with_texts(members: DataFrame, texts: DataFrame, tile_nodes: int) -> DataFrame:
     """The members of families with their `text`, their family as `group` and the `tiles` that it needs."""
-    members = members.withColumnRenamed("component", "group")
     room = F.sum(F.greatest("shingles", F.lit(SHINGLES_PER_NODE)))
-    sizes = members.groupBy("group").agg(F.ceil(room / (tile_nodes * SHINGLES_PER_NODE)).alias("tiles"))
-    wanted = broadcast_if_small(keep(members.join(sizes, "group")))
-    return texts.join(wanted, DOCUMENT).select("group", "tiles", "content", "node", "copies", "text").distinct()
+    tiles = F.ceil(room / (tile_nodes * SHINGLES_PER_NODE)).alias("tiles")
+    members = with_group_values(members.withColumnRenamed("component", "group"), ["group"], tiles)
+    return texts.join(members, DOCUMENT).select("group", "tiles", "content", "node", "copies", "text").distinct()
 
 
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedwarden.llm.arrays import smallest_connected
 from feedwarden.llm.frames import map_groups
 from feedwarden.operators.graph import connected_components
+from feedwarden.operators.groups import with_group_values
 
 TILE_PAIR = ["group", "low_tile", "high_tile"]
 
@@ -66,8 +67,7 @@ def components_of(found: DataFrame) -> DataFrame:
 
 def classes_of(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """Per `content` the `n_links` of each of its rows, and as `class_id` the smallest id that links lead to."""
-    components = components_of(found)
-    named = components.join(components.groupBy("component").agg(F.min("node").alias("smallest")), "component")
+    named = with_group_values(components_of(found), ["component"], F.min("node").alias("smallest"))
     links = found.groupBy("content").agg(F.sum("links").alias("links"))
     joined = nodes.join(links, "content", "left").join(named, "node", "left")
     return joined.select(

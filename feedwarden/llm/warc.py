@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.capture_index import CaptureIndex, read_parts, safe_url, url_key, write_index
-from feedwarden.llm.frames import broadcast_if_small
 from feedwarden.llm.gzip_members import Location, MemberReader, MemberWriter
 from feedwarden.sinks import files
 from feedwarden.workspace import working_tables
@@ -92,7 +91,7 @@ def write_archive(
         large = rows.where(F.length("payload") >= revisit_bytes).groupBy("digest")
         shared = large.agg(F.max(F.struct("page_id", "url")).alias("stored"), F.count("*").alias("pages"))
         shared = keep(shared.where("pages > 1").select("digest", "stored"))
-        marked = rows.join(broadcast_if_small(shared, texts=["stored.url"]), "digest", "left")
+        marked = rows.join(shared, "digest", "left")
         write_index(keep(marked.mapInArrow(write_records, "line string")), root, block_lines)
 
 

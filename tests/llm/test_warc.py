@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from feedwarden.llm import frames, jobs
+from feedwarden.llm import jobs
 from feedwarden.llm.capture_index import CaptureIndex, read_parts, url_key
 from feedwarden.llm.gzip_members import MemberReader
 from feedwarden.llm.warc import read_captures, read_pages, write_archive
@@ -92,8 +92,7 @@ def test_url_keys():
     assert url_key("http://[::1]/é b\n") == "[::1])/%c3%a9%20b%0a"
 
 
-def test_odd_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+def test_odd_rows(spark, tmp_path):
     # The forged header and record are made up to test the framing.
     forged_url, forged_html = "x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     rows = [(1, None, None), (2, "", ""), (3, forged_url, forged_html), (-4, "http://a.example/é", "😀" * 1_000_000)]
