@@ -10,13 +10,14 @@ import heapq
 import math
 import sys
 from collections import defaultdict
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.groups import join_groups
+from feedwarden.operators.groups import join_groups, stack
 from feedwarden.workspace import materialise, working_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,60 +26,81 @@ EDGES_PER_BLOCK = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Each `node` that has an edge to another, with its `component`, which is named after one of its nodes.
-
-    Each level contracts what is connected within a block into one node. Nodes that several blocks gave different
-    names are the edges of the next level. Names are picked by hash, so the graph shrinks by a constant factor per
-    level whatever the ids look like (Bögeholz et al., "In-database connected component analysis", 2020).
-    """
-    node_type = dict(edges.dtypes)["source"]
-    schema = f"node {node_type}, name {node_type}, at_home boolean"
+    """Each `node` that has an edge to another, with its `component`, which is named after one of its nodes."""
     with working_tables(edges.sparkSession, "contraction") as keep:
-        levels = []
-        edges = keep(_simplified(edges))
-        while size := edges.count():
-            both_ways = edges.union(edges.select("target", "source"))
-            ranks = {f"{end}_rank": F.xxhash64(F.lit(len(levels)), end) for end in edges.columns}
-            blocks = _in_blocks(both_ways.withColumns(ranks), math.ceil(2 * size / edges_per_block), "source", "target")
-            names = keep(blocks.groupBy("block").applyInPandas(_contract, schema))
-            chosen = names.where("at_home").groupBy("node").agg(F.min("name").alias("component"))
-            levels.append(chosen)
-            aliases = join_groups(names, chosen, ["node"]).selectExpr("name as source", "component as target")
-            edges = keep(_simplified(aliases))
-
-        components = levels.pop() if levels else edges.toDF("node", "component")
-        for finer in reversed(levels):
-            merged = finer.join(components.toDF("component", "merged_into"), "component", "left")
-            components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
-        return materialise(components, "components")
+        return materialise(_contracted(edges, edges_per_block, keep).drop("place"), "components")
 
 
 def shortest_paths(edges: DataFrame, origin: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each `node` reachable from the origin, with its `distance` and the fewest `hops` of any path that short.
 
-    Edges have a whole, non-negative `length`. The search ends when no block can improve on what another one found.
+    Edges have a whole, non-negative `length`. A round writes only the nodes that it improved, and the search ends when
+    none of those leads into another block.
     """
-    edges = materialise(edges.select("source", "target", "length"), "edges")
-    # Cutting by target spreads the edges of a hub over the blocks that they lead into.
-    edges = materialise(_in_blocks(edges, math.ceil(edges.count() / edges_per_block), "target", "source"), "blocks")
-    entrances = materialise(edges.select(F.col("source").alias("node"), "block").distinct(), "entrances")
-
-    start = [F.lit(origin), F.lit(0).cast("bigint"), F.lit(0), F.lit(-1)]
-    best = edges.sparkSession.range(1).select(*start).toDF("node", "distance", "hops", "found_by")
-    while True:
-        # `found_by` is the block that just improved a node. It is null for older paths, which therefore win ties.
-        frontier = materialise(best.join(entrances, "node").where(F.col("found_by") != F.col("block")), "frontier")
-        if frontier.isEmpty():
-            return best.drop("found_by")
-        active = edges.join(frontier.select("block").distinct(), "block", "left_semi")
-        found = frontier.groupBy("block").cogroup(active.groupBy("block")).applyInPandas(_explore, best.schema)
-        paths = best.withColumn("found_by", F.lit(None)).union(found)
-        shortest = paths.groupBy("node").agg(F.min(F.struct("distance", "hops", "found_by")).alias("path"))
-        best = materialise(shortest.select("node", "path.*"), "paths")
+    spark = edges.sparkSession
+    with working_tables(spark, "search") as keep:
+        edges = _in_connected_blocks(keep(edges.select("source", "target", "length")), edges_per_block, keep)
+        entrances = keep(edges.select(F.col("source").alias("node"), "block").distinct())
+        start = [F.lit(origin), F.lit(0).cast("bigint"), F.lit(0), F.lit(-1)]
+        rounds = [spark.range(1).select(*start).toDF("node", "distance", "hops", "found_by")]
+        while not (frontier := rounds[-1].join(entrances, "node").where("found_by != block")).isEmpty():
+            active = edges.join(frontier.select("block").distinct(), "block", "left_semi")
+            found = frontier.groupBy("block").cogroup(active.groupBy("block")).applyInPandas(_explore, rounds[0].schema)
+            rounds.append(keep(_improvements(keep(found), stack(rounds))))
+        return materialise(_shortest(stack(rounds)).drop("found_by"), "paths")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "hops", "found_by")).alias("path")
+    return paths.groupBy("node").agg(best).select("node", "path.*")
+
+
+def _improvements(found: DataFrame, known: DataFrame) -> DataFrame:
+    # Known paths lose the block that they were `found_by`. Null comes first, so they win ties.
+    rivals = known.withColumn("found_by", F.lit(None)).join(found, "node", "left_semi")
+    return _shortest(found.union(rivals)).dropna(subset="found_by")
+
+
+def _contracted(edges: DataFrame, edges_per_block: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each `node` with its `component`, and a `place` in whose order neighbours tend to lie close together.
+
+    Each level contracts what is connected within a block into one node. Nodes that several blocks gave different
+    names are the edges of the next level. Names are picked by hash, so the graph shrinks by a constant factor per
+    level whatever the ids look like (Bögeholz et al., "In-database connected component analysis", 2020).
+    """
+    node_type = dict(edges.dtypes)["source"]
+    schema = f"node {node_type}, name {node_type}, step int, at_home boolean"
+    levels = []
+    edges = keep(_simplified(edges))
+    while size := edges.count():
+        both_ways = edges.union(edges.select("target", "source"))
+        ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(len(levels)), end) for end in edges.columns})
+        blocks = _in_blocks(ranked, math.ceil(2 * size / edges_per_block), "source", "target")
+        names = keep(blocks.groupBy("block").applyInPandas(_contract, schema))
+        first = (F.min("name").alias("component"), F.array(F.min_by("step", "name")).alias("place"))
+        levels.append(chosen := names.where("at_home").groupBy("node").agg(*first))
+        aliases = join_groups(names, chosen, ["node"]).selectExpr("name as source", "component as target")
+        edges = keep(_simplified(aliases))
+
+    components = levels.pop() if levels else edges.toDF("node", "component").withColumn("place", F.array(F.lit(0)))
+    for finer in reversed(levels):
+        merged = finer.join(components.toDF("component", "merged_into", "outer_place"), "component", "left")
+        place = F.coalesce(F.concat("outer_place", "place"), "place").alias("place")
+        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"), place)
+    return components
+
+
+def _in_connected_blocks(edges: DataFrame, edges_per_block: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add `block`, so that paths seldom cross borders. Cutting by target spreads the edges that leave a hub."""
+    blocks = math.ceil(edges.count() / edges_per_block)
+    if blocks <= 1:
+        return _in_blocks(edges, blocks)
+    placed = edges.join(_contracted(edges, edges_per_block, keep).withColumnRenamed("node", "target"), "target")
+    return keep(_in_blocks(placed, blocks, "component", "place", "source").select(*edges.columns, "block"))
 
 
 def _in_blocks(edges: DataFrame, blocks: int, *order: str) -> DataFrame:
-    """Add `block`. Ranges of ids keep the stops of a network together, which saves steps but is not relied on."""
+    """Add `block`, by ranges of the order."""
     if blocks <= 1:
         return edges.withColumn("block", F.lit(0))
     return edges.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id())
@@ -91,23 +113,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find in one block: name each node after the lowest-ranked node that it is connected to there.
+    """Depth-first search in one block: name each node after the lowest-ranked node that it is connected to there.
 
-    A node is at home in the blocks that hold edges leaving it.
+    `step` counts the nodes as they are visited. A node is at home in the blocks that hold edges leaving it.
     """
-    parents: dict[tuple[int, str], tuple[int, str]] = {}
-
-    def root(node: tuple[int, str]) -> tuple[int, str]:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for source, target in zip(zip(edges.source_rank, edges.source), zip(edges.target_rank, edges.target)):
-        low, high = sorted((root(source), root(target)))
-        parents[high] = low
+    neighbours = defaultdict(list)
+    for source, target in zip(edges.source, edges.target):
+        neighbours[source].append(target)
+        neighbours[target].append(source)
+    ranks = dict(zip(edges.source, edges.source_rank)) | dict(zip(edges.target, edges.target_rank))
+
+    names = {}
+    for root in sorted(ranks, key=ranks.get):
+        waiting = [root]
+        while waiting:
+            if (node := waiting.pop()) not in names:
+                names[node] = root
+                waiting += neighbours[node]
     sources = set(edges.source)
-    return pd.DataFrame([(node[1], root(node)[1], node[1] in sources) for node in parents])
+    return pd.DataFrame([(node, name, step, node in sources) for step, (node, name) in enumerate(names.items())])
 
 
 def _explore(frontier: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:

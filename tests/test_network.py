@@ -2,11 +2,13 @@
 
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 from random import Random
 from statistics import median_low
 
 import pytest
 
+from feedwarden.operators import graph
 from feedwarden.operators.graph import connected_components, shortest_paths
 from feedwarden.plans import punctuality
 from feedwarden.reports import network
@@ -70,6 +72,18 @@ def test_paths_do_not_depend_on_the_blocks(spark, edges, edges_per_block):
     assert_same_rows(found.collect(), best_paths(edges, "hub"))
 
 
+def test_a_chain_with_scattered_names_takes_few_rounds_and_leaves_one_table(spark, monkeypatch):
+    chain = ["hub", *(f"n{number}" for number in Random(5).sample(range(1000), 90))]
+    edges = [(source, target, 1) for source, target in zip(chain, chain[1:])]
+    rounds, improvements = [], graph._improvements
+    monkeypatch.setattr(graph, "_improvements", lambda *paths: rounds.append(1) or improvements(*paths))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    found = shortest_paths(spark.createDataFrame(edges, ["source", "target", "length"]), "hub", edges_per_block=60)
+    assert_same_rows(found.collect(), best_paths(edges, "hub"))
+    assert len(rounds) <= 8 and len(set(shared.glob("*")) - before) == 1
+
+
 def test_stop_components(spark, data_dir):
     trips = rows_of(data_dir, TRIPS)
     links = {(one.stop_id, other.stop_id) for places in neighbouring_places(trips) for one, other in product(*places)}
