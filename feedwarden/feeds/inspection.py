@@ -9,7 +9,7 @@ from feedwarden.feeds.transit import vehicle_position
 from feedwarden.functions.arrays import struct_of
 from feedwarden.functions.clock import epoch_seconds
 from feedwarden.operators.sequences import with_previous
-from feedwarden.sources.gtfs_realtime import decode_gtfs_realtime
+from feedwarden.sources.gtfs_realtime import decode_gtfs_realtime, unsigned
 from feedwarden.sources.polls import POLL_KEY, per_poll
 
 PREVIEW_RECORDS = 5
@@ -17,7 +17,7 @@ PREVIEW_RECORDS = 5
 
 def header_summary(deliveries: DataFrame) -> DataFrame:
     """Per readable GTFS Realtime poll: when the provider made it, how old it then was and how many entities it has."""
-    made_at = F.zeroifnull("message.header.timestamp")
+    made_at = unsigned(F.col("message.header.timestamp"), 0)
 
     def header(polls: DataFrame) -> DataFrame:
         readable = decode_gtfs_realtime(polls).where(F.isnotnull("message"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.arrays import struct_of
 from feedwarden.functions.numbers import float_to_decimal
 from feedwarden.schemas import VEHICLE_FIELDS
-from feedwarden.sources.gtfs_realtime import decode_gtfs_realtime
+from feedwarden.sources.gtfs_realtime import decode_gtfs_realtime, unsigned
 
 # The protocol's default for a vehicle's current_status. All other enums default to 0.
 IN_TRANSIT_TO = 2
@@ -43,8 +43,8 @@ def vehicle_position(entity: Column) -> Column:
             **_trip_fields(entity, report),
             "vehicle_label": _text(report.vehicle.label),
             **position,
-            "timestamp_utc": _number(report.timestamp),
-            "current_stop_sequence": _number(report.current_stop_sequence),
+            "timestamp_utc": unsigned(report.timestamp, 0),
+            "current_stop_sequence": unsigned(report.current_stop_sequence, 0),
             "stop_id": _text(report.stop_id),
             "current_status": _enum(report.current_status, IN_TRANSIT_TO),
             "congestion_level": _enum(report.congestion_level),
@@ -72,7 +72,7 @@ def _trip_fields(entity: Column, report: Column) -> dict[str, Column]:
 
 def _stop_predictions(entity: Column) -> Column:
     def prediction(stop: Column) -> Column:
-        place = {"stop_sequence": _number(stop.stop_sequence), "stop_id": _text(stop.stop_id)}
+        place = {"stop_sequence": unsigned(stop.stop_sequence, 0), "stop_id": _text(stop.stop_id)}
         events = {**_event_fields(stop, "arrival"), **_event_fields(stop, "departure")}
         return struct_of({**_trip_fields(entity, entity.trip_update), **place, **events})
 
@@ -101,8 +101,8 @@ def _alert_records(entity: Column, index: Column) -> Column:
                 "entity_id": entity.id,
                 "cause": alert.cause.cast("string"),
                 "effect": alert.effect.cast("string"),
-                "active_start_utc": period.start,
-                "active_end_utc": period.end,
+                "active_start_utc": unsigned(period.start),
+                "active_end_utc": unsigned(period.end),
                 "route_id": target.route_id,
                 "stop_id": target.stop_id,
                 "trip_id": target.trip.trip_id,

@@ -13,7 +13,8 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedwarden.sources.polls import decode_payloads
 
@@ -77,7 +78,8 @@ MESSAGES = {
     "Translation": {"text": (1, "string"), "language": (2, "string")},
 }
 
-# Spark has no unsigned types. An unsigned value that its signed column cannot hold becomes null.
+# Spark has no unsigned types. An unsigned value that its signed column cannot hold becomes this, since null is unset.
+_TOO_LARGE = -1
 _SCALAR_TYPES = {
     "string": pa.string(),
     "float": pa.float32(),
@@ -99,6 +101,11 @@ def decode_gtfs_realtime(polls: DataFrame, entity_kinds: Sequence[str] = ()) ->
     return decode_payloads(polls, partial(_FeedMessageCodec, message), pa.field("message", message))
 
 
+def unsigned(value: Column, unset: int | None = None) -> Column:
+    """An unsigned field of a decoded message. A value that is too large for its column is null, not `unset`."""
+    return F.when(value.isNull(), unset).when(value != _TOO_LARGE, value)
+
+
 class _FeedMessageCodec:
     def __init__(self, message_type: pa.StructType) -> None:
         try:
@@ -168,5 +175,5 @@ def _spread(values: pa.Array, present: list[bool]) -> pa.Array:
 
 def _representable(value: str | bytes | int | None, arrow_type: pa.DataType) -> str | int | None:
     if isinstance(value, int):
-        return value if value < 1 << (arrow_type.bit_width - 1) else None
+        return value if value < 1 << (arrow_type.bit_width - 1) else _TOO_LARGE
     return value.decode(errors="replace") if isinstance(value, bytes) else value

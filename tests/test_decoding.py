@@ -74,7 +74,7 @@ def test_damage_anywhere_fails_a_poll_but_zero_bytes_are_an_empty_feed(spark):
 def test_values_that_spark_cannot_hold_do_not_fail_a_poll(spark):
     [poll] = decode(spark, VEHICLE, encode({2: [{1: b"bad \xff", 4: {3: 2**32 - 1, 5: 2**64 - 1}}, {4: {3: 7}}]}))
     shown = [(record.entity_id, record.current_stop_sequence, record.timestamp_utc) for record in poll.records]
-    assert shown == [("bad \ufffd", 0, 0), ("", 7, 0)]
+    assert shown == [("bad \ufffd", None, None), ("", 7, 0)]
 
 
 def test_floats_are_rounded_from_their_exact_value(spark):
