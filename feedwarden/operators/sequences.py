@@ -22,28 +22,39 @@ def with_neighbours(
     order: Sequence[str],
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     reach: int = 1,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add window columns that look at most `reach` rows back or ahead.
 
     The result equals `rows.withColumns(columns(Window.partitionBy(keys).orderBy(order)))`.
+
+    A caller that knows `slices` of bounded size which follow the order, such as days, saves two of three shuffles: the
+    rows are not cut by sampling, and so the seams can be repaired apart from the other rows.
     """
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     position = F.row_number().over(in_slice)
     size = F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     rows_to_nearer_end = F.least(position - 1, size - position)
-    sliced = _sliced(rows, keys, order).withColumns({"_depth": rows_to_nearer_end, **columns(in_slice)})
+    sliced = _sliced(rows, keys, order) if slices is None else rows.withColumn("_slice", slices)
+    sliced = sliced.withColumns({"_depth": rows_to_nearer_end, **columns(in_slice)})
 
     # A row less than `reach` deep in its slice may have neighbours in another. All rows that it can reach are less
     # than twice as deep, so those leave their slices and meet in the null slice, where it is worked out again.
     depth = F.col("_depth")
     regrouped = sliced.withColumn("_slice", F.when(depth >= 2 * reach, F.col("_slice")))
     repaired = {name: F.when(depth < reach, value).otherwise(F.col(name)) for name, value in columns(in_slice).items()}
-    return regrouped.withColumns(repaired).drop("_slice", "_depth")
+    if slices is None:
+        return regrouped.withColumns(repaired).drop("_slice", "_depth")
+    seams = regrouped.where(depth < 2 * reach).withColumns(repaired)
+    return sliced.where(depth >= 2 * reach).union(seams).drop("_slice", "_depth")
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str, slices: Column | None = None
+) -> DataFrame:
     """Add `previous`, a struct of `columns` from the row just before, which is null on a key's first row."""
-    return with_neighbours(rows, keys, order, lambda window: {"previous": F.lag(F.struct(*columns)).over(window)})
+    previous = F.lag(F.struct(*columns))
+    return with_neighbours(rows, keys, order, lambda window: {"previous": previous.over(window)}, slices=slices)
 
 
 def runs(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwarden.functions.arrays import count_where
 from feedwarden.functions.clock import SECONDS_PER_DAY, from_epoch_seconds, seconds_between
 from feedwarden.functions.text import none_blank
 from feedwarden.operators.groups import consecutive_pairs, last_per_group, value_summary, with_group_values
-from feedwarden.operators.sequences import with_previous
 from feedwarden.reports.delays import is_late
 from feedwarden.schemas import PREDICTION_ORDER, TRIP, VISIT
 
@@ -83,15 +83,30 @@ def headways(trips: DataFrame, bunched_seconds: int = BUNCHED_SECONDS) -> DataFr
     usable = trips.where(none_blank(*TRIP, "route_id", "stop_id") & near_poll)
     arrivals = last_per_group(usable, VISIT, PREDICTION_ORDER, ["route_id", _TIME])
 
-    gap = F.col(_TIME) - F.col("previous")[_TIME]
+    # However many arrivals a stop has, those of one day shrink to at most 86,400 different seconds.
+    line, times = ["stop_id", "route_id", "start_date"], F.col("times")
+    days = arrivals.groupBy(*line, F.floor(F.col(_TIME) / SECONDS_PER_DAY).alias("day")).agg(
+        F.count("*").alias("arrivals"), F.sort_array(F.collect_set(_TIME)).alias("times")
+    )
+    gaps = F.transform(times, lambda time, at: time - F.get(times, at - 1))
+    ties = (F.col("arrivals") - F.size(times)) * int(bunched_seconds > 0)
+    summary = {
+        "first": times[0],
+        "last": F.element_at(times, -1),
+        "longest": F.zeroifnull(F.array_max(gaps)),
+        "bunched": ties + count_where(gaps, lambda gap: gap < bunched_seconds),
+    }
+    overnight = F.col("first") - F.lag("last").over(Window.partitionBy(line).orderBy("day"))
+    count = F.sum(F.col("arrivals") - 1) + F.count("overnight")
     return (
-        with_previous(arrivals, ["stop_id", "route_id", "start_date"], [_TIME, "trip_update_id"], _TIME)
-        .where(gap.isNotNull())
+        days.withColumns(summary)
+        .withColumn("overnight", overnight)
         .groupBy("route_id", "stop_id")
         .agg(
-            F.count("*").alias("headways"),
-            F.avg(gap).alias("avg_headway_seconds"),
-            F.max(gap).alias("max_headway_seconds"),
-            F.count_if(gap < bunched_seconds).alias("bunched_headways"),
+            count.alias("headways"),
+            F.try_divide(F.expr("sum(last - first + zeroifnull(overnight))"), count).alias("avg_headway_seconds"),
+            F.max(F.greatest("longest", "overnight")).alias("max_headway_seconds"),
+            (F.sum("bunched") + F.count_if(F.col("overnight") < bunched_seconds)).alias("bunched_headways"),
         )
+        .where("headways > 0")
     )
