@@ -2,6 +2,8 @@
 
 The settings `spark.feedwarden.database.url`, `.user`, `.password` and `.driver` say where the database is, and
 `.connections` how many tasks may read or write one table at once.
+
+Beside each table, `<table>_loads` lists the loads that are wholly published, so that the next run can pass them by.
 """
 
 import logging
@@ -13,14 +15,15 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import stack_labelled
 from feedwarden.schemas import LEDGER, Table
 from feedwarden.session import run_together, runs_in_one_process
 from feedwarden.sinks.files import no_rows
-from feedwarden.workspace import new_folder
+from feedwarden.sinks.increments import DIGEST_COLUMNS, pending_loads, rows_to_copy
+from feedwarden.workspace import new_folder, working_tables
 
 SETTING_PREFIX = "spark.feedwarden.database."
 DEFAULT_CONNECTIONS = 8
@@ -54,20 +57,16 @@ class Database:
         run_together(self.spark, others)
 
     def read(self, table: Table) -> DataFrame:
-        """A published table, read in ranges of its key over several connections."""
+        """A published table."""
         key = self._quoted(table.key)
-        reader = self.spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True, **self.properties)
-        low, high = reader.load(dbtable=f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table.name}) k").first()
-        if low is None:
-            return no_rows(self.spark, table.columns)
-        return reader.load(
-            dbtable=table.name,
-            partitionColumn=table.key,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-            fetchsize=ROWS_PER_ROUND_TRIP,
-        )
+        ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table.name}) k"
+        low, high = self._reader().load(dbtable=ends).first()
+        return no_rows(self.spark, table.columns) if low is None else self.read_range(table, low, high)
+
+    def read_range(self, table: Table, low: int, high: int) -> DataFrame:
+        """The rows from one key to another, read in parts over several connections."""
+        parts = {"partitionColumn": table.key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._reader().load(dbtable=table.name, **parts).where(F.col(table.key).between(low, high))
 
     def receipt(self, tables: Sequence[Table]) -> DataFrame:
         """What the database holds per table and batch, for holding against the source."""
@@ -81,15 +80,26 @@ class Database:
         """
         rows = rows.select(*table.columns)
         self._create_if_missing(table, rows)
-        for attempt in range(1, WRITE_ATTEMPTS + 1):
-            missing = rows.join(self.read(table).select(table.key), table.key, "left_anti")
-            writer = missing.write.options(numPartitions=self.connections, batchsize=ROWS_PER_ROUND_TRIP)
-            try:
-                return writer.jdbc(self.url, table.name, "append", dict(self.properties))
-            except Py4JJavaError:
-                if attempt == WRITE_ATTEMPTS:
-                    raise
-                _log.warning("Writing %s failed. Trying again with the rows that are still missing.", table.name)
+        loads, properties = f"{table.name}_loads", dict(self.properties)
+        no_rows(self.spark, DIGEST_COLUMNS).write.jdbc(self.url, loads, "ignore", properties)
+        with working_tables(self.spark, "publish") as keep:
+            pending = keep(pending_loads(table, rows, self._reader().load(dbtable=loads)))
+            for attempt in range(1, WRITE_ATTEMPTS + 1):
+                missing = rows_to_copy(table, rows, pending, partial(self.read_range, table))
+                dealt = missing.repartitionByRange(self.connections, table.key).sortWithinPartitions(table.key)
+                writer = dealt.write.option("batchsize", ROWS_PER_ROUND_TRIP)
+                try:
+                    writer.jdbc(self.url, table.name, "append", properties)
+                    break
+                except Py4JJavaError:
+                    if attempt == WRITE_ATTEMPTS:
+                        raise
+                    _log.warning("Writing %s failed. Trying again with the rows that are still missing.", table.name)
+            pending.coalesce(1).write.jdbc(self.url, loads, "append", properties)
+
+    def _reader(self) -> DataFrameReader:
+        options = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": ROWS_PER_ROUND_TRIP, **self.properties}
+        return self.spark.read.format("jdbc").options(**options)
 
     def _create_if_missing(self, table: Table, rows: DataFrame) -> None:
         rows.limit(0).write.jdbc(self.url, table.name, "ignore", dict(self.properties))
