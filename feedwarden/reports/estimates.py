@@ -18,8 +18,8 @@ ID_KINDS = ("trip", "route", "stop", "vehicle")
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
 
-# A stop's count is too high by less than 4 / TRACKED_STOPS of the feed's rows, and it is never too low.
-TRACKED_STOPS = 4000
+# With a sketch of this size, a stop's count is too high by less than a tenth of the threshold, and it is never too low.
+TRACKED_PER_CANDIDATE = 20
 
 
 def delay_percentiles(trips: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def daily_coverage(trips: DataFrame) -> DataFrame:
 def frequent_late_stops(ledger: DataFrame, trips: DataFrame, min_percent: float = 1) -> DataFrame:
     """The stops that account for at least `min_percent` of a feed's late arrivals, and perhaps a few just below."""
     late = trips.where(is_late() & ~is_spaces("stop_id")).join(ledger.select("batch_id", *FEED), "batch_id")
-    candidates = min(TRACKED_STOPS, 2 * math.ceil(100 / min_percent))
-    top_stops = F.call_function("approx_top_k", "stop_id", F.lit(candidates), F.lit(TRACKED_STOPS))
+    candidates = 2 * math.ceil(100 / min_percent)
+    top_stops = F.call_function("approx_top_k", "stop_id", F.lit(candidates), F.lit(TRACKED_PER_CANDIDATE * candidates))
     return (
         late.groupBy(*FEED)
         .agg(top_stops.alias("top_stops"), F.count("*").alias("feed_late_rows"))
