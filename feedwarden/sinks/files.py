@@ -1,5 +1,6 @@
 """Parquet folders and small marker files, on any file system that Spark can write to."""
 
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +24,20 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(_entries(spark, folder))
 
 
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many files called 0, 1, 2 and so on a folder holds. It is searched by halving, because listing grows slow."""
+    beyond = 1
+    while exists(spark, f"{folder}/{beyond - 1}"):
+        beyond *= 2
+    return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not exists(spark, f"{folder}/{number}"))
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, for readers other than Spark."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new, unused path."""
     file_system, target = _locate(spark, destination)

@@ -1,13 +1,17 @@
 """A partitioned Parquet table that a series of loads is merged into, each exactly once.
 
 The table itself, `<path>/rows`, is plain Parquet that any tool can read. A load rewrites only the partitions that it
-touches. Their new content is first written to `<path>/staged`, so if a run stops while the partitions are being
-swapped, the next run finishes the swap from there instead of merging the load a second time.
+touches. Their new content is written once, to `<path>/staged`, and swapped in by renaming folders. If a run stops in
+the middle of that, the next run finishes the swap instead of merging the load a second time.
+
+A run removes the versions of partitions that it wrote and replaced itself. Those from earlier runs are left in
+`<path>/retired`, where nothing reads them.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -29,9 +33,12 @@ class MergedTable:
     path: str
     columns: Mapping[str, str]
     partition: str
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def read(self) -> DataFrame:
-        return files.read_if_written(self.spark, f"{self.path}/rows", self.columns)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        if partitions is None:
+            return files.read_if_written(self.spark, f"{self.path}/rows", self.columns)
+        return files.read_partitions(self.spark, f"{self.path}/rows", self.columns, self.partition, partitions)
 
     def partitions(self) -> list[str]:
         return files.stored_partitions(self.spark, f"{self.path}/rows", self.partition)
@@ -43,7 +50,7 @@ class MergedTable:
             return True
         load = json.loads(files.read_marker(self.spark, f"{self.path}/loads/{last}"))
         if last > 0 and not files.exists(self.spark, f"{self.path}/swapped/{last}"):
-            self._swap(last, load["replaced"])
+            self._swap(last, load["attempt"], load["replaced"])
         return load["position"] < position
 
     def upsert(
@@ -72,24 +79,37 @@ class MergedTable:
         if not self.awaits(position):
             return
         number = self._count_loads()
-        replaced = sorted(set(partitions) & set(self.partitions())) if number else []
-        stored = files.read_partitions(self.spark, f"{self.path}/rows", self.columns, self.partition, replaced)
-        rows = update(stored).select(*self.columns)
+        replaced = [value for value in partitions if number and files.exists(self.spark, self._folder("rows", value))]
+        rows = update(self.read(replaced)).select(*self.columns)
         if not 0 < len(partitions) <= FEW_PARTITIONS:
             rows = rows.hint("rebalance", self.partition)
         # The first load, often by far the largest, has nothing to protect and goes straight into the table.
-        files.replace_folder(rows, f"{self.path}/{'staged' if number else 'rows'}", self.partition)
-        load = {"position": position, "replaced": replaced}
+        attempt = uuid.uuid4().hex
+        target = f"{self.path}/staged/{attempt}" if number else f"{self.path}/rows"
+        files.replace_folder(rows, target, self.partition)
+        written = files.stored_partitions(self.spark, target, self.partition)
+        load = {"position": position, "attempt": attempt, "replaced": replaced}
         files.write_marker(self.spark, f"{self.path}/loads/{number}", json.dumps(load))
         if number:
-            self._swap(number, replaced)
+            self._swap(number, attempt, replaced)
+            files.remove_scratch(self.spark, target)
+            for value in self._written.intersection(replaced):
+                files.remove_scratch(self.spark, self._retired(attempt, value))
+        self._written.update(written)
 
     def _count_loads(self) -> int:
-        return files.count_entries(self.spark, f"{self.path}/loads")
-
-    def _swap(self, number: int, replaced: Sequence[str]) -> None:
-        staged = files.read_if_written(self.spark, f"{self.path}/staged", self.columns)
-        files.replace_partitions(staged, f"{self.path}/rows", self.partition)
-        for emptied in set(replaced) - set(files.stored_partitions(self.spark, f"{self.path}/staged", self.partition)):
-            files.replace_folder(staged.drop(self.partition).limit(0), f"{self.path}/rows/{self.partition}={emptied}")
+        return files.count_numbered(self.spark, f"{self.path}/loads")
+
+    def _swap(self, number: int, attempt: str, replaced: Sequence[str]) -> None:
+        for value in replaced:
+            if not files.exists(self.spark, self._retired(attempt, value)):
+                files.move(self.spark, self._folder("rows", value), self._retired(attempt, value))
+        for value in files.stored_partitions(self.spark, f"{self.path}/staged/{attempt}", self.partition):
+            files.move(self.spark, self._folder(f"staged/{attempt}", value), self._folder("rows", value))
         files.write_marker(self.spark, f"{self.path}/swapped/{number}")
+
+    def _folder(self, parent: str, value: str) -> str:
+        return f"{self.path}/{parent}/{self.partition}={value}"
+
+    def _retired(self, attempt: str, value: str) -> str:
+        return f"{self.path}/retired/{attempt}-{value}"

@@ -17,15 +17,15 @@ def keep_loading(
 ) -> None:
     """Make a load of every micro-batch of deliveries, for several kinds of feed into one ledger and one check log.
 
-    Each kind is its own query. One that cannot start or breaks down leaves the others running, and its error is
-    raised once they have ended.
+    Each kind is its own query. One that cannot start or breaks down leaves the others running, and is tried again
+    after the schedule's interval.
 
     The checkpoints only save rereading old files. It is the ledger that keeps a poll from being loaded twice, so
     a redelivery, a replayed micro-batch and even a lost checkpoint are all harmless.
     """
 
     def follow_kind(kind: FeedKind) -> None:
-        checkpoint = f"{store.root}/checkpoints/{kind.name}"
-        run_stream(open_stream(kind), lambda arrivals, _: load_polls(store, kind, arrivals), checkpoint, schedule)
+        stream, checkpoint = partial(open_stream, kind), f"{store.root}/checkpoints/{kind.name}"
+        run_stream(stream, lambda arrivals, _: load_polls(store, kind, arrivals), checkpoint, schedule)
 
     run_together(store.spark, [partial(follow_kind, kind) for kind in kinds])

@@ -1,12 +1,19 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 from time import sleep
 from typing import Protocol
 
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
 
+from feedwarden.sinks import files
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -19,6 +26,13 @@ class Schedule:
         if self.interval_seconds < 1 or (self.runs is not None and self.runs < 1):
             raise ValueError("The interval and the number of runs must be at least 1.")
 
+    def rounds(self) -> Iterator[int]:
+        """The numbers of the runs from 1, with a wait of one interval between two."""
+        for number in islice(count(1), self.runs):
+            if number > 1:
+                sleep(self.interval_seconds)
+            yield number
+
 
 # Take in whatever has arrived since the last run, then stop.
 ONCE = Schedule()
@@ -35,20 +49,40 @@ class LiveTable(Protocol):
 
 
 def run_stream(
-    stream: DataFrame, apply: Callable[[DataFrame, int], object], checkpoint: str, schedule: Schedule
+    open_stream: Callable[[], DataFrame], apply: Callable[[DataFrame, int], object], checkpoint: str, schedule: Schedule
 ) -> None:
-    """Hand each micro-batch to `apply` until the schedule ends. A later call resumes from the checkpoint."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if schedule.runs is None:
-        writer.trigger(processingTime=f"{schedule.interval_seconds} seconds").start().awaitTermination()
-        return
-    for run in range(schedule.runs):
-        if run:
-            sleep(schedule.interval_seconds)
-        writer.trigger(availableNow=True).start().awaitTermination()
+    """Hand each micro-batch to `apply` until the schedule ends. A later call resumes from the checkpoint.
+
+    A failure is logged, and the next run takes up where it struck. Only the failure of a schedule's last run is raised.
+    """
+    endless = schedule.runs is None
+    trigger = {"processingTime": f"{schedule.interval_seconds} seconds"} if endless else {"availableNow": True}
+    for run in schedule.rounds():
+        try:
+            writer = open_stream().writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+            writer.trigger(**trigger).start().awaitTermination()
+            if endless:
+                return
+        except (AnalysisException, StreamingQueryException):
+            if run == schedule.runs:
+                raise
+            _log.exception("The stream of %s failed. It resumes in %d s.", checkpoint, schedule.interval_seconds)
 
 
 def follow(stream: DataFrame, table: LiveTable, schedule: Schedule = ONCE) -> DataFrame:
-    """Keep a table up to date until the schedule ends, and return it. Its checkpoint lies in its own folder."""
-    run_stream(stream, table.apply, f"{table.path}/checkpoint", schedule)
+    """Keep a table up to date until the schedule ends, and return it. Its checkpoint lies in its own folder.
+
+    A table knows what it holds by the numbers of micro-batches, which start again with a new checkpoint. So it keeps a
+    copy of the id of the stream that fills it, and refuses any other.
+    """
+    spark, checkpoint, owner = stream.sparkSession, f"{table.path}/checkpoint", f"{table.path}/stream/id"
+    if files.read_marker(spark, owner) not in (None, files.read_marker(spark, f"{checkpoint}/metadata")):
+        raise ValueError(f"The checkpoint of {table.path} is lost. Restore it, or build the table in a new folder.")
+
+    def apply(arrivals: DataFrame, micro_batch: int) -> None:
+        if not files.exists(spark, owner):
+            files.write_marker(spark, owner, files.read_marker(spark, f"{checkpoint}/metadata"))
+        table.apply(arrivals, micro_batch)
+
+    run_stream(lambda: stream, apply, checkpoint, schedule)
     return table.read()

@@ -1,6 +1,6 @@
 """A live table of the periods in which each vehicle kept reporting its position."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.clock import time_slot
 from feedwarden.functions.text import is_blank
 from feedwarden.operators.groups import stack
+from feedwarden.sinks import files
 from feedwarden.sinks.merged_table import MergedTable
 
 MAX_SILENCE = timedelta(minutes=30)
@@ -45,16 +46,27 @@ class VehicleSessions:
         # Reports in one slot of the silence's length share a session, so even a hot vehicle shrinks to 48 rows a day.
         slot = time_slot("session_start", int(MAX_SILENCE.total_seconds())).alias("slot")
         pieces = reports.groupBy("vehicle_id", slot).agg(*_merges()).drop("slot")
-        self._table.rewrite(micro_batch, self._open_days(reports), lambda stored: _join_pieces(stack([stored, pieces])))
+        self._table.rewrite(micro_batch, self._open_days(pieces), lambda stored: _join_pieces(stack([stored, pieces])))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("end_date")
 
-    def _open_days(self, reports: DataFrame) -> list[str]:
-        """A session that ended more than a silence before the earliest new report cannot change."""
-        days = self._table.partitions()
-        earliest = reports.agg(F.to_date(F.min("session_start") - MAX_SILENCE)).first()[0] if days else None
-        return [day for day in days if earliest and day >= earliest.isoformat()]
+    def _open_days(self, pieces: DataFrame) -> list[str]:
+        """The days of the new pieces, and those that hold a session which one of them reaches."""
+        if not (stored_days := self._table.partitions()):
+            return []
+        new_days = files.partition_values(pieces, "end_date")
+        eve = date.fromisoformat(min(new_days, default=date.max.isoformat())) - timedelta(days=1)
+        sessions = self._table.read([day for day in stored_days if day >= eve.isoformat()]).select(
+            "vehicle_id",
+            F.col("end_date").alias("stored_day"),
+            (F.col("session_start") - MAX_SILENCE).alias("open_from"),
+            (F.col("session_end") + MAX_SILENCE).alias("open_until"),
+        )
+        by_day = sessions.withColumn("end_date", F.explode(F.sequence(F.to_date("open_from"), F.to_date("open_until"))))
+        near = by_day.join(pieces, ["vehicle_id", "end_date"])
+        reached = near.where("session_end >= open_from AND session_start <= open_until")
+        return list({*new_days, *files.partition_values(reached, "stored_day")})
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
