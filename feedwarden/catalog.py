@@ -1,4 +1,8 @@
-"""The six tables and 28 reporting views under the names by which a dashboard queries them in SQL."""
+"""The six tables and 28 reporting views under the names by which a dashboard queries them in SQL.
+
+They are objects of a database in Spark's catalog, so every session finds them, and with a metastore they outlast the
+application. A view looks its tables up each time that it is queried.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -6,93 +10,88 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.reports import delays, freshness, health, ledger, monitoring, trains, trip_quality, volume
-from feedwarden.schemas import CHECKS, LEDGER, STORED_TABLES, TRAINS, TRIPS, Table
+from feedwarden.ingest.store import Store
+from feedwarden.reports.views import VIEWS, view_sql
+from feedwarden.schemas import STORED_TABLES, Table
 from feedwarden.session import run_together
+from feedwarden.sinks import files
+from feedwarden.sinks.increments import load_digests, pending_loads, rows_to_copy
 
 
-def reporting_views(tables: Mapping[Table, DataFrame], as_of: datetime | None = None) -> dict[str, DataFrame]:
-    """The views by name. Without `as_of`, freshness is measured at the moment a view is queried."""
-    batches, checks, snapshots, predictions = (tables[table] for table in (LEDGER, CHECKS, TRAINS, TRIPS))
-    return {
-        **ledger.listings(batches),
-        "batch_record_trend": ledger.ordered_batch_trend(batches),
-        "dashboard_overview_kpis": ledger.overview(batches),
-        "dashboard_source_summary": ledger.feed_summary(batches),
-        "latest_ingestion_freshness": freshness.latest_freshness(batches, as_of),
-        "batch_volume_anomaly": volume.volume_anomalies(batches),
-        **health.listings(checks),
-        "latest_quality_status": health.latest_checks(batches, checks),
-        "batch_health_score": health.batch_health(batches, checks),
-        "dashboard_quality_issue_summary": health.issue_summary(checks),
-        "dashboard_quality_timeline": health.check_timeline(batches, checks),
-        "operational_monitoring_summary": monitoring.operational_summary(batches, checks, as_of),
-        "train_snapshot_detail": trains.snapshot_detail(snapshots),
-        "missing_coordinate_records": trains.missing_coordinates(snapshots),
-        "duplicate_train_codes": trains.duplicate_codes(snapshots),
-        "trip_update_detail": trip_quality.prediction_detail(predictions),
-        "missing_trip_records": trip_quality.missing_trips(predictions),
-        "duplicate_trip_stop_time": trip_quality.duplicate_stop_times(predictions),
-        "dashboard_trip_quality_flags": trip_quality.missing_ids_by_batch(predictions),
-        "delay_by_route": delays.delay_by(predictions, "route_id"),
-        "delay_by_stop": delays.delay_by(predictions, "stop_id"),
-        "dashboard_route_delay_rank": delays.dashboard_delay_by(predictions, "route_id"),
-        "dashboard_stop_delay_rank": delays.dashboard_delay_by(predictions, "stop_id"),
-    }
-
-
-def register(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Make the frames answer SQL by their names in this session, and return them."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return frames
+def attach_store(store: Store, database: str) -> None:
+    """Make the tables of a store answer in the database, from the files that the loaders write.
 
+    A session keeps the list of a Parquet table's files until it is told to refresh it. These are therefore declared as
+    views of the folders, which are listed anew for every query, so that a finished load shows at once everywhere.
+    """
+    spark = store.spark
+    _create_database(spark, database, f"{store.root}/catalog")
 
-def register_all(tables: Mapping[Table, DataFrame], as_of: datetime | None = None) -> dict[str, str]:
-    """Register the tables and their views. Returns for each name whether it is a `table` or a `view`.
+    def attach(table: Table) -> None:
+        folder = f"{store.root}/{table.folder}"
+        # A folder can be queried only if some file tells its columns.
+        if not files.exists(spark, (blank := f"{folder}/batch_date=1970-01-01/load=columns") + "/_SUCCESS"):
+            files.replace_folder(files.no_rows(spark, table.columns), blank)
+        columns = ", ".join(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
+        _create_view(spark, _name(database, table.name), f"SELECT {columns} FROM {_name('parquet', folder)}")
 
-    The views show at once what this application appends to a table. What another one appends shows after
-    `REFRESH TABLE <name>`, as for any Parquet table in Spark.
-    """
-    table_names = register({table.name: rows for table, rows in tables.items()})
-    for rows in tables.values():
-        _follow_appends(rows)
-    return dict.fromkeys(table_names, "table") | dict.fromkeys(register(reporting_views(tables, as_of)), "view")
+    run_together(spark, [partial(attach, table) for table in STORED_TABLES])
 
 
 def load_tables(spark: SparkSession, database: str, output_dir: str, rows: Mapping[Table, DataFrame]) -> None:
     """Create the database and those of the six tables that it lacks, and add the `rows` whose keys they lack."""
-    location = {"name": database, "path": f"{output_dir}/catalog"}
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", location)
+    _create_database(spark, database, f"{output_dir}/catalog")
 
     def load(table: Table) -> None:
-        name = f"{database}.{table.name}"
+        name = _name(database, table.name)
         # With a location of its own, a table finds its rows again even if the session has no lasting metastore.
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet LOCATION :path"
-        spark.sql(statement, {"name": name, "path": f"{output_dir}/catalog/{table.folder}"})
-        if table in rows:
-            rows[table].join(spark.table(name), table.key, "left_anti").select(*table.columns).write.insertInto(name)
+        statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION :path"
+        spark.sql(statement, {"path": f"{output_dir}/catalog/{table.folder}"})
+        new, held = rows[table], spark.table(name)
+        if held.inputFiles():
+            pending = pending_loads(table, new, load_digests(table, held))
+            new = rows_to_copy(table, new, pending, lambda low, high: held.where(held[table.key].between(low, high)))
+        new.select(*table.columns).write.insertInto(name)
 
     run_together(spark, [partial(load, table) for table in STORED_TABLES])
 
 
-def open_database(spark: SparkSession, database: str, as_of: datetime | None = None) -> dict[str, str]:
-    """Register the tables of a database that `load_tables` made, and their views."""
-    return register_all({table: spark.table(f"{database}.{table.name}") for table in STORED_TABLES}, as_of)
+def create_views(spark: SparkSession, database: str, as_of: datetime | None = None) -> None:
+    """Create or replace the views over the six tables of a database."""
+    tables = {table: _name(database, table.name) for table in STORED_TABLES}
+    texts = {_name(database, view): view_sql(view, tables, as_of) for view in VIEWS}
+    run_together(spark, [partial(_create_view, spark, name, text) for name, text in texts.items()])
 
 
-def describe(spark: SparkSession, objects: Mapping[str, str]) -> DataFrame:
-    """The numbers of rows and columns that querying each registered name gives."""
+def register(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Make the frames answer SQL by their names in this session only, and return them."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return frames
+
+
+def open_object(spark: SparkSession, database: str, name: str) -> DataFrame:
+    return spark.table(_name(database, name))
+
+
+def describe(spark: SparkSession, database: str) -> DataFrame:
+    """The numbers of rows and columns that querying each table and view gives."""
+    objects = {table.name: "table" for table in STORED_TABLES} | dict.fromkeys(VIEWS, "view")
+    widths = run_together(spark, [partial(spark.catalog.listColumns, _name(database, name)) for name in objects])
     sizes = (
-        f"SELECT '{name}', '{object_type}', count(*), {len(spark.table(name).columns)} FROM {name}"
-        for name, object_type in objects.items()
+        f"SELECT '{name}', '{object_type}', count(*), {len(columns)} FROM {_name(database, name)}"
+        for (name, object_type), columns in zip(objects.items(), widths)
     )
     return spark.sql(" UNION ALL ".join(sizes)).toDF("object_name", "object_type", "row_count", "column_count")
 
 
-def _follow_appends(table: DataFrame) -> None:
-    """Views share their table's list of files, which a write renews only if some cached plan uses it.
+def _create_database(spark: SparkSession, database: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION :path", {"path": location})
 
-    A cached plan without rows does that at no cost. It takes the place of the one from any earlier set-up.
-    """
-    table.limit(0).unpersist().persist()
+
+def _create_view(spark: SparkSession, name: str, text: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+
+
+def _name(*parts: str) -> str:
+    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from feedwarden.plans import inspection, learning, live, loading, monitoring, publishing, punctuality, record_quality
 from feedwarden.session import start_session
+from feedwarden.sources.tables import Days
 from feedwarden.streaming.runner import Schedule
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -33,7 +34,6 @@ _OPTION_FORMS = {
     str | None: {},
     int: {"type": int},
     float: {"type": float},
-    date: {"type": date.fromisoformat, "metavar": "DAY"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME", "default": None, "help": "default: now"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
@@ -45,6 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
     if "runs" in options:
         options["schedule"] = Schedule(options.pop("interval_seconds"), options.pop("runs"))
+    if "first_day" in options:
+        options["days"] = Days(options.pop("first_day"), options.pop("last_day"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedwarden").setLevel(logging.INFO)
@@ -75,6 +77,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.annotation is Schedule:
         command.add_argument("--interval-seconds", type=int, default=default.interval_seconds, help=hint)
         command.add_argument("--runs", type=count_or_forever, default=default.runs, metavar="N|forever", help=hint)
+    elif parameter.annotation is Days:
+        for flag, day in (("--first-day", default.first), ("--last-day", default.last)):
+            command.add_argument(flag, type=date.fromisoformat, default=day, metavar="DAY", help="default: no limit")
     else:
         flag = f"--{parameter.name.replace('_', '-')}"
         command.add_argument(flag, **{"default": default, "help": hint, **_OPTION_FORMS[parameter.annotation]})

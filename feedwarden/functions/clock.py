@@ -19,16 +19,18 @@ _EARLIEST_SECOND = (datetime.min - EPOCH) // timedelta(seconds=1)
 _LATEST_SECOND = (datetime.max - EPOCH) // timedelta(seconds=1)
 
 
-def moment(value: datetime) -> Column:
-    """A literal timestamp. A value without a zone is taken as UTC, any other is converted."""
-    if value.tzinfo is not None:
-        value = (value - value.utcoffset()).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+def clock_sql(as_of: datetime | None) -> str:
+    """SQL for a fixed time or, for None, the time at which the query runs. A time without a zone is taken as UTC."""
+    if as_of is None:
+        return f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {clock_sql(EPOCH)})"
+    if as_of.tzinfo is not None:
+        as_of = (as_of - as_of.utcoffset()).replace(tzinfo=None)
+    return f"TIMESTAMP_NTZ '{as_of.isoformat()}'"
 
 
-def utc_now() -> Column:
-    """The time at which the query runs."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), moment(EPOCH))
+def moment(value: datetime | None) -> Column:
+    """The same as a column."""
+    return F.expr(clock_sql(value))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -36,9 +38,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("bigint")
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Minutes from start to end, with their fraction."""
-    return (_column(end) - _column(start)).cast("decimal(18,6)").cast("double") / 60
+def minutes_sql(start: str, end: str) -> str:
+    """SQL for the minutes from start to end, with their fraction."""
+    return f"(double(CAST({end} - {start} AS DECIMAL(18, 6))) / 60)"
 
 
 def whole_seconds(time: Column | str) -> Column:

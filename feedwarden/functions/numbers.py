@@ -11,13 +11,9 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """The ratio of two whole numbers, rounded half away from zero to two places: 201 / 200 gives 1.01."""
-    return F.round(F.try_divide(numerator.cast("decimal(19,0)"), denominator), 2).cast("double")
-
-
-def rounded_percent(part: Column, whole: Column) -> Column:
-    return rounded_ratio(part * 100, whole)
+def rounded_ratio(numerator: str, denominator: str) -> str:
+    """SQL for the ratio of two whole numbers, rounded half away from zero to two places: 201 / 200 gives 1.01."""
+    return f"double(round(try_divide(CAST({numerator} AS DECIMAL(19, 0)), {denominator}), 2))"
 
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:

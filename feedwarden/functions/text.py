@@ -18,9 +18,18 @@ def is_blank(text: Column | str) -> Column:
     return text.isNull() | ~(text.between("!", "~") | text.rlike(r"\P{IsWhite_Space}"))
 
 
-def is_spaces(text: Column | str) -> Column:
-    """True for null, empty text and text of plain spaces only."""
-    return F.isnull(text) | (F.trim(text) == "")
+def spaces_sql(column: str) -> str:
+    """SQL that is true for null, empty text and text of plain spaces only."""
+    return f"({column} IS NULL OR trim({column}) = '')"
+
+
+def is_spaces(column: str) -> Column:
+    return F.expr(spaces_sql(column))
+
+
+def stripped(text: Column | str) -> Column:
+    """The text without the Unicode white space around it."""
+    return F.regexp_extract(text, r"(?s)\P{IsWhite_Space}(.*\P{IsWhite_Space})?", 0)
 
 
 def none_blank(*columns: str) -> Column:

@@ -3,33 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.ingest.intake import in_same_second, was_delivered
 from feedwarden.ingest.kinds import FeedKind
-from feedwarden.ingest.loader import run_load
-from feedwarden.ingest.scope import Scope
+from feedwarden.ingest.loader import run_load, with_facts
 from feedwarden.ingest.store import Store
-from feedwarden.operators.groups import last_per_group
-from feedwarden.schemas import LEDGER
-from feedwarden.sources.polls import with_batch_time
-
-# Adopted history has no poll ids, so a replayed poll is recognised by its feed and second.
-_IDENTITY = ["endpoint_name", "batch_time"]
+from feedwarden.reports.ledger import succeeded
 
 
 def backfill(store: Store, kind: FeedKind, deliveries: DataFrame) -> int:
     """Add new polls, retry those that are only logged as failed, and skip the rest. Returns how many were added.
 
-    Of several polls of a feed in one second the last counts. Old ledger rows never change: a recovered poll keeps its
-    failed row beside the new success, and a poll that fails again is not logged again.
+    Adopted history has no poll ids, so a poll is recognised by its feed and second, and of several polls that share
+    those the last counts. Old ledger rows never change: a recovered poll keeps its failed row beside the new success,
+    and a poll that fails again is not logged again.
     """
-    load, scope = store.begin(kind.name), Scope.of(deliveries)
-    delivered = ["polled_at", "batch_date", "payload", "fetch_error"]
-    polls = last_per_group(with_batch_time(deliveries), _IDENTITY, ["poll_id"], delivered)
-    logged = (
-        store.read(LEDGER, scope.days)
-        .where(F.col("source_name") == kind.source_name)
-        .groupBy(*_IDENTITY)
-        .agg(F.bool_or(F.col("status").eqNullSafe("success")).alias("loaded"))
-    )
-    unknown = F.col("loaded").isNull()
-    wanted = polls.join(logged, _IDENTITY, "left").where(unknown | ~F.col("loaded"))
-    return run_load(store, kind, load, scope.in_time_order(wanted), admit=unknown | (F.col("status") == "success"))
+    load = store.begin(kind.name)
+    facts = {"known": F.lit(True), "loaded": succeeded()}
+    second = {name: in_same_second(F.max(name)) for name in facts}
+    second["last_poll"] = in_same_second(F.max(F.when(was_delivered(), F.col("poll_id"))))
+    polls = with_facts(store, kind, deliveries, facts).withColumns(second)
+    wanted = polls.where("poll_id = last_poll AND loaded IS NULL").drop("last_poll", "loaded")
+    return run_load(store, kind, load, wanted, admit=F.isnull("known") | succeeded())

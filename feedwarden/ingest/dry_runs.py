@@ -1,7 +1,6 @@
 """Runs that look at train polls and leave files for people to read, but load nothing."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 
@@ -11,13 +10,13 @@ from pyspark.sql import functions as F
 from feedwarden.feeds.rail import COORDINATES, TAGS, read_train_fields
 from feedwarden.feeds.records import record_rows
 from feedwarden.functions.arrays import struct_of
+from feedwarden.ingest.intake import days_of, sort_out, taken_in
 from feedwarden.ingest.kinds import RAIL
-from feedwarden.ingest.scope import Scope
 from feedwarden.quality import checks
 from feedwarden.quality.checks import Check
 from feedwarden.sinks.archive import PayloadArchive
-from feedwarden.sinks.csv_files import export_csv, read_fields_csv, write_fields_csv
-from feedwarden.sources.polls import POLL_KEY, distinct_polls
+from feedwarden.sinks.csv_files import export_csv, write_csv
+from feedwarden.sources.polls import POLL_KEY
 from feedwarden.sources.xml_records import decode_xml, field_text, has_field
 from feedwarden.workspace import cached
 
@@ -54,13 +53,14 @@ VALIDATION_CHECKS = (
 def validate_train_polls(deliveries: DataFrame, output_dir: str) -> DataFrame:
     """Check train polls and return the results.
 
-    Leaves the payloads in `archive`, the records with all their fields in `validated_records.csv` and the results in
-    `validation_checks.csv`.
+    Leaves the payloads in `archive`, the records with their seven known fields in `validated_records.csv`, a row for
+    each of their other fields in `extra_fields.csv`, and the results in `validation_checks.csv`.
     """
-    headers = {tag: column for column, tag in TAGS.items()}
     with _archived(deliveries, output_dir) as polls, cached(read_train_fields(polls)) as decoded:
-        write_fields_csv(record_rows(decoded, *POLL_KEY), f"{output_dir}/validated_records.csv", headers)
         named = decoded.withColumn("records", F.transform("records", _with_text_columns))
+        write_csv(record_rows(named, *POLL_KEY).drop("tags"), f"{output_dir}/validated_records.csv")
+        extra_tags = F.array_except("tags", F.lit(list(TAGS.values())))
+        write_csv(_fields(record_rows(decoded, *POLL_KEY), F.explode(extra_tags)), f"{output_dir}/extra_fields.csv")
         results = record_rows(named, *POLL_KEY, records=checks.check_results(VALIDATION_CHECKS))
         columns = ("poll_id", "check_name", "batch_time", "issue_count", "status", "details")
         return export_csv(results.select(*columns), f"{output_dir}/validation_checks.csv")
@@ -69,20 +69,25 @@ def validate_train_polls(deliveries: DataFrame, output_dir: str) -> DataFrame:
 def export_raw_trains(deliveries: DataFrame, output_dir: str) -> DataFrame:
     """Export train polls with whatever fields they carry, and return one row per exported value.
 
-    Leaves the payloads in `archive` and the records, under their tags as sent, in `raw_records.csv`.
+    Leaves the payloads in `archive`, and in `raw_records.csv` one row per field of a record, under its tag as sent. A
+    record without fields has one row without a tag.
     """
-    path = f"{output_dir}/raw_records.csv"
-    with _archived(deliveries, output_dir) as polls, cached(decode_xml(polls)) as decoded:
-        write_fields_csv(record_rows(decoded, "poll_id", records="raw_records"), path)
-    return read_fields_csv(deliveries.sparkSession, path, {"poll_id": "bigint", "record_no": "int"})
-
-
-@contextmanager
-def _archived(deliveries: DataFrame, output_dir: str) -> Iterator[DataFrame]:
-    """The distinct polls, once their payloads are in the archive."""
-    with cached(Scope.of(deliveries).in_time_order(distinct_polls(deliveries))) as polls:
-        PayloadArchive(deliveries.sparkSession, output_dir, RAIL.name).add(polls, clustered=True)
-        yield polls
+    with _archived(deliveries, output_dir) as polls:
+        records = record_rows(decode_xml(polls), "poll_id", records="raw_records")
+        fields = _fields(records, F.explode_outer(F.array_distinct("tags")))
+        return export_csv(fields, f"{output_dir}/raw_records.csv").dropna(subset="field_value")
+
+
+def _archived(deliveries: DataFrame, output_dir: str) -> AbstractContextManager[DataFrame]:
+    """The distinct polls, whose payloads are in the archive when the block ends."""
+    archive = PayloadArchive(deliveries.sparkSession, output_dir, RAIL.name)
+    return taken_in(sort_out(deliveries, archive.facts(days_of(deliveries))), archive)
+
+
+def _fields(records: DataFrame, each_tag: Column) -> DataFrame:
+    """Raw records as rows of `tag` and `field_value`, a layout that is the same whatever tags a feed invents."""
+    value = field_text(F.struct("tags", "texts"), F.col("tag"))
+    return records.withColumn("tag", each_tag).withColumn("field_value", value).drop("tags", "texts")
 
 
 def _with_text_columns(record: Column) -> Column:

@@ -11,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.ingest.kinds import FEED_KINDS, FeedKind
+from feedwarden.ingest.kinds import FEED_KINDS
 
-# Ids go up in steps of this size, and each kind of feed has its own remainder.
+# Ids go up in steps of this size, and each kind of feed has its own remainder. Revisions have the last.
 STEP = 10
+_REMAINDERS = {kind.name: position for position, kind in enumerate(FEED_KINDS)}
+_MOST_CHECKS = max(len(kind.checks) for kind in FEED_KINDS)
 
 # `monotonically_increasing_id` keeps the task's number above this many bits and the row's number below.
 _ROW_BITS = 33
@@ -52,17 +54,18 @@ class Reservation:
 
 
 def with_place(polls: DataFrame) -> DataFrame:
-    """Add `place`. The polls must come in the same tasks and order whenever they are computed."""
+    """Add `place`. It differs each time that it is worked out, so it has to be written down before it is used."""
     return polls.withColumn("place", F.monotonically_increasing_id())
 
 
-def reserve(placed: DataFrame, kind: FeedKind, free: FreeIds) -> Reservation:
+def reserve(placed: DataFrame, feed_kind: str, free: FreeIds) -> Reservation:
     """Ids for decoded polls that have their `place`."""
     task, row = _task_and_row()
     maxima = (F.zeroifnull(F.max(size)) for size in (task + 1, row + 1, "record_count"))
     polls, tasks, polls_per_task, records_per_poll = placed.agg(F.count("*"), *maxima).first()
-    first = FreeIds(*(lowest + (FEED_KINDS.index(kind) - lowest) % STEP for lowest in free))
-    return Reservation(first, polls, tasks, polls_per_task, max(records_per_poll, len(kind.checks)))
+    remainder = _REMAINDERS.get(feed_kind, STEP - 1)
+    first = FreeIds(*(lowest + (remainder - lowest) % STEP for lowest in free))
+    return Reservation(first, polls, tasks, polls_per_task, max(records_per_poll, _MOST_CHECKS))
 
 
 def _task_and_row() -> tuple[Column, Column]:

@@ -4,15 +4,18 @@
     csv/<table>/load=<kind>-<n>/                         records and checks once more, for people
     archive/feed_kind=<kind>/batch_date=<day>/           the raw payloads
     loads/<kind>/<n>                                     one marker per load
+    retired/<attempt>/<table>.parquet/batch_date=<day>/  days that a revision replaced; nothing reads them
 
 Parquet has no transaction across tables. So each run of a loader, a load, is written to `staging` first, counts from
 the moment its marker exists, and is then moved into the tables, the ledger last. A run that stops before the marker
 has stored nothing, and one that stops after it is completed by the next. Files in the tables never change.
 
-Kinds of feed share no file and can be loaded side by side, by one loader per kind.
+Kinds of feed share no file and can be loaded side by side, by one loader per kind. A revision is a load that also
+replaces whole days. It needs the store to itself, and streams that follow the store's files have to start afresh.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -22,14 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.ingest.ids import FreeIds
+from feedwarden.ingest.kinds import FEED_KINDS
 from feedwarden.operators.groups import stack
 from feedwarden.schemas import CHECKS, LEDGER, RECORD_TABLES, STORED_TABLES, Table
 from feedwarden.session import run_together
 from feedwarden.sinks import files
+from feedwarden.sinks.archive import PayloadArchive
 from feedwarden.sinks.csv_files import write_csv
 
 # The `feed_kind` of rows that were taken over from an earlier system instead of being loaded from polls.
 HISTORY = "history"
+REVISION = "revision"
+
+# Loaders of different kinds may find the same interrupted history or revision.
+_COMPLETING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,64 +70,98 @@ class Store:
             return files.read_if_written(self.spark, path, columns)
         return files.read_partitions(self.spark, path, columns, "batch_date", days)
 
+    def archive(self, feed_kind: str) -> PayloadArchive:
+        return PayloadArchive(self.spark, self.root, feed_kind)
+
     def begin(self, feed_kind: str) -> Load:
-        """Start the next load of a kind, after completing the one before in case it was interrupted."""
-        number = files.count_entries(self.spark, f"{self.root}/loads/{feed_kind}")
-        previous = (feed_kind, number - 1) if number else (HISTORY, 0)
-        free_ids = FreeIds()
-        if text := files.read_marker(self.spark, self._marker(*previous)):
-            marker = json.loads(text)
-            free_ids = FreeIds(**marker["free_ids"])
-            self._publish(Load(*previous, free_ids, marker["attempt"]))
-        if not number:
+        """Start the next load of a kind, after completing those that it builds on in case they were interrupted."""
+        loaders = [kind.name for kind in FEED_KINDS] if feed_kind == REVISION else [feed_kind]
+        with _COMPLETING:
+            last = {kind: self._complete_last(kind) for kind in dict.fromkeys([HISTORY, REVISION, *loaders])}
+        if not last[feed_kind]:
             self._create_tables()
-        return Load(feed_kind, number, free_ids, uuid.uuid4().hex)
+        number = last[feed_kind].number + 1 if last[feed_kind] else 0
+        previous = last[feed_kind] or last[HISTORY]
+        return Load(feed_kind, number, previous.free_ids if previous else FreeIds(), uuid.uuid4().hex)
 
     def stage(self, load: Load, table: Table, rows: DataFrame) -> None:
-        dated = rows.withColumn("batch_date", F.to_date("batch_time"))
-        present = [column for column in _stored_columns(table) if column in dated.columns]
-        dated.select(*present).write.partitionBy("batch_date").parquet(self._staged(load, table.folder))
+        if "batch_date" not in rows.columns:
+            rows = rows.withColumn("batch_date", F.to_date("batch_time"))
+        present = [column for column in _stored_columns(table) if column in rows.columns]
+        rows.select(*present).write.partitionBy("batch_date").parquet(self._staged(load, table.folder))
 
     def stage_csv(self, load: Load, table: Table, rows: DataFrame) -> None:
-        write_csv(rows, self._staged(load, load.csv_folder(table)))
+        write_csv(rows.drop(table.key, "created_at"), self._staged(load, load.csv_folder(table)))
 
-    def commit(self, load: Load, still_free: FreeIds) -> None:
-        """Make a staged load count. If another loader of its kind committed since it began, this fails instead."""
-        marker = {"attempt": load.attempt, "free_ids": still_free._asdict()}
+    def commit(self, load: Load, still_free: FreeIds, replaced: Mapping[Table, Collection[str]] | None = None) -> None:
+        """Make a staged load count, in place of the `replaced` days of some tables.
+
+        If another loader of its kind committed since it began, this fails instead.
+        """
+        days = {table.name: sorted(days) for table, days in (replaced or {}).items()}
+        marker = {"attempt": load.attempt, "free_ids": still_free._asdict(), "replaced": days}
         files.write_marker(self.spark, self._marker(load.feed_kind, load.number), json.dumps(marker))
-        self._publish(load)
+        with _COMPLETING:
+            self._publish(load, days)
         files.remove_scratch(self.spark, self._staged(load))
 
     def adopt_history(self, history: Mapping[Table, DataFrame]) -> None:
-        """Start the store from existing tables, whose rows keep their ids. Does nothing the second time."""
+        """Start the store from existing tables, whose rows keep their ids. Each table is adopted only once."""
         load = self.begin(HISTORY)
-        if load.number:
+        adopted = {name for number in range(load.number) for name in self._read_marker(HISTORY, number)["replaced"]}
+        history = {table: rows for table, rows in history.items() if table.name not in adopted}
+        if not history:
             return
-        if self._has_ledger():
-            raise ValueError("History can only be adopted before the first load, or its ids could clash.")
+        if any(self._count_loads(kind) for kind in (REVISION, *(kind.name for kind in FEED_KINDS))):
+            names = ", ".join(table.name for table in history)
+            raise ValueError(f"The history of {names} can only be adopted before the first load, or ids could clash.")
         ids = stack(rows.select("batch_id", F.col(table.key).alias("row_id")) for table, rows in history.items())
-        above = ids.agg(*(F.greatest(F.max(column), F.lit(0)) + 1 for column in ids.columns))
+        above = ids.agg(*(F.greatest(F.max(name) + 1, F.lit(free)) for name, free in zip(ids.columns, load.free_ids)))
         writes = [partial(self.stage, load, table, rows) for table, rows in history.items()]
         free_ids, *_ = run_together(self.spark, [above.first, *writes])
-        self.commit(load, FreeIds(*free_ids))
+        self.commit(load, FreeIds(*free_ids), dict.fromkeys(history, ()))
+
+    def has_loads(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/loads")
 
     def _has_ledger(self) -> bool:
         return files.count_entries(self.spark, f"{self.root}/{LEDGER.folder}") > 0
 
     def _create_tables(self) -> None:
-        if self._has_ledger() and not files.exists(self.spark, f"{self.root}/loads"):
+        if self._has_ledger() and not self.has_loads():
             raise ValueError(f"{self.root} holds tables that no loader made. Import them into a new store first.")
         for table in STORED_TABLES:
             files.make_folder(self.spark, f"{self.root}/{table.folder}")
 
-    def _publish(self, load: Load) -> None:
+    def _complete_last(self, feed_kind: str) -> Load | None:
+        """The last load of a kind with the ids that it left free, once all of it is in the tables."""
+        number = self._count_loads(feed_kind) - 1
+        if number < 0:
+            return None
+        marker = self._read_marker(feed_kind, number)
+        load = Load(feed_kind, number, FreeIds(**marker["free_ids"]), marker["attempt"])
+        if files.exists(self.spark, self._staged(load)):
+            self._publish(load, marker["replaced"])
+        return load
+
+    def _publish(self, load: Load, replaced: Mapping[str, Collection[str]]) -> None:
         for table in (*RECORD_TABLES, CHECKS, LEDGER):
             if files.exists(self.spark, csv := self._staged(load, load.csv_folder(table))):
                 files.move(self.spark, csv, f"{self.root}/{load.csv_folder(table)}")
+            for day in replaced.get(table.name, ()):
+                folder = f"{table.folder}/batch_date={day}"
+                if not files.exists(self.spark, retired := f"{self.root}/retired/{load.attempt}/{folder}"):
+                    files.move(self.spark, f"{self.root}/{folder}", retired)
             for day in files.stored_partitions(self.spark, self._staged(load, table.folder), "batch_date"):
                 folder = f"{table.folder}/batch_date={day}"
                 files.move(self.spark, self._staged(load, folder), f"{self.root}/{folder}/load={load.name}")
 
+    def _count_loads(self, feed_kind: str) -> int:
+        return files.count_numbered(self.spark, f"{self.root}/loads/{feed_kind}")
+
+    def _read_marker(self, feed_kind: str, number: int) -> dict:
+        return {"replaced": {}, **json.loads(files.read_marker(self.spark, self._marker(feed_kind, number)))}
+
     def _marker(self, feed_kind: str, number: int) -> str:
         return f"{self.root}/loads/{feed_kind}/{number}"
 
@@ -127,5 +170,6 @@ class Store:
 
 
 def _stored_columns(table: Table) -> dict[str, str]:
-    traces = {LEDGER: {"feed_kind": "string", "failure_stage": "string"}, CHECKS: {}}
+    ledger = {"feed_kind": "string", "failure_stage": "string", "file_name": "string", "content_digest": "bigint"}
+    traces = {LEDGER: ledger, CHECKS: {}}
     return {**table.columns, "poll_id": "bigint", **traces.get(table, {"record_no": "int"}), "batch_date": "date"}

@@ -9,7 +9,7 @@ from feedwarden.ingest.kinds import ALERT, CHECKED_KINDS, RAIL, TRIP, VEHICLE, F
 from feedwarden.operators.groups import stack_labelled
 from feedwarden.schemas import ALERT_FIELDS, RAIL_POLLS, TRIP_POLLS, VEHICLE_FIELDS, VEHICLE_POLLS
 from feedwarden.sinks.archive import with_payload_digest
-from feedwarden.sources.landing import scan_snapshots
+from feedwarden.sources.landing import read_folder, snapshots
 from feedwarden.sources.polls import distinct_polls
 from feedwarden.sources.tables import read_table
 from feedwarden.workspace import output_folder
@@ -17,7 +17,7 @@ from feedwarden.workspace import output_folder
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the poll files in a landing folder, with the feed and time in their names, their size and their digest."""
-    return with_payload_digest(scan_snapshots(spark, data_dir))
+    return with_payload_digest(snapshots(read_folder(spark, data_dir)))
 
 
 def vehicle_positions_decode(spark: SparkSession, data_dir: str) -> DataFrame:

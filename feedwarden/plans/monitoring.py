@@ -1,5 +1,6 @@
 """Jobs that tell from the ledger and the check log whether the feeds are up, fresh, complete and clean."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,109 +8,129 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden import catalog
 from feedwarden.operators.groups import stack_labelled
 from feedwarden.plans.defaults import AS_OF
-from feedwarden.reports import cadence, failures, freshness, health, ledger, monitoring, volume
+from feedwarden.plans.viewing import run_view
+from feedwarden.reports import cadence, failures, freshness, health, ledger, monitoring
 from feedwarden.schemas import CHECKS, LEDGER, RAIL_SOURCE
-from feedwarden.sources.tables import read_table
+from feedwarden.sources.tables import ALL_DAYS, Days, read_table
 
 
-def ledger_listing_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_listing_views(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Make the five listings of the ledger answer SQL by name. Returns their rows, one listing under the other."""
-    return stack_labelled("view_name", catalog.register(ledger.listings(read_table(spark, data_dir, LEDGER))))
+    return _listings(spark, data_dir, ledger.LISTINGS, days)
 
 
-def check_listing_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_listing_views(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Make the two listings of the check log answer SQL by name. Returns their rows, one listing under the other."""
-    return stack_labelled("view_name", catalog.register(health.listings(read_table(spark, data_dir, CHECKS))))
+    return _listings(spark, data_dir, health.LISTINGS, days)
 
 
-def batch_record_trend(spark: SparkSession, data_dir: str, source_name: str = RAIL_SOURCE) -> DataFrame:
+def batch_record_trend(
+    spark: SparkSession, data_dir: str, source_name: str = RAIL_SOURCE, days: Days = ALL_DAYS
+) -> DataFrame:
     """List the batches of a source in time order, for a chart of record counts."""
-    return ledger.ordered_batch_trend(read_table(spark, data_dir, LEDGER), source_name)
+    return run_view(spark, data_dir, "batch_record_trend", days, source_name=source_name)
 
 
-def dashboard_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_overview_kpis(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Give the headline figures: batches, records, successes, failures and success rate."""
-    return ledger.overview(read_table(spark, data_dir, LEDGER))
+    return run_view(spark, data_dir, "dashboard_overview_kpis", days)
 
 
-def dashboard_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_source_summary(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Sum up batches, record volumes and failures per feed."""
-    return ledger.feed_summary(read_table(spark, data_dir, LEDGER))
+    return run_view(spark, data_dir, "dashboard_source_summary", days)
 
 
-def latest_ingestion_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
+def latest_ingestion_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF, days: Days = ALL_DAYS
+) -> DataFrame:
     """Tell how long ago each feed last loaded, and whether that is fresh, a warning or stale."""
-    return freshness.latest_freshness(read_table(spark, data_dir, LEDGER), as_of)
+    return run_view(spark, data_dir, "latest_ingestion_freshness", days, as_of=as_of)
 
 
-def freshness_history(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
+def freshness_history(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF, days: Days = ALL_DAYS
+) -> DataFrame:
     """Measure how long each feed was fresh, in warning and stale on every day."""
-    return freshness.freshness_by_day(read_table(spark, data_dir, LEDGER), as_of)
+    return freshness.freshness_by_day(read_table(spark, data_dir, LEDGER, days), as_of)
 
 
-def batch_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_volume_anomaly(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Rate the size of each successful batch against the mean of its feed's previous five."""
-    return volume.volume_anomalies(read_table(spark, data_dir, LEDGER))
+    return run_view(spark, data_dir, "batch_volume_anomaly", days)
 
 
-def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outages(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Turn runs of failed batches into outages, with their start, length and recovery."""
-    return failures.outages(read_table(spark, data_dir, LEDGER))
+    return failures.outages(read_table(spark, data_dir, LEDGER, days))
 
 
-def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def polling_gaps(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find the polls that were due but never logged, as when the collector itself was down."""
-    return cadence.gaps(read_table(spark, data_dir, LEDGER))
+    return cadence.gaps(read_table(spark, data_dir, LEDGER, days))
 
 
-def load_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lag_summary(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Measure per feed and day how long polls took to reach the ledger."""
-    return cadence.load_lags(read_table(spark, data_dir, LEDGER))
+    return cadence.load_lags(read_table(spark, data_dir, LEDGER, days))
 
 
-def failure_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_cause_summary(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Count failed batches by the pattern of their error text."""
-    return failures.failure_causes(read_table(spark, data_dir, LEDGER))
+    return failures.failure_causes(read_table(spark, data_dir, LEDGER, days))
 
 
-def latest_quality_status(spark: SparkSession, data_dir: str, source_name: str = RAIL_SOURCE) -> DataFrame:
+def latest_quality_status(
+    spark: SparkSession, data_dir: str, source_name: str = RAIL_SOURCE, days: Days = ALL_DAYS
+) -> DataFrame:
     """Show the check results of the batch of a source that was logged last."""
-    return health.latest_checks(*_logs(spark, data_dir), source_name)
+    return run_view(spark, data_dir, "latest_quality_status", days, source_name=source_name)
 
 
-def batch_health_score(spark: SparkSession, data_dir: str, source_name: str = RAIL_SOURCE) -> DataFrame:
+def batch_health_score(
+    spark: SparkSession, data_dir: str, source_name: str = RAIL_SOURCE, days: Days = ALL_DAYS
+) -> DataFrame:
     """Grade each batch of a source red, amber or green by its checks."""
-    return health.batch_health(*_logs(spark, data_dir), source_name)
+    return run_view(spark, data_dir, "batch_health_score", days, source_name=source_name)
 
 
-def dashboard_quality_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_quality_issue_summary(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Sum up which checks found problems, how often and how many."""
-    return health.issue_summary(read_table(spark, data_dir, CHECKS))
+    return run_view(spark, data_dir, "dashboard_quality_issue_summary", days)
 
 
-def dashboard_quality_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_quality_timeline(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """List every check with the endpoint of its batch, for a chart of quality over time."""
-    return health.check_timeline(*_logs(spark, data_dir))
+    return run_view(spark, data_dir, "dashboard_quality_timeline", days)
 
 
 def quality_issue_streaks(
-    spark: SparkSession, data_dir: str, min_batches: int = health.MIN_STREAK_BATCHES
+    spark: SparkSession, data_dir: str, min_batches: int = health.MIN_STREAK_BATCHES, days: Days = ALL_DAYS
 ) -> DataFrame:
     """Tell lasting problems from blips: checks that found issues in several batches running."""
-    return health.issue_streaks(*_logs(spark, data_dir), min_batches)
+    return health.issue_streaks(*_logs(spark, data_dir, days), min_batches)
 
 
 def operational_monitoring_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF, source_name: str = RAIL_SOURCE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = AS_OF,
+    source_name: str = RAIL_SOURCE,
+    days: Days = ALL_DAYS,
 ) -> DataFrame:
     """Put health, freshness and volume side by side for every batch of a source."""
-    return monitoring.operational_summary(*_logs(spark, data_dir), as_of, source_name)
+    return run_view(spark, data_dir, "operational_monitoring_summary", days, as_of=as_of, source_name=source_name)
 
 
-def feed_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_daily_scorecard(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Score every feed and day by its share of batches that can be trusted."""
-    return monitoring.daily_scorecard(*_logs(spark, data_dir))
+    return monitoring.daily_scorecard(*_logs(spark, data_dir, days))
+
+
+def _listings(spark: SparkSession, data_dir: str, views: Iterable[str], days: Days) -> DataFrame:
+    listings = {view: run_view(spark, data_dir, view, days) for view in views}
+    return stack_labelled("view_name", catalog.register(listings))
 
 
-def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, CHECKS)
+def _logs(spark: SparkSession, data_dir: str, days: Days) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, LEDGER, days), read_table(spark, data_dir, CHECKS, days)

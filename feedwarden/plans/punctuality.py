@@ -2,90 +2,98 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.reports import cross_feed, delays, estimates, network, punctuality
-from feedwarden.schemas import ALERTS, LEDGER, TRIPS, VEHICLES
-from feedwarden.sources.tables import read_table
+from feedwarden.plans.viewing import run_view
+from feedwarden.reports import cross_feed, delays, estimates, network, punctuality, trains
+from feedwarden.schemas import ALERTS, LEDGER, TRAINS, TRIPS, VEHICLES
+from feedwarden.sources.tables import ALL_DAYS, Days, read_table, read_tables
 
 
-def delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_route(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Sum up the predicted arrival and departure delays of each route."""
-    return delays.delay_by(read_table(spark, data_dir, TRIPS), "route_id")
+    return run_view(spark, data_dir, "delay_by_route", days)
 
 
-def delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_stop(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Sum up the predicted arrival and departure delays at each stop."""
-    return delays.delay_by(read_table(spark, data_dir, TRIPS), "stop_id")
+    return run_view(spark, data_dir, "delay_by_stop", days)
 
 
 def dashboard_route_delay_rank(
-    spark: SparkSession, data_dir: str, min_rows: int = delays.MIN_DASHBOARD_ROWS
+    spark: SparkSession, data_dir: str, min_rows: int = delays.MIN_DASHBOARD_ROWS, days: Days = ALL_DAYS
 ) -> DataFrame:
     """Give rounded delay figures for the routes with enough predictions, for the dashboard to rank."""
-    return delays.dashboard_delay_by(read_table(spark, data_dir, TRIPS), "route_id", min_rows)
+    return run_view(spark, data_dir, "dashboard_route_delay_rank", days, min_rows=min_rows)
 
 
 def dashboard_stop_delay_rank(
-    spark: SparkSession, data_dir: str, min_rows: int = delays.MIN_DASHBOARD_ROWS
+    spark: SparkSession, data_dir: str, min_rows: int = delays.MIN_DASHBOARD_ROWS, days: Days = ALL_DAYS
 ) -> DataFrame:
     """Give rounded delay figures for the stops with enough predictions, for the dashboard to rank."""
-    return delays.dashboard_delay_by(read_table(spark, data_dir, TRIPS), "stop_id", min_rows)
+    return run_view(spark, data_dir, "dashboard_stop_delay_rank", days, min_rows=min_rows)
 
 
-def delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_punctuality(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Read the delays of trains out of their messages, and sum them up per origin and destination."""
+    return trains.punctuality(read_table(spark, data_dir, TRAINS, days))
+
+
+def delay_rollup(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Give the arrival figures by route, day and hour, with all subtotals."""
-    return delays.delay_cube(read_table(spark, data_dir, TRIPS))
+    return delays.delay_cube(read_table(spark, data_dir, TRIPS, days))
 
 
-def worst_routes_daily(spark: SparkSession, data_dir: str, top: int = punctuality.WORST_ROUTES) -> DataFrame:
+def worst_routes_daily(
+    spark: SparkSession, data_dir: str, top: int = punctuality.WORST_ROUTES, days: Days = ALL_DAYS
+) -> DataFrame:
     """Rank the least punctual routes of each service day, counting every stop of a trip once."""
-    return punctuality.worst_routes(read_table(spark, data_dir, TRIPS), top)
+    return punctuality.worst_routes(read_table(spark, data_dir, TRIPS, days), top)
 
 
-def prediction_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_error_by_horizon(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Measure how far early predictions lie from the feed's last word, by route and lead time."""
-    return punctuality.prediction_errors(read_table(spark, data_dir, TRIPS))
+    return punctuality.prediction_errors(read_table(spark, data_dir, TRIPS, days))
 
 
-def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_delay_gain(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Show between which neighbouring stops trips lose or make up time."""
-    return punctuality.segment_gains(read_table(spark, data_dir, TRIPS))
+    return punctuality.segment_gains(read_table(spark, data_dir, TRIPS, days))
 
 
-def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_headways(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Measure the gaps between the arrivals of a route at a stop, to show bunching and long waits."""
-    return punctuality.headways(read_table(spark, data_dir, TRIPS))
+    return punctuality.headways(read_table(spark, data_dir, TRIPS, days))
 
 
-def alert_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_delay_impact(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Compare a route's delays while a service alert names it with its delays at other times."""
-    return cross_feed.alert_impact(read_table(spark, data_dir, ALERTS), read_table(spark, data_dir, TRIPS))
+    return cross_feed.alert_impact(read_table(spark, data_dir, ALERTS, days), read_table(spark, data_dir, TRIPS, days))
 
 
-def vehicle_trip_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_trip_match(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Give each vehicle position the delay last predicted for its trip, or show that the trip feed misses it."""
-    return cross_feed.match_vehicles(read_table(spark, data_dir, VEHICLES), read_table(spark, data_dir, TRIPS))
+    return cross_feed.match_vehicles(*read_tables(spark, data_dir, [VEHICLES, TRIPS], days).values())
 
 
-def approx_route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_route_delay_percentiles(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Estimate the median and the 90th and 99th percentile of each route's arrival delay."""
-    return estimates.delay_percentiles(read_table(spark, data_dir, TRIPS))
+    return estimates.delay_percentiles(read_table(spark, data_dir, TRIPS, days))
 
 
-def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_coverage(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Estimate how many trips, routes, stops and vehicles the feed covered per day and trailing week."""
-    return estimates.daily_coverage(read_table(spark, data_dir, TRIPS))
+    return estimates.daily_coverage(read_table(spark, data_dir, TRIPS, days))
 
 
-def approx_frequent_late_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_late_stops(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find the stops that account for at least a hundredth of their feed's late arrivals."""
-    return estimates.frequent_late_stops(read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, TRIPS))
+    return estimates.frequent_late_stops(*read_tables(spark, data_dir, [LEDGER, TRIPS], days).values())
 
 
-def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_network_components(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find the groups of stops that no reported trip connects with one another."""
-    return network.stop_components(read_table(spark, data_dir, TRIPS))
+    return network.stop_components(read_table(spark, data_dir, TRIPS, days))
 
 
-def hub_travel_times(spark: SparkSession, data_dir: str, hub_stop_id: str = "HUB1") -> DataFrame:
+def hub_travel_times(spark: SparkSession, data_dir: str, hub_stop_id: str = "HUB1", days: Days = ALL_DAYS) -> DataFrame:
     """Give the shortest riding time from a hub to every stop that can be reached from it."""
-    return network.travel_times(read_table(spark, data_dir, TRIPS), hub_stop_id)
+    return network.travel_times(read_table(spark, data_dir, TRIPS, days), hub_stop_id)

@@ -2,43 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden.functions.clock import SECONDS_PER_HOUR
+from feedwarden.plans.viewing import run_view
 from feedwarden.quality import audit
 from feedwarden.quality.quarantine import quarantine
-from feedwarden.reports import plausibility, trains, trip_quality
-from feedwarden.schemas import LEDGER, TRAINS, TRIPS, VEHICLES
+from feedwarden.reports import plausibility, profile, trains, trip_quality
+from feedwarden.schemas import LEDGER, RECORD_TABLES, TRAINS, TRIPS, VEHICLES
 from feedwarden.sinks.files import export_parquet
-from feedwarden.sources.tables import read_table, read_tables
+from feedwarden.sources.tables import ALL_DAYS, Days, read_table, read_tables
 from feedwarden.workspace import output_folder
 
 
-def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrity_audit(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Count the rows that a database's keys, references, required columns and length limits would reject."""
-    return audit.integrity_violations(read_tables(spark, data_dir))
+    return audit.integrity_violations(read_tables(spark, data_dir, days=days))
 
 
-def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_reconciliation(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find the batches on which ledger, stored records and check log disagree."""
-    return audit.reconcile(read_tables(spark, data_dir))
+    return audit.reconcile(read_tables(spark, data_dir, days=days))
 
 
-def train_snapshot_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile_drift(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Profile every feed column per day, beside its share of missing values on the day before."""
+    return profile.column_profiles(read_tables(spark, data_dir, RECORD_TABLES, days))
+
+
+def train_snapshot_detail(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """List every train record with a flag for missing coordinates."""
-    return trains.snapshot_detail(read_table(spark, data_dir, TRAINS))
+    return run_view(spark, data_dir, "train_snapshot_detail", days)
 
 
-def missing_coordinate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_coordinate_records(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """List the train records that lack a latitude or a longitude."""
-    return trains.missing_coordinates(read_table(spark, data_dir, TRAINS))
+    return run_view(spark, data_dir, "missing_coordinate_records", days)
 
 
-def duplicate_train_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_train_codes(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find the train codes that occur more than once in a batch."""
-    return trains.duplicate_codes(read_table(spark, data_dir, TRAINS))
+    return run_view(spark, data_dir, "duplicate_train_codes", days)
 
 
-def train_position_jumps(spark: SparkSession, data_dir: str, max_speed_kmh: float = trains.MAX_SPEED_KMH) -> DataFrame:
+def train_position_jumps(
+    spark: SparkSession, data_dir: str, max_speed_kmh: float = trains.MAX_SPEED_KMH, days: Days = ALL_DAYS
+) -> DataFrame:
     """Find positions that a train cannot have reached in the time since its previous one."""
-    return trains.position_jumps(read_table(spark, data_dir, TRAINS), max_speed_kmh)
+    return trains.position_jumps(read_table(spark, data_dir, TRAINS, days), max_speed_kmh)
 
 
 def train_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,54 +56,56 @@ def train_status_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return export_parquet(periods, f"{output_folder(spark, output_dir)}/train_status_history.parquet")
 
 
-def trip_update_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_update_detail(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """List every stop prediction with flags for a missing trip, route or stop."""
-    return trip_quality.prediction_detail(read_table(spark, data_dir, TRIPS))
+    return run_view(spark, data_dir, "trip_update_detail", days)
 
 
-def missing_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_trip_records(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """List the stop predictions that name no trip."""
-    return trip_quality.missing_trips(read_table(spark, data_dir, TRIPS))
+    return run_view(spark, data_dir, "missing_trip_records", days)
 
 
-def duplicate_trip_stop_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_trip_stop_time(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find the combinations of trip, stop and times that occur more than once in a batch."""
-    return trip_quality.duplicate_stop_times(read_table(spark, data_dir, TRIPS))
+    return run_view(spark, data_dir, "duplicate_trip_stop_time", days)
 
 
-def dashboard_trip_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_trip_quality_flags(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Count the stop predictions of each batch that lack a trip, route or stop."""
-    return trip_quality.missing_ids_by_batch(read_table(spark, data_dir, TRIPS))
+    return run_view(spark, data_dir, "dashboard_trip_quality_flags", days)
 
 
-def trip_route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_route_conflicts(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find the trips that the feed puts on more than one route, and the route it names most often."""
-    return trip_quality.route_conflicts(read_table(spark, data_dir, TRIPS))
+    return trip_quality.route_conflicts(read_table(spark, data_dir, TRIPS, days))
 
 
-def frozen_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_feed_batches(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find trip batches that repeat their feed's previous one, which looks fresh but is not."""
-    return trip_quality.frozen_batches(read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, TRIPS))
+    return trip_quality.frozen_batches(*read_tables(spark, data_dir, [LEDGER, TRIPS], days).values())
 
 
-def trip_churn_between_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_churn_between_polls(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Count the trips that stayed, came, went or only dropped out between one batch of a feed and the next."""
-    return trip_quality.trip_churn(read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, TRIPS))
+    return trip_quality.trip_churn(*read_tables(spark, data_dir, [LEDGER, TRIPS], days).values())
 
 
-def implausible_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stop predictions whose delays or times cannot be right, such as times in milliseconds."""
-    return plausibility.faulty_predictions(read_table(spark, data_dir, TRIPS))
+def implausible_predictions(
+    spark: SparkSession, data_dir: str, wild_seconds: int = SECONDS_PER_HOUR, days: Days = ALL_DAYS
+) -> DataFrame:
+    """List the stop predictions that cannot be right, such as delays of an hour or more and times in milliseconds."""
+    return plausibility.faulty_predictions(read_table(spark, data_dir, TRIPS, days), wild_seconds)
 
 
-def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_spelling_variants(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Find route and stop ids that are another id in different case or with padding."""
-    return plausibility.spelling_variants(read_table(spark, data_dir, TRIPS))
+    return plausibility.spelling_variants(read_table(spark, data_dir, TRIPS, days))
 
 
-def vehicle_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_position_faults(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Count the unusable, stale and repeated positions in each vehicle batch."""
-    return plausibility.vehicle_faults(read_table(spark, data_dir, VEHICLES))
+    return plausibility.vehicle_faults(read_table(spark, data_dir, VEHICLES, days))
 
 
 def trip_issue_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

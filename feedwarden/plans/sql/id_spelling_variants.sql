@@ -4,8 +4,10 @@ WITH ids AS (
     SELECT 'stop', stop_id FROM trip_updates
 )
 SELECT id_kind, spelling, count(*) AS spelling_rows,
-    first(spelling) OVER (PARTITION BY id_kind, upper(trim(spelling, ' ')) ORDER BY spelling_rows DESC, spelling)
-        AS usual_spelling
+    first(spelling) OVER (
+        PARTITION BY id_kind, upper(regexp_replace(spelling, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
+        ORDER BY spelling_rows DESC, spelling
+    ) AS usual_spelling
 FROM ids
 WHERE regexp_matches(spelling, '[^\t-\r\x85\pZ]')
 GROUP BY id_kind, spelling

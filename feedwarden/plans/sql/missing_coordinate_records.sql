@@ -1,4 +1,4 @@
 SELECT snapshot_id, batch_id, train_code, train_status, train_latitude, train_longitude, train_date, direction,
     public_message, batch_time
 FROM train_snapshots
-WHERE train_latitude + train_longitude IS NULL
+WHERE train_latitude IS NULL OR train_longitude IS NULL

@@ -83,6 +83,6 @@ def alert_impact(alerts: DataFrame, trips: DataFrame) -> DataFrame:
         .where(F.col("was_named") & (F.col("stop_update_count") > 0))
         .groupBy("route_id", "under_alert")
         .agg(*delays.merged_totals(delays.ARRIVALS))
-        .select("route_id", "under_alert", *delays.figures(delays.ARRIVALS))
+        .selectExpr("route_id", "under_alert", *delays.figures(delays.ARRIVALS))
         .drop("max_arrival_delay_seconds")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.numbers import rounded_ratio
-from feedwarden.functions.text import is_spaces
+from feedwarden.functions.text import is_spaces, spaces_sql
 
 LATE_SECONDS = 300
 MIN_DASHBOARD_ROWS = 10
@@ -25,7 +25,7 @@ def is_late(delay: str = "arrival_delay_seconds") -> Column:
 
 def totals(events: Sequence[str] = EVENTS) -> list[Column]:
     """The aggregates that turn predictions into totals."""
-    return [value.alias(name) for name, value in _totals(events).items()]
+    return [F.expr(total).alias(name) for name, total in _totals(events).items()]
 
 
 def merged_totals(events: Sequence[str] = EVENTS) -> list[Column]:
@@ -38,59 +38,63 @@ def total_columns(events: Sequence[str] = EVENTS) -> dict[str, str]:
     return {name: "int" if name in _maxima(events) else "bigint" for name in _totals(events)}
 
 
-def figures(events: Sequence[str] = EVENTS) -> list[Column | str]:
-    """What is shown of a row of totals: the row count, then means, maxima and late counts."""
-    means = [F.try_divide(*_sum_and_count(event)).alias(f"avg_{event}_delay_seconds") for event in events]
+def figures(events: Sequence[str] = EVENTS) -> list[str]:
+    """SQL for what is shown of a row of totals: the row count, then means, maxima and late counts."""
+    means = [f"try_divide({event}_delay_sum, {event}_delay_count) AS avg_{event}_delay_seconds" for event in events]
     return ["stop_update_count", *means, *_maxima(events), *_late_counts(events)]
 
 
-def delay_by(trips: DataFrame, key: str) -> DataFrame:
-    """The delay figures per `route_id` or `stop_id`."""
-    return _totals_by(trips, key).select(key, *figures())
-
-
-def dashboard_delay_by(trips: DataFrame, key: str, min_rows: int = MIN_DASHBOARD_ROWS) -> DataFrame:
-    """The same for keys with enough rows to mean something, with the means rounded and also given in minutes."""
-    means = []
-    for event in EVENTS:
-        total, count = _sum_and_count(event)
-        means.append(rounded_ratio(total, count).alias(f"avg_{event}_delay_seconds"))
-        means.append(rounded_ratio(total, count * 60).alias(f"avg_{event}_delay_minutes"))
-    frequent = _totals_by(trips, key).where(F.col("stop_update_count") >= min_rows)
-    return frequent.select(key, "stop_update_count", *means, *_maxima(EVENTS), *_late_counts(EVENTS))
-
-
 def delay_cube(trips: DataFrame) -> DataFrame:
     """Arrival figures by every combination of route, day and hour. A null dimension means all its values."""
     dimensions = ("route_id", "batch_date", "batch_hour")
     timed = trips.withColumns({"batch_date": F.to_date("batch_time"), "batch_hour": F.hour("batch_time")})
     # A cube copies its input eight times, so it is given the finest totals instead of the predictions.
-    cube = _totals_by(timed, *dimensions).cube(*dimensions).agg(*merged_totals(ARRIVALS))
-    return cube.select(*dimensions, *figures(ARRIVALS))
+    finest = timed.where(~is_spaces("route_id")).groupBy(*dimensions).agg(*totals())
+    return finest.cube(*dimensions).agg(*merged_totals(ARRIVALS)).selectExpr(*dimensions, *figures(ARRIVALS))
 
 
-def _totals_by(trips: DataFrame, key: str, *further_keys: str) -> DataFrame:
-    return trips.where(~is_spaces(key)).groupBy(key, *further_keys).agg(*totals())
-
-
-def _totals(events: Sequence[str]) -> dict[str, Column]:
-    measures = {"stop_update_count": F.count("*")}
+def _totals(events: Sequence[str]) -> dict[str, str]:
+    measures = {"stop_update_count": "count(*)"}
     for event, maximum, late_count in zip(events, _maxima(events), _late_counts(events)):
         delay = f"{event}_delay_seconds"
-        measures[f"{event}_delay_sum"] = F.sum(delay)
-        measures[f"{event}_delay_count"] = F.count(delay)
-        measures[maximum] = F.max(delay)
-        measures[late_count] = F.count_if(is_late(delay))
+        measures[f"{event}_delay_sum"] = f"sum({delay})"
+        measures[f"{event}_delay_count"] = f"count({delay})"
+        measures[maximum] = f"max({delay})"
+        measures[late_count] = f"count_if({delay} > {LATE_SECONDS})"
     return measures
 
 
-def _sum_and_count(event: str) -> tuple[Column, Column]:
-    return F.col(f"{event}_delay_sum"), F.col(f"{event}_delay_count")
-
-
 def _maxima(events: Sequence[str]) -> list[str]:
     return [f"max_{event}_delay_seconds" for event in events]
 
 
 def _late_counts(events: Sequence[str]) -> list[str]:
     return [f"{event}s_over_5_mins_late" for event in events]
+
+
+def _totals_by(key: str) -> str:
+    measures = ", ".join(f"{total} AS {name}" for name, total in _totals(EVENTS).items())
+    return f"(SELECT {key}, {measures} FROM $trip_updates WHERE NOT {spaces_sql(key)} GROUP BY ALL)"
+
+
+def _delay_by(key: str) -> str:
+    return f"SELECT {key}, {', '.join(figures())} FROM {_totals_by(key)}"
+
+
+def _dashboard_delay_by(key: str) -> str:
+    """The keys with enough rows to mean something, with the means rounded and also given in minutes."""
+    means = [
+        rounded_ratio(f"{event}_delay_sum", f"{seconds} * {event}_delay_count") + f" AS avg_{event}_delay_{unit}"
+        for event in EVENTS
+        for unit, seconds in (("seconds", 1), ("minutes", 60))
+    ]
+    shown = ", ".join([key, "stop_update_count", *means, *_maxima(EVENTS), *_late_counts(EVENTS)])
+    return f"SELECT {shown} FROM {_totals_by(key)} WHERE stop_update_count >= $min_rows"
+
+
+VIEWS = {
+    "delay_by_route": _delay_by("route_id"),
+    "delay_by_stop": _delay_by("stop_id"),
+    "dashboard_route_delay_rank": _dashboard_delay_by("route_id"),
+    "dashboard_stop_delay_rank": _dashboard_delay_by("stop_id"),
+}

@@ -7,19 +7,30 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions import clock
 from feedwarden.operators.sequences import with_neighbours
-from feedwarden.reports.ledger import succeeded
+from feedwarden.reports.ledger import SUCCEEDED, succeeded
 from feedwarden.schemas import BATCH_ORDER, FEED
 
 # A feed is fresh, or else in warning, up to and including these ages. Beyond them it is stale.
 FRESH_MINUTES = 10
 WARNING_MINUTES = 30
 
-FRESHNESS_COLUMNS = ("minutes_since_last_success", "freshness_status")
 
+def freshness_sql(last_success: str, now: str) -> list[str]:
+    """SQL for `minutes_since_last_success` and `freshness_status`. A feed that never succeeded is stale."""
+    age = clock.minutes_sql(last_success, now)
+    status = f"if({age} <= {FRESH_MINUTES}, 'fresh', if({age} <= {WARNING_MINUTES}, 'warning', 'stale'))"
+    return [f"{age} AS minutes_since_last_success", f"{status} AS freshness_status"]
 
-def clock_at(as_of: datetime | None) -> Column:
-    """A fixed time for reproducible reports, or for None the time at which the query runs."""
-    return clock.utc_now() if as_of is None else clock.moment(as_of)
+
+# Each feed that ever succeeded. An empty answer counts as a success.
+LATEST_FRESHNESS = f"""
+    SELECT source_name, endpoint_name, max(batch_time) AS latest_batch_time,
+        {", ".join(freshness_sql("max(batch_time)", "$now"))}
+    FROM $ingestion_batches
+    WHERE {SUCCEEDED}
+    GROUP BY source_name, endpoint_name
+"""
+VIEWS = {"latest_ingestion_freshness": LATEST_FRESHNESS}
 
 
 def latest_success() -> Column:
@@ -27,22 +38,9 @@ def latest_success() -> Column:
     return F.max(F.when(succeeded(), F.col("batch_time"))).alias("latest_success_time")
 
 
-def with_freshness(rows: DataFrame, last_success: str, now: Column) -> DataFrame:
-    """Add the `FRESHNESS_COLUMNS`, which are null where `last_success` is."""
-    age = clock.minutes_between(last_success, now)
-    status = F.when(age > WARNING_MINUTES, "stale").when(age > FRESH_MINUTES, "warning").when(age.isNotNull(), "fresh")
-    return rows.withColumns(dict(zip(FRESHNESS_COLUMNS, (age, status))))
-
-
-def latest_freshness(ledger: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The freshness of each feed that ever succeeded. An empty answer counts as a success."""
-    newest = ledger.where(succeeded()).groupBy(*FEED).agg(F.max("batch_time").alias("latest_batch_time"))
-    return with_freshness(newest, "latest_batch_time", clock_at(as_of))
-
-
 def freshness_by_day(ledger: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The seconds that each feed spent fresh, in warning and stale on every day from its first success to `as_of`."""
-    now = clock_at(as_of)
+    now = clock.moment(as_of)
     successes = ledger.where(succeeded() & (F.col("batch_time") < now))
     spans = with_neighbours(successes, FEED, BATCH_ORDER, lambda window: {"next": F.lead("batch_time").over(window)})
     spans = spans.select(

@@ -4,76 +4,89 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.sequences import runs
-from feedwarden.reports.ledger import BATCH_COLUMNS, of_source
-from feedwarden.schemas import BATCH_ORDER, CHECK_FIELDS, CHECKS, FEED, RAIL_SOURCE, TRANSIT_SOURCE
+from feedwarden.reports.ledger import BATCH
+from feedwarden.schemas import BATCH_ORDER, CHECK_FIELDS, FEED, TRANSIT_SOURCE
 
-# The check status that each tally counts.
-STATUS_TALLIES = {"passed_checks": "pass", "warning_checks": "warning", "failed_checks": "fail"}
-TALLIES = ("total_checks", *STATUS_TALLIES)
-
-MIN_STREAK_BATCHES = 3
+FOUND_ISSUES = "status IN ('warning', 'fail')"
 
+# What is added up over the checks of a batch.
+TALLIES = {
+    "total_checks": "count(*)",
+    "passed_checks": "count_if(status = 'pass')",
+    "warning_checks": "count_if(status = 'warning')",
+    "failed_checks": "count_if(status = 'fail')",
+    "issues_found": f"sum(issue_count) FILTER (WHERE {FOUND_ISSUES})",
+}
 
-def found_issues() -> Column:
-    return F.col("status").isin("warning", "fail")
+MIN_STREAK_BATCHES = 3
 
 
-def health_status(failed_checks: Column, warning_checks: Column) -> Column:
+def health_sql(failed_checks: str, warning_checks: str) -> str:
     """Red with a failed check, else amber with a warning, else green. A failed batch has no checks, so it is green."""
-    return F.when(failed_checks > 0, "red").when(warning_checks > 0, "amber").otherwise("green")
+    return f"if({failed_checks} > 0, 'red', if({warning_checks} > 0, 'amber', 'green'))"
+
+
+def graded_sql(batches: str, checks: str) -> str:
+    """SQL that adds the `TALLIES` and the `health_status` to ledger rows."""
+    tallies = ", ".join(f"{tally} AS {name}" for name, tally in TALLIES.items())
+    zero_for_none = ", ".join(f"zeroifnull(tally.{name}) AS {name}" for name in TALLIES)
+    return f"""
+        SELECT batch.*, {zero_for_none}, {health_sql("tally.failed_checks", "tally.warning_checks")} AS health_status
+        FROM {batches} AS batch
+        LEFT JOIN (SELECT batch_id, {tallies} FROM {checks} GROUP BY ALL) AS tally ON tally.batch_id = batch.batch_id
+    """
+
+
+_RESULT = ", ".join(CHECK_FIELDS)
+LISTINGS = {
+    "quality_check_summary": f"""
+        SELECT check_id, batch_id, source_name, {_RESULT}, batch_time, created_at FROM $quality_checks
+    """,
+    "transit_quality_summary": f"""
+        SELECT check_id, batch_id, {_RESULT}, batch_time, created_at
+        FROM $quality_checks
+        WHERE source_name = '{TRANSIT_SOURCE}'
+    """,
+}
+
+VIEWS = {
+    **LISTINGS,
+    # The checks of the batch that was logged last. There are none if that batch failed.
+    "latest_quality_status": f"""
+        SELECT batch_id, source_name, {_RESULT}, batch_time
+        FROM $quality_checks
+        WHERE batch_id = (SELECT max(batch_id) FROM $ingestion_batches WHERE source_name = $source)
+    """,
+    "batch_health_score": f"""
+        SELECT {BATCH}, status AS batch_status, total_checks, passed_checks, warning_checks, failed_checks,
+            health_status
+        FROM ({graded_sql("$ingestion_batches", "$quality_checks")})
+        WHERE source_name = $source
+    """,
+    "dashboard_quality_issue_summary": f"""
+        SELECT source_name, check_name, status, count(*) AS check_runs, sum(issue_count) AS total_issue_count,
+            avg(issue_count) AS avg_issue_count, max(issue_count) AS max_issue_count,
+            max(batch_time) AS latest_check_time
+        FROM $quality_checks
+        WHERE {FOUND_ISSUES}
+        GROUP BY ALL
+    """,
+    # The endpoint is null where the ledger does not know the batch.
+    "dashboard_quality_timeline": """
+        SELECT batch_id, source_name, endpoint_name, check_name, status, issue_count, batch_time
+        FROM $quality_checks
+        LEFT JOIN (SELECT batch_id, endpoint_name FROM $ingestion_batches) USING (batch_id)
+    """,
+}
 
 
-def check_tallies(checks: DataFrame) -> DataFrame:
-    """The `TALLIES` of each batch that has checks."""
-    by_status = (F.count_if(F.col("status") == status).alias(name) for name, status in STATUS_TALLIES.items())
-    return checks.groupBy("batch_id").agg(F.count("*").alias("total_checks"), *by_status)
+def found_issues() -> Column:
+    return F.expr(FOUND_ISSUES)
 
 
 def with_health(ledger: DataFrame, checks: DataFrame) -> DataFrame:
     """Add the `TALLIES` and the `health_status` to each batch."""
-    tallied = ledger.join(check_tallies(checks), "batch_id", "left").fillna(0, list(TALLIES))
-    return tallied.withColumn("health_status", health_status(F.col("failed_checks"), F.col("warning_checks")))
-
-
-def batch_health(ledger: DataFrame, checks: DataFrame, source_name: str | None = RAIL_SOURCE) -> DataFrame:
-    """Each batch of a source with the tallies of its checks and its colour."""
-    graded = with_health(of_source(ledger, source_name), checks)
-    return graded.select(*BATCH_COLUMNS, F.col("status").alias("batch_status"), *TALLIES, "health_status")
-
-
-def listings(checks: DataFrame) -> dict[str, DataFrame]:
-    """The plain views of the check log by name."""
-    summary = checks.select(*CHECKS.columns)
-    return {
-        "quality_check_summary": summary,
-        "transit_quality_summary": of_source(summary, TRANSIT_SOURCE).drop("source_name"),
-    }
-
-
-def latest_checks(ledger: DataFrame, checks: DataFrame, source_name: str | None = RAIL_SOURCE) -> DataFrame:
-    """The checks of the batch of a source that was logged last. There are none if that batch failed."""
-    newest = of_source(ledger, source_name).agg(F.max("batch_id")).scalar()
-    return checks.where(F.col("batch_id") == newest).select("batch_id", "source_name", *CHECK_FIELDS, "batch_time")
-
-
-def issue_summary(checks: DataFrame) -> DataFrame:
-    """Per source, check and status: how often the check found something, and how much."""
-    measures = {"total": F.sum, "avg": F.avg, "max": F.max}
-    return (
-        checks.where(found_issues())
-        .groupBy("source_name", "check_name", "status")
-        .agg(
-            F.count("*").alias("check_runs"),
-            *(measure("issue_count").alias(f"{name}_issue_count") for name, measure in measures.items()),
-            F.max("batch_time").alias("latest_check_time"),
-        )
-    )
-
-
-def check_timeline(ledger: DataFrame, checks: DataFrame) -> DataFrame:
-    """Every check with the endpoint of its batch, null where the ledger does not know the batch."""
-    located = checks.join(ledger.select("batch_id", "endpoint_name"), "batch_id", "left")
-    return located.select("batch_id", *FEED, "check_name", "status", "issue_count", "batch_time")
+    return ledger.sparkSession.sql(graded_sql("{ledger}", "{checks}"), ledger=ledger, checks=checks)
 
 
 def issue_streaks(ledger: DataFrame, checks: DataFrame, min_batches: int = MIN_STREAK_BATCHES) -> DataFrame:

@@ -1,68 +1,61 @@
 """The ledger, listed and summed up: did loading work, and how much came?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwarden.functions.numbers import rounded_percent
-from feedwarden.schemas import BATCH_ORDER, FEED, RAIL_SOURCE, TRANSIT_SOURCE
+from feedwarden.functions.numbers import rounded_ratio
+from feedwarden.schemas import FEED, RAIL_SOURCE, TRANSIT_SOURCE
 
 BATCH_COLUMNS = ("batch_id", *FEED, "batch_time", "record_count")
+BATCH = ", ".join(BATCH_COLUMNS)
+
+SUCCEEDED, FAILED = "status <=> 'success'", "status <=> 'failed'"
+SUCCESS_RATE = rounded_ratio(f"100 * count_if({SUCCEEDED})", "count(*)")
+
+# The plain views: from everything about a batch down to the points of a chart.
+_MONITOR = f"SELECT {BATCH}, status, error_message, created_at FROM $ingestion_batches"
+LISTINGS = {
+    "ingestion_batch_summary": f"""
+        SELECT {BATCH}, status, error_message, raw_file_path, processed_file_path, created_at FROM $ingestion_batches
+    """,
+    "combined_batch_monitor": _MONITOR,
+    "transit_batch_summary": f"{_MONITOR} WHERE source_name = '{TRANSIT_SOURCE}'",
+    "dashboard_combined_batch_trend": f"SELECT {BATCH}, status, error_message FROM $ingestion_batches",
+    "dashboard_rail_batch_trend": f"""
+        SELECT batch_id, batch_time, record_count, status, endpoint_name
+        FROM $ingestion_batches
+        WHERE source_name = '{RAIL_SOURCE}'
+    """,
+}
+
+VIEWS = {
+    **LISTINGS,
+    # A batch that was logged late takes the place of its poll.
+    "batch_record_trend": f"""
+        SELECT {BATCH}, status FROM $ingestion_batches WHERE source_name = $source ORDER BY batch_time, batch_id
+    """,
+    # For an empty ledger all figures but the number of batches are null.
+    "dashboard_overview_kpis": f"""
+        SELECT count(*) AS total_batches, sum(record_count) AS total_records_processed,
+            sum(int({SUCCEEDED})) AS successful_batches, sum(int({FAILED})) AS failed_batches,
+            {SUCCESS_RATE} AS batch_success_rate_percent, max(batch_time) AS latest_batch_time
+        FROM $ingestion_batches
+    """,
+    # Failed batches count with their zero records.
+    "dashboard_source_summary": f"""
+        SELECT source_name, endpoint_name, count(*) AS total_batches, sum(record_count) AS total_records_processed,
+            {", ".join(f"{measure}(record_count) AS {measure}_records_per_batch" for measure in ("avg", "min", "max"))},
+            count_if({SUCCEEDED}) AS successful_batches, count_if({FAILED}) AS failed_batches,
+            max(batch_time) AS latest_batch_time
+        FROM $ingestion_batches
+        GROUP BY ALL
+    """,
+}
 
 
 def succeeded() -> Column:
-    return F.col("status").eqNullSafe("success")
+    return F.expr(SUCCEEDED)
 
 
 def failed() -> Column:
-    return F.col("status").eqNullSafe("failed")
-
-
-def of_source(rows: DataFrame, source_name: str | None) -> DataFrame:
-    """The rows of one source, or all rows for None."""
-    return rows if source_name is None else rows.where(F.col("source_name") == source_name)
-
-
-def listings(ledger: DataFrame) -> dict[str, DataFrame]:
-    """The plain views of the ledger by name: from everything about a batch down to the points of a chart."""
-    points = (*BATCH_COLUMNS, "status")
-    summary = ledger.select(*points, "error_message", "raw_file_path", "processed_file_path", "created_at")
-    monitor = summary.drop("raw_file_path", "processed_file_path")
-    rail_points = ("batch_id", "batch_time", "record_count", "status", "endpoint_name")
-    return {
-        "ingestion_batch_summary": summary,
-        "combined_batch_monitor": monitor,
-        "transit_batch_summary": of_source(monitor, TRANSIT_SOURCE),
-        "dashboard_combined_batch_trend": monitor.drop("created_at"),
-        "dashboard_rail_batch_trend": of_source(ledger, RAIL_SOURCE).select(*rail_points),
-    }
-
-
-def ordered_batch_trend(ledger: DataFrame, source_name: str | None = RAIL_SOURCE) -> DataFrame:
-    """The batches of a source in time order, in which one that was logged late takes the place of its poll."""
-    return of_source(ledger, source_name).select(*BATCH_COLUMNS, "status").orderBy(*BATCH_ORDER)
-
-
-def overview(ledger: DataFrame) -> DataFrame:
-    """One row of headline figures. For an empty ledger all but the number of batches are null."""
-    successes = F.sum(succeeded().cast("int"))
-    return ledger.agg(
-        F.count("*").alias("total_batches"),
-        F.sum("record_count").alias("total_records_processed"),
-        successes.alias("successful_batches"),
-        F.sum(failed().cast("int")).alias("failed_batches"),
-        rounded_percent(successes, F.count("*")).alias("batch_success_rate_percent"),
-        F.max("batch_time").alias("latest_batch_time"),
-    )
-
-
-def feed_summary(ledger: DataFrame) -> DataFrame:
-    """Batches, volumes and failures per feed. Failed batches count with their zero records."""
-    per_batch = {"avg": F.avg, "min": F.min, "max": F.max}
-    return ledger.groupBy(*FEED).agg(
-        F.count("*").alias("total_batches"),
-        F.sum("record_count").alias("total_records_processed"),
-        *(measure("record_count").alias(f"{name}_records_per_batch") for name, measure in per_batch.items()),
-        F.count_if(succeeded()).alias("successful_batches"),
-        F.count_if(failed()).alias("failed_batches"),
-        F.max("batch_time").alias("latest_batch_time"),
-    )
+    return F.expr(FAILED)

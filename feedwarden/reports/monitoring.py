@@ -1,32 +1,49 @@
 """Reports that combine load outcome, check results, volume and freshness into one verdict."""
 
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.numbers import rounded_percent
-from feedwarden.operators.groups import join_groups
-from feedwarden.reports.freshness import FRESHNESS_COLUMNS, latest_freshness, latest_success
-from feedwarden.reports.health import with_health
-from feedwarden.reports.ledger import BATCH_COLUMNS, failed, of_source, succeeded
-from feedwarden.reports.volume import HIGH_VOLUME, LOW_VOLUME, has_volume_warning, with_volume_rating
-from feedwarden.schemas import FEED, RAIL_SOURCE
+from feedwarden.operators.groups import stack_labelled
+from feedwarden.reports.freshness import LATEST_FRESHNESS, latest_success
+from feedwarden.reports.health import found_issues, graded_sql, with_health
+from feedwarden.reports.ledger import BATCH, SUCCESS_RATE, failed, succeeded
+from feedwarden.reports.volume import HIGH_VOLUME, LOW_VOLUME, has_volume_warning, rated_sql, with_volume_rating
+from feedwarden.schemas import FEED
 
+_RATED = rated_sql("(SELECT * FROM $ingestion_batches WHERE source_name = $source)")
 
-def operational_summary(
-    ledger: DataFrame, checks: DataFrame, as_of: datetime | None = None, source_name: str | None = RAIL_SOURCE
-) -> DataFrame:
-    """Health and volume of each batch of a source, beside the present freshness of its feed."""
-    batches = of_source(ledger, source_name)
-    return join_groups(_assess(batches, checks), latest_freshness(batches, as_of), FEED, "left").select(
-        *BATCH_COLUMNS,
-        F.col("status").alias("batch_status"),
-        "health_status",
-        *FRESHNESS_COLUMNS,
-        "volume_status",
-        "previous_avg_record_count",
-        "record_count_difference",
+# Health and volume of each batch, beside the present freshness of its feed. With null-safe keys, the join does not
+# build on the partitioning of the freshness, so adaptive execution is free to split a hot feed.
+VIEWS = {
+    "operational_monitoring_summary": f"""
+        SELECT {BATCH}, status AS batch_status, health_status, minutes_since_last_success, freshness_status,
+            volume_status, previous_avg_record_count, record_count_difference
+        FROM ({graded_sql(f"({_RATED})", "$quality_checks")})
+        LEFT JOIN ({LATEST_FRESHNESS}) AS feed(source, endpoint, latest, minutes_since_last_success, freshness_status)
+            ON feed.source <=> source_name AND feed.endpoint <=> endpoint_name
+    """
+}
+
+
+def dashboard_figures(view: Callable[[str], DataFrame]) -> DataFrame:
+    """What a dashboard shows of each feed, given its way to open a reporting view by name."""
+    findings = {
+        "problem_checks": view("dashboard_quality_timeline").where(found_issues()),
+        "missing_coordinate_rows": view("missing_coordinate_records"),
+        "missing_trip_rows": view("missing_trip_records"),
+    }
+    found = stack_labelled("finding", {name: rows.select("batch_id") for name, rows in findings.items()})
+    by_batch = found.groupBy("batch_id").agg(*(F.count_if(F.col("finding") == name).alias(name) for name in findings))
+    by_feed = by_batch.join(view("combined_batch_monitor"), "batch_id").groupBy(*FEED)
+    newest = view("latest_ingestion_freshness").select(*FEED, F.col("latest_batch_time").alias("latest_success_time"))
+    return (
+        view("dashboard_source_summary")
+        .select(*FEED, "total_batches", "failed_batches", "total_records_processed")
+        .join(newest, list(FEED), "left")
+        .join(by_feed.agg(*(F.sum(name).alias(name) for name in findings)), list(FEED), "left")
+        .fillna(0, list(findings))
     )
 
 
@@ -52,16 +69,15 @@ def daily_scorecard(ledger: DataFrame, checks: DataFrame) -> DataFrame:
 
 def feed_verdicts(ledger: DataFrame, checks: DataFrame) -> DataFrame:
     """One row per feed over all its history: did loading work, how much came, and what was wrong with it."""
-    successes = F.count_if(succeeded())
     return (
         _assess(ledger, checks)
         .groupBy(*FEED)
         .agg(
             F.count("*").alias("total_batches"),
-            successes.alias("successful_batches"),
+            F.count_if(succeeded()).alias("successful_batches"),
             F.count_if(failed()).alias("failed_batches"),
             F.sum("record_count").alias("total_records_processed"),
-            rounded_percent(successes, F.count("*")).alias("batch_success_rate_percent"),
+            F.expr(SUCCESS_RATE).alias("batch_success_rate_percent"),
             *_colour_counts(),
             F.count_if(F.col("volume_status") == LOW_VOLUME).alias("low_volume_batches"),
             F.count_if(F.col("volume_status") == HIGH_VOLUME).alias("high_volume_batches"),

@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from feedwarden.functions.arrays import names_where, struct_of
 from feedwarden.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_seconds
 from feedwarden.functions.geo import is_real_position
-from feedwarden.functions.text import is_blank
+from feedwarden.functions.text import is_blank, stripped
 from feedwarden.operators.groups import with_group_values
 from feedwarden.reports.delays import EVENTS
 from feedwarden.reports.freshness import FRESH_MINUTES
 from feedwarden.schemas import PREDICTED_FIELDS
 
-# A clock in the wrong zone shifts a delay by an hour, and a real delay of a few minutes can take some of that back.
-CLOCK_ERROR_SECONDS = SECONDS_PER_HOUR - 600
 
+def faulty_predictions(trips: DataFrame, wild_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+    """One row per prediction and `problem`: a wild delay, a time far from its poll, or events in the wrong order.
 
-def faulty_predictions(trips: DataFrame) -> DataFrame:
-    """One row per prediction and `problem`: a wild delay, a time far from its poll, or events in the wrong order."""
+    A delay is wild from `wild_seconds` on, early or late.
+    """
     problems = {}
     for event in EVENTS:
         delay, time = F.col(f"{event}_delay_seconds"), F.col(f"{event}_time_utc")
-        problems[f"wild_{event}_delay"] = ~delay.between(-CLOCK_ERROR_SECONDS, CLOCK_ERROR_SECONDS)
+        problems[f"wild_{event}_delay"] = (delay <= -wild_seconds) | (delay >= wild_seconds)
         problems[f"wild_{event}_time"] = (time != 0) & ~_is_near_poll(time, SECONDS_PER_DAY)
     departure = F.col("departure_time_utc")
     problems["departs_before_arrival"] = (departure > 0) & (departure < F.col("arrival_time_utc"))
@@ -30,7 +30,7 @@ def faulty_predictions(trips: DataFrame) -> DataFrame:
 
 
 def vehicle_faults(vehicles: DataFrame) -> DataFrame:
-    """Per batch, the positions that are unusable, whose fix is not recent, and whose vehicle is listed repeatedly."""
+    """Per batch, the positions that are unusable or not recent, and the vehicles that are listed more than once."""
     located = is_real_position(F.col("latitude"), F.col("longitude"))
     recent = _is_near_poll(F.col("timestamp_utc"), 60 * FRESH_MINUTES)
     counts = {
@@ -38,12 +38,12 @@ def vehicle_faults(vehicles: DataFrame) -> DataFrame:
         "unusable_positions": F.count("*") - F.count_if(located),
         "stale_fixes": F.count("*") - F.count_if(recent),
     }
-    repeated = F.when(~is_blank("vehicle_id") & (F.col("positions") > 1), F.col("positions")).otherwise(0)
+    repeated = ~is_blank("vehicle_id") & (F.col("positions") > 1)
     return (
         vehicles.groupBy("batch_id", "vehicle_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("batch_id")
-        .agg(*(F.sum(name).alias(name) for name in counts), F.sum(repeated).alias("repeated_vehicles"))
+        .agg(*(F.sum(name).alias(name) for name in counts), F.count_if(repeated).alias("repeated_vehicles"))
     )
 
 
@@ -55,7 +55,7 @@ def spelling_variants(trips: DataFrame) -> DataFrame:
         .where(~is_blank("spelling"))
         .groupBy("spelling", "id_kind")
         .agg(F.count("*").alias("spelling_rows"))
-        .withColumn("normalised", F.upper(F.trim("spelling")))
+        .withColumn("normalised", F.upper(stripped("spelling")))
     )
     most_common = F.min(F.struct(-F.col("spelling_rows"), "spelling")).spelling.alias("usual_spelling")
     compared = with_group_values(spellings, ["normalised", "id_kind"], most_common)

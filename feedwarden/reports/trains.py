@@ -4,32 +4,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.feeds.rail import COORDINATES, train_state
-from feedwarden.functions.clock import minutes_between
+from feedwarden.functions.clock import minutes_sql
 from feedwarden.functions.geo import great_circle_km, is_real_position
 from feedwarden.functions.text import is_blank
-from feedwarden.operators.groups import last_per_group, repeated_keys
+from feedwarden.operators.groups import last_per_group
 from feedwarden.operators.sequences import runs, with_previous
 from feedwarden.schemas import TRAIN
 
 MAX_SPEED_KMH = 250
-
-_IDENTITY = ("snapshot_id", "batch_id", "train_code")
-_LISTED = (*_IDENTITY, "train_status", *COORDINATES, "train_date", "direction", "public_message", "batch_time")
-
-
-def snapshot_detail(trains: DataFrame) -> DataFrame:
-    """Every record, flagged with 1 if it lacks a coordinate."""
-    return trains.select(*_LISTED, "created_at", _lacks_coordinate().cast("int").alias("missing_coordinate_flag"))
-
-
-def missing_coordinates(trains: DataFrame) -> DataFrame:
-    """The records with a null coordinate. Zero and out-of-range values count as present."""
-    return trains.where(_lacks_coordinate()).select(*_LISTED)
-
-
-def duplicate_codes(trains: DataFrame) -> DataFrame:
-    """The codes that occur more than once in a batch. Unlike in the loader's check, null is not a code."""
-    return repeated_keys(trains.where(F.col("train_code").isNotNull()), ["batch_id", "train_code"])
+LATE_MINUTES = 5
+
+# The first line of a running train's message: its code, origin, destination and delay. The atomic groups keep a long
+# line that does not fit from being tried in every way.
+_PROGRESS = r"(?s)\A(?>.+?: )(?>(.+?) to )(.+), (-?[0-9]{1,6}) min behind\z"
+
+_LISTED = """
+    snapshot_id, batch_id, train_code, train_status, train_latitude, train_longitude, train_date, direction,
+    public_message, batch_time
+"""
+# Zero and out-of-range values count as present.
+_LACKS_COORDINATE = "train_latitude IS NULL OR train_longitude IS NULL"
+
+VIEWS = {
+    "train_snapshot_detail": f"""
+        SELECT {_LISTED}, created_at, int({_LACKS_COORDINATE}) AS missing_coordinate_flag FROM $train_snapshots
+    """,
+    "missing_coordinate_records": f"SELECT {_LISTED} FROM $train_snapshots WHERE {_LACKS_COORDINATE}",
+    # Unlike in the loader's check, null is not a code.
+    "duplicate_train_codes": """
+        SELECT batch_id, train_code, count(train_code) AS duplicate_count
+        FROM $train_snapshots
+        GROUP BY ALL
+        HAVING duplicate_count > 1
+    """,
+}
+
+
+def punctuality(trains: DataFrame) -> DataFrame:
+    """Per origin and destination, the delays that running and ended trains last gave in their messages."""
+    line = F.substring_index("public_message", "\n", 1)
+    stated = trains.withColumns({"line": line, "state": train_state(F.col("train_status"))})
+    under_way = stated.where(F.col("state").isin("R", "T") & ~is_blank("train_code") & F.col("line").rlike(_PROGRESS))
+    last = last_per_group(under_way, TRAIN, ["batch_time", "snapshot_id"], ["line", "state"])
+    origin, destination, delay = (F.regexp_extract("line", _PROGRESS, part) for part in (1, 2, 3))
+    return (
+        last.withColumn("delay", delay.cast("int"))
+        .groupBy(origin.alias("origin"), destination.alias("destination"))
+        .agg(
+            F.count("*").alias("trains"),
+            F.count_if(F.col("state") == "T").alias("ended_trains"),
+            F.count_if(F.col("delay") > LATE_MINUTES).alias("trains_over_5_mins_late"),
+            F.avg("delay").alias("avg_delay_minutes"),
+            F.max("delay").alias("max_delay_minutes"),
+        )
+    )
 
 
 def position_jumps(trains: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
@@ -39,7 +67,9 @@ def position_jumps(trains: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> D
         "position", F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
     )
     sightings = _sightings(located, "position")
-    moves = with_previous(sightings, TRAIN, ["batch_time"], "snapshot_id", "batch_time", "position")
+    # A train is sighted at most once a second, so its days are slices of bounded size.
+    day = F.to_date("batch_time")
+    moves = with_previous(sightings, TRAIN, ["batch_time"], "snapshot_id", "batch_time", "position", slices=day)
     distance = great_circle_km(F.col("previous.position"), F.col("position"))
     return moves.select(
         "snapshot_id",
@@ -47,7 +77,7 @@ def position_jumps(trains: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> D
         *TRAIN,
         "batch_time",
         distance.alias("distance_km"),
-        (distance * 60 / minutes_between("previous.batch_time", "batch_time")).alias("speed_kmh"),
+        (distance * 60 / F.expr(minutes_sql("previous.batch_time", "batch_time"))).alias("speed_kmh"),
     ).where(F.col("speed_kmh") > max_speed_kmh)
 
 

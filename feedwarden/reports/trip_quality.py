@@ -5,46 +5,37 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.arrays import struct_of
 from feedwarden.functions.clock import EPOCH, moment, seconds_between
-from feedwarden.functions.numbers import rounded_percent
-from feedwarden.functions.text import is_blank, is_spaces, none_blank
-from feedwarden.operators.groups import join_groups, repeated_keys
+from feedwarden.functions.numbers import rounded_ratio
+from feedwarden.functions.text import is_blank, none_blank, spaces_sql
+from feedwarden.operators.groups import join_groups
 from feedwarden.operators.sequences import with_neighbours, with_run_start
 from feedwarden.quality.checks import REQUIRED_TRIP_IDS
-from feedwarden.schemas import BATCH_ORDER, FEED, PREDICTED_FIELDS, STOP_TIME, TRIP, TRIP_FIELDS
-
-_LISTED = (
-    "trip_update_id",
-    "batch_id",
-    *(field for field in TRIP_FIELDS if field not in PREDICTED_FIELDS),
-    "arrival_delay_seconds",
-    "departure_delay_seconds",
-)
-
-
-def prediction_detail(trips: DataFrame) -> DataFrame:
-    """Every prediction, flagged with 1 for each of trip, route and stop that it does not name."""
-    flags = (is_spaces(name).cast("int").alias(f"missing_{name}_flag") for name in REQUIRED_TRIP_IDS)
-    return trips.select(*_LISTED, "arrival_time_utc", "departure_time_utc", "batch_time", "created_at", *flags)
-
-
-def missing_trips(trips: DataFrame) -> DataFrame:
-    """The predictions that name no trip."""
-    return trips.where(is_spaces("trip_id")).select(*_LISTED, "batch_time").drop("schedule_relationship")
-
-
-def duplicate_stop_times(trips: DataFrame) -> DataFrame:
-    """The combinations of trip, stop and times that occur more than once in a batch."""
-    return repeated_keys(trips, ["batch_id", *STOP_TIME])
-
-
-def missing_ids_by_batch(trips: DataFrame) -> DataFrame:
-    """How many predictions of each batch name no trip, no route and no stop."""
-    missing = {name: F.count_if(is_spaces(name)) for name in REQUIRED_TRIP_IDS}
-    return trips.groupBy("batch_id").agg(
-        F.count("*").alias("total_trip_update_rows"),
-        *(count.alias(f"missing_{name}_rows") for name, count in missing.items()),
-        rounded_percent(missing["trip_id"], F.count("*")).alias("missing_trip_id_percent"),
-    )
+from feedwarden.schemas import BATCH_ORDER, FEED, STOP_TIME, TRIP, TRIP_FIELDS
+
+_TRIP = "trip_update_id, batch_id, entity_id, trip_id, route_id, start_time, start_date"
+_STOP = "vehicle_id, stop_sequence, stop_id, arrival_delay_seconds, departure_delay_seconds"
+
+VIEWS = {
+    "trip_update_detail": f"""
+        SELECT {_TRIP}, schedule_relationship, {_STOP}, arrival_time_utc, departure_time_utc, batch_time, created_at,
+            {", ".join(f"int({spaces_sql(name)}) AS missing_{name}_flag" for name in REQUIRED_TRIP_IDS)}
+        FROM $trip_updates
+    """,
+    "missing_trip_records": f"SELECT {_TRIP}, {_STOP}, batch_time FROM $trip_updates WHERE {spaces_sql('trip_id')}",
+    "duplicate_trip_stop_time": f"""
+        SELECT batch_id, {", ".join(STOP_TIME)}, count(*) AS duplicate_count
+        FROM $trip_updates
+        GROUP BY ALL
+        HAVING duplicate_count > 1
+    """,
+    "dashboard_trip_quality_flags": f"""
+        SELECT batch_id, count(*) AS total_trip_update_rows,
+            {", ".join(f"count_if({spaces_sql(name)}) AS missing_{name}_rows" for name in REQUIRED_TRIP_IDS)},
+            {rounded_ratio("100 * missing_trip_id_rows", "total_trip_update_rows")} AS missing_trip_id_percent
+        FROM $trip_updates
+        GROUP BY batch_id
+    """,
+}
 
 
 def route_conflicts(trips: DataFrame) -> DataFrame:

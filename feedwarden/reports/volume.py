@@ -1,11 +1,9 @@
 """Batches that hold far fewer or far more records than their feed's recent ones."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.sequences import with_neighbours
-from feedwarden.reports.ledger import BATCH_COLUMNS, succeeded
-from feedwarden.schemas import BATCH_ORDER, FEED
+from feedwarden.reports.ledger import BATCH, SUCCEEDED
 
 # The baseline is the mean of this many preceding successes; a count is normal from the low to the high percentage.
 BASELINE_BATCHES = 5
@@ -14,35 +12,56 @@ HIGH_PERCENT = 120
 
 LOW_VOLUME = "low_volume_warning"
 HIGH_VOLUME = "high_volume_warning"
-RATING_COLUMNS = ("previous_avg_record_count", "record_count_difference", "volume_status")
 
+# The rating of a batch from its `baseline`: the `total` of the earlier counts and how many were `counted`. It is worked
+# out in whole numbers, because in floating point 14 is more than 1.2 times the mean of 11, 12 and 12.
+RATING = {
+    "previous_avg_record_count": "try_divide(baseline.total, baseline.counted)",
+    "record_count_difference": "record_count - try_divide(baseline.total, baseline.counted)",
+    "volume_status": f"""
+        CASE WHEN baseline.counted = 0 THEN 'not_enough_history'
+            WHEN 100 * baseline.counted * record_count < {LOW_PERCENT} * baseline.total THEN '{LOW_VOLUME}'
+            WHEN 100 * baseline.counted * record_count > {HIGH_PERCENT} * baseline.total THEN '{HIGH_VOLUME}'
+            ELSE 'normal' END
+    """,
+}
 
-def has_volume_warning() -> Column:
-    return F.col("volume_status").isin(LOW_VOLUME, HIGH_VOLUME)
 
+def rated_sql(batches: str) -> str:
+    """SQL that adds the `RATING` to ledger rows. It is null for a batch that failed, which is in no baseline either.
 
-def volume_rating(feed_order: WindowSpec) -> dict[str, Column]:
-    """The `RATING_COLUMNS` of a batch, given a window over the successes of its feed."""
-    preceding = feed_order.rowsBetween(-BASELINE_BATCHES, -1)
-    total, counted = F.sum("record_count").over(preceding), F.count("record_count").over(preceding)
-    # Compared in whole numbers, because in floating point 14 is more than 1.2 times the mean of 11, 12 and 12.
-    scaled = F.col("record_count") * counted * 100
-    status = (
-        F.when(counted == 0, "not_enough_history")
-        .when(scaled < total * LOW_PERCENT, LOW_VOLUME)
-        .when(scaled > total * HIGH_PERCENT, HIGH_VOLUME)
-        .otherwise("normal")
-    )
-    mean = F.try_divide(total, counted)
-    return dict(zip(RATING_COLUMNS, (mean, F.col("record_count") - mean, status)))
+    A hot feed is cut into slices whose seams are then repaired, in the way of `operators.sequences.with_neighbours`.
+    """
+    in_slice = "PARTITION BY source_name, endpoint_name, status, slice ORDER BY batch_time, batch_id"
+    earlier = f"OVER ({in_slice} ROWS BETWEEN {BASELINE_BATCHES} PRECEDING AND 1 PRECEDING)"
+    baseline = f"named_struct('total', sum(record_count) {earlier}, 'counted', count(record_count) {earlier})"
+    place = f"row_number() OVER ({in_slice})"
+    size = f"count(*) OVER ({in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    rating = ", ".join(f"if({SUCCEEDED}, {value}, NULL) AS {name}" for name, value in RATING.items())
+    return f"""
+        WITH ranges AS (
+            SELECT /*+ REPARTITION_BY_RANGE(source_name, endpoint_name, status, batch_time, batch_id) */ *
+            FROM {batches}
+        ), slices AS (
+            SELECT *, spark_partition_id() AS slice FROM ranges
+        ), within_slices AS (
+            SELECT *, {baseline} AS inner_baseline, least({place} - 1, {size} - {place}) AS depth FROM slices
+        ), seams_together AS (
+            SELECT * EXCEPT (slice), if(depth < 2 * {BASELINE_BATCHES}, NULL, slice) AS slice FROM within_slices
+        ), repaired AS (
+            SELECT *, if(depth < {BASELINE_BATCHES}, {baseline}, inner_baseline) AS baseline FROM seams_together
+        )
+        SELECT * EXCEPT (slice, depth, inner_baseline, baseline), {rating} FROM repaired
+    """
 
 
-def with_volume_rating(ledger: DataFrame) -> DataFrame:
-    """Add the `RATING_COLUMNS`. They are null for a batch that did not succeed, which is in no baseline either."""
-    rated = with_neighbours(ledger, [*FEED, "status"], BATCH_ORDER, volume_rating, reach=BASELINE_BATCHES)
-    return rated.withColumns({name: F.when(succeeded(), F.col(name)) for name in RATING_COLUMNS})
+_RATED_SUCCESSES = rated_sql(f"(SELECT * FROM $ingestion_batches WHERE {SUCCEEDED})")
+VIEWS = {"batch_volume_anomaly": f"SELECT {BATCH}, {', '.join(RATING)} FROM ({_RATED_SUCCESSES})"}
+
 
+def has_volume_warning() -> Column:
+    return F.col("volume_status").isin(LOW_VOLUME, HIGH_VOLUME)
 
-def volume_anomalies(ledger: DataFrame) -> DataFrame:
-    """Every successful batch with its baseline and its rating."""
-    return with_volume_rating(ledger.where(succeeded())).select(*BATCH_COLUMNS, *RATING_COLUMNS)
+
+def with_volume_rating(ledger: DataFrame) -> DataFrame:
+    return ledger.sparkSession.sql(rated_sql("{ledger}"), ledger=ledger)

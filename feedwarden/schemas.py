@@ -1,4 +1,4 @@
-"""The declared tables: four of raw polls and six of stored history. All times are UTC, without a zone."""
+"""The declared tables: raw polls, and six of stored history. All times are UTC, without a zone."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -119,6 +119,21 @@ TRIP_POLLS = _poll_table("trip_polls", "binary")
 VEHICLE_POLLS = _poll_table("vehicle_polls", "binary")
 ALERT_POLLS = _poll_table("alert_polls", "binary")
 
+# A collector's landing folder as one row per written file, and the raw archive of an earlier system.
+LANDING_FILES = Table(
+    "landing_files", {"file_id": "bigint", "file_name": "string", "modified_at": "timestamp_ntz", "payload": "binary"}
+)
+ARCHIVED_POLLS = Table(
+    "archived_polls",
+    {
+        "poll_id": "bigint",
+        "feed_kind": "string",
+        "endpoint_name": "string",
+        "batch_time": "timestamp_ntz",
+        "payload": "binary",
+    },
+)
+
 LEDGER = Table(
     "ingestion_batches",
     {

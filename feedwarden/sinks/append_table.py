@@ -1,7 +1,7 @@
 """A partitioned Parquet table that only grows and holds each key once."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,21 +27,27 @@ class AppendTable:
     def is_new(self) -> bool:
         return not files.exists(self.spark, self.path)
 
-    def append_missing(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Store those of the rows, which have distinct keys, that the table lacks.
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        return files.read_partitions(self.spark, self.path, self.columns, self.partition, values)
 
-        Only the keys of the partitions concerned are read. Pass `clustered` if each task already holds rows of few
-        partitions, to save the shuffle that keeps the files from getting small.
-        """
+    def append_missing(self, rows: DataFrame) -> None:
+        """Store those of the rows, which have distinct keys, that their partitions of the table lack."""
         if not self.is_new():
-            touched = files.partition_values(rows, self.partition)
-            stored = files.read_partitions(self.spark, self.path, self.columns, self.partition, touched)
+            stored = self.read_partitions(files.partition_values(rows, self.partition))
             rows = join_groups(rows, stored.select(*self.keys), self.keys, "left_anti")
-            clustered = False
-        rows = rows.select(*self.columns)
-        if not clustered:
-            rows = rows.hint("rebalance", self.partition)
+        self.append(rows.select(*self.columns).hint("rebalance", self.partition))
+
+    def append(self, rows: DataFrame) -> None:
         # A plain append would also commit the task files that a killed job left in `_temporary`. A new sub-folder
         # per write is staged on its own and replaces nothing.
-        named = rows.withColumn("part", F.lit(f"p{uuid.uuid4().hex}"))
-        files.replace_partitions(named, self.path, self.partition, "part")
+        files.replace_partitions(rows.withColumn("part", F.lit(_new_part())), self.path, self.partition, "part")
+
+    def append_files(self, folder: str) -> None:
+        """Move in the files of a folder that is partitioned like the table and holds none of its keys."""
+        for value in files.stored_partitions(self.spark, folder, self.partition):
+            partition = f"{self.partition}={value}"
+            files.move(self.spark, f"{folder}/{partition}", f"{self.path}/{partition}/part={_new_part()}")
+
+
+def _new_part() -> str:
+    return f"p{uuid.uuid4().hex}"

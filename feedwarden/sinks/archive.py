@@ -1,10 +1,13 @@
 """The raw archive: every payload byte for byte, so that a poll can be replayed after a decoder is fixed."""
 
-from datetime import date
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.sinks import files
 from feedwarden.sinks.append_table import AppendTable
 from feedwarden.sources.polls import POLL_KEY
 
@@ -24,20 +27,34 @@ class PayloadArchive:
     def __init__(self, spark: SparkSession, output_dir: str, feed_kind: str) -> None:
         self.folder = f"archive/feed_kind={feed_kind}"
         self._table = AppendTable(spark, f"{output_dir}/{self.folder}", _COLUMNS, POLL_KEY, "batch_date")
+        self._feed_kind, self._staging = feed_kind, f"{output_dir}/archive/_staging"
 
-    def add(self, polls: DataFrame, clustered: bool = False) -> None:
+    def add(self, polls: DataFrame) -> None:
         """Archive the distinct polls that have a payload, readable or not, unless they are archived already."""
         answered = polls.where(F.col("payload").isNotNull()).withColumn("payload", F.col("payload").cast("binary"))
-        self._table.append_missing(answered, clustered)
+        self._table.append_missing(answered)
+
+    @contextmanager
+    def adding(self, polls: DataFrame, is_new: Column) -> Iterator[DataFrame]:
+        """Write polls down for use within the block. The files of the new ones then move into the archive."""
+        folder = f"{self._staging}/{uuid.uuid4().hex}"
+        try:
+            yield files.export_parquet(polls.withColumn("is_new", is_new), folder, "is_new", "batch_date")
+            self._table.append_files(f"{folder}/is_new=true")
+        finally:
+            files.remove_scratch(polls.sparkSession, folder)
+
+    def facts(self, days: Collection[str]) -> DataFrame:
+        """The keys of the polls of some days, flagged as `archived`."""
+        return self._table.read_partitions(days).select(*POLL_KEY, "endpoint_name", F.lit(True).alias("archived"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The polls with their `feed_kind` and `raw_file_path`."""
+        return self._table.read().withColumns({"feed_kind": F.lit(self._feed_kind), "raw_file_path": self.day_folder()})
 
-    def replay(self, first_day: date, last_day: date) -> DataFrame:
-        """The polls of some days as deliveries for the loader. The files of other days are not opened."""
-        polls = self.read().where(F.col("batch_date").between(first_day, last_day))
-        no_error = F.lit(None).cast("string").alias("fetch_error")
-        return polls.select("poll_id", "endpoint_name", "polled_at", "payload", no_error)
+    def day_folder(self) -> Column:
+        """Where the payload of a poll lies, from its `batch_date`."""
+        return F.concat(F.lit(f"{self.folder}/batch_date="), "batch_date")
 
 
 def with_payload_digest(rows: DataFrame) -> DataFrame:

@@ -3,15 +3,9 @@
 The one thing that does not survive is the difference between empty text and null: both are an empty field.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwarden.schemas import to_ddl
-from feedwarden.sources.xml_records import field_text
-
 # Left to itself, Spark trims values, escapes quotes with a backslash and cuts times to milliseconds.
 _DIALECT = {
     "header": True,
@@ -25,7 +19,6 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Values may hold line breaks, so a reader cannot split a file. This keeps files small enough for one task.
 ROWS_PER_FILE = 500_000
-MAX_TAG_COLUMNS = 200
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -42,37 +35,3 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace an earlier export by these rows and return what the files hold."""
     write_csv(rows, path)
     return read_csv(rows.sparkSession, path, rows.schema)
-
-
-def write_fields_csv(records: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
-    """Write raw records (`tags` and `texts`) with one column per tag, after their other columns.
-
-    A column is headed by its tag, or by what `headers` maps the tag to. Should a feed invent more tags than a file
-    can sensibly have columns, the rarest go into the last column, `other_fields`, as a JSON object.
-    """
-    tag_counts = records.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    tags = [row.tag for row in tag_counts.orderBy(F.desc("count"), "tag").take(MAX_TAG_COLUMNS)]
-
-    record = F.struct("tags", "texts")
-    other_tags = F.array_except("tags", F.lit(tags).cast("array<string>"))
-    other_fields = F.map_from_arrays(other_tags, F.transform(other_tags, lambda tag: field_text(record, tag)))
-    wide = records.select(
-        *records.drop("tags", "texts").columns,
-        *(field_text(record, tag).alias((headers or {}).get(tag, tag)) for tag in tags),
-        F.when(F.array_size(other_tags) > 0, F.to_json(other_fields)).alias("other_fields"),
-    )
-    write_csv(wide, path)
-
-
-def read_fields_csv(spark: SparkSession, path: str, leading: Mapping[str, str]) -> DataFrame:
-    """Read what `write_fields_csv` wrote: the `leading` columns, `tag` and `field_value` per field with a value."""
-    # Tags may differ only in case, which Spark's column names may not, so the columns are read by position.
-    header = spark.read.options(multiLine=True).csv(path).first()
-    tags = {f"field_{number}": tag for number, tag in enumerate(header[len(leading) : -1])}
-    wide = read_csv(spark, path, to_ddl({**leading, **dict.fromkeys([*tags, "other_fields"], "string")}))
-
-    text_map = "map<string,string>"
-    named = F.map_from_arrays(F.lit(list(tags.values())), F.array(*tags)).cast(text_map)
-    others = F.coalesce(F.from_json("other_fields", text_map), F.create_map().cast(text_map))
-    fields = wide.select(*leading, F.explode(F.map_concat(named, others)).alias("tag", "field_value"))
-    return fields.where(F.col("field_value").isNotNull())

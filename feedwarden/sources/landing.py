@@ -1,55 +1,79 @@
 """A landing folder, in which a collector leaves one finished file per poll.
 
-A file is called `<endpoint>_YYYYMMDD_HHMMSS.xml` (rail) or `.pb` (transit), after the UTC time of the poll. A fetch
-that failed leaves the same name followed by `.err`, holding the error text. Other files are ignored, and so are files
-of zero length, which Spark does not list.
+A file is called `<endpoint>_YYYYMMDD_HHMMSS` after the UTC time of the poll, and ends in `.xml` for trains, `.pb` for
+trip updates, or `.err` if it holds the error text of a failed fetch. Other files are ignored.
+
+Spark's own file readers pass over empty files and names that start with an underscore, both of which are polls here. So
+a task lists the folder and tasks read the files, on any file system that Arrow knows.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.schemas import RAIL_SOURCE, TRANSIT_SOURCE
-from feedwarden.sources.tables import file_stream
+from feedwarden.sinks import files
 
-EXTENSIONS = {RAIL_SOURCE: "xml", TRANSIT_SOURCE: "pb"}
+# An error file does not tell its format, so its source is known by how its endpoint begins.
+RAIL_ENDPOINTS = "current_trains"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_NAME = r"(?s)\A(.*)_([0-9]{8}_[0-9]{6})\.(xml|pb)(\.err)?\z"
+_FILE_NAME = r"(?s)\A(.+)_([0-9]{8}_[0-9]{6})\.(xml|pb|err)\z"
 
 
-def scan_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per answer in the folder: `file_name`, `source_name`, `endpoint_name`, `batch_time` and `payload`."""
-    files = _with_name_parts(spark.read.format("binaryFile").option("pathGlobFilter", "*.{xml,pb}").load(folder))
-    return files.select("file_name", "source_name", "endpoint_name", "batch_time", F.col("content").alias("payload"))
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file_name` with its `payload`. Only files whose name passes a query's filters and joins are opened."""
+    location = files.uri(spark, folder)
 
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = fs.FileSystem.from_uri(location)
+        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file]
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
-def stream_landed_polls(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
-    """The present and future files of one source as a stream of raw polls, ready for the loader."""
-    extension = EXTENSIONS[source_name]
-    reader = file_stream(spark, _FILE_SCHEMA).option("pathGlobFilter", f"*.{{{extension},{extension}.err}}")
-    return _as_polls(reader.load(folder, "binaryFile"))
+    @F.arrow_udf("binary")
+    def content(names: pa.Array) -> pa.Array:
+        system, path = fs.FileSystem.from_uri(location)
+        contents = []
+        for name in names.to_pylist():
+            with system.open_input_file(f"{path}/{name}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
 
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    return names.repartition(spark.sparkContext.defaultParallelism).withColumn("payload", content("file_name"))
 
-def _with_name_parts(files: DataFrame) -> DataFrame:
-    named = files.withColumn("file_name", F.substring_index("path", "/", -1))
-    endpoint, time, extension, error_suffix = (F.regexp_extract("file_name", _FILE_NAME, part) for part in (1, 2, 3, 4))
-    iso_time = F.regexp_replace(time, r"(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    parts = {
-        "source_name": F.when(extension == EXTENSIONS[RAIL_SOURCE], RAIL_SOURCE).otherwise(TRANSIT_SOURCE),
-        "endpoint_name": endpoint,
-        "batch_time": iso_time.try_cast("timestamp_ntz"),
-        "fetch_failed": error_suffix != "",
-    }
-    return named.withColumns(parts).where(F.col("batch_time").isNotNull())
+
+def snapshots(landed: DataFrame) -> DataFrame:
+    """One row per answer among the files: `file_name`, `source_name`, `endpoint_name`, `batch_time` and `payload`."""
+    answers = _poll_files(landed).where("NOT fetch_failed")
+    return answers.select("file_name", "source_name", "endpoint_name", "batch_time", "payload")
 
 
-def _as_polls(files: DataFrame) -> DataFrame:
+def landed_polls(landed: DataFrame, source_name: str) -> DataFrame:
+    """The files of one source as deliveries for the loader, which keeps their `file_name` in the ledger."""
     failed = F.col("fetch_failed")
-    return _with_name_parts(files).select(
+    own = _poll_files(landed).where(F.col("source_name") == source_name)
+    return own.select(
         # Polls are told apart by id and time together, so this hash only has to be unique within one second.
         F.xxhash64("file_name").alias("poll_id"),
+        "file_name",
         "endpoint_name",
         F.col("batch_time").alias("polled_at"),
-        F.when(~failed, F.col("content")).alias("payload"),
-        F.when(failed, F.make_valid_utf8(F.col("content").cast("string"))).alias("fetch_error"),
+        F.when(~failed, F.col("payload")).alias("payload"),
+        F.when(failed, F.make_valid_utf8(F.col("payload").cast("string"))).alias("fetch_error"),
     )
+
+
+def _poll_files(landed: DataFrame) -> DataFrame:
+    endpoint, time, ending = (F.regexp_extract("file_name", _FILE_NAME, part) for part in (1, 2, 3))
+    iso_time = F.regexp_replace(time, r"(?!0000)(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+    from_rail = (ending == "xml") | ((ending == "err") & endpoint.startswith(RAIL_ENDPOINTS))
+    parts = {
+        "source_name": F.when(from_rail, RAIL_SOURCE).otherwise(TRANSIT_SOURCE),
+        "endpoint_name": endpoint,
+        "batch_time": iso_time.try_cast("timestamp_ntz"),
+        "fetch_failed": ending == "err",
+    }
+    return landed.withColumns(parts).where(F.col("batch_time").isNotNull())

@@ -1,21 +1,52 @@
 """The declared tables of a data folder, where each is a Parquet file or folder called `<name>.parquet`."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from feedwarden.functions.clock import moment
 from feedwarden.schemas import STORED_TABLES, Table
+from feedwarden.sinks import files
 
 MICRO_BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(f"{data_dir}/{table.folder}")
+@dataclass(frozen=True)
+class Days:
+    """The days from the first to the last on which polls were made."""
 
+    first: date = date.min
+    last: date = date.max
 
-def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[Table] = STORED_TABLES) -> dict[Table, DataFrame]:
-    return {table: read_table(spark, data_dir, table) for table in tables}
+
+ALL_DAYS = Days()
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table, days: Days = ALL_DAYS) -> DataFrame:
+    """A table, or its rows with a `batch_time` on some days. In a store the other days are not even listed."""
+    path = f"{data_dir}/{table.folder}"
+    if days == ALL_DAYS:
+        return spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(path)
+    if stored := files.stored_partitions(spark, path, "batch_date"):
+        wanted = [day for day in stored if days.first.isoformat() <= day <= days.last.isoformat()]
+        rows = files.read_partitions(spark, path, {**table.columns, "batch_date": "date"}, "batch_date", wanted)
+        return on_days(rows, days).drop("batch_date")
+    first, last = moment(datetime.combine(days.first, time.min)), moment(datetime.combine(days.last, time.max))
+    return read_table(spark, data_dir, table).where(F.col("batch_time").between(first, last))
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table] = STORED_TABLES, days: Days = ALL_DAYS
+) -> dict[Table, DataFrame]:
+    return {table: read_table(spark, data_dir, table, days) for table in tables}
+
+
+def on_days(rows: DataFrame, days: Days) -> DataFrame:
+    return rows.where(F.col("batch_date").between(days.first.isoformat(), days.last.isoformat()))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

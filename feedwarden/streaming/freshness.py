@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import with_group_values
-from feedwarden.reports.freshness import with_freshness
+from feedwarden.reports.freshness import freshness_sql
 from feedwarden.reports.ledger import failed, succeeded
 from feedwarden.schemas import FEED
 from feedwarden.sinks import files
@@ -54,5 +54,5 @@ def _board(tails: DataFrame) -> DataFrame:
         F.max(F.when(F.col("succeeded"), F.col("batch_time"))).alias("latest_success_time"),
         F.sum(F.when(F.col("succeeded"), 0).otherwise(F.col("failures"))).alias("failures_since_success"),
     )
-    stream_clock = tails.agg(F.max("batch_time")).scalar()
-    return with_freshness(feeds, "latest_success_time", stream_clock).fillna("stale", "freshness_status")
+    timed = feeds.withColumn("stream_clock", tails.agg(F.max("batch_time")).scalar())
+    return timed.selectExpr(*feeds.columns, *freshness_sql("latest_success_time", "stream_clock"))

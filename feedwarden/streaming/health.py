@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import stack
-from feedwarden.reports.health import health_status
+from feedwarden.reports.health import health_sql
 from feedwarden.schemas import FEED
 from feedwarden.sinks.merged_table import MergedTable
 
 # Checks know nothing of their batch but its id, so the table is partitioned by ranges of ids, which rise with time.
-IDS_PER_PARTITION = 10_000_000
-MAX_PARTITIONS = 1024
+IDS_PER_PARTITION = 8192
+MAX_PARTITIONS = 65_536
 
 _ENTRY = {"source_name": "string", "endpoint_name": "string", "batch_time": "timestamp_ntz", "batch_status": "string"}
 _TALLIES = {"total_checks": "bigint", "warning_checks": "bigint", "failed_checks": "bigint"}
@@ -41,7 +41,7 @@ class BatchHealth:
         merges = [
             *(F.max(name).alias(name) for name in _ENTRY),
             *(F.sum(name).alias(name) for name in _TALLIES),
-            health_status(F.sum("failed_checks"), F.sum("warning_checks")).alias("health_status"),
+            F.expr(health_sql("sum(failed_checks)", "sum(warning_checks)")).alias("health_status"),
         ]
         self._table.upsert(micro_batch, arrivals.withColumn("id_range", id_range), ["batch_id"], merges)
 

@@ -10,12 +10,14 @@ from feedwarden.sinks.append_table import AppendTable
 from feedwarden.sinks.merged_table import MergedTable
 
 WINDOW_LENGTH = "15 minutes"
+UNDATED_BUCKETS = 256
 
 
 def service_day() -> Column:
-    """The partition of a trip. Whatever does not look like a date shares one, so junk cannot multiply folders."""
-    start_date = F.col("start_date")
-    return F.when(start_date.rlike(r"\A20[0-9]{2}[01][0-9][0-3][0-9]\z"), start_date).otherwise("undated")
+    """The partition of a trip. Without anything like a date it is a bucket by id, so junk cannot multiply folders."""
+    start_date, bucket = F.col("start_date"), F.pmod(F.xxhash64("trip_id"), F.lit(UNDATED_BUCKETS))
+    undated = F.concat(F.lit("undated-"), bucket)
+    return F.when(start_date.rlike(r"\A20[0-9]{2}[01][0-9][0-3][0-9]\z"), start_date).otherwise(undated)
 
 
 class RouteDelayWindows:
@@ -40,7 +42,7 @@ class RouteDelayWindows:
         self._table.upsert(micro_batch, totals, list(self._KEYS), delays.merged_totals(delays.ARRIVALS))
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*self._KEYS, *delays.figures(delays.ARRIVALS))
+        return self._table.read().selectExpr(*self._KEYS, *delays.figures(delays.ARRIVALS))
 
 
 class DistinctPredictions:

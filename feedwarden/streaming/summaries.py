@@ -73,7 +73,7 @@ class DailyRouteDelays:
         _merge_loads(self._table, micro_batch, changes, ["route_id"], delays.merged_totals())
 
     def read(self) -> DataFrame:
-        return self._table.read().select("batch_date", "route_id", *delays.figures())
+        return self._table.read().selectExpr("batch_date", "route_id", *delays.figures())
 
 
 def _merge_loads(

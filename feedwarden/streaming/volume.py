@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedwarden.functions.arrays import struct_of
 from feedwarden.operators.groups import stack
 from feedwarden.operators.sequences import with_neighbours
 from feedwarden.reports.ledger import BATCH_COLUMNS, succeeded
-from feedwarden.reports.volume import BASELINE_BATCHES, has_volume_warning, volume_rating
+from feedwarden.reports.volume import BASELINE_BATCHES, RATING, has_volume_warning
 from feedwarden.schemas import BATCH_ORDER, FEED, LEDGER
 from feedwarden.sinks.files import partition_values
 from feedwarden.sinks.merged_table import MergedTable
@@ -60,11 +61,12 @@ def _days_within_reach(calendar: DataFrame, new_days: DataFrame) -> DataFrame:
 def _rate_again(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Rate the new batches and those with a new one in their baseline. The others keep their stored rating."""
 
-    def current_rating(feed_order: WindowSpec) -> dict[str, Column]:
+    def looking_back(feed_order: WindowSpec) -> dict[str, Column]:
+        earlier = feed_order.rowsBetween(-BASELINE_BATCHES, -1)
+        baseline = {"total": F.sum("record_count").over(earlier), "counted": F.count("record_count").over(earlier)}
         affected = F.bool_or("is_new").over(feed_order.rowsBetween(-BASELINE_BATCHES, 0))
-        rating = volume_rating(feed_order)
-        return {f"current_{name}": F.when(affected, rating[name]).otherwise(F.col(name)) for name in _RATING}
+        return {"baseline": struct_of(baseline), "affected": affected}
 
     batches = stack([stored, new.withColumn("is_new", F.lit(True))])
-    rated = with_neighbours(batches, FEED, BATCH_ORDER, current_rating, reach=BASELINE_BATCHES)
-    return rated.withColumns({name: F.col(f"current_{name}") for name in _RATING})
+    ratings = {name: F.when(F.col("affected"), F.expr(RATING[name])).otherwise(F.col(name)) for name in _RATING}
+    return with_neighbours(batches, FEED, BATCH_ORDER, looking_back, reach=BASELINE_BATCHES).withColumns(ratings)

@@ -1,11 +1,15 @@
 """Running plain SQL over a data folder, and comparing results whatever the order of their rows."""
 
+import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -16,6 +20,22 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
+def csv_rows(folder: Path) -> Iterator[dict[str, str]]:
+    for path in folder.rglob("part-*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            yield from csv.DictReader(file, strict=True)
+
+
 def as_tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -1,5 +1,6 @@
 """Stopping a job in the middle, as a crash would."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -11,12 +12,12 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def interrupt(owner: object, function_name: str, after_calls: int = 0) -> Iterator[None]:
-    """Let a function work a number of times, and from then on raise `Interrupted`."""
+def interrupt(owner: object, function_name: str, after_calls: int = 0, times: float = math.inf) -> Iterator[None]:
+    """Let a function work for some calls, and then raise `Interrupted` so many times."""
     function, calls = getattr(owner, function_name), count()
 
     def failing(*arguments, **keywords):
-        if next(calls) >= after_calls:
+        if 0 <= next(calls) - after_calls < times:
             raise Interrupted
         return function(*arguments, **keywords)
 

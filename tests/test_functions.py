@@ -15,12 +15,13 @@ def test_the_two_meanings_of_a_missing_id(spark):
     spaces, other_white_space, present = [None, "", "  "], ["\t", "\u00a0", "\r\n\u3000"], [" a", "~z", "é", "\u200b"]
     values = [F.lit(value).cast("string") for value in spaces + other_white_space + present]
     assert evaluate(spark, map(text.is_blank, values)) == [True] * 6 + [False] * 4
-    assert evaluate(spark, map(text.is_spaces, values)) == [True] * 3 + [False] * 7
+    each = spark.range(1).select(F.explode(F.array(*values)).alias("value"))
+    assert [row[0] for row in each.select(text.is_spaces("value")).collect()] == [True] * 3 + [False] * 7
 
 
 def test_ratios_are_rounded_from_their_exact_value(spark):
     cases = {(201, 200): 1.01, (-201, 200): -1.01, (1, 3): 0.33, (1, 0): None, (10**15 // 200 - 1, 10**15): 0.0}
-    ratios = (numbers.rounded_ratio(F.lit(top), F.lit(bottom).cast("bigint")) for top, bottom in cases)
+    ratios = (F.expr(numbers.rounded_ratio(f"{top}L", f"{bottom}L")) for top, bottom in cases)
     assert evaluate(spark, ratios) == list(cases.values())
 
 
@@ -37,9 +38,10 @@ def test_clamping_keeps_null(spark):
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
-    before, inside = (clock.moment(datetime(2025, 3, 9, hour, 30, 0, 750_000)) for hour in (1, 2))
+    times = [datetime(2025, 3, 9, hour, 30, 0, 750_000) for hour in (1, 2)]
+    minutes, inside = F.expr(clock.minutes_sql(*map(clock.clock_sql, times))), clock.moment(times[1])
     round_trip = clock.from_epoch_seconds(clock.epoch_seconds(inside))
-    assert evaluate(spark, [clock.minutes_between(before, inside), clock.whole_seconds(inside), round_trip]) == [
+    assert evaluate(spark, [minutes, clock.whole_seconds(inside), round_trip]) == [
         60,
         datetime(2025, 3, 9, 2, 30),
         datetime(2025, 3, 9, 2, 30),
@@ -48,8 +50,8 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
 
 def test_times_with_a_zone_and_the_clock_are_taken_to_utc(spark):
     zoned = datetime(2025, 3, 3, 12, tzinfo=timezone(timedelta(hours=2)))
-    now = clock.moment(datetime.now(timezone.utc))
-    converted, drift = evaluate(spark, [clock.moment(zoned), clock.minutes_between(now, clock.utc_now())])
+    since_now = clock.minutes_sql(clock.clock_sql(datetime.now(timezone.utc)), clock.clock_sql(None))
+    converted, drift = evaluate(spark, [clock.moment(zoned), F.expr(since_now)])
     assert converted == datetime(2025, 3, 3, 10)
     assert 0 <= drift < 5
 

@@ -1,5 +1,6 @@
 from datetime import datetime
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
@@ -12,10 +13,15 @@ TRAINS, TRIPS = train_xml({"TrainCode": "Ä1"}).encode(), trip_feed(("T", "AB"))
 FILES = {
     "trains_20_n1_20250309_023000.xml": TRAINS,
     "trains_20_n1_20250309_023500.xml": b"<html>\xff",
-    "trains_20_n1_20250309_024000.xml.err": b"HTTP 503",
+    "current_trains_20250309_024000.err": b"HTTP 503",
+    "other_20250309_024100.err": b"",
+    "_n1_20250309_024200.xml": b"",
+    "_n1_20250309_024300.pb": b"",
     "city trips_20250310_235959.pb": TRIPS,
     "trains_20251340_000000.xml": TRAINS,
     "trains_20250309_023000.xml.part": TRAINS,
+    "trains_20250309_023000.XML": TRAINS,
+    "_20250309_023000.xml": TRAINS,
     "notes.xml": TRAINS,
 }
 
@@ -34,6 +40,8 @@ def test_feed_and_time_come_from_the_file_name(spark, landing_dir):
         [
             ("rail", "trains_20_n1", datetime(2025, 3, 9, 2, 30)),
             ("rail", "trains_20_n1", datetime(2025, 3, 9, 2, 35)),
+            ("rail", "_n1", datetime(2025, 3, 9, 2, 42)),
+            ("transit", "_n1", datetime(2025, 3, 9, 2, 43)),
             ("transit", "city trips", datetime(2025, 3, 10, 23, 59, 59)),
         ],
     )
@@ -42,8 +50,19 @@ def test_feed_and_time_come_from_the_file_name(spark, landing_dir):
         assert (row.payload_bytes, row.payload_sha256) == (len(content), sha256(content).hexdigest())
 
 
-def test_landed_files_are_loaded_and_error_files_are_failed_fetches(spark, landing_dir):
-    ledger = loading.landing_ingest(spark, landing_dir).orderBy("batch_time").collect()
-    outcomes = [(row.status, row.stored_rows) for row in ledger]
-    assert outcomes == [("success", 1), ("failed", 0), ("failed", 0), ("success", 2)]
-    assert ledger[2].error_message == "HTTP 503"
+def test_each_poll_file_is_loaded_once_also_if_it_is_empty_or_starts_with_an_underscore(spark, landing_dir):
+    loading.landing_folder_ingest(spark, landing_dir, f"{landing_dir}/store")
+    Path(landing_dir, "late_20250309_020000.xml").write_bytes(TRAINS)
+    ledger = loading.landing_folder_ingest(spark, landing_dir, f"{landing_dir}/store").orderBy("batch_time").collect()
+    assert [(row.source_name, row.status, row.stored_rows, row.stored_checks) for row in ledger] == [
+        ("rail", "success", 1, 6),
+        ("rail", "success", 1, 6),
+        ("rail", "failed", 0, 0),
+        ("rail", "failed", 0, 0),
+        ("transit", "failed", 0, 0),
+        ("rail", "failed", 0, 0),
+        ("transit", "success", 0, 2),
+        ("transit", "success", 2, 5),
+    ]
+    assert [row.file_name for row in ledger[1:]] == list(FILES)[:7]
+    assert ledger[3].error_message == "HTTP 503" and ledger[4].error_message

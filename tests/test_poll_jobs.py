@@ -1,6 +1,8 @@
 """The jobs on raw polls give what plain Python makes of the same polls."""
 
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from itertools import pairwise
@@ -9,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedwarden.functions.clock import EPOCH
-from feedwarden.ingest.kinds import ALERT, CHECKED_KINDS, RAIL, TRIP, VEHICLE
-from feedwarden.plans import inspection, loading
-from feedwarden.schemas import LEDGER, RAIL_POLLS, VEHICLE_POLLS
+from feedwarden.ingest.kinds import ALERT, CHECKED_KINDS, FEED_KINDS, RAIL, TRIP, VEHICLE
+from feedwarden.plans import inspection, loading, publishing
+from feedwarden.schemas import ARCHIVED_POLLS, CHECKS, LANDING_FILES, LEDGER, RAIL_POLLS, RECORD_TABLES, VEHICLE_POLLS
+from feedwarden.sources.tables import Days
 from tests import plain_decoding as plain
 from tests.comparing import assert_same_rows
 
@@ -20,8 +23,19 @@ CHECK = {RAIL: plain.rail_checks, TRIP: plain.trip_checks}
 
 
 def outcomes(data_dir, kind):
+    return outcomes_of(plain.polls_of(data_dir, kind.poll_table), kind)
+
+
+def outcome_of_bytes(poll, kind):
+    content = poll["payload"]
+    if content is not None:
+        content = plain.xml_records(content) if kind is RAIL else plain.feed_message(content)
+    return next(outcomes_of([poll | {"content": content}], kind))
+
+
+def outcomes_of(polls, kind):
     """Every poll with all that a loader should know about it."""
-    for poll in plain.polls_of(data_dir, kind.poll_table):
+    for poll in polls:
         readable = poll["content"] is not None
         records = FLATTEN[kind](poll["content"]) if readable else []
         checks = CHECK[kind](records) if readable and kind in CHECK else []
@@ -37,6 +51,7 @@ def outcomes(data_dir, kind):
             "stored_checks": len(checks),
             "warning_checks": statuses["warning"],
             "failed_checks": statuses["fail"],
+            "issues_found": sum(count for _, count, status in checks if status in ("warning", "fail")),
         }
 
 
@@ -189,18 +204,86 @@ def test_dashboard_verdicts(spark, data_dir):
     assert_holds(loading.polls_to_dashboard(spark, data_dir), map(verdict, feeds.values()))
 
 
-def test_backfill(spark, data_dir):
-    def identity(row):
-        return row["source_name"], row["endpoint_name"], row["batch_time"]
+def identity(row):
+    return row["source_name"], row["endpoint_name"], row["batch_time"]
+
+
+def stored(data_dir, table):
+    return pq.read_table(f"{data_dir}/{table.folder}").sort_by(table.key).to_pylist()
 
-    ledger = pq.read_table(f"{data_dir}/{LEDGER.folder}").to_pylist()
+
+def backfilled(data_dir, kind):
+    ledger = stored(data_dir, LEDGER)
     known, loaded = set(map(identity, ledger)), {identity(row) for row in ledger if row["status"] == "success"}
-    expected = [row | {"origin": "ledger", "origin_id": row["batch_id"]} for row in ledger]
-    for kind in CHECKED_KINDS:
-        last = {identity(poll): poll for poll in sorted(outcomes(data_dir, kind), key=lambda poll: poll["poll_id"])}
-        added = (poll for key, poll in last.items() if key not in (loaded if poll["status"] == "success" else known))
-        expected += [poll | {"origin": kind.poll_table.name, "origin_id": poll["poll_id"]} for poll in added]
+    last = {identity(poll): poll for poll in sorted(outcomes(data_dir, kind), key=lambda poll: poll["poll_id"])}
+    added = (poll for key, poll in last.items() if key not in (loaded if poll["status"] == "success" else known))
+    return [poll | {"origin": kind.poll_table.name, "origin_id": poll["poll_id"]} for poll in added]
+
+
+def history(data_dir):
+    """Every ledger row with its records and checks, in the shape of the outcome of a poll."""
+    records, checks = defaultdict(list), defaultdict(list)
+    for row in (row for table in RECORD_TABLES for row in stored(data_dir, table)):
+        records[row["batch_id"]].append(row)
+    for row in stored(data_dir, CHECKS):
+        checks[row["batch_id"]].append((row["check_name"], row["issue_count"] or 0, row["status"]))
+    for row in stored(data_dir, LEDGER):
+        own = {"records": records[row["batch_id"]], "checks": checks[row["batch_id"]]}
+        issues = sum(count for _, count, status in own["checks"] if status in ("warning", "fail"))
+        sizes = {"stored_rows": len(own["records"]), "stored_checks": len(own["checks"]), "issues_found": issues}
+        yield row | own | sizes | {"origin": "ledger", "origin_id": row["batch_id"]}
+
+
+def test_landing_files(spark, sample_dir):
+    expected = []
+    for name, file in {file["file_name"]: file for file in stored(sample_dir, LANDING_FILES)}.items():
+        try:
+            endpoint, time, ending = re.fullmatch(r"(.+)_([0-9]{8}_[0-9]{6})\.(xml|pb|err)", name).groups()
+            file |= {"endpoint_name": endpoint, "batch_time": datetime.strptime(time, "%Y%m%d_%H%M%S")}
+        except (AttributeError, ValueError):
+            continue
+        kind = RAIL if ending == "xml" or ending == "err" and name.startswith("current_trains") else TRIP
+        expected.append(outcome_of_bytes(file | {"payload": None} if ending == "err" else file, kind))
+    assert_holds(loading.landing_ingest(spark, sample_dir), expected, free=["error_message"])
+
+
+def test_replay_in_two_ranges_of_days(spark, sample_dir, tmp_path):
+    kinds = {kind.name: kind for kind in FEED_KINDS}
+    polls = [outcome_of_bytes(poll, kinds[poll["feed_kind"]]) for poll in stored(sample_dir, ARCHIVED_POLLS)]
+    replayed = {identity(poll): poll | {"origin": "archive", "origin_id": poll["poll_id"]} for poll in polls}
+    expected = [*replayed.values(), *(row for row in history(sample_dir) if identity(row) not in replayed)]
+    last_day = max(poll["batch_time"] for poll in polls).date()
+    loading.archive_replay(spark, sample_dir, str(tmp_path), Days(first=last_day))
+    assert_holds(loading.archive_replay(spark, sample_dir, str(tmp_path), Days(last=last_day)), expected)
+
+
+def test_live_dashboard(spark, sample_dir):
+    def figures(stage, batches):
+        records = [record for batch in batches for record in batch["records"]]
+        trains = [record for record in records if "train_code" in record]
+        trips = [record for record in records if "arrival_time_utc" in record]
+        successes = [batch["batch_time"] for batch in batches if batch["status"] == "success"]
+        return batches[0] | {
+            "stage": stage,
+            "total_batches": len(batches),
+            "failed_batches": sum(batch["status"] == "failed" for batch in batches),
+            "total_records_processed": sum(batch["record_count"] or 0 for batch in batches),
+            "latest_success_time": max(successes, default=None),
+            "problem_checks": sum(check[2] in ("warning", "fail") for batch in batches for check in batch["checks"]),
+            "missing_coordinate_rows": sum(None in (row["train_latitude"], row["train_longitude"]) for row in trains),
+            "missing_trip_rows": sum(not (row["trip_id"] or "").strip(" ") for row in trips),
+        }
 
+    feeds, expected = defaultdict(list), []
+    for stage, added in enumerate([history(sample_dir), *(backfilled(sample_dir, kind) for kind in CHECKED_KINDS)]):
+        for batch in added:
+            feeds[identity(batch)[:2]].append(batch)
+        expected += [figures(stage, batches) for batches in feeds.values()]
+    assert_holds(publishing.live_dashboard(spark, sample_dir), expected)
+
+
+def test_backfill(spark, data_dir):
+    expected = [*history(data_dir), *backfilled(data_dir, RAIL), *backfilled(data_dir, TRIP)]
     merged = loading.backfill_merge(spark, data_dir)
     assert_holds(merged, expected, free=["batch_id"])
     assert merged.select("batch_id").distinct().count() == len(expected)

@@ -1,19 +1,23 @@
 """The catalog, the relational database and CSV files."""
 
-import csv
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedwarden import catalog
+from feedwarden.ingest.kinds import RAIL, TRIP
+from feedwarden.ingest.loader import load_polls
+from feedwarden.ingest.store import Store
 from feedwarden.plans import inspection, monitoring, publishing
 from feedwarden.plans.sql import statements
-from feedwarden.schemas import CHECK_FIELDS, CHECKS, LEDGER, RAIL_POLLS, STORED_TABLES, TRAINS, TRIPS
+from feedwarden.schemas import CHECK_FIELDS, CHECKS, LEDGER, RAIL_POLLS, STORED_TABLES, TRAINS, TRIP_POLLS, TRIPS
 from feedwarden.sinks.database import SETTING_PREFIX, Database
 from feedwarden.sinks.files import no_rows
 from feedwarden.sources.tables import read_table
-from tests.building import add_file, frame, train_xml
-from tests.comparing import as_tuples, assert_same_rows, run_sql
+from tests.building import add_file, frame, minute, train_xml, trip_feed
+from tests.comparing import as_tuples, assert_same_rows, csv_rows, data_files, plan_of, run_sql
 
 
 @pytest.fixture
@@ -41,13 +45,26 @@ def test_catalog_can_be_set_up_again_and_shows_later_rows(spark, small_dir, tmp_
         "transit_quality_summary": 8,
     }
 
-    rows_on_new_route = "SELECT stop_update_count FROM delay_by_route WHERE route_id = 'new'"
-    for appended, table_name in enumerate(["trip_updates", f"{name}.trip_updates", f"{name}.trip_updates"], 1):
-        frame(spark, TRIPS, [{"route_id": "new"}]).write.insertInto(table_name)
-        assert spark.sql(rows_on_new_route).first()[0] == appended
-    add_file(tmp_path / "catalog", TRIPS, [{"route_id": "new"}])
-    spark.sql("REFRESH TABLE trip_updates")
-    assert spark.sql(rows_on_new_route).first()[0] == 4
+    rows_on_new_route = f"SELECT stop_update_count FROM {name}.delay_by_route WHERE route_id = 'new'"
+    for appended in (1, 2):
+        spark.catalog.clearCache()
+        frame(spark, TRIPS, [{"route_id": "new"}]).write.insertInto(f"{name}.trip_updates")
+        assert [session.sql(rows_on_new_route).first()[0] for session in (spark, spark.newSession())] == [appended] * 2
+
+
+def test_a_store_is_served_in_place_and_every_load_shows_in_another_session(spark, tmp_path):
+    name, store, dashboard = f"test_{uuid.uuid4().hex}", Store(spark, str(tmp_path)), spark.newSession()
+    load_polls(store, RAIL, frame(spark, RAIL_POLLS, [{"payload": train_xml({})}]))
+    loaded = data_files(tmp_path)
+    publishing.reporting_catalog(spark, store.root, database=name)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - loaded) == 0
+
+    for poll_id in (1, 2):
+        assert dashboard.table(f"{name}.trip_updates").count() == 2 * (poll_id - 1)
+        load_polls(store, TRIP, frame(spark, TRIP_POLLS, [{"poll_id": poll_id, "payload": trip_feed(("T", "AB"))}]))
+        assert dashboard.table(f"{name}.delay_by_route").first().stop_update_count == 2 * poll_id
+        dashboard.catalog.clearCache()
+    assert len(catalog.describe(dashboard, name).collect()) == 34
 
 
 def test_each_listing_answers_by_name_with_its_own_columns(spark, small_dir):
@@ -68,12 +85,23 @@ def test_a_partial_publication_is_completed_with_every_value_intact(spark, awkwa
 def test_a_task_that_is_repeated_after_its_commit_adds_nothing_twice(spark, database, monkeypatch):
     database.publish({LEDGER: frame(spark, LEDGER, [{}])})
     # The first attempt does not see the committed row, just like the second run of the task that committed it.
-    views, read = iter([no_rows(spark, LEDGER.columns)]), Database.read
-    monkeypatch.setattr(Database, "read", lambda *arguments: next(views, None) or read(*arguments))
+    views, read = iter([no_rows(spark, LEDGER.columns)]), Database.read_range
+    monkeypatch.setattr(Database, "read_range", lambda *arguments: next(views, None) or read(*arguments))
     database.publish({LEDGER: frame(spark, LEDGER, [{}, {}])})
     assert sorted(row.batch_id for row in database.read(LEDGER).collect()) == [1, 2]
 
 
+def test_a_later_publication_reads_back_only_the_keys_of_its_own_loads(spark, database, monkeypatch):
+    rows = [{"created_at": minute(number // 10)} for number in range(50)]
+    database.publish({LEDGER: frame(spark, LEDGER, rows[:40])})
+    ranges, read = [], Database.read_range
+    monkeypatch.setattr(Database, "read_range", lambda *arguments: ranges.append(arguments[2:]) or read(*arguments))
+    for _ in range(2):
+        database.publish({LEDGER: frame(spark, LEDGER, rows)})
+    assert ranges == [(41, 50)] and database.read(LEDGER).count() == 50
+    assert "*GreaterThanOrEqual(batch_id,41)" in plan_of(database.read_range(LEDGER, 41, 50))
+
+
 def test_the_database_comes_from_settings(spark):
     session = spark.newSession()
     # The credentials are made up for the test.
@@ -91,25 +119,31 @@ def test_the_database_comes_from_settings(spark):
 def test_other_tools_read_an_export_without_loss_and_a_second_one_replaces_it(spark, small_dir, awkward_dir, tmp_path):
     for data_dir in (small_dir, awkward_dir):
         publishing.quality_csv_export(spark, data_dir, str(tmp_path))
-    rows = []
-    for path in tmp_path.glob("*/*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            rows += [(int(row["batch_id"]), row["details"]) for row in csv.DictReader(file, strict=True)]
+    rows = [(int(row["batch_id"]), row["details"]) for row in csv_rows(tmp_path)]
     stored = run_sql("SELECT batch_id, coalesce(details, '') FROM quality_checks", awkward_dir)
     assert_same_rows(rows, as_tuples(stored))
 
 
-def test_a_raw_export_keeps_more_tags_than_it_has_columns(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("feedwarden.sinks.csv_files.MAX_TAG_COLUMNS", 2)
-    fields = {f"Tag{number}": f' "{number}",\n' for number in range(5)}
-    add_file(tmp_path, RAIL_POLLS, [{"payload": train_xml(fields | {"Empty": ""})}])
-    assert dict(inspection.rail_raw_export(spark, str(tmp_path)).select("tag", "field_value").collect()) == fields
+@pytest.fixture
+def many_fields(tmp_path):
+    fields = {f"tag{number}": f' "{number}",\n' for number in range(1000)}
+    add_file(tmp_path, RAIL_POLLS, [{"payload": train_xml(fields | {"TrainCode": "A1", "empty": ""}, {})}])
+    return fields
+
+
+def test_a_raw_export_keeps_any_number_of_tags(spark, tmp_path, many_fields):
+    exported = inspection.rail_raw_export(spark, str(tmp_path), str(tmp_path / "output"))
+    assert dict(exported.select("tag", "field_value").collect()) == many_fields | {"TrainCode": "A1"}
+    written = {row["tag"]: row["field_value"] for row in csv_rows(tmp_path / "output")}
+    assert written == many_fields | {"TrainCode": "A1", "empty": "", "": ""}
 
 
-def test_validation_leaves_files_with_extra_fields_and_no_tables(spark, tmp_path):
-    add_file(tmp_path, RAIL_POLLS, [{"payload": train_xml({"TrainCode": "A1", "Platform": "2"})}])
+def test_validation_leaves_files_with_any_number_of_extra_fields_and_no_tables(spark, tmp_path, many_fields):
     inspection.rail_validation_run(spark, str(tmp_path), str(tmp_path / "output"))
-    [record] = spark.read.csv(str(tmp_path / "output" / "validated_records.csv"), header=True).collect()
-    assert (record.train_code, record.platform, record.batch_time) == ("A1", "2", "2025-03-03 10:00:00.000000")
+    records = csv_rows(tmp_path / "output" / "validated_records.csv")
+    polled = "2025-03-03 10:00:00.000000"
+    assert [(record["train_code"], record["batch_time"]) for record in records] == [("A1", polled), ("", polled)]
+    extra = csv_rows(tmp_path / "output" / "extra_fields.csv")
+    assert {row["tag"]: row["field_value"] for row in extra} == many_fields | {"empty": ""}
     left = {path.name for path in (tmp_path / "output").iterdir()}
-    assert left == {"archive", "validated_records.csv", "validation_checks.csv"}
+    assert left == {"archive", "validated_records.csv", "extra_fields.csv", "validation_checks.csv"}

@@ -1,12 +1,14 @@
 """Small cases, worked out by hand, for the rules that are easy to get wrong."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from feedwarden.quality import audit
-from feedwarden.reports import cadence, cross_feed, delays, freshness, health, ledger, trip_quality, volume
-from feedwarden.schemas import ALERTS, CHECKS, LEDGER, STORED_TABLES, TRAINS, TRIPS
+from feedwarden.reports import cadence, cross_feed, freshness, plausibility, profile, trains, trip_quality
+from feedwarden.reports.views import report
+from feedwarden.schemas import ALERTS, CHECKS, LEDGER, STORED_TABLES, TRAINS, TRIPS, VEHICLES
 from tests.building import START_SECOND, frame, minute
 from tests.comparing import assert_same_rows
 
@@ -21,9 +23,9 @@ def batches(spark):
 
 
 def test_volume_is_rated_against_the_last_five_successes(batches):
-    rated = volume.volume_anomalies(batches).select("batch_id", "previous_avg_record_count", "volume_status")
+    rated = report("batch_volume_anomaly", {LEDGER: batches})
     assert_same_rows(
-        rated.collect(),
+        rated.select("batch_id", "previous_avg_record_count", "volume_status").collect(),
         [
             (1, None, "not_enough_history"),
             (2, 100, "normal"),
@@ -38,14 +40,14 @@ def test_volume_is_rated_against_the_last_five_successes(batches):
 
 def test_exactly_120_percent_of_an_endless_fraction_is_normal(spark):
     rows = frame(spark, LEDGER, [{"status": "success", "record_count": count} for count in (11, 12, 12, 14)])
-    assert volume.volume_anomalies(rows).where("batch_id = 4").first().volume_status == "normal"
+    assert report("batch_volume_anomaly", {LEDGER: rows}).where("batch_id = 4").first().volume_status == "normal"
 
 
 @pytest.mark.parametrize(
     ("now", "status"), [(30, "fresh"), (45, "fresh"), (45.1, "warning"), (65, "warning"), (65.1, "stale")]
 )
 def test_freshness_limits_are_inclusive(batches, now, status):
-    [feed] = freshness.latest_freshness(batches, minute(now)).collect()
+    [feed] = report("latest_ingestion_freshness", {LEDGER: batches}, as_of=minute(now)).collect()
     assert (feed.minutes_since_last_success, feed.freshness_status) == (pytest.approx(now - 35), status)
 
 
@@ -56,21 +58,22 @@ def test_freshness_is_split_at_midnight(spark):
 
 
 def test_headline_figures(spark, batches):
-    assert ledger.overview(batches).first() == (9, 718, 7, 2, 77.78, minute(40))
-    assert ledger.overview(frame(spark, LEDGER, [])).first() == (0, None, None, None, None, None)
+    assert report("dashboard_overview_kpis", {LEDGER: batches}).first() == (9, 718, 7, 2, 77.78, minute(40))
+    assert report("dashboard_overview_kpis", {LEDGER: frame(spark, LEDGER, [])}).first() == (0, *[None] * 5)
 
 
 def test_the_trend_is_in_order_of_poll_time(spark):
     rows = frame(spark, LEDGER, [{"batch_time": minute(at)} for at in (10, 0, 5)]).repartition(3)
-    assert [row.batch_id for row in ledger.ordered_batch_trend(rows).collect()] == [2, 3, 1]
+    assert [row.batch_id for row in report("batch_record_trend", {LEDGER: rows}).collect()] == [2, 3, 1]
 
 
 def test_a_failed_batch_is_green_and_hides_earlier_checks(spark, batches):
     results = [(4, "warning"), (5, "warning"), (5, "fail"), (8, "pass")]
     checks = frame(spark, CHECKS, [{"batch_id": batch_id, "status": status} for batch_id, status in results])
-    colours = dict(health.batch_health(batches, checks).select("batch_id", "health_status").collect())
+    logs = {LEDGER: batches, CHECKS: checks}
+    colours = dict(report("batch_health_score", logs).select("batch_id", "health_status").collect())
     assert colours == dict.fromkeys(range(1, 10), "green") | {4: "amber", 5: "red"}
-    assert health.latest_checks(batches, checks).isEmpty()
+    assert report("latest_quality_status", logs).isEmpty()
 
 
 def test_polls_that_never_ran_are_counted(spark):
@@ -81,7 +84,7 @@ def test_polls_that_never_ran_are_counted(spark):
 def test_the_dashboard_needs_ten_rows_and_rounds_away_from_zero(spark):
     routes = {"nine": [400] * 9, "ten": [300, 301] + [None] * 8, "early": [-2] + [-1] * 199, "  ": [1] * 10}
     rows = [{"route_id": route, "arrival_delay_seconds": delay} for route, values in routes.items() for delay in values]
-    shown = delays.dashboard_delay_by(frame(spark, TRIPS, rows), "route_id")
+    shown = report("dashboard_route_delay_rank", {TRIPS: frame(spark, TRIPS, rows)})
     columns = ("route_id", "avg_arrival_delay_seconds", "avg_arrival_delay_minutes", "arrivals_over_5_mins_late")
     assert sorted(shown.select(*columns).collect()) == [("early", -1.01, -0.02, 0), ("ten", 300.5, 5.01, 1)]
 
@@ -119,3 +122,57 @@ def test_the_audit_finds_what_a_database_would_reject(spark):
         ("train_snapshots", "orphan", "batch_id", 2),
         ("train_snapshots", "too_long", "train_code", 1),
     ]
+
+
+def test_a_source_name_is_only_ever_a_name(spark):
+    name = "{it's} \\' OR true --"
+    rows = frame(spark, LEDGER, [{}, {"source_name": name}])
+    assert [row.batch_id for row in report("batch_record_trend", {LEDGER: rows}, source_name=name).collect()] == [2]
+
+
+def test_a_delay_is_wild_from_exactly_an_hour(spark):
+    rows = frame(spark, TRIPS, [{"arrival_delay_seconds": delay} for delay in (3599, 3600, -3600, -(2**31), None)])
+    found = plausibility.faulty_predictions(rows).select("trip_update_id", "problem")
+    assert sorted(found.collect()) == [(key, "wild_arrival_delay") for key in (2, 3, 4)]
+    assert plausibility.faulty_predictions(rows, wild_seconds=3000).count() == 4
+
+
+def test_any_white_space_is_padding(spark):
+    routes = ["R1", "R1", "R1\t", "\xa0r1", "R 1", "\t"]
+    found = plausibility.spelling_variants(frame(spark, TRIPS, [{"route_id": route} for route in routes]))
+    assert sorted(found.collect()) == [("route", "R1\t", 1, "R1"), ("route", "\xa0r1", 1, "R1")]
+
+
+def test_a_vehicle_listed_three_times_is_one_repeated_vehicle(spark):
+    fix = {"latitude": Decimal(53), "longitude": Decimal(0), "timestamp_utc": START_SECOND - 600}
+    rows = [fix | {"vehicle_id": "V"}] * 3 + [{"vehicle_id": " "}] * 2 + [fix | {"timestamp_utc": START_SECOND - 601}]
+    assert plausibility.vehicle_faults(frame(spark, VEHICLES, rows)).collect() == [(1, 6, 2, 3, 1)]
+
+
+def test_a_train_counts_once_with_its_last_readable_message(spark):
+    messages = [
+        ("A", "R", "x: Up to Down to Town, 99 min behind"),
+        ("A", "t", "x: Up to Down to Town, 6 min behind\nSorry"),
+        ("A", "R", "x: Up to Down to Town, 1234567 min behind"),
+        ("B", "R", "x: Up to Down to Town, -1 min behind"),
+        ("B", "N", "x: Up to Down to Town, 50 min behind"),
+        ("C", "R", ": : a: b to c, 1 min behind, 5 min behind"),
+        ("D", "R", "x: Up to Town, 5 min behind\r\n"),
+        ("E", "R", "x: y to " * 2000),
+    ]
+    rows = [dict(zip(("train_code", "train_status", "public_message"), message)) for message in messages]
+    found = trains.punctuality(frame(spark, TRAINS, rows)).collect()
+    assert sorted(found) == [("Up", "Down to Town", 2, 1, 1, 2.5, 6), ("a: b", "c, 1 min behind", 1, 0, 0, 5, 5)]
+
+
+def test_a_profile_tells_null_blank_and_zero_apart_and_looks_back_across_gaps(spark):
+    stops = [("0", 0), ("\xa0", 7), (None, 7), ("😀😀", None)]
+    rows = [{"stop_id": stop, "stop_sequence": place} for stop, place in stops]
+    rows.append({"stop_id": "S", "batch_time": minute(9 * 1440)})
+    found = profile.column_profiles({TRIPS: frame(spark, TRIPS, rows)}).where("column_name LIKE 'stop%'")
+    assert sorted(row[2:] for row in found.collect()) == [
+        ("stop_id", 1, 0, 0, 0, 1, 1, 1, 0, 0.5),
+        ("stop_id", 4, 1, 1, 0, 3, 1, 2, 0.5, None),
+        ("stop_sequence", 1, 1, 0, 0, 0, None, None, 1, 0.25),
+        ("stop_sequence", 4, 1, 0, 1, 2, 0, 7, 0.25, None),
+    ]

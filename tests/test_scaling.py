@@ -1,30 +1,25 @@
 """The shapes of plans that decide whether the jobs still work on very large tables."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedwarden import catalog, workspace
+from feedwarden import workspace
 from feedwarden.functions.clock import moment
 from feedwarden.operators import groups, sequences
 from feedwarden.plans import inspection, monitoring, punctuality, record_quality
+from feedwarden.reports import views
+from feedwarden.schemas import LEDGER
 from feedwarden.sinks.database import Database
 from feedwarden.sources.tables import read_tables
 from tests.building import START
+from tests.comparing import plan_of
 
 ROWS = 600_000
 
 
-def plan_of(result):
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
-
-
 def largest_task_share(result):
     return result.groupBy(F.spark_partition_id()).count().agg(F.max("count") / F.sum("count")).first()[0]
 
@@ -59,6 +54,20 @@ def test_a_hot_key_is_spread_over_tasks_in_a_window(skewed):
     assert largest_task_share(compared.where(F.col("previous.id") < F.col("id"))) < 0.1
 
 
+def test_with_known_slices_only_the_seams_are_shuffled_again(skewed):
+    compared = sequences.with_previous(skewed, ["key"], ["id"], "id", slices=F.floor(F.col("id") / 100_000))
+    assert compared.where("key = -1 AND id - previous.id = 3").count() == ROWS / 3 - 1
+    assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)*.*Filter .*< 2\)", plan_of(compared))
+
+
+def test_a_hot_feed_is_spread_over_tasks_in_the_volume_view(skewed):
+    feed = ("'rail' AS source_name", "string(key) AS endpoint_name", "'success' AS status")
+    ledger = skewed.selectExpr(*feed, "id AS batch_id", "time AS batch_time", "int(id) AS record_count")
+    rated = views.report("batch_volume_anomaly", {LEDGER: ledger})
+    assert largest_task_share(rated.where("record_count_difference > 0")) < 0.1
+    assert rated.where("record_count_difference = 9").count() == ROWS / 3 - 5
+
+
 def test_a_hot_key_is_split_when_group_values_are_joined_back(skewed):
     joined = groups.with_group_values(skewed, ["key"], F.max("id").alias("last"))
     assert largest_task_share(joined.where(F.col("id") < F.col("last"))) < 0.1
@@ -75,7 +84,8 @@ def test_no_report_needs_python_a_cross_join_or_a_window_in_one_task(session, sm
         punctuality.segment_delay_gain,
         punctuality.stop_headways,
     ]
-    reports = catalog.reporting_views(read_tables(session, small_dir))
+    tables = read_tables(session, small_dir)
+    reports = {view: views.report(view, tables) for view in views.VIEWS}
     reports |= {job.__name__: job(session, small_dir) for job in analyses}
     forbidden = r"Python|Arrow|Cartesian|Broadcast|Sort .*\n.*Exchange SinglePartition"
     assert [name for name, report in reports.items() if re.search(forbidden, plan_of(report))] == []

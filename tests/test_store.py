@@ -1,21 +1,25 @@
 """However a load is repeated, split or interrupted, each poll ends up in the store exactly once."""
 
-import csv
-from datetime import date, datetime
+import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedwarden.ingest import loader
+from feedwarden.ingest import intake, loader, replay
 from feedwarden.ingest.backfill import backfill
-from feedwarden.ingest.kinds import RAIL, TRIP
+from feedwarden.ingest.kinds import FEED_KINDS, RAIL, TRIP
 from feedwarden.ingest.loader import load_polls
 from feedwarden.ingest.store import Store
 from feedwarden.plans import loading, monitoring, record_quality
-from feedwarden.schemas import CHECKS, LEDGER, RAIL_POLLS, TRAINS, TRIP_POLLS
+from feedwarden.schemas import CHECKS, LEDGER, RAIL_POLLS, STORED_TABLES, TRAINS, TRIP_POLLS
 from feedwarden.sinks import files
 from feedwarden.sinks.archive import PayloadArchive
+from feedwarden.sources.tables import Days
+from feedwarden.streaming.runner import Schedule
 from tests.building import add_file, frame, minute, train_xml, trip_feed
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, csv_rows, data_files, plan_of
 from tests.faults import Interrupted, interrupt
 
 TRAIN = {"TrainCode": "A1", "TrainStatus": "R", "TrainLatitude": "53", "TrainLongitude": "-6"}
@@ -57,12 +61,6 @@ def contents(store):
     )
 
 
-def csv_rows(folder):
-    for path in folder.rglob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            yield from csv.DictReader(file)
-
-
 def test_overlapping_loads_store_each_poll_once(store, tmp_path):
     assert [load(store, polls) for polls in (POLLS[2:] * 2, POLLS, POLLS, [])] == [3, 2, 0, 0]
     assert contents(store) == LOADED
@@ -84,8 +82,8 @@ def test_the_ledger_leads_to_the_files_of_a_poll(store, tmp_path):
 
 @pytest.mark.parametrize(
     ("owner", "step", "calls"),
-    [(Store, "stage", 1), (files, "write_marker", 0), (files, "move", 3)],
-    ids=["while writing", "before the marker", "while publishing"],
+    [(Store, "stage", 1), (files, "write_marker", 0), (files, "move", 1), (files, "move", 5)],
+    ids=["while writing", "before the marker", "while archiving", "while publishing"],
 )
 def test_an_interrupted_load_is_made_good_by_the_next(store, tmp_path, owner, step, calls):
     with interrupt(owner, step, after_calls=calls), pytest.raises(Interrupted):
@@ -108,7 +106,6 @@ def test_ids_agree_between_tables_when_cached_polls_are_lost(store, monkeypatch)
         stage(*arguments)
 
     monkeypatch.setattr(loader, "_stage", lose_cache_and_stage)
-    monkeypatch.setattr("feedwarden.ingest.scope.MAX_TASK_BYTES", 200)
     load(store, POLLS)
     assert contents(store) == LOADED
 
@@ -156,10 +153,100 @@ def test_of_two_loaders_of_one_kind_only_the_first_can_commit(store):
         store.commit(second, second.free_ids)
 
 
-def test_archived_days_can_be_replayed_into_another_store(store):
+def test_an_import_after_a_backfill_is_refused_instead_of_skipped(spark, small_dir, tmp_path):
+    loading.backfill_merge(spark, small_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="quality_checks, train_snapshots, trip_updates"):
+        loading.history_import(spark, small_dir, str(tmp_path))
+
+
+def test_tables_can_be_adopted_one_by_one_and_their_polls_are_not_loaded_again(store):
+    history = {LEDGER: frame(store.spark, LEDGER, [{"status": "success"}, {"batch_time": minute(5)}])}
+    store.adopt_history(history)
+    store.adopt_history(history | {TRAINS: frame(store.spark, TRAINS, [{"snapshot_id": 500}])})
+    assert load(store, POLLS) == 4
+    assert [row.poll_id for row in store.read(LEDGER).orderBy("batch_id").collect()] == [None, None, 2, 3, 4, 5]
+    assert sorted((row.snapshot_id > 500, row.poll_id) for row in store.read(TRAINS).collect()) == [(0, None), (1, 4)]
+
+
+def test_payloads_are_shuffled_once_and_never_cached(store, monkeypatch):
+    load(store, POLLS[:2])
+    written, held, place, cache = [], [], intake.with_place, loader.cached
+    monkeypatch.setattr(intake, "with_place", lambda polls: written.append(plan_of(polls)) or place(polls))
+    monkeypatch.setattr(loader, "cached", lambda rows: held.extend(rows.columns) or cache(rows))
+    load(store, POLLS[:4])
+    backfill(store, RAIL, frame(store.spark, RAIL_POLLS, POLLS))
+    assert [plan.count("Exchange") for plan in written] == [1, 1]
+    assert "records" in held and "payload" not in held
+    assert contents(store) == LOADED
+
+
+def test_the_last_marker_is_found_without_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "_entries")
+    for number in range(40):
+        assert files.count_numbered(spark, str(tmp_path)) == number
+        (tmp_path / str(number)).touch()
+
+
+def test_a_report_on_some_days_opens_only_those(store, small_dir):
     load(store, POLLS)
-    replayed = loading.archive_replay(store.spark, store.root, first_day=date(2025, 3, 4))
-    assert_same_rows(
-        replayed.select("poll_id", "batch_time", "status", "stored_rows").collect(),
-        [(4, datetime(2025, 3, 4, 10), "success", 1), (5, datetime(2025, 3, 4, 10, 5), "failed", 0)],
-    )
+    second_day = Days(date(2025, 3, 4), date(2025, 3, 4))
+    trend = monitoring.batch_record_trend(store.spark, store.root, days=second_day)
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_date", plan_of(trend))
+    assert all("batch_date=2025-03-04" in file for file in trend.inputFiles())
+    assert (trend.count(), monitoring.batch_record_trend(store.spark, store.root).count()) == (2, 5)
+    unpartitioned = monitoring.batch_record_trend(store.spark, small_dir, days=second_day)
+    assert {row.batch_time.date() for row in unpartitioned.collect()} == {second_day.first}
+
+
+def test_a_replay_mends_the_days_asked_for_and_survives_a_stop(store, tmp_path, monkeypatch):
+    def faulty_decoder(polls):
+        return RAIL.read_records(polls).withColumn("records", F.concat("records", "records"))
+
+    def first_day_files():
+        return [data_files(tmp_path / table.folder / "batch_date=2025-03-03") for table in STORED_TABLES]
+
+    faulty = replace(RAIL, read_records=faulty_decoder)
+    load_polls(store, faulty, frame(store.spark, RAIL_POLLS, POLLS))
+    untouched = first_day_files()
+    loading.store_replay(store.spark, store.root, Days(first=date(2025, 3, 4)))
+    assert [row[2] for row in contents(store)] == [4, 0, 0, 1, 0] and first_day_files() == untouched
+
+    with interrupt(files, "move", after_calls=3), pytest.raises(Interrupted):
+        loading.store_replay(store.spark, store.root)
+    loading.store_replay(store.spark, store.root)
+    assert contents(store) == LOADED and load(store, POLLS) == 0
+
+    assert replay.replay(store, store.archive(RAIL.name).read()) == 0
+    monkeypatch.setattr(replay, "FEED_KINDS", (faulty, *FEED_KINDS[1:]))
+    assert replay.replay(store, store.archive(RAIL.name).read()) == 2
+
+
+def test_compaction_keeps_every_row_across_a_stop_and_the_loader_carries_on(store, tmp_path):
+    for polls in (POLLS[:1], POLLS[1:4]):
+        load(store, polls)
+    before = {table: store.read(table).collect() for table in STORED_TABLES}
+    compact_already = data_files(tmp_path / TRAINS.folder)
+    with interrupt(files, "move", after_calls=2), pytest.raises(Interrupted):
+        loading.compact_store(store.spark, store.root)
+
+    assert {row.files for row in loading.compact_store(store.spark, store.root).collect()} == {1}
+    for table, rows in before.items():
+        assert_same_rows(store.read(table).collect(), rows)
+    assert data_files(tmp_path / TRAINS.folder) == compact_already
+    assert load(store, POLLS) == 1 and contents(store) == LOADED
+
+
+def test_a_failed_run_is_logged_and_the_next_round_catches_up(store, tmp_path_factory, monkeypatch):
+    inbox = tmp_path_factory.mktemp("inbox")
+    add_file(inbox, RAIL_POLLS, POLLS * 2)
+    monkeypatch.setattr("feedwarden.streaming.runner.sleep", lambda _: add_file(inbox, TRIP_POLLS, [{"payload": b""}]))
+    with interrupt(Store, "commit", times=1):
+        runs = loading.scheduled_ingest(store.spark, str(inbox), store.root, Schedule(runs=2)).collect()
+    assert sorted(run[:8] for run in runs) == [
+        (1, "rail", "error", 5, 0, 0, 0, 0),
+        (1, "transit", "error", 0, 0, 0, 0, 0),
+        (2, "rail", "ok", 5, 5, 2, 3, 14),
+        (2, "transit", "ok", 1, 1, 0, 0, 2),
+    ]
+    assert all(bool(run.error_message) == (run.round_no == 1) for run in runs)
+    assert (store.read(LEDGER).count(), store.read(TRAINS).count()) == (6, 3)

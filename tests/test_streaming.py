@@ -3,6 +3,7 @@
 import threading
 import time
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -15,12 +16,14 @@ from feedwarden.plans.sql import statements
 from feedwarden.schemas import CHECKS, LEDGER, RAIL_POLLS, TRIP_POLLS, TRIPS, VEHICLES
 from feedwarden.sinks import files
 from feedwarden.streaming.freshness import FeedBoard
+from feedwarden.streaming.health import BatchHealth, batch_events
 from feedwarden.streaming.predictions import DistinctPredictions
 from feedwarden.streaming.runner import Schedule
 from feedwarden.streaming.sessions import VehicleSessions
+from feedwarden.streaming.summaries import LatestPredictions
 from feedwarden.streaming.volume import VolumeWarnings
 from tests.building import add_file, frame, minute, train_xml, trip_feed
-from tests.comparing import assert_same_rows, assert_same_table, run_sql
+from tests.comparing import assert_same_rows, assert_same_table, data_files, run_sql
 from tests.faults import interrupt
 
 DAY = 1440
@@ -57,8 +60,8 @@ def test_a_backlog_is_worked_off_in_several_micro_batches(spark, tmp_path, monke
     assert files.count_entries(spark, f"{tmp_path}/route_delay_windows/loads") == 3
 
 
-@pytest.mark.parametrize("step", ["write_marker", "replace_partitions"])
-def test_a_micro_batch_that_stops_midway_counts_once(spark, tmp_path, step):
+@pytest.mark.parametrize("moves", range(4))
+def test_a_micro_batch_that_stops_midway_counts_once(spark, tmp_path, moves):
     def counts():
         windows = live.stream_route_delay_windows(spark, str(tmp_path), str(tmp_path / "output"))
         return [row.stop_update_count for row in windows.collect()]
@@ -66,11 +69,48 @@ def test_a_micro_batch_that_stops_midway_counts_once(spark, tmp_path, step):
     add_file(tmp_path, TRIPS, [{"route_id": "R"}])
     assert counts() == [1]
     add_file(tmp_path, TRIPS, [{"route_id": "R"}] * 2)
-    with interrupt(files, step), pytest.raises(StreamingQueryException, match="Interrupted"):
+    with interrupt(files, "move", moves), pytest.raises(StreamingQueryException, match="Interrupted"):
         counts()
     assert counts() == [3]
 
 
+def test_a_table_whose_checkpoint_is_lost_refuses_to_go_on(spark, tmp_path):
+    add_file(tmp_path, TRIPS, [{"route_id": "R"}])
+    live.stream_route_delay_windows(spark, str(tmp_path), str(tmp_path))
+    (tmp_path / "route_delay_windows" / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(ValueError, match="checkpoint .* is lost"):
+        live.stream_route_delay_windows(spark, str(tmp_path), str(tmp_path))
+
+
+def rewritten_by_one_row(live_table, stored, late):
+    """The partitions whose files change when a late row follows the stored ones."""
+    live_table.apply(stored, 0)
+    before = data_files(Path(live_table.path, "rows"))
+    live_table.apply(late, 1)
+    assert len({file.parent for file in before}) > 2 and not data_files(Path(live_table.path, "retired"))
+    return {file.parent.name for file in before ^ data_files(Path(live_table.path, "rows"))}
+
+
+def test_a_late_report_rewrites_only_the_days_that_it_reaches(spark, tmp_path):
+    def reports(*minutes):
+        return frame(spark, VEHICLES, [{"vehicle_id": "V", "batch_time": minute(at)} for at in minutes])
+
+    changed = rewritten_by_one_row(VehicleSessions(spark, str(tmp_path)), reports(*range(850, 9000, DAY)), reports(830))
+    assert changed == {"end_date=2025-03-04"}
+
+
+def test_a_prediction_without_a_date_rewrites_one_bucket(spark, tmp_path):
+    trips = frame(spark, TRIPS, [{"trip_id": f"T{number}", "stop_id": "S"} for number in range(20)])
+    assert len(rewritten_by_one_row(LatestPredictions(spark, str(tmp_path)), trips, trips.where("trip_id = 'T7'"))) == 1
+
+
+def test_a_late_check_rewrites_one_range_of_batches(spark, tmp_path):
+    ledger = frame(spark, LEDGER, [{"batch_id": number} for number in range(0, 50_000, 1000)])
+    checks = frame(spark, CHECKS, [{"batch_id": 1000, "status": "fail"}])
+    events = batch_events(ledger, checks.limit(0)), batch_events(ledger.limit(0), checks)
+    assert rewritten_by_one_row(BatchHealth(spark, str(tmp_path)), *events) == {"id_range=0"}
+
+
 def states(spark, live_table, table, micro_batches, *columns):
     """What a live table shows after each micro-batch. Each is applied twice, as it would be after a restart."""
     for number, rows in enumerate(micro_batches):
@@ -163,7 +203,14 @@ def test_a_finite_schedule_takes_in_what_arrives_between_its_runs(spark, tmp_pat
     assert sorted(row.endpoint_name for row in board.collect()) == ["after 60 s", "at once"]
 
 
-def test_an_endless_schedule_runs_until_its_query_is_stopped(spark, tmp_path):
+def test_a_finite_schedule_outlasts_a_failed_run(spark, tmp_path):
+    add_file(tmp_path, RAIL_POLLS, [{"payload": train_xml({})}])
+    with interrupt(Store, "commit", times=1):
+        ledger = loading.rail_stream_ingest(spark, str(tmp_path), schedule=Schedule(interval_seconds=1, runs=3))
+    assert ledger.select("poll_id", "stored_rows").collect() == [(1, 1)]
+
+
+def test_an_endless_schedule_outlasts_a_failed_run_and_ends_when_its_query_is_stopped(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     add_file(tmp_path, RAIL_POLLS, [])
     endless = Schedule(interval_seconds=1, runs=None)
@@ -171,13 +218,15 @@ def test_an_endless_schedule_runs_until_its_query_is_stopped(spark, tmp_path):
     job.start()
     try:
         wait_until(lambda: spark.streams.active and spark.streams.active[0].lastProgress)
-        add_file(tmp_path, RAIL_POLLS, [{"payload": train_xml()}])
-        wait_until(lambda: not store.read(LEDGER).isEmpty())
+        with interrupt(Store, "commit", times=1):
+            add_file(tmp_path, RAIL_POLLS, [{"payload": train_xml()}])
+            wait_until(lambda: not store.read(LEDGER).isEmpty())
     finally:
         for query in spark.streams.active:
             query.processAllAvailable()
             query.stop()
         job.join()
+    assert store.read(LEDGER).count() == 1
 
 
 def wait_until(condition, seconds=60):
