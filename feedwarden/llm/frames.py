@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.arrays import bound
 from feedwarden.llm.arrays import run_bounds
+from feedwarden.operators.groups import join_groups
 
 # What findings are joined to documents by. `edition` keeps apart different texts that were given the same id.
 DOCUMENT = ["doc", "edition"]
 
-BROADCAST_BYTES = 32 << 20
-
 _AFTER_ALL_IDS = (1 << 63) - 1
-_ROW_BYTES, _ELEMENT_BYTES = 64, 40
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -36,14 +34,12 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def broadcast_if_small(stored: DataFrame, arrays: Sequence[str] = (), texts: Sequence[str] = ()) -> DataFrame:
-    """Measure a working table and mark it for broadcast if it is small. Otherwise joins with it shuffle both sides.
+def join_findings(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_groups` for a table that grows with the corpus, but stays far smaller than the rows.
 
-    Its columns are a few of fixed size, the named `arrays` of small elements and the named `texts`.
+    It is never broadcast, so the plan is the same at every size, and it is hashed, so the rows need not be sorted.
     """
-    sizes = [*(F.array_size(name).cast("bigint") * _ELEMENT_BYTES for name in arrays), *map(F.octet_length, texts)]
-    totals = stored.agg(*map(F.sum, [F.lit(_ROW_BYTES), *sizes])).first()
-    return F.broadcast(stored) if sum(total or 0 for total in totals) <= BROADCAST_BYTES else stored
+    return join_groups(rows, findings.hint("shuffle_hash"), keys, how)
 
 
 def divide(dividend: Column | str, divisor: int) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.arrays import struct_of
 from feedwarden.llm.arrays import bounds_of, enumerate_lists, lists, merge_intervals, run_bounds, structs
 from feedwarden.llm.fm_index import FMIndex
-from feedwarden.llm.frames import DOCUMENT, broadcast_if_small, divide, joined_spans, keyed, unpacked
+from feedwarden.llm.frames import DOCUMENT, divide, join_findings, joined_spans, keyed, unpacked
 from feedwarden.llm.words import Words, excerpts, map_texts
 from feedwarden.workspace import materialise, working_tables
 
@@ -52,7 +52,7 @@ def remove_repeated_passages(
     """
     rows = keyed(docs)
     spans = _repeated_spans(rows.select(*DOCUMENT, "row.text"), window, shard_words, frequent_anchor)
-    marked = rows.join(broadcast_if_small(spans, ["removed"]), DOCUMENT, "left")
+    marked = join_findings(rows, spans, DOCUMENT, "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
     marked = marked.withColumn("cut", map_texts(_cut, "n_words long, rest string", "row.text", "removed"))
     return unpacked(
@@ -72,7 +72,7 @@ def _repeated_spans(texts: DataFrame, window: int, shard_words: int, frequent_an
         routed = keep(_route(anchors.select(*DOCUMENT, F.inline("anchors")), window, frequent_anchor))
         words = routed.select(F.inline("spans")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 1
 
-        passages = texts.join(broadcast_if_small(routed, ["spans"]), DOCUMENT)
+        passages = join_findings(texts, routed, DOCUMENT)
         passages = passages.withColumn("text", excerpts("text", "spans"))
         passages = passages.select(*DOCUMENT, F.inline(F.arrays_zip("spans", "text")))
         name = F.unhex(F.md5("text")).alias("passage")

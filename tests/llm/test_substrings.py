@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedwarden.llm import frames, jobs
+from feedwarden.llm import jobs
 from feedwarden.llm.arrays import bounds_of
 from feedwarden.llm.fm_index import FMIndex
 from feedwarden.llm.substrings import remove_repeated_passages
@@ -55,8 +55,7 @@ def test_the_sample_matches_a_count_of_all_windows(spark, sample_dir):
 
 
 @pytest.mark.parametrize("window", [1, 6, 35])
-def test_small_shards_and_frequent_anchors_change_nothing(spark, monkeypatch, window):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+def test_small_shards_and_frequent_anchors_change_nothing(spark, window):
     base, passage = prose("base", 700), prose("passage", 40)
     texts = [edited(base, copy, 12) for copy in range(90)]
     texts += [f"{prose(copy, 30)}\n{passage}\t{prose(-copy, 30)}" for copy in range(1, 200)]

@@ -63,9 +63,3 @@ def test_groups_stay_whole_across_batches(spark):
     rows = spark.range(90_000).select(F.least(F.col("id") % 9, F.lit(6)).alias("key"))
     counted = frames.map_groups(rows, ["key"], sizes, "key long, size long")
     assert sorted(picked(counted, "key", "size")) == [*((key, 10_000) for key in range(6)), (6, 30_000)]
-
-
-def test_only_a_small_table_is_marked_for_broadcast(spark):
-    small, large = (spark.range(100).select(F.array_repeat("id", size).alias("ids")) for size in (10, 10_000))
-    assert frames.broadcast_if_small(small, ["ids"]) is not small
-    assert frames.broadcast_if_small(large, ["ids"]) is large
