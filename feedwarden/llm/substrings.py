@@ -29,6 +29,7 @@ from feedwarden.llm.words import Words, excerpts, map_texts
 from feedwarden.workspace import materialise, working_tables
 
 SPANS = "array<struct<start: int, stop: int>>"
+_ANCHORS = "array<struct<anchor: long, start: int, stop: int, places: int>>"
 
 # Anchors that occur at most so often follow the stretch of so many words in which they were seen first.
 RARE_ANCHOR, STRETCH_WORDS = 64, 2048
@@ -66,9 +67,8 @@ def remove_repeated_passages(
 
 def _repeated_spans(texts: DataFrame, window: int, shard_words: int, frequent_anchor: int) -> DataFrame:
     """The documents that have repeated windows, with the spans that those cover as `removed`."""
-    find_anchors = map_texts(partial(_anchors, window), "array<struct<anchor: long, start: int, stop: int>>", "text")
     with working_tables(texts.sparkSession, "substrings") as keep:
-        anchors = keep(texts.select(*DOCUMENT, find_anchors.alias("anchors")))
+        anchors = keep(texts.select(*DOCUMENT, map_texts(partial(_anchors, window), _ANCHORS, "text").alias("anchors")))
         routed = keep(_route(anchors.select(*DOCUMENT, F.inline("anchors")), window, frequent_anchor))
         words = routed.select(F.inline("spans")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 1
 
@@ -93,11 +93,12 @@ def _route(anchors: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
     count = F.count("*")
     first_seen = F.min(F.hash("doc", divide("start", STRETCH_WORDS)))
     route = F.when(count <= frequent_anchor, F.when(count <= RARE_ANCHOR, first_seen).otherwise(F.hash("anchor")))
-    routes = anchors.groupBy("anchor").agg(route.alias("route"), count.alias("places")).where("places > 1")
+    routes = anchors.groupBy("anchor").agg(route.alias("route"), F.sum("places").alias("total"))
 
     singly = F.isnull("route")
     starts = F.sequence("start", F.when(singly, F.col("stop") - window).otherwise(F.col("start")))
-    pieces = anchors.join(routes, "anchor").select(*DOCUMENT, F.explode(starts).alias("start"), "stop", "route")
+    pieces = anchors.join(routes.where("total > 1"), "anchor")
+    pieces = pieces.select(*DOCUMENT, F.explode(starts).alias("start"), "stop", "route")
     pieces = pieces.withColumn("stop", F.when(singly, F.col("start") + window).otherwise(F.col("stop")))
 
     def continues(earlier: Column, later: Column) -> Column:
@@ -109,7 +110,10 @@ def _route(anchors: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
 
 
 def _anchors(window: int, texts: pa.Array) -> pa.Array:
-    """For each text the runs of windows with the same leftmost least phrase: its hash, and the words that they span."""
+    """For each text the runs of windows with one `anchor`, the words that they span, and the anchor's `places` in them.
+
+    A run has several places only in text that keeps repeating itself, which would otherwise make a row per window.
+    """
     words, phrase = Words(texts), (window + 1) // 2
     phrases = words.gram_hashes(phrase)
     # With the position in the low bits, a sliding minimum also tells where it lies.
@@ -120,9 +124,12 @@ def _anchors(window: int, texts: pa.Array) -> pa.Array:
     windows = np.maximum(words.counts - window + 1, 0)
     owners, starts = enumerate_lists(windows)
     chosen = least[words.bounds[owners] + starts].astype(np.uint32)
-    runs, starts = run_bounds(chosen), starts.astype(np.int32)
-    anchors = phrases[chosen[runs[:-1]]].view(np.int64)
-    found = structs(anchor=anchors, start=starts[runs[:-1]], stop=starts[runs[1:] - 1] + window)
+    places, starts = run_bounds(chosen), starts.astype(np.int32)
+    anchors = phrases[chosen[places[:-1]]].view(np.int64)
+    alike = run_bounds(anchors, owners[places[:-1]], starts[places[:-1]] // PASSAGE_WINDOWS)
+    runs = places[alike]
+    span = {"start": starts[runs[:-1]], "stop": starts[runs[1:] - 1] + window}
+    found = structs(anchor=anchors[alike[:-1]], **span, places=np.diff(alike).astype(np.int32))
     return lists(np.searchsorted(runs, bounds_of(windows)), found)
 
 
