@@ -97,7 +97,7 @@ def _route(anchors: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
 
     singly = F.isnull("route")
     starts = F.sequence("start", F.when(singly, F.col("stop") - window).otherwise(F.col("start")))
-    pieces = anchors.join(routes.where("total > 1"), "anchor")
+    pieces = join_findings(anchors, routes.where("total > 1"), ["anchor"])
     pieces = pieces.select(*DOCUMENT, F.explode(starts).alias("start"), "stop", "route")
     pieces = pieces.withColumn("stop", F.when(singly, F.col("start") + window).otherwise(F.col("stop")))
 
