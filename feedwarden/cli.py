@@ -36,6 +36,7 @@ _OPTION_FORMS = {
     float: {"type": float},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME", "default": None, "help": "default: now"},
+    Sequence[str]: {"nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
 }
 

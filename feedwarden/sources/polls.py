@@ -19,8 +19,6 @@ POLL_KEY = ("batch_time", "poll_id")
 
 # Parsed payloads take many times their own size in memory, so only this many bytes are parsed at a time.
 CHUNK_BYTES = 1 << 20
-# An input of no more splits than this for each core counts as small.
-SMALL_INPUT_SPLITS_PER_CORE = 2
 
 
 class Codec(Protocol):
@@ -47,12 +45,8 @@ def distinct_polls(deliveries: DataFrame) -> DataFrame:
 def per_poll(deliveries: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What `condense` makes of each poll: at most one small row, which keeps the `POLL_KEY`.
 
-    Repeated deliveries are dropped afterwards, so payloads are decoded where they are read and are not shuffled. The
-    exception is a small input, which may lie in too few row groups to keep the cores busy.
+    Repeated deliveries are dropped afterwards, so payloads are decoded where they are read and are not shuffled.
     """
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if deliveries.rdd.getNumPartitions() <= SMALL_INPUT_SPLITS_PER_CORE * cores:
-        deliveries = deliveries.repartition(cores)
     return condense(with_batch_time(deliveries)).dropDuplicates(list(POLL_KEY))
 
 
