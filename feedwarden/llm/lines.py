@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.arrays import bound, struct_of
-from feedwarden.llm.frames import DOCUMENT, joined_spans, keyed, unpacked
+from feedwarden.llm.frames import DOCUMENT, join_findings, joined_spans, keyed, unpacked
 from feedwarden.llm.words import WHITE_SPACE
-from feedwarden.operators.groups import join_groups
 from feedwarden.workspace import materialise, working_tables
 
 
@@ -38,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, line_chars: int =
         windows = keep(_shared_windows(hashed, run_lines))
         runs = materialise(_later_runs(windows), "repeated-lines")
 
-    marked = rows.join(runs, DOCUMENT, "left")
+    marked = join_findings(rows, runs, DOCUMENT, "left")
     removed = F.coalesce("removed", F.array())
     rest = bound(lines, lambda split: F.array_join(_outside(split, F.col("removed")), "\n"))
     return unpacked(
@@ -91,7 +90,7 @@ def _shared_windows(hashed: DataFrame, size: int) -> DataFrame:
     positions = hashed.where(F.size("lines") >= size).select(*DOCUMENT, F.inline(fingerprints))
     shared = positions.groupBy("fingerprint").count().where("count > 1")
     firsts = F.sequence(F.lit(1), F.size("hashes") - size + 1)
-    extended = join_groups(positions, shared, ["fingerprint"], "left_semi").withColumn("first", F.explode(firsts))
+    extended = join_findings(positions, shared, ["fingerprint"], "left_semi").withColumn("first", F.explode(firsts))
     return extended.select(
         *DOCUMENT,
         F.xxhash64(F.slice("hashes", F.col("first"), size)).alias("content"),
@@ -104,7 +103,7 @@ def _later_runs(windows: DataFrame) -> DataFrame:
     """Per document the spans of lines that are covered by windows whose content came earlier, as `removed`."""
     place = F.struct(*DOCUMENT, "start")
     firsts = windows.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
-    later = join_groups(windows, firsts.where("places > 1"), ["content"]).where(place > F.col("earliest"))
+    later = join_findings(windows, firsts.where("places > 1"), ["content"]).where(place > F.col("earliest"))
     longest = later.groupBy(*DOCUMENT, "start").agg(F.max("stop").alias("stop"))
     return longest.groupBy(*DOCUMENT).agg(joined_spans(F.collect_list(F.struct("start", "stop"))).alias("removed"))
 
