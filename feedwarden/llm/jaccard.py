@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.llm import links
 from feedwarden.llm.arrays import bounds_of, from_binary, run_bounds, scramble, smallest_connected, structs, to_binary
-from feedwarden.llm.frames import DOCUMENT, keyed, map_groups
+from feedwarden.llm.frames import DOCUMENT, join_findings, keyed, map_groups
 from feedwarden.llm.words import Words, map_texts
 from feedwarden.operators.groups import with_group_values
 from feedwarden.workspace import materialise, working_tables
@@ -60,8 +60,8 @@ def drop_near_duplicates(
     fates = linked.groupBy(*DOCUMENT, "kept").count().where("NOT kept OR count > 1")
     fates = materialise(fates, "near-duplicates")
     rows = keyed(docs)
-    untouched = rows.join(fates, DOCUMENT, "left_anti")
-    repeated = rows.join(fates.where("kept"), DOCUMENT, "left_semi")
+    untouched = join_findings(rows, fates, DOCUMENT, "left_anti")
+    repeated = join_findings(rows, fates.where("kept"), DOCUMENT, "left_semi")
     return untouched.union(repeated.dropDuplicates(DOCUMENT)).select("row.*")
 
 
@@ -99,7 +99,8 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, recall: flo
         # Nearly all subtrees have a single leaf. Signatures are sent only to the others.
         shared = leaves.groupBy("group").count().where("count > 1")
         shared = keep(shared.select("group", F.ceil(F.col("count") / tile_nodes).alias("tiles")))
-        leaves = links.in_hashed_tile_pairs(leaves.join(shared, "group").join(nodes["node", "signature"], "node"))
+        leaves = join_findings(leaves, shared, ["group"]).join(nodes.select("node", "signature"), "node")
+        leaves = links.in_hashed_tile_pairs(leaves)
         edges = map_groups(leaves, links.TILE_PAIR, partial(_climb, agreement), "node long, leader long")
 
         families = links.components_of(edges)
@@ -122,7 +123,8 @@ def _with_texts(members: DataFrame, texts: DataFrame, tile_nodes: int) -> DataFr
     room = F.sum(F.greatest("shingles", F.lit(SHINGLES_PER_NODE)))
     tiles = F.ceil(room / (tile_nodes * SHINGLES_PER_NODE)).alias("tiles")
     members = with_group_values(members.withColumnRenamed("component", "group"), ["group"], tiles)
-    return texts.join(members, DOCUMENT).select("group", "tiles", "content", "node", "copies", "text").distinct()
+    fetched = join_findings(texts, members, DOCUMENT)
+    return fetched.select("group", "tiles", "content", "node", "copies", "text").distinct()
 
 
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

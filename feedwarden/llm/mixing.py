@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwarden.llm.frames import DOCUMENT, divide, keyed, unpacked, with_offset
+from feedwarden.llm.frames import DOCUMENT, divide, join_findings, keyed, unpacked, with_offset
 from feedwarden.llm.words import WORD_PATTERN, excerpts
 from feedwarden.operators.groups import join_groups
 from feedwarden.workspace import materialise
@@ -45,9 +45,9 @@ class Mix:
         `slot`, `position`, `epoch`, `first_word` and `n_words` are added, and replace columns of the same names.
         """
         piece = F.struct("start", "stop", "slot", "position", "epoch")
-        plan = materialise(self.pieces.groupBy(*DOCUMENT, "source").agg(F.collect_list(piece).alias("piece")), "mix")
+        plan = self.pieces.groupBy(*DOCUMENT, "source").agg(F.collect_list(piece).alias("piece"))
         rows = keyed(docs).withColumn("source", F.col("row.source"))
-        rows = join_groups(rows, plan, [*DOCUMENT, "source"])
+        rows = join_findings(rows, plan, [*DOCUMENT, "source"])
         rows = rows.withColumn("text", excerpts("row.text", "piece"))
         rows = rows.select("row", F.inline(F.arrays_zip("piece", "text")))
         places = {name: F.col("piece")[name] for name in ("slot", "position", "epoch")}
