@@ -1,8 +1,9 @@
 """A generative model of voters that either flag a document or stay silent.
 
-The true class is hidden. Given the class, each voter depends on one other, so that voters which repeat each other are
-not counted twice (Ratner et al., "Data programming", 2016; Friedman et al., "Bayesian network classifiers", 1997).
-Expectation maximisation estimates the voters' rates together with that tree of dependencies.
+A document is of a hidden kind: negative, or one of several positive kinds, because voters that know different languages
+flag quite different positives. Given the kind, each voter depends on one other, so that voters which repeat each other
+are not counted twice (Ratner et al., "Data programming", 2016; Meilă and Jordan, "Learning with mixtures of trees",
+2000). Expectation maximisation estimates the voters' rates together with that tree of dependencies.
 """
 
 from dataclasses import dataclass
@@ -19,9 +20,9 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`pairs[c, i, j, a, b]` is the chance that the class is `c`, voter `i` says `a` and voter `j` says `b`.
+    """`pairs[k, i, j, a, b]` is the chance that the kind is `k`, voter `i` says `a` and voter `j` says `b`.
 
-    Voter `j` depends on `parents[j]`. The first voter is the root of the tree.
+    Kind 0 is the negative one. Voter `j` depends on `parents[j]`, and the first voter is the root of that tree.
     """
 
     pairs: np.ndarray
@@ -31,49 +32,64 @@ class LabelModel:
     def accuracies(self) -> np.ndarray:
         """For each voter the chance that a document is positive if the voter flags it."""
         flags = _singles(self.pairs)[..., 1]
-        return flags[1] / flags.sum(axis=0)
+        return 1 - flags[0] / flags.sum(axis=0)
 
     @property
     def correlations(self) -> np.ndarray:
-        """The correlations between the voters that remain once the class is known."""
+        """The correlations between the voters that remain once the kind is known."""
         singles = _singles(self.pairs)
-        flags, classes = singles[..., 1], singles[:, 0].sum(axis=1)
-        covariances = (self.pairs[..., 1, 1] - np.einsum("ci,cj,c->cij", flags, flags, 1 / classes)).sum(axis=0)
-        spreads = np.sqrt((flags * singles[..., 0] / classes[:, None]).sum(axis=0))
+        flags, kinds = singles[..., 1], singles[:, 0].sum(axis=1)
+        covariances = (self.pairs[..., 1, 1] - np.einsum("ki,kj,k->kij", flags, flags, 1 / kinds)).sum(axis=0)
+        spreads = np.sqrt((flags * singles[..., 0] / kinds[:, None]).sum(axis=0))
         return covariances / np.outer(spreads, spreads)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of zeros and ones the chance that it is positive."""
+        return 1 - _shares(self.log_chances(votes))[0]
+
+    def log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """The logarithm of the joint chance of each kind and each row of votes."""
         children = np.arange(1, len(self.parents))
         joint = self.pairs[:, self.parents[children], children]
         given_parent = np.log(joint / joint.sum(axis=3, keepdims=True))
-        evidence = given_parent[1] - given_parent[0]
-        root = np.log(_singles(self.pairs)[:, 0])
-        log_odds = evidence[children - 1, votes[:, self.parents[children]], votes[:, children]].sum(axis=1)
-        return logistic(log_odds + (root[1] - root[0])[votes[:, 0]])
-
+        root = np.log(_singles(self.pairs)[:, 0, votes[:, 0]])
+        return root + given_parent[:, children - 1, votes[:, self.parents[children]], votes[:, children]].sum(axis=2)
 
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
 
-
-def fit_label_model(votes: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit to weighted rows of votes. `labels` are 0 or 1 where the class is known, and NaN elsewhere."""
+def fit_label_model(votes: np.ndarray, weights: np.ndarray, labels: np.ndarray, positive_kinds: int = 1) -> LabelModel:
+    """Fit to weighted rows of votes. `labels` are 0 or 1 where they are known, and NaN elsewhere."""
     prior = positive = 1 - (1 - _UNFLAGGED_SHARE) * _FALSE_FLAGS ** votes.sum(axis=1)
     prior_share = _PRIOR_WEIGHT / (_PRIOR_WEIGHT + weights.sum())
+    kind_if_positive = _first_kinds(votes, weights * prior, positive_kinds)
     for _ in range(MAX_ITERATIONS):
         believed = prior_share * prior + (1 - prior_share) * np.where(np.isnan(labels), positive, labels)
-        pairs = np.stack([_pair_counts(votes, weights * share) for share in (1 - believed, believed)])
+        kinds = (1 - believed, *believed * kind_if_positive)
+        pairs = np.stack([_pair_counts(votes, weights * share) for share in kinds])
         pairs /= pairs[:, 0, 0].sum()
         model = LabelModel(pairs, _strongest_tree(_dependence(pairs)))
-        before, positive = positive, model.posterior(votes)
+        chances = model.log_chances(votes)
+        before, positive, kind_if_positive = positive, 1 - _shares(chances)[0], _shares(chances[1:])
         if np.allclose(before, positive, rtol=0, atol=TOLERANCE):
             break
     return model
 
 
+def _first_kinds(votes: np.ndarray, weights: np.ndarray, kinds: int) -> np.ndarray:
+    """Start each positive kind from the voter that flags most of what the voters of the earlier kinds do not."""
+    seeds = []
+    for _ in range(kinds):
+        seeds.append(votes[:, (weights @ votes).argmax()])
+        weights = weights * (1 - seeds[-1])
+    return _shares(np.log(np.array(seeds) + _UNFLAGGED_SHARE))
+
+
+def _shares(logarithms: np.ndarray) -> np.ndarray:
+    scaled = np.exp(logarithms - logarithms.max(axis=0))
+    return scaled / scaled.sum(axis=0)
+
+
 def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The table of each two voters in one class, plus a small part of a document for which all are independent."""
+    """The table of each two voters in one kind, plus a small part of a document for which all are independent."""
     voters = votes.shape[1]
     said = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * voters)
     rates = (weights @ said + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
@@ -86,7 +102,7 @@ def _singles(pairs: np.ndarray) -> np.ndarray:
 
 
 def _dependence(pairs: np.ndarray) -> np.ndarray:
-    """The mutual information of each two voters given the class."""
+    """The mutual information of each two voters given the kind."""
     independent = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True)
     return (pairs * np.log(pairs * pairs.sum(axis=(3, 4), keepdims=True) / independent)).sum(axis=(0, 3, 4))
 

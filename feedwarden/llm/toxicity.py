@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.arrays import enumerate_lists, lists, run_bounds, scramble, structs
-from feedwarden.llm.label_model import LabelModel, fit_label_model, logistic
+from feedwarden.llm.label_model import LabelModel, fit_label_model
 from feedwarden.llm.words import Words, folded_words, map_texts
 from feedwarden.workspace import working_tables
 
@@ -43,6 +43,9 @@ PATTERNS = {
 MINED_LEXICONS = 12
 MINED_TERMS, FEATURES = 512, 8192
 
+# How many kinds of toxic document, such as those of different languages, the label model can tell apart.
+KINDS_OF_ABUSE = 6
+
 # A word's terms are the word itself and its beginnings of so many bytes.
 STEM_BYTES = range(4, 9)
 
@@ -83,7 +86,7 @@ class ToxicityModel:
         return map_texts(self._score, "double", text)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(logistic(self.bias + _count_terms(self.terms, texts).per_row(self.weights)))
+        return pa.array(_logistic(self.bias + _count_terms(self.terms, texts).per_row(self.weights)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 10_000) -> ToxicityModel:
@@ -194,7 +197,7 @@ def _training_data(sample: DataFrame) -> tuple[np.ndarray, TermCounts, np.ndarra
 
 
 def _mine_lexicons(terms: np.ndarray, counts: TermCounts, toxic: np.ndarray) -> list[np.ndarray]:
-    """Pick terms one by one for the toxic documents that earlier ones left unexplained. The first list is the surest."""
+    """Pick terms one by one for the toxic documents that earlier ones left unexplained. The surest list is first."""
     unexplained, costs, picked = toxic.copy(), 2.0 * counts.per_column(1 - toxic), []
     while len(picked) < MINED_TERMS and (gains := counts.per_column(unexplained) - costs).max(initial=0) > 2:
         picked.append(best := gains.argmax())
@@ -224,7 +227,7 @@ def _model_voters(docs: DataFrame, labelled: DataFrame, flags: Column, voters: i
     # A large corpus would drown the labels, so it weighs no more than they do, or than a thousand documents.
     unknown = np.isnan(labels)
     weights[unknown] /= max(1, weights[unknown].sum() / max(weights[~unknown].sum(), 1000))
-    return fit_label_model(_unpack(seen["flags"].to_numpy(), voters), weights, labels)
+    return fit_label_model(_unpack(seen["flags"].to_numpy(), voters), weights, labels, KINDS_OF_ABUSE)
 
 
 def _fit_classifier(counts: TermCounts, targets: np.ndarray) -> tuple[np.ndarray, float]:
@@ -243,8 +246,12 @@ def _fit_classifier(counts: TermCounts, targets: np.ndarray) -> tuple[np.ndarray
     steps = 4 / (np.append(counts.per_column(row_sums), row_sums.sum()) + 1)
     current = ahead = np.zeros(terms + 1)
     for step in range(_STEPS):
-        errors = logistic(counts.per_row(ahead) + ahead[-1]) - targets
+        errors = _logistic(counts.per_row(ahead) + ahead[-1]) - targets
         moved = ahead - steps * np.append(counts.per_column(errors) + _RIDGE * ahead[:-1], errors.sum())
         moved[:-1] = np.maximum(moved[:-1], 0)
         current, ahead = moved, moved + step / (step + 3) * (moved - current)
     return current[:-1] * evidence, float(current[-1])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

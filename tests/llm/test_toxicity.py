@@ -33,6 +33,13 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 0, 0, 1, 1], [1, 0, 1, 0, 0, 0, 0]])).round().tolist() == [0, 1]
 
 
+def test_the_voters_of_a_rare_language_are_trusted_although_the_others_never_agree_with_them():
+    common, rare, silent = [1, 1, 1, 1, 0, 0, 0, 0], [[0] * 4 + row for row in np.eye(4, dtype=int).tolist()], [0] * 8
+    votes, weights = np.array([common, *rare, silent] * 2), np.array([600.0, 30, 30, 30, 30, 9000] * 2)
+    model = fit_label_model(votes, weights, np.array([1] * 5 + [0] + [np.nan] * 6), positive_kinds=6)
+    assert model.posterior(np.array(rare)).min() > 0.95
+
+
 def test_held_out_documents_are_told_apart(spark, large_dir):
     found = jobs.toxicity_scores(spark, large_dir).toPandas()
     assert found.score.between(0, 1).all() and (found.predicted == (found.score >= 0.7)).all()
@@ -46,7 +53,8 @@ def test_held_out_labels_and_the_order_of_rows_have_no_effect(spark, small_dir,
     before = jobs.toxicity_scores(spark, small_dir).collect()
     held_out = F.col("doc_id").isin([row.doc_id for row in before if row.held_out])
     flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    jobs.read_corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    marks = jobs.read_corpus_table(spark, small_dir, "labels")
+    marks.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     jobs.read_corpus_table(spark, small_dir, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(jobs.toxicity_scores(spark, str(tmp_path)).collect(), before)
 
