@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.llm.gzip_members import Location, MemberReader, MemberWriter
+from feedwarden.sinks import files
 
 NO_URL = "about:blank"
 
@@ -40,14 +41,15 @@ def url_key(url: str | None) -> str:
 
 def write_index(lines: DataFrame, root: str, block_lines: int) -> None:
     """Index a column of ASCII lines. The index counts from the moment that the list of its parts is committed."""
+    folder = files.uri(lines.sparkSession, root)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining, directory = chain.from_iterable(batch[0].to_pylist() for batch in batches), []
-        with MemberWriter(root, "index/blocks-{}.cdx.gz") as blocks:
+        with MemberWriter(folder, "index/blocks-{}.cdx.gz") as blocks:
             while block := list(islice(remaining, block_lines)):
                 directory.append(f"{block[0]} {blocks.append(_to_text(block))}")
         if directory:
-            with MemberWriter(root, "index/directory-{}.idx.gz") as part:
+            with MemberWriter(folder, "index/directory-{}.idx.gz") as part:
                 location = part.append(_to_text(directory))
             yield pa.record_batch({"entry": [f"{directory[0]} {location}"]})
 

@@ -132,7 +132,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
     shares = sources.where("blocks > 0").withColumn("cell", cells)
     dealt = slots.withColumn("cell", divide("point", part)).join(shares, "cell")
     dealt = dealt.where(F.col("point").between(first, last)).select("slot", "source_no")
-    return with_offset(dealt, "source_no", divide("slot", part), ["slot"], F.lit(1)).withColumnRenamed("offset", "block")
+    ranked = with_offset(dealt, "source_no", divide("slot", part), ["slot"], F.lit(1))
+    return ranked.withColumnRenamed("offset", "block")
 
 
 def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:

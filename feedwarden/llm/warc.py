@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedwarden.llm.capture_index import CaptureIndex, read_parts, safe_url, url_key, write_index
 from feedwarden.llm.gzip_members import Location, MemberReader, MemberWriter
@@ -24,8 +25,6 @@ from feedwarden.workspace import working_tables
 # The standard's name for a revisit whose payload is that of another record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-CAPTURE_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload binary"
-
 _CAPTURE_TYPES = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -80,10 +79,11 @@ def write_archive(
     if files.exists(spark, f"{root}/index"):
         raise FileExistsError(f"{root} already holds an archive.")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
+    rows, location = rows.withColumn("digest", F.sha1("payload")), files.uri(spark, root)
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with MemberWriter(root, "warc/pages-{}.warc.gz", file_bytes) as writer:
+        with MemberWriter(location, "warc/pages-{}.warc.gz", file_bytes) as writer:
             for batch in batches:
                 yield pa.record_batch({"line": [_write_record(writer, date, **page) for page in batch.to_pylist()]})
 
@@ -113,15 +113,16 @@ def read_captures(prefixes: DataFrame, root: str) -> DataFrame:
     turn, from the page that it `refers_to`. A payload that does not match its digest is an error.
     """
     parts = read_parts(prefixes.sparkSession, root)
+    location = files.uri(prefixes.sparkSession, root)
 
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with MemberReader(root) as reader:
+        with MemberReader(location) as reader:
             index = CaptureIndex(parts, reader)
             lines = (line for batch in batches for key in batch[0].to_pylist() for line in index.starting_with(key))
             yield from _in_batches(_read_capture(index, reader, line) for line in lines)
 
     in_order = prefixes.toDF("prefix").repartitionByRange("prefix").distinct().sortWithinPartitions("prefix")
-    return in_order.mapInArrow(read_records, CAPTURE_SCHEMA)
+    return in_order.mapInArrow(read_records, from_arrow_schema(pa.schema(_CAPTURE_TYPES)))
 
 
 def _page_key(url: str | None, page_id: int | None) -> str:

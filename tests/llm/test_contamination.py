@@ -37,7 +37,8 @@ def assert_plain_overlap(spark, rows, items, window=13, **sizes):
 
 
 def test_the_sample_matches_a_lookup_of_all_windows(spark, sample_dir):
-    rows, items = sample_rows(sample_dir, "documents", "doc_id", "text"), sample_rows(sample_dir, "benchmark", "item_id", "text")
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    items = sample_rows(sample_dir, "benchmark", "item_id", "text")
     expected = [
         (own, size, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
         for own, size, hit, ids, contaminated in plain_overlap(rows, items)
@@ -55,7 +56,8 @@ def test_overlapping_and_short_items_in_one_automaton_or_several(spark, automato
 
 def test_hits_map_back_to_the_original_text(spark):
     text = "😀 Intro: WHAT is—été, (two+two)? Four. Outro"
-    found = find_contamination(documents(spark, [(1, "ü"), (2, text)]), benchmark(spark, [(9, "what is—été two two four")]))
+    items = benchmark(spark, [(9, "what is—été two two four")])
+    found = find_contamination(documents(spark, [(1, "ü"), (2, text)]), items)
     (hit,) = found.coalesce(1).where("n_hit > 0").first().hits
     assert (hit.start, hit.stop, text[hit.first_char : hit.end_char]) == (2, 7, "WHAT is—été, (two+two)? Four")
 
@@ -71,7 +73,8 @@ def test_a_twentieth_of_the_words_contaminates(spark):
 def test_odd_rows(spark):
     item = prose("item", 20)
     items = [(1, None), (2, ""), (3, "?!"), (None, "unnamed"), (10, item), (10, item), (9, item), (4, "É")]
-    rows = [(1, None), (2, ""), (None, item), (3, "Unnamed"), (3, "Unnamed"), (4, "é"), (5, f"{prose(5, 200_000)} {item}")]
+    rows = [(1, None), (2, ""), (None, item), (3, "Unnamed"), (3, "Unnamed"), (4, "é")]
+    rows.append((5, f"{prose(5, 200_000)} {item}"))
     assert_plain_overlap(spark, rows, items)
 
 

@@ -16,7 +16,7 @@ def vectors(spark, rows):
 
 def plain_classes(rows, threshold=0.98):
     def usable(own, label, vector):
-        return None not in (own, label, vector) and any(vector) and all(x is not None and math.isfinite(x) for x in vector)
+        return vector and None not in (own, label, *vector) and any(vector) and all(map(math.isfinite, vector))
 
     units = {at: np.array(row[2]) / math.hypot(*row[2]) for at, row in enumerate(rows) if usable(*row)}
     pairs = [

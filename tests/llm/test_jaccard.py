@@ -75,7 +75,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, ODD_ROWS)
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(picked(kept, "doc_id", "row"), [(own, "mine") for own in (1, 2, 3, 4, None, None, 5, 7, 8, 10, 11, 11)])
+    staying = (1, 2, 3, 4, None, None, 5, 7, 8, 10, 11, 11)
+    assert_same_rows(picked(kept, "doc_id", "row"), [(own, "mine") for own in staying])
 
 
 def test_no_rows(spark):

@@ -44,12 +44,14 @@ def test_held_out_labels_and_the_order_of_rows_have_no_effect(spark, small_dir,
     before = jobs.document_languages(spark, small_dir)
     held_out = F.col("doc_id").isin([row.doc_id for row in before.where("held_out").collect()])
     docs = jobs.read_corpus_table(spark, small_dir, "documents").repartition(5)
-    docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    relabelled = docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(jobs.document_languages(spark, str(tmp_path)).collect(), before.collect())
 
 
 def test_odd_rows(spark):
-    rows = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, RUSSIAN, "ru"), (2, None, "fr"), (3, "12 !", "de"), (4, "abc", None)]
+    rows = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, RUSSIAN, "ru")]
+    rows += [(2, None, "fr"), (3, "12 !", "de"), (4, "abc", None)]
     model = fit_languages(labelled(spark, rows))
     assert model.languages == ["en", "ru"]
     found = predictions(spark, model, None, "", "42 — 😀", "ДЕТИ", f"{RUSSIAN} " * 1000 + f"{ENGLISH} " * 30_000)

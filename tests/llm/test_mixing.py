@@ -38,7 +38,8 @@ def assert_targets_are_met(usage, rows):
     assert_same_rows([row[:4] for row in usage], expected)
     for row in usage:
         taken[row.source] += row.taken
-        assert row.taken <= 3 * row.size and abs(row.taken - row.size * row.target / max(row.source_size, 1)) <= row.size
+        assert row.taken <= 3 * row.size
+        assert abs(row.taken - row.size * row.target / max(row.source_size, 1)) <= row.size
     assert dict(taken) == pytest.approx(targets, abs=0.5)
 
 
@@ -81,7 +82,8 @@ def test_odd_rows(spark):
     docs = sourced(spark, rows + rows[-1:])
     mix = plan_mix(docs, cyclic_weights(docs, [5, 2, 1]))
     assert_targets_are_met(mix.usage(), rows)
-    assert sum(len(words_of(row.text)) for row in mix.texts(docs).collect()) == sum(row.taken for row in mix.usage().collect())
+    mixed_words = sum(len(words_of(row.text)) for row in mix.texts(docs).collect())
+    assert mixed_words == sum(row.taken for row in mix.usage().collect())
 
 
 def test_no_rows(spark):

@@ -10,7 +10,7 @@ COLUMNS = {"lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 
 
 def run_on(spark, folder, rows, toxic=(), items=()):
-    sized = [(own, text, None, (None, "web", "web")[at % 3], text and len(text) or 0) for at, (own, text) in enumerate(rows)]
+    sized = [(own, text, None, "web" if at % 3 else None, len(text or "")) for at, (own, text) in enumerate(rows)]
     docs = documents(spark, sized, **COLUMNS)
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(list(toxic), "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")

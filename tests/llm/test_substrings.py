@@ -27,7 +27,7 @@ def plain_removal(rows, window):
 
 def assert_plain_removal(spark, rows, window, **sizes):
     cleaned = remove_repeated_passages(documents(spark, rows), window, **sizes)
-    found = [(*row[:3], " ".join(words_of(row[3]))) for row in picked(cleaned, "doc_id", "n_words", "n_removed", "text")]
+    found = [(row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in cleaned.collect()]
     assert_same_rows(found, plain_removal(rows, window))
 
 

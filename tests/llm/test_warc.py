@@ -33,7 +33,8 @@ def assert_round_trip(spark, rows, root):
 def crawl(spark, tmp_path_factory):
     """A third of the pages share one URL, and a third one payload."""
     urls = [f"http://{('www', 'blog')[own % 2]}.site{own % 7}.example/{own}" for own in range(600)]
-    rows = [(own, urls[own] if own % 3 else "http://hot.example/", prose(own * (own % 3 != 1), 200)) for own in range(600)]
+    urls[::3] = ["http://hot.example/"] * 200
+    rows = [(own, url, prose(0 if own % 3 == 1 else own, 200)) for own, url in enumerate(urls)]
     root = tmp_path_factory.mktemp("crawl")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
@@ -70,17 +71,18 @@ def test_the_files_are_plain_gzip_of_well_framed_records(crawl):
 
 def test_a_url_a_host_or_its_subdomains_are_found_by_prefix(spark, crawl):
     rows, root = crawl
-    for prefix, part in [("example,hot)/ ", "hot."), ("example,site3)", "www.site3"), ("example,site3,", "blog.site3"), ("a", "?")]:
+    url_parts = {"example,hot)/ ": "hot.", "example,site3)": "www.site3", "example,site3,": "blog.site3", "a": "?"}
+    for prefix, part in url_parts.items():
         found = read_captures(spark.createDataFrame([(prefix,)]), str(root))
         assert sorted(row.page_id for row in found.collect()) == [own for own, url, _ in rows if part in url]
 
 
 def test_a_search_reads_one_part_of_the_directory_and_one_block_or_their_neighbours(spark, crawl, monkeypatch):
     rows, root = crawl
-    parts, read = read_parts(spark, str(root)), MemberReader.read
+    parts, read, reads = read_parts(spark, str(root)), MemberReader.read, []
+    monkeypatch.setattr(MemberReader, "read", lambda self, place: reads.append(place) or read(self, place))
     for own, url, _ in rows[::17]:
-        reads = []
-        monkeypatch.setattr(MemberReader, "read", lambda self, place, reads=reads: reads.append(place) or read(self, place))
+        reads.clear()
         with MemberReader(str(root)) as reader:
             assert len(list(CaptureIndex(parts, reader).starting_with(f"{url_key(url)} {own} "))) == 1
         assert 2 <= len(reads) <= 4

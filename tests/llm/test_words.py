@@ -35,7 +35,8 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_folding_drops_punctuation_of_any_script():
-    assert folded_words(pa.array(["«Été»—ПРИВЕТ, x1!"])).as_arrow().cast("string").to_pylist() == ["été", "привет", "x1"]
+    words = folded_words(pa.array(["«Été»—ПРИВЕТ, x1!"]))
+    assert words.as_arrow().cast("string").to_pylist() == ["été", "привет", "x1"]
 
 
 @quickly
