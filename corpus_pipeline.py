@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the `documents` of a data folder. Each leaves a new table of its name in the output folder."""
+    """Apply the stages to the `documents` of a data folder. Each leaves a table of its name in the output folder."""
     docs, folder = jobs.read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
