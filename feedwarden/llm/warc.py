@@ -8,9 +8,10 @@ A payload that several pages share is stored once. The other pages get revisit r
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ _CAPTURE_TYPES = {
     "refers_to": pa.int64(),
     "payload": pa.binary(),
 }
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES, _CACHED_RECORDS = 8 << 20, 16
 _NO_ID = "-"
 
 
@@ -119,7 +120,9 @@ def read_captures(prefixes: DataFrame, root: str) -> DataFrame:
         with MemberReader(location) as reader:
             index = CaptureIndex(parts, reader)
             lines = (line for batch in batches for key in batch[0].to_pylist() for line in index.starting_with(key))
-            yield from _in_batches(_read_capture(index, reader, line) for line in lines)
+            # A payload that very many pages share is then not fetched again for each of them.
+            read = lru_cache(_CACHED_RECORDS)(lambda line: Record.parse(reader.read(Location.ending(line))))
+            yield from _in_batches(_read_capture(index, read, line) for line in lines)
 
     in_order = prefixes.toDF("prefix").repartitionByRange("prefix").distinct().sortWithinPartitions("prefix")
     return in_order.mapInArrow(read_records, from_arrow_schema(pa.schema(_CAPTURE_TYPES)))
@@ -166,13 +169,13 @@ def _write_record(
     return f"{_page_key(url, page_id)}{digest} {fields['WARC-Type']} {location}"
 
 
-def _read_capture(index: CaptureIndex, reader: MemberReader, line: str) -> dict:
-    record = stored = Record.parse(reader.read(Location.ending(line)))
+def _read_capture(index: CaptureIndex, read: Callable[[str], Record], line: str) -> dict:
+    record = stored = read(line)
     digest, refers_to = record.fields["WARC-Payload-Digest"], None
     if record.fields["WARC-Type"] == "revisit":
         refers_to = _page_id(record.fields["WARC-Refers-To"])
         key = _page_key(record.fields["WARC-Refers-To-Target-URI"], refers_to)
-        stored = Record.parse(reader.read(Location.ending(next(index.starting_with(f"{key}{digest} response")))))
+        stored = read(next(index.starting_with(f"{key}{digest} response")))
     if _labelled(hashlib.sha1(stored.payload).digest()) != digest:
         raise ValueError(f"The payload does not match its digest: {line}")
     return {
