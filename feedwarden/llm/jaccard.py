@@ -1,37 +1,36 @@
-"""Near-duplicate texts: a self-join on the Jaccard similarity of word shingles, with a MinHash LSH forest.
-
-1. Every text gets a signature of 256 one-byte MinHash digits. Texts with the same shingles become one node.
-2. Each of 32 trees is a trie of eight of those digits (Bawa, Condie and Ganesan, "LSH Forest", 2005). The prefix that
-   two nodes must share is shortened, tree by tree, until a pair at the threshold is found with the target recall.
-3. The subtrees under those prefixes are sorted and climbed from their leaves. Nodes whose signatures agree well enough
-   join a family, and branches that are one family already are not searched again, so a large group of near copies costs
-   about one comparison per node here.
-4. Only now are texts fetched, once each, and the similarities within each family worked out exactly.
+"""Near-duplicate texts: a self-join on the Jaccard similarity of word shingles.
+
+One scan gives every text a MinHash signature, and texts with the same shingles become one node. An LSH forest sorts the
+nodes into families of likely near copies. Only then are texts fetched, once each, and the similarities within each
+family worked out exactly.
+
+Jaccard distance obeys the triangle inequality. So in a family too large for one tile, all texts within half the allowed
+distance of its centre are linked with each other, and their links are counted without comparing them.
 """
 
-import math
+from collections.abc import Callable
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm import links
-from feedwarden.llm.arrays import bounds_of, from_binary, run_bounds, scramble, smallest_connected, structs, to_binary
-from feedwarden.llm.frames import DOCUMENT, join_findings, keyed, map_groups
+from feedwarden.llm.arrays import bounds_of, run_bounds, scramble, structs, to_binary
+from feedwarden.llm.frames import DOCUMENT, join_findings, keyed
+from feedwarden.llm.lsh_forest import DIGITS, find_families, signatures_of
 from feedwarden.llm.words import Words, map_texts
 from feedwarden.operators.groups import with_group_values
 from feedwarden.workspace import materialise, working_tables
 
-TREES, DEPTH = 32, 8
-DIGITS = TREES * DEPTH
-
 # A tile has room for so many shingles for each of its nodes. Longer texts take the room of several nodes.
 SHINGLES_PER_NODE = 1024
 
-_FACTORS = (scramble(np.arange(1, DIGITS + 1, dtype=np.uint64)) | 1).astype(np.uint32)
+# The centre of a family has the shingles that most of so many members, picked by hash, have.
+CENTRE_TEXTS = 5
+
 _INCIDENCE_CELLS = 1 << 22
 
 
@@ -65,25 +64,7 @@ def drop_near_duplicates(
     return untouched.union(repeated.dropDuplicates(DOCUMENT)).select("row.*")
 
 
-def prefix_lengths(threshold: float, miss_chance: float) -> list[int]:
-    """Shorten the prefix of one tree after another until a pair at the threshold is missed by all seldom enough."""
-    lengths = [DEPTH] * TREES
-    while math.prod(1 - threshold**length for length in lengths) > miss_chance:
-        if max(lengths) == 1:
-            raise ValueError(f"{TREES} trees cannot reach this recall at a similarity of {threshold}.")
-        lengths[lengths.index(max(lengths))] -= 1
-    return lengths
-
-
-def least_agreement(threshold: float, miss_chance: float) -> int:
-    """The number of equal digits that a pair at the threshold falls short of seldom enough."""
-    chances = (math.comb(DIGITS, k) * threshold**k * (1 - threshold) ** (DIGITS - k) for k in range(DIGITS + 1))
-    return sum(total <= miss_chance for total in accumulate(chances))
-
-
 def _classify(docs: DataFrame, shingle_words: int, threshold: float, recall: float, tile_nodes: int) -> DataFrame:
-    # The tries and the test of signatures may each lose half of what the recall allows.
-    lengths, agreement = (rule(threshold, (1 - recall) / 2) for rule in (prefix_lengths, least_agreement))
     texts = keyed(docs.select("doc_id", "text")).select(*DOCUMENT, "row.*")
     sketch = map_texts(partial(_sketch, shingle_words), "content binary, shingles long, signature binary", "text")
 
@@ -95,36 +76,36 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, recall: flo
         nodes = sketches.where(comparable).groupBy("content").agg(first, F.count("*").alias("copies"))
         nodes = keep(nodes.select("content", "copies", "first.*", F.col("first.doc").alias("node")))
 
-        leaves = _leaves(nodes, lengths)
-        # Nearly all subtrees have a single leaf. Signatures are sent only to the others.
-        shared = leaves.groupBy("group").count().where("count > 1")
-        shared = keep(shared.select("group", F.ceil(F.col("count") / tile_nodes).alias("tiles")))
-        leaves = join_findings(leaves, shared, ["group"]).join(nodes.select("node", "signature"), "node")
-        leaves = links.in_hashed_tile_pairs(leaves)
-        edges = map_groups(leaves, links.TILE_PAIR, partial(_climb, agreement), "node long, leader long")
-
-        families = links.components_of(edges)
-        members = _with_texts(nodes.drop("signature").join(families, "node"), texts, tile_nodes)
-        exactly = partial(_exact_comparison, shingle_words, threshold)
-        found = keep(links.find_links(links.in_hashed_tile_pairs(members), exactly))
+        members = nodes.drop("signature").join(find_families(nodes, threshold, recall, tile_nodes, keep), "node")
+        found = _verify(members, texts, shingle_words, threshold, tile_nodes, keep)
         classified = links.with_classes(sketches, links.classes_of(nodes, found), "doc_id")
         return materialise(classified.drop("sketch", "content"), "text-classes")
 
 
-def _leaves(nodes: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each `node` once per `tree`, with the subtree under its prefix as `group`."""
-    prefixes = [F.substring("signature", tree * DEPTH + 1, length) for tree, length in enumerate(lengths)]
-    subtrees = F.array(*(F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)))
-    return nodes.select("node", F.posexplode(subtrees).alias("tree", "group"))
+def _verify(
+    members: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    tile_nodes: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The exact links within each `group` of members, as `links.find_links` reports them."""
+    members = members.withColumn("tiles", F.greatest(F.col("shingles") / SHINGLES_PER_NODE, F.lit(1)) / tile_nodes)
+    members = with_group_values(members, ["group"], (F.sum("tiles") <= 1).alias("fits"))
+    members = join_findings(texts, members, DOCUMENT)
+    members = keep(members.select("group", "fits", "tiles", "content", "node", "copies", "text").distinct())
 
+    crowded = members.where("NOT fits")
+    similarity = map_texts(partial(_similarity_to_centre, shingle_words), "double", "text", "centre")
+    crowded = with_group_values(crowded, ["group"], _centre(shingle_words).alias("centre"))
+    crowded = keep(crowded.withColumn("settled", similarity > (1 + threshold) / 2).drop("centre"))
 
-def _with_texts(members: DataFrame, texts: DataFrame, tile_nodes: int) -> DataFrame:
-    """The members of families with their `text`, their family as `group` and the `tiles` that it needs."""
-    room = F.sum(F.greatest("shingles", F.lit(SHINGLES_PER_NODE)))
-    tiles = F.ceil(room / (tile_nodes * SHINGLES_PER_NODE)).alias("tiles")
-    members = with_group_values(members.withColumnRenamed("component", "group"), ["group"], tiles)
-    fetched = join_findings(texts, members, DOCUMENT)
-    return fetched.select("group", "tiles", "content", "node", "copies", "text").distinct()
+    paired = links.in_open_tile_pairs(members.where("fits"), crowded, F.col("tiles"))
+    compared = links.find_links(paired, partial(_exact_comparison, shingle_words, threshold))
+    core = (F.min("node").alias("leader"), F.sum("copies").alias("rows"))
+    counted = with_group_values(crowded.where("settled"), ["group"], *core)
+    return keep(compared.union(counted.selectExpr("content", "node", "leader", "rows - copies")))
 
 
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,60 +119,35 @@ def _shingle_sets(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def _sketch(shingle_words: int, texts: pa.Array) -> pa.Array:
+    """The `signature` of each text, its number of `shingles`, and a 128-bit hash of their set as `content`."""
     shingles, bounds = _shingle_sets(shingle_words, texts)
     filled = np.flatnonzero(np.diff(bounds))
     starts = bounds[filled]
-    sums, minima = np.zeros((len(texts), 2), np.uint64), np.zeros((len(texts), DIGITS), np.uint64)
+    sums, signatures = np.zeros((len(texts), 2), np.uint64), np.zeros((len(texts), DIGITS), np.uint8)
     sums[filled] = np.column_stack([np.add.reduceat(hashes, starts) for hashes in (shingles, scramble(shingles))])
-    short = shingles.astype(np.uint32) | 1
-    minima[filled] = np.column_stack([np.minimum.reduceat(short * factor, starts) for factor in _FACTORS])
-    signatures = scramble(minima).astype(np.uint8)
+    signatures[filled] = signatures_of(shingles, starts)
     return structs(content=to_binary(sums), shingles=np.diff(bounds), signature=to_binary(signatures))
 
 
-def _climb(agreement: int, leaves: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    """Sort each subtree, which makes every branch a run of neighbours, and join families from the deepest level up."""
-    size, signatures = len(leaves), from_binary(leaves["signature"])
-    labels = signatures.reshape(size, TREES, DEPTH)[np.arange(size), leaves["tree"].to_numpy()]
-    order = np.lexsort([labels.view(">u8")[:, 0], np.repeat(bounds[:-1], np.diff(bounds))])
-    nodes, signatures, labels = leaves["node"].to_numpy()[order], signatures[order], labels[order]
-
-    matched = np.cumprod(labels[1:] == labels[:-1], axis=1).sum(axis=1)
-    matched[bounds[1:-1] - 1] = -1
-    like_next = _equal_digits(signatures[1:], signatures[:-1]) >= agreement
-    families = np.arange(size)
-    for length in np.unique(matched[matched >= 0])[::-1]:
-        forks = np.flatnonzero(matched == length)
-        joined = forks[like_next[forks]]
-        families = smallest_connected(size, families[joined], families[joined + 1])[families]
-        branches = np.flatnonzero(np.r_[True, matched < length, True])
-        # Where the neighbours did not make one family of a branch with more leaves than those two, it is searched.
-        changes = bounds_of(families[1:] != families[:-1])
-        open_branches = (changes[branches[1:] - 1] > changes[branches[:-1]]) & (np.diff(branches) > 2)
-        forked = np.unique(np.searchsorted(branches, forks, "right") - 1)
-        for branch in forked[open_branches[forked]]:
-            span = slice(branches[branch], branches[branch + 1])
-            _join_families(signatures[span], families[span], agreement)
-
-    leaders = nodes.copy()
-    np.minimum.at(leaders, families, nodes)
-    return pa.record_batch({"node": nodes, "leader": leaders[families]}).filter(nodes != leaders[families])
-
-
-def _join_families(signatures: np.ndarray, families: np.ndarray, agreement: int) -> None:
-    """Compare every leaf outside the largest family with the leaves of other families, and merge in place."""
-    names, sizes = np.unique(families, return_counts=True)
-    waiting = np.ones(len(families), bool)
-    for leaf in np.flatnonzero(families != names[sizes.argmax()]):
-        waiting[leaf] = False
-        others = np.flatnonzero(waiting & (families != families[leaf]))
-        alike = others[_equal_digits(signatures[others], signatures[leaf]) >= agreement]
-        if len(alike):
-            families[np.isin(families, families[alike])] = families[leaf]
-
-
-def _equal_digits(signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((signatures == others).view(np.uint64)).sum(axis=1)
+def _centre(shingle_words: int) -> Column:
+    """The aggregate for the centre of a family, as the bytes of its sorted shingles."""
+
+    @F.arrow_udf("binary")
+    def majority(samples: pa.Array) -> pa.Array:
+        counted = (np.unique(_shingle_sets(shingle_words, texts.values)[0], return_counts=True) for texts in samples)
+        return pa.array([shingles[2 * counts > CENTRE_TEXTS].tobytes() for shingles, counts in counted], pa.binary())
+
+    return majority(F.array(*(F.min_by("text", F.xxhash64("node", F.lit(seed))) for seed in range(CENTRE_TEXTS))))
+
+
+def _similarity_to_centre(shingle_words: int, texts: pa.Array, centres: pa.Array) -> pa.Array:
+    shingles, bounds = _shingle_sets(shingle_words, texts)
+    similarities = []
+    for own, packed in zip(np.split(shingles, bounds[1:-1]), centres.to_pylist()):
+        centre = np.frombuffer(packed, np.uint64)
+        common = len(np.intersect1d(own, centre, assume_unique=True))
+        similarities.append(common / (len(own) + len(centre) - common))
+    return pa.array(similarities)
 
 
 def _exact_comparison(shingle_words: int, threshold: float, batch: pa.RecordBatch) -> links.Comparison:

@@ -32,10 +32,22 @@ def in_tile_pairs(nodes: DataFrame, partners: Column) -> DataFrame:
     return paired.withColumns(pair).drop("partner")
 
 
-def in_hashed_tile_pairs(nodes: DataFrame) -> DataFrame:
-    """Deal the nodes of each group to its number of `tiles`, all of which are to meet. Most groups have one."""
-    dealt = nodes.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    return in_tile_pairs(dealt, F.sequence(F.lit(0), F.col("tiles") - 1)).drop("tiles")
+def in_open_tile_pairs(nodes: DataFrame, crowded: DataFrame, tiles_per_node: Column) -> DataFrame:
+    """The groups of `nodes` as one tile each, and the `crowded` groups in as many as they need.
+
+    The `settled` nodes of a crowded group are known to belong together. They get tiles of their own, which meet the
+    other tiles but not each other, so a group of close copies needs no pairs of tiles however large it is.
+    """
+    settled, open_tiles, settled_tiles = F.col("settled"), F.col("open_tiles"), F.col("settled_tiles")
+    parts = {"open_tiles": ~settled, "settled_tiles": settled}
+    needs = (F.ceil(F.sum(tiles_per_node * part.cast("int"))).alias(name) for name, part in parts.items())
+    sized = with_group_values(crowded, ["group"], *needs)
+    lot = F.xxhash64("node")
+    tile = F.when(settled, open_tiles + F.pmod(lot, settled_tiles)).otherwise(F.pmod(lot, open_tiles))
+    partners = F.sequence(F.lit(0), F.when(settled, open_tiles).otherwise(open_tiles + settled_tiles) - 1)
+    paired = in_tile_pairs(sized.where(open_tiles > 0).withColumn("tile", tile), partners)
+    single = in_tile_pairs(nodes.withColumn("tile", F.lit(0)), F.lit([0]))
+    return single.union(paired.select(single.columns))
 
 
 def find_links(paired: DataFrame, prepare: Callable[[pa.RecordBatch], Comparison]) -> DataFrame:

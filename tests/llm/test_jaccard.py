@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from feedwarden.llm import jaccard, jobs
+from feedwarden.llm import jaccard, jobs, links, lsh_forest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import classes_from, documents, edited, picked, prose, sample_rows, words_of
 
@@ -39,6 +39,19 @@ def test_large_groups_and_chains_lose_no_link_when_cut_into_tiles(spark):
     assert_same_rows(picked(found, *COLUMNS), plain_classes(rows))
 
 
+def test_a_large_group_of_close_copies_needs_no_pairs_of_tiles(spark, monkeypatch):
+    def counting(*arguments):
+        paired = pair(*arguments)
+        sent.append(paired.where("low_tile != high_tile").count())
+        return paired
+
+    sent, pair, base = [], links.in_open_tile_pairs, prose("base", 300)
+    monkeypatch.setattr(links, "in_open_tile_pairs", counting)
+    docs = documents(spark, [(copy, edited(base, copy, 2)) for copy in range(3000)])
+    assert set(picked(jaccard.jaccard_classes(docs), "n_links", "class_id")) == {(2999, 0)}
+    assert sent == [0, 0]
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
     rows = []
     for pair in range(400):
@@ -50,13 +63,13 @@ def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
 
 def test_prefixes_shorten_only_as_far_as_the_recall_needs():
     for threshold, miss_chance in [(0.8, 1e-5), (0.5, 1e-2), (0.7, 1e-3)]:
-        lengths = jaccard.prefix_lengths(threshold, miss_chance)
+        lengths = lsh_forest.prefix_lengths(threshold, miss_chance)
         longer = sorted(lengths)[1:] + [min(lengths) + 1]
         missed, missed_before = (math.prod(1 - threshold**n for n in each) for each in (lengths, longer))
         assert missed <= miss_chance < missed_before
-    assert jaccard.prefix_lengths(0.99, 1e-5) == [jaccard.DEPTH] * jaccard.TREES
+    assert lsh_forest.prefix_lengths(0.99, 1e-5) == [lsh_forest.DEPTH] * lsh_forest.TREES
     with pytest.raises(ValueError):
-        jaccard.prefix_lengths(0.05, 1e-9)
+        lsh_forest.prefix_lengths(0.05, 1e-9)
 
 
 LONG, REPEATED = prose("long", 200_000), prose("repeated", 40)
