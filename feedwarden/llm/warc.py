@@ -113,8 +113,8 @@ def read_captures(prefixes: DataFrame, root: str) -> DataFrame:
     Each capture comes with its `page_id`, `url`, `record_type` and full `payload`. That of a revisit is looked up in
     turn, from the page that it `refers_to`. A payload that does not match its digest is an error.
     """
-    parts = read_parts(prefixes.sparkSession, root)
-    location = files.uri(prefixes.sparkSession, root)
+    spark = prefixes.sparkSession
+    parts, location = read_parts(spark, root), files.uri(spark, root)
 
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with MemberReader(location) as reader:
@@ -124,7 +124,9 @@ def read_captures(prefixes: DataFrame, root: str) -> DataFrame:
             read = lru_cache(_CACHED_RECORDS)(lambda line: Record.parse(reader.read(Location.ending(line))))
             yield from _in_batches(_read_capture(index, read, line) for line in lines)
 
-    in_order = prefixes.toDF("prefix").repartitionByRange("prefix").distinct().sortWithinPartitions("prefix")
+    # Keys are tiny beside the records that they lead to, so adaptive execution must not size the tasks by them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = prefixes.toDF("prefix").repartitionByRange(tasks, "prefix").distinct().sortWithinPartitions("prefix")
     return in_order.mapInArrow(read_records, from_arrow_schema(pa.schema(_CAPTURE_TYPES)))
 
 
