@@ -94,4 +94,8 @@ def _record(store: Store, kind: FeedKind, outcome: dict[str, object]) -> None:
     now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
     values = {**outcome, "source_name": kind.source_name, "feed_kind": kind.name, "ended_at": now, "run_date": now}
     row = (F.lit(values[name]).cast(sql_type).alias(name) for name, sql_type in _RUN_COLUMNS.items())
-    run_log(store).append(store.spark.range(1, numPartitions=1).select(*row))
+    try:
+        run_log(store).append(store.spark.range(1, numPartitions=1).select(*row))
+    except Exception:
+        # What broke the run may well break this write too, and the schedule has to outlast that.
+        _log.exception("This run could not be added to the run log: %s", values)

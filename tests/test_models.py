@@ -189,6 +189,23 @@ def test_anomalies_that_pass_every_rule_are_found(spark):
     assert not any(row.flagged_by_rules for row in found.values())
 
 
+def test_faults_planted_in_the_sample_are_found_and_named(spark, sample_dir):
+    ledger, checks, trips = (read_table(spark, sample_dir, table) for table in (LEDGER, CHECKS, TRIPS))
+    before = anomalies.score_batches(ledger, checks, trips)
+    usual = before.where("anomaly_score < 3").join(trips.dropna(subset="arrival_delay_seconds"), "batch_id", "semi")
+    usual = sorted(row.batch_id for row in usual.collect())
+    wrong_zone, held_up = usual[::50], usual[25::50]
+
+    def an_hour_in(batches):
+        return F.col("batch_id").isin(batches).cast("int") * 3600
+
+    ledger = ledger.withColumn("created_at", F.timestamp_add("SECOND", an_hour_in(held_up), "created_at"))
+    trips = trips.withColumn("arrival_delay_seconds", F.col("arrival_delay_seconds") + an_hour_in(wrong_zone))
+    found = anomalies.score_batches(ledger, checks, trips).where("is_anomaly").collect()
+    expected = dict.fromkeys(wrong_zone, "mean_delay_minutes") | dict.fromkeys(held_up, "log_load_lag")
+    assert len(expected) > 8 and {row.batch_id: row.main_signal for row in found if row.batch_id in usual} == expected
+
+
 def test_every_successful_batch_gets_a_score(spark, data_dir):
     scores = learning.batch_anomaly_scores(spark, data_dir).select("batch_id", "anomaly_score")
     batches = estimated(scores, [(row.batch_id,) for row in rows_of(data_dir, LEDGER) if row.status == "success"])
