@@ -49,6 +49,9 @@ KINDS_OF_ABUSE = 6
 # A word's terms are the word itself and its beginnings of so many bytes.
 STEM_BYTES = range(4, 9)
 
+# The lengths of text between which the weight of a term may fade.
+FADING_WORDS = (100, 1000)
+
 # A term needs to be seen in so many toxic documents to count at all, and in so many to count fully.
 LEAST_SUPPORT, FULL_SUPPORT = 2.5, 10
 
@@ -86,7 +89,7 @@ class ToxicityModel:
         return map_texts(self._score, "double", text)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_logistic(self.bias + _count_terms(self.terms, texts).per_row(self.weights)))
+        return pa.array(_logistic(self.bias + _features(self.terms, texts).per_row(self.weights)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 10_000) -> ToxicityModel:
@@ -143,9 +146,8 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array([own.min(initial=np.iinfo(np.int64).max) for own in shingles])
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a term the number of its text, and the term's hash."""
-    words = folded_words(texts)
     owners, heads, sizes = enumerate_lists(words.counts)[0], words.heads(8), words.ends - words.starts
     found = [(owners, words.hashes())]
     for size in STEM_BYTES:
@@ -157,14 +159,14 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    owners, terms = _terms(texts)
+    owners, terms = _terms(folded_words(texts))
     order = np.lexsort([terms, owners])
     distinct = order[run_bounds(terms[order], owners[order])[:-1]]
     return lists(np.searchsorted(owners[distinct], np.arange(len(texts) + 1)), terms[distinct])
 
 
-def _count_terms(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
-    owners, terms = _terms(texts)
+def _count_terms(vocabulary: np.ndarray, words: Words) -> TermCounts:
+    owners, terms = _terms(words)
     # Nearly all terms are unknown, and a table of the known ones' low bits tells so faster than a search.
     low_bits = np.zeros(1 << 18, bool)
     low_bits[vocabulary & len(low_bits) - 1] = True
@@ -172,11 +174,25 @@ def _count_terms(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
     columns = np.searchsorted(vocabulary[:-1], terms[places])
     known = vocabulary[columns] == terms[places]
     cells, counts = np.unique(owners[places[known]] << 32 | columns[known], return_counts=True)
-    return TermCounts(cells >> 32, cells.astype(np.int32), 4 * counts / (counts + 3), (len(texts), len(vocabulary)))
+    shape = (len(words.counts), len(vocabulary))
+    return TermCounts(cells >> 32, cells.astype(np.int32), 4 * counts / (counts + 3), shape)
+
+
+def _features(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
+    """The term counts, and after them a second column per term that takes back more of it the longer the text is.
+
+    So the classifier can let a term fade in long texts, and does so only for terms that turn up there by chance.
+    """
+    words = folded_words(texts)
+    counts, (short, long) = _count_terms(vocabulary, words), FADING_WORDS
+    fading = np.log(words.counts.clip(short, long) / short) / np.log(long / short)
+    columns = np.column_stack([counts.columns, counts.columns + len(vocabulary)]).ravel()
+    values = np.column_stack([counts.values, -counts.values * fading[counts.rows]]).ravel()
+    return TermCounts(counts.rows.repeat(2), columns, values, (len(texts), 2 * len(vocabulary)))
 
 
 def _training_data(sample: DataFrame) -> tuple[np.ndarray, TermCounts, np.ndarray]:
-    """The commonest terms that mostly occur in toxic documents, their counts in the sample, and its targets."""
+    """The commonest terms that mostly occur in toxic documents, the sample's features for them, and its targets."""
     target = F.col("toxic")
     usual = sample.agg(F.avg(target)).first()[0] or 0.0
     occurrences = sample.select(F.explode(map_texts(_distinct_terms, "array<long>", "text")).alias("term"), target)
@@ -185,7 +201,7 @@ def _training_data(sample: DataFrame) -> tuple[np.ndarray, TermCounts, np.ndarra
     vocabulary = np.sort(telling.orderBy(F.desc("support"), "term").limit(FEATURES).toArrow()["term"].to_numpy())
 
     def cells(texts: pa.Array) -> pa.Array:
-        counts = _count_terms(vocabulary, texts)
+        counts = _features(vocabulary, texts)
         bounds = np.searchsorted(counts.rows, np.arange(len(texts) + 1))
         return lists(bounds, structs(column=counts.columns, value=counts.values.astype(np.float32)))
 
@@ -193,12 +209,13 @@ def _training_data(sample: DataFrame) -> tuple[np.ndarray, TermCounts, np.ndarra
     table = sample.select(found, target, F.xxhash64("text")).toDF("cells", "target", "order").toArrow().sort_by("order")
     found = table["cells"].combine_chunks()
     matrix = (part.to_numpy() for part in (found.value_parent_indices(), *found.flatten().flatten()))
-    return vocabulary, TermCounts(*matrix, (len(table), len(vocabulary))), table["target"].to_numpy()
+    return vocabulary, TermCounts(*matrix, (len(table), 2 * len(vocabulary))), table["target"].to_numpy()
 
 
 def _mine_lexicons(terms: np.ndarray, counts: TermCounts, toxic: np.ndarray) -> list[np.ndarray]:
     """Pick terms one by one for the toxic documents that earlier ones left unexplained. The surest list is first."""
     unexplained, costs, picked = toxic.copy(), 2.0 * counts.per_column(1 - toxic), []
+    costs[len(terms) :] = np.inf
     while len(picked) < MINED_TERMS and (gains := counts.per_column(unexplained) - costs).max(initial=0) > 2:
         picked.append(best := gains.argmax())
         costs[best] = np.inf
@@ -209,7 +226,7 @@ def _mine_lexicons(terms: np.ndarray, counts: TermCounts, toxic: np.ndarray) ->
 def _vote(lexicons: Sequence[np.ndarray], texts: pa.Array) -> pa.Array:
     """The flags of the word lists and then of the patterns, as the bits of a number."""
     vocabulary = np.unique(np.concatenate(lexicons))
-    counts = _count_terms(vocabulary, texts)
+    counts = _count_terms(vocabulary, folded_words(texts))
     flags = [counts.per_row(np.isin(vocabulary, lexicon)) > 0 for lexicon in lexicons]
     flags += [pc.match_substring_regex(texts.fill_null(""), pattern, ignore_case=True) for pattern in PATTERNS.values()]
     return pa.array(sum(np.asarray(flag).astype(np.int64) << bit for bit, flag in enumerate(flags)))
@@ -242,8 +259,9 @@ def _fit_classifier(counts: TermCounts, targets: np.ndarray) -> tuple[np.ndarray
     counts = replace(counts, values=counts.values * evidence[counts.columns])
 
     # Steps follow from a bound on the curvature in each coordinate. The last coordinate is the bias.
-    row_sums = counts.per_row(np.ones(terms)) + 1
-    steps = 4 / (np.append(counts.per_column(row_sums), row_sums.sum()) + 1)
+    sizes = replace(counts, values=np.abs(counts.values))
+    row_sums = sizes.per_row(np.ones(terms)) + 1
+    steps = 4 / (np.append(sizes.per_column(row_sums), row_sums.sum()) + 1)
     current = ahead = np.zeros(terms + 1)
     for step in range(_STEPS):
         errors = _logistic(counts.per_row(ahead) + ahead[-1]) - targets
