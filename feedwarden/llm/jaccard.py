@@ -78,7 +78,7 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, recall: flo
 
         members = nodes.drop("signature").join(find_families(nodes, threshold, recall, tile_nodes, keep), "node")
         found = _verify(members, texts, shingle_words, threshold, tile_nodes, keep)
-        classified = links.with_classes(sketches, links.classes_of(nodes, found), "doc_id")
+        classified = links.with_classes(sketches, keep(links.classes_of(nodes, found)), "doc_id")
         return materialise(classified.drop("sketch", "content"), "text-classes")
 
 
