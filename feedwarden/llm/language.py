@@ -66,18 +66,21 @@ def fit_languages(
     Rows with a null language or no letter teach nothing, equal samples count once, and other columns but `doc_id`,
     which may be null, are ignored. No rows give a model without languages.
     """
+    sizes = dict(docs.dropna(subset="lang").groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"The labels name more than {max_languages} languages.")
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values()))).cast("map<string, long>")[F.col("lang")]
+
     pick = F.xxhash64("doc_id", "text")
-    place = F.pmod(pick, F.greatest(F.length("text") - sample_chars + 1, F.lit(1))).cast("int") + 1
-    sample = F.substring("text", place, sample_chars)
-    offered = docs.dropna(subset="lang").select("lang", sample.alias("sample"), pick.alias("pick"))
-    # Spark applies this limit before the shuffle too, so no task receives a whole language.
+    place = F.pmod(F.shiftright(pick, 32), F.greatest(F.length("text") - sample_chars + 1, F.lit(1))).cast("int") + 1
+    sample = F.substring("text", place, sample_chars).alias("sample")
+    # Each language is thinned to about twice what is needed before it meets in a task.
+    offered = docs.where(F.pmod(pick, size) < 2 * samples).select("lang", sample, pick.alias("pick"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
     picked = offered.where(F.col("sample").rlike(_LETTER)).withColumn("rank", rank).where(F.col("rank") <= samples)
 
     built = picked.groupBy("lang").applyInArrow(_build, "lang string, size long, automaton binary")
-    built = built.limit(max_languages + 1).toArrow().sort_by("lang")
-    if len(built) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
+    built = built.toArrow().sort_by("lang")
     automata = [np.frombuffer(table, np.uint32) for table in built["automaton"].to_pylist()]
     # A phrase is a place in the reference or one of the 256 bytes.
     return LanguageModel(built["lang"].to_pylist(), automata, np.log2(built["size"].to_numpy() + 256))
