@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import join_groups, stack
-from feedwarden.workspace import materialise, working_tables
+from feedwarden.workspace import materialise, per_core, working_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,7 +28,7 @@ EDGES_PER_BLOCK = 200_000
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each `node` that has an edge to another, with its `component`, which is named after one of its nodes."""
     with working_tables(edges.sparkSession, "contraction") as keep:
-        return materialise(_contracted(edges, edges_per_block, keep).drop("place"), "components")
+        return materialise(per_core(_contracted(edges, edges_per_block, keep).drop("place")), "components")
 
 
 def shortest_paths(edges: DataFrame, origin: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -79,6 +79,8 @@ def _contracted(edges: DataFrame, edges_per_block: int, keep: Callable[[DataFram
         names = keep(blocks.groupBy("block").applyInPandas(_contract, schema))
         first = (F.min("name").alias("component"), F.array(F.min_by("step", "name")).alias("place"))
         levels.append(chosen := names.where("at_home").groupBy("node").agg(*first))
+        if 2 * size <= edges_per_block:
+            break
         aliases = join_groups(names, chosen, ["node"]).selectExpr("name as source", "component as target")
         edges = keep(_simplified(aliases))
 
@@ -109,7 +111,7 @@ def _in_blocks(edges: DataFrame, blocks: int, *order: str) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     undirected = edges.where(F.col("source") != F.col("target")).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-    return undirected.distinct()
+    return per_core(undirected.distinct())
 
 
 def _contract(edges: pd.DataFrame) -> pd.DataFrame:

@@ -32,6 +32,11 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return files.export_parquet(rows, new_folder(rows.sparkSession, purpose))
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """The rows in one partition per core, for a table that would otherwise be a tiny file per shuffle partition."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `materialise` for the steps of one computation, whose tables are removed when the block ends."""
