@@ -23,7 +23,7 @@ from feedwarden.llm.frames import DOCUMENT, join_findings, keyed
 from feedwarden.llm.lsh_forest import DIGITS, find_families, signatures_of
 from feedwarden.llm.words import Words, map_texts
 from feedwarden.operators.groups import with_group_values
-from feedwarden.workspace import materialise, working_tables
+from feedwarden.workspace import materialise, per_core, working_tables
 
 # A tile has room for so many shingles for each of its nodes. Longer texts take the room of several nodes.
 SHINGLES_PER_NODE = 1024
@@ -57,7 +57,7 @@ def drop_near_duplicates(
     """The rows that `jaccard_classes` keeps, with all their columns. Of linked rows equal in id and text, one stays."""
     linked = _classify(docs, shingle_words, threshold, recall, tile_nodes).where("n_links > 0")
     fates = linked.groupBy(*DOCUMENT, "kept").count().where("NOT kept OR count > 1")
-    fates = materialise(fates, "near-duplicates")
+    fates = materialise(per_core(fates), "near-duplicates")
     rows = keyed(docs)
     untouched = join_findings(rows, fates, DOCUMENT, "left_anti")
     repeated = join_findings(rows, fates.where("kept"), DOCUMENT, "left_semi")
@@ -68,8 +68,12 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, recall: flo
     texts = keyed(docs.select("doc_id", "text")).select(*DOCUMENT, "row.*")
     sketch = map_texts(partial(_sketch, shingle_words), "content binary, shingles long, signature binary", "text")
 
-    with working_tables(docs.sparkSession, "jaccard") as keep:
-        sketches = keep(texts.select(*DOCUMENT, "doc_id", sketch.alias("sketch")))
+    with working_tables(docs.sparkSession, "jaccard") as write:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return write(per_core(rows))
+
+        sketches = write(texts.select(*DOCUMENT, "doc_id", sketch.alias("sketch")))
         comparable = F.col("doc_id").isNotNull() & (F.col("sketch.shingles") > 0)
         sketches = sketches.withColumn("content", F.when(comparable, F.col("sketch.content")))
         first = F.min(F.struct(*DOCUMENT, "sketch.shingles", "sketch.signature")).alias("first")
@@ -79,7 +83,7 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, recall: flo
         members = nodes.drop("signature").join(find_families(nodes, threshold, recall, tile_nodes, keep), "node")
         found = _verify(members, texts, shingle_words, threshold, tile_nodes, keep)
         classified = links.with_classes(sketches, keep(links.classes_of(nodes, found)), "doc_id")
-        return materialise(classified.drop("sketch", "content"), "text-classes")
+        return materialise(per_core(classified.drop("sketch", "content")), "text-classes")
 
 
 def _verify(
