@@ -28,7 +28,8 @@ EDGES_PER_BLOCK = 200_000
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each `node` that has an edge to another, with its `component`, which is named after one of its nodes."""
     with working_tables(edges.sparkSession, "contraction") as keep:
-        return materialise(per_core(_contracted(edges, edges_per_block, keep).drop("place")), "components")
+        contracted = _contracted(edges, edges_per_block, lambda rows: keep(per_core(rows)))
+        return materialise(per_core(contracted.drop("place")), "components")
 
 
 def shortest_paths(edges: DataFrame, origin: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -111,7 +112,7 @@ def _in_blocks(edges: DataFrame, blocks: int, *order: str) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     undirected = edges.where(F.col("source") != F.col("target")).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-    return per_core(undirected.distinct())
+    return undirected.distinct()
 
 
 def _contract(edges: pd.DataFrame) -> pd.DataFrame:
