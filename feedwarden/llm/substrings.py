@@ -75,6 +75,9 @@ def _repeated_spans(texts: DataFrame, window: int, shard_words: int, frequent_an
         passages = join_findings(texts, routed, DOCUMENT)
         passages = passages.withColumn("text", excerpts("text", "spans"))
         passages = passages.select(*DOCUMENT, F.inline(F.arrays_zip("spans", "text")))
+        # Single windows are sharded and counted by their text, so equal words must make equal texts.
+        evenly_spaced = F.regexp_replace("text", r"\s{2,}+|[\x09-\x0D]", " ")
+        passages = passages.withColumn("text", F.when(F.isnull("spans.route"), evenly_spaced).otherwise(F.col("text")))
         name = F.unhex(F.md5("text")).alias("passage")
         passages = keep(passages.select(*DOCUMENT, F.col("spans.start").alias("offset"), "spans.route", "text", name))
 

@@ -13,6 +13,8 @@ from feedwarden.llm.substrings import remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, edited, picked, prose, sample_rows, words_of
 
+GAPS = ("\n", "\t", "\v", "\f", "\r", "  ", "\r\n", " \n\t ")
+
 
 def plain_removal(rows, window):
     def windows(words):
@@ -31,6 +33,11 @@ def assert_plain_removal(spark, rows, window, **sizes):
     assert_same_rows(found, plain_removal(rows, window))
 
 
+def rewrapped(text, after, gap):
+    words = text.split(" ")
+    return " ".join(words[:after]) + gap + " ".join(words[after:])
+
+
 def sequences(symbols):
     return st.lists(st.lists(st.integers(0, symbols - 1), max_size=25), min_size=1, max_size=5).filter(any)
 
@@ -59,10 +66,18 @@ def test_small_shards_and_frequent_anchors_change_nothing(spark, window):
     base, passage = prose("base", 700), prose("passage", 40)
     texts = [edited(base, copy, 12) for copy in range(90)]
     texts += [f"{prose(copy, 30)}\n{passage}\t{prose(-copy, 30)}" for copy in range(1, 200)]
+    texts += [rewrapped(passage, 20, gap) for gap in GAPS]
     texts += [prose(copy, 200, vocabulary=4) for copy in range(10)] + ["la " * 300, "tick tock " * 18 + "tick"]
     assert_plain_removal(spark, list(enumerate(texts)), window, shard_words=20_000, frequent_anchor=100)
 
 
+def test_a_frequent_passage_is_found_whatever_its_white_space(spark):
+    passage = prose("passage", 60)
+    # A no-break space joins two words, so that copy has no window in common with the others.
+    texts = [passage] * 20 + [rewrapped(passage, 30, gap) for gap in (*GAPS, "\N{NO-BREAK SPACE}")]
+    assert_plain_removal(spark, list(enumerate(texts)), 35, shard_words=500, frequent_anchor=10)
+
+
 def test_what_is_left_keeps_its_white_space(spark):
     rows = [(1, " é\n\na b  c\nend\n"), (2, "a b c"), (3, None)]
     cleaned = remove_repeated_passages(documents(spark, rows), window=3)
