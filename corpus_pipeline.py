@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and the documents that this empties.
+    """Delete lines that came earlier, and the documents that this empties.
 
     Texts that were null or empty before stay, and so do rows equal in id and text, which the next stage sees to.
     """

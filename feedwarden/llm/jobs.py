@@ -67,7 +67,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that came earlier in the corpus, and how many lines those were."""
+    """Each document without the lines that came earlier in the corpus, and how many lines those were."""
     return lines.remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
 
 

@@ -1,10 +1,11 @@
-"""Deleting runs of lines that an earlier document, or an earlier part of the same one, already has.
+"""Deleting lines and runs of lines that an earlier document, or an earlier part of the same one, already has.
 
 Lines are hashed and the hashes winnowed: the least one of every window is a fingerprint, so two copies of a run that
 fills a window are sure to share one (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Positions with the same
 fingerprint are then extended in both directions, in every way that fills a window. Grouping them by what they extend to
 compares each with all others at once, so a line that a third of all documents share causes no pairs. Matches that
-overlap join into runs of any length.
+overlap join into runs of any length. Repeats too short to fill a window are found by counting each line's hash over the
+whole corpus.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,18 @@ from feedwarden.llm.words import WHITE_SPACE
 from feedwarden.workspace import materialise, working_tables
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, line_chars: int = 100) -> DataFrame:
-    """Delete every run of at least `run_lines` whole lines that also starts at an earlier place in the corpus.
+def remove_repeated_lines(
+    docs: DataFrame, run_lines: int = 3, line_chars: int = 100, line_copies: int = 2
+) -> DataFrame:
+    """Delete every line, and every run of lines, that also starts at an earlier place in the corpus.
 
-    Earlier means a smaller `doc_id`, or the same and a smaller line number. A line counts once for every `line_chars`
-    characters that it begins, so a repeated paragraph is a run by itself while a repeated heading is not. Lines end at
-    line feeds and are compared without the ASCII white space around them. Blank lines neither count nor break a run.
+    Earlier means a smaller `doc_id`, or the same and a smaller line number. Lines end at line feeds and are compared
+    without the ASCII white space around them. Blank lines neither count nor break a run.
+
+    A repeated run of at least `run_lines` goes as a whole, with the blank lines inside it; other blank lines stay. In a
+    run, a line counts once for every `line_chars` characters that it begins. Outside such runs, the later copies of a
+    line go if all rows together hold it at least `line_copies` times. By default that is every repeated line; a higher
+    number spares a heading that only a few documents share.
 
     Every row comes back with what is left as its `text`, its former `n_lines`, `n_removed`, and the `removed` spans of
     lines from `start` up to `stop`, counted from 0. These replace columns of the same names; other columns stay.
@@ -35,7 +42,8 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, line_chars: int =
     with working_tables(docs.sparkSession, "lines") as keep:
         hashed = keep(rows.select(*DOCUMENT, _hash_lines(lines, run_lines, line_chars).alias("lines")))
         windows = keep(_shared_windows(hashed, run_lines))
-        runs = materialise(_later_runs(windows), "repeated-lines")
+        later = _later_copies(windows, 2).unionByName(_later_copies(_single_lines(hashed), line_copies))
+        runs = materialise(_covered_runs(later), "repeated-lines")
 
     marked = join_findings(rows, runs, DOCUMENT, "left")
     removed = F.coalesce("removed", F.array())
@@ -49,9 +57,10 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, line_chars: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, run_lines: int = 3, line_chars: int = 100) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, run_lines: int = 3, line_chars: int = 100, line_copies: int = 2) -> DataFrame:
     """The same with only the input's columns, and without the documents of which the deletions left no word."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("input")), run_lines, line_chars)
+    packed = docs.select("doc_id", "text", F.struct("*").alias("input"))
+    cleaned = remove_repeated_lines(packed, run_lines, line_chars, line_copies)
     emptied = (F.col("n_removed") > 0) & (_trimmed(F.col("text")) == "")
     return cleaned.where(~emptied).select(F.col("input").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -99,13 +108,26 @@ def _shared_windows(hashed: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _later_runs(windows: DataFrame) -> DataFrame:
-    """Per document the spans of lines that are covered by windows whose content came earlier, as `removed`."""
+def _single_lines(hashed: DataFrame) -> DataFrame:
+    """Each line that is not blank as a span of its own, with its first hash as `content`."""
+    firsts = F.filter("lines", lambda part, at: ~part.line.eqNullSafe(F.get("lines", at - 1).line))
+    each = hashed.select(*DOCUMENT, F.inline(firsts).alias("content", "start"))
+    return each.withColumn("stop", F.col("start") + 1)
+
+
+def _later_copies(spans: DataFrame, copies: int) -> DataFrame:
+    """The spans whose `content` came earlier and occurs at least `copies` times in all."""
     place = F.struct(*DOCUMENT, "start")
-    firsts = windows.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
-    later = join_findings(windows, firsts.where("places > 1"), ["content"]).where(place > F.col("earliest"))
-    longest = later.groupBy(*DOCUMENT, "start").agg(F.max("stop").alias("stop"))
-    return longest.groupBy(*DOCUMENT).agg(joined_spans(F.collect_list(F.struct("start", "stop"))).alias("removed"))
+    firsts = spans.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
+    repeated = join_findings(spans, firsts.where(F.col("places") >= copies), ["content"])
+    return repeated.where(place > F.col("earliest")).select(*DOCUMENT, "start", "stop")
+
+
+def _covered_runs(spans: DataFrame) -> DataFrame:
+    """Per document the runs of lines that the spans cover, as `removed`. Spans may lie inside each other."""
+    covered = spans.select(*DOCUMENT, F.explode(F.sequence("start", F.col("stop") - 1)).alias("line"))
+    span = struct_of({"start": F.col("line"), "stop": F.col("line") + 1})
+    return covered.groupBy(*DOCUMENT).agg(joined_spans(F.collect_set(span)).alias("removed"))
 
 
 def _outside(items: Column, spans: Column) -> Column:

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,11 +12,19 @@ from tests.llm.corpus import documents, picked, sample_rows
 COLUMNS = ("doc_id", "n_lines", "n_removed", "text")
 
 
-def plain_removal(rows, run_lines=3, line_chars=100):
-    seen = set()
+def line_counts(texts):
+    return Counter(filter(None, (line.strip(" \t\v\f\r") for text in texts for line in text.split("\n"))))
+
+
+def plain_removal(rows, run_lines=3, line_chars=100, line_copies=2):
+    seen, seen_lines, counts = set(), set(), line_counts(text for _, text in rows)
     for own, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [(at, line.strip(" \t\v\f\r")) for at, line in enumerate(lines) if line.strip(" \t\v\f\r")]
+        for at, line in filled:
+            if line in seen_lines and counts[line] >= line_copies:
+                removed.add(at)
+            seen_lines.add(line)
         for first in range(len(filled)):
             for last in range(first, min(first + run_lines, len(filled))):
                 run = tuple(line for _, line in filled[first : last + 1])
@@ -30,13 +39,30 @@ def test_the_sample_matches_a_walk_through_all_runs(spark, sample_dir):
     assert_same_rows(picked(jobs.repeated_lines(spark, sample_dir), *COLUMNS), expected)
 
 
+def test_each_line_of_the_sample_is_left_exactly_once(spark, sample_dir):
+    before = line_counts(text for (text,) in sample_rows(sample_dir, "documents", "text"))
+    after = line_counts(row.text for row in jobs.repeated_lines(spark, sample_dir).collect())
+    assert_same_rows(after.items(), [(line, 1) for line in before])
+
+
+def test_later_copies_go_however_short_their_run(spark):
+    rows = [(1, "home\nabout\ncontact"), (2, "x\n home\r\ny"), (3, "about\ncontact\nz\n\nz"), (4, "y")]
+    rows += [(5, "home\n\nabout\n\ncontact\nx\nend")]
+    expected = [(1, 3, 0, rows[0][1]), (2, 3, 1, "x\ny"), (3, 5, 3, "z\n"), (4, 1, 1, ""), (5, 7, 6, "end")]
+    docs = documents(spark, rows)
+    assert_same_rows(picked(remove_repeated_lines(docs), *COLUMNS), expected)
+    assert_same_rows(picked(drop_repeated_lines(docs), "doc_id"), [(1,), (2,), (3,), (5,)])
+
+
+# No line occurs 10,000 times, so there winnowing alone has to find all that goes.
+@pytest.mark.parametrize("line_copies", [2, 150, 10_000])
 @pytest.mark.parametrize("run_lines", [1, 3, 5])
-def test_winnowing_misses_no_run_among_very_common_lines(spark, run_lines):
+def test_winnowing_misses_no_run_among_very_common_lines(spark, run_lines, line_copies):
     chance = random.Random(run_lines)
     pool = ["a", "a", "a", "b", " b\r", "c", "d", "", " ", "of middling size", "a line of very great length"]
     rows = [(own, "\n".join(chance.choices(pool, k=chance.randrange(1, 14)))) for own in range(150)]
-    cleaned = remove_repeated_lines(documents(spark, rows), run_lines, line_chars=10)
-    assert_same_rows(picked(cleaned, *COLUMNS), plain_removal(rows, run_lines, line_chars=10))
+    cleaned = remove_repeated_lines(documents(spark, rows), run_lines, line_chars=10, line_copies=line_copies)
+    assert_same_rows(picked(cleaned, *COLUMNS), plain_removal(rows, run_lines, line_chars=10, line_copies=line_copies))
 
 
 LONG = "\n".join(f"line {number}" for number in range(30_000))
