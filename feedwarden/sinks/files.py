@@ -1,7 +1,7 @@
 """Parquet folders and small marker files, on any file system that Spark can write to."""
 
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of some paths on one file system that exist."""
+    return [path for path, file_system, target in _locate_each(spark, paths) if file_system.exists(target)]
+
+
+def folder_bytes(spark: SparkSession, folders: Iterable[str]) -> dict[str, int]:
+    """The size of each of some folders on one file system. Missing ones are left out."""
+    return {
+        folder: file_system.getContentSummary(target).getLength()
+        for folder, file_system, target in _locate_each(spark, folders)
+        if file_system.exists(target)
+    }
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, target = _locate(spark, path)
     file_system.mkdirs(target)
@@ -38,18 +52,27 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().toASCIIString()
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a file or folder a new, unused path."""
-    file_system, target = _locate(spark, destination)
-    file_system.mkdirs(target.getParent())
-    if file_system.exists(target) or not file_system.rename(_locate(spark, source)[1], target):
-        raise OSError(f"Could not move {source} to {destination}.")
+def move(spark: SparkSession, source: str, destination: str, names: Mapping[str, str] | None = None) -> None:
+    """Give a file or folder a new, unused path.
 
+    With `names`, the two paths are folders, and these entries move from one to the other under their new names.
+    """
+    if names is None:
+        paths = {source: destination}
+    else:
+        paths = {f"{source}/{old}": f"{destination}/{new}" for old, new in names.items()}
+    moves = zip(_locate_each(spark, paths), _locate_each(spark, paths.values()))
+    for number, ((old, _, origin), (new, file_system, target)) in enumerate(moves):
+        if number == 0:
+            file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(origin, target):
+            raise OSError(f"Could not move {old} to {new}.")
 
-def remove_scratch(spark: SparkSession, folder: str) -> None:
-    """Remove a working folder with a random name that the caller itself made in this run."""
-    file_system, target = _locate(spark, folder)
-    file_system.delete(target, True)
+
+def remove_scratch(spark: SparkSession, *folders: str) -> None:
+    """Remove working folders with random names that the caller itself made in this run."""
+    for _, file_system, target in _locate_each(spark, folders):
+        file_system.delete(target, True)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -103,8 +126,7 @@ def read_partitions(
     spark: SparkSession, path: str, columns: Mapping[str, str], partition: str, values: Collection[str]
 ) -> DataFrame:
     """Some partitions of a Parquet folder. The others are not even listed, so their number costs nothing."""
-    folders = [f"{path}/{partition}={value}" for value in values]
-    folders = [folder for folder in folders if exists(spark, folder)]
+    folders = existing(spark, (f"{path}/{partition}={value}" for value in values))
     if not folders:
         return no_rows(spark, columns)
     return spark.read.schema(to_ddl(columns)).option("basePath", path).parquet(*folders).select(*columns)
@@ -132,6 +154,16 @@ def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    [(_, file_system, target)] = _locate_each(spark, [path])
+    return file_system, target
+
+
+def _locate_each(spark: SparkSession, paths: Iterable[str]) -> Iterator[tuple[str, JavaObject, JavaObject]]:
+    """The paths share one file system, which is looked up once, because that costs more than most operations on it."""
     # Naming the class in one piece saves a search of the class path for every level of its package.
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+    hadoop_path, file_system = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), None
+    for path in paths:
+        target = hadoop_path(path)
+        if file_system is None:
+            file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+        yield path, file_system, target

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import stack
 from feedwarden.sinks import files
@@ -21,6 +22,11 @@ from feedwarden.sinks import files
 # Every task writes a file to each partition. Beyond this many, a shuffle that gathers their rows first pays off.
 FEW_PARTITIONS = 8
 
+# A partition is merged in one more shard for so many changed rows or stored bytes. Small shards fill tasks evenly.
+SHARD_ROWS = 16_384
+SHARD_BYTES = 256 << 10
+SHARDS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -59,53 +65,81 @@ class MergedTable:
         changes: DataFrame,
         keys: Sequence[str],
         merges: Sequence[Column],
-        partitions: Collection[str] | None = None,
+        counts: Mapping[str, int] | None = None,
     ) -> None:
         """Insert new keys and update known ones, by aggregating each key's stored row and changes with `merges`.
 
-        A caller that knows the `partitions` of the changes saves a pass over them.
+        A caller with one change per key can give their `counts` by partition. That saves a pass and a shuffle.
         """
 
         def merge(stored: DataFrame) -> DataFrame:
             return stack([stored, changes]).groupBy(*keys, self.partition).agg(*merges)
 
-        if self.awaits(position):
-            if partitions is None:
-                partitions = files.partition_values(changes, self.partition) if self._count_loads() else []
+        if not self.awaits(position):
+            return
+        if counts is None:
+            partitions = files.partition_values(changes, self.partition) if self._count_loads() else []
             self.rewrite(position, partitions, merge)
+        else:
+            stored_bytes = self._stored_bytes(counts)
+            dealt = self._sharded(changes, keys, counts, stored_bytes)
+            self._replace(position, list(stored_bytes), dealt.groupBy(*keys, self.partition, "_shard").agg(*merges))
 
     def rewrite(self, position: int, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `partitions` by `update(those rows)`, which belong to these partitions or new ones."""
         if not self.awaits(position):
             return
-        number = self._count_loads()
-        replaced = [value for value in partitions if number and files.exists(self.spark, self._folder("rows", value))]
-        rows = update(self.read(replaced)).select(*self.columns)
+        replaced = list(self._stored_bytes(partitions))
+        rows = update(self.read(replaced))
         if not 0 < len(partitions) <= FEW_PARTITIONS:
-            rows = rows.hint("rebalance", self.partition)
+            rows = rows.select(*self.columns).hint("rebalance", self.partition)
+        self._replace(position, replaced, rows)
+
+    def _stored_bytes(self, partitions: Collection[str]) -> dict[str, int]:
+        """The sizes of those of the partitions that earlier loads have written."""
+        values = {self._folder("rows", value): value for value in partitions} if self._count_loads() else {}
+        return {values[folder]: size for folder, size in files.folder_bytes(self.spark, values).items()}
+
+    def _sharded(
+        self, changes: DataFrame, keys: Sequence[str], counts: Mapping[str, int], stored_bytes: Mapping[str, int]
+    ) -> DataFrame:
+        """Stored rows and changes, dealt so that all cores share a large partition and a small one stays one file."""
+        shards = {
+            value: 1 + rows // SHARD_ROWS + stored_bytes.get(value, 0) // SHARD_BYTES for value, rows in counts.items()
+        }
+        large = {value: number for value, number in shards.items() if number > 1}
+        # In one scan with hundreds of tiny files, the few large ones would all be packed into a single task.
+        scans = self.read(stored_bytes.keys() & large), self.read(stored_bytes.keys() - large)
+        own_shards = F.from_json(F.lit(json.dumps(large)), "map<string,int>")[F.col(self.partition).cast("string")]
+        shard = F.pmod(F.xxhash64(*keys), F.coalesce(own_shards, F.lit(1)))
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(large.values()) // SHARDS_PER_TASK)
+        return stack([*scans, changes]).withColumn("_shard", shard).repartition(tasks, self.partition, "_shard")
+
+    def _replace(self, position: int, replaced: Sequence[str], rows: DataFrame) -> None:
+        number, attempt = self._count_loads(), uuid.uuid4().hex
         # The first load, often by far the largest, has nothing to protect and goes straight into the table.
-        attempt = uuid.uuid4().hex
         target = f"{self.path}/staged/{attempt}" if number else f"{self.path}/rows"
-        files.replace_folder(rows, target, self.partition)
+        files.replace_folder(rows.select(*self.columns), target, self.partition)
         written = files.stored_partitions(self.spark, target, self.partition)
         load = {"position": position, "attempt": attempt, "replaced": replaced}
         files.write_marker(self.spark, f"{self.path}/loads/{number}", json.dumps(load))
         if number:
             self._swap(number, attempt, replaced)
-            files.remove_scratch(self.spark, target)
-            for value in self._written.intersection(replaced):
-                files.remove_scratch(self.spark, self._retired(attempt, value))
+            own_versions = (self._retired(attempt, value) for value in self._written.intersection(replaced))
+            files.remove_scratch(self.spark, target, *own_versions)
         self._written.update(written)
 
     def _count_loads(self) -> int:
         return files.count_numbered(self.spark, f"{self.path}/loads")
 
     def _swap(self, number: int, attempt: str, replaced: Sequence[str]) -> None:
-        for value in replaced:
-            if not files.exists(self.spark, self._retired(attempt, value)):
-                files.move(self.spark, self._folder("rows", value), self._retired(attempt, value))
-        for value in files.stored_partitions(self.spark, f"{self.path}/staged/{attempt}", self.partition):
-            files.move(self.spark, self._folder(f"staged/{attempt}", value), self._folder("rows", value))
+        rows, staged = f"{self.path}/rows", f"{self.path}/staged/{attempt}"
+        retired = set(files.existing(self.spark, (self._retired(attempt, value) for value in replaced)))
+        waiting = [value for value in replaced if self._retired(attempt, value) not in retired]
+        old = {f"{self.partition}={value}": f"{attempt}-{value}" for value in waiting}
+        files.move(self.spark, rows, f"{self.path}/retired", old)
+        new = [f"{self.partition}={value}" for value in files.stored_partitions(self.spark, staged, self.partition)]
+        files.move(self.spark, staged, rows, {name: name for name in new})
         files.write_marker(self.spark, f"{self.path}/swapped/{number}")
 
     def _folder(self, parent: str, value: str) -> str:

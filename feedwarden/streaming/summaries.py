@@ -80,8 +80,10 @@ def _merge_loads(
     table: MergedTable, micro_batch: int, changes: DataFrame, keys: Sequence[str], merges: Sequence[Column]
 ) -> None:
     """Merge changes in the order of their `load`. They are split up once, so that each load reads only its own."""
-    touched = F.collect_set(F.col(table.partition).cast("string"))
+    partition = F.col(table.partition).cast("string").alias("partition")
+    by_partition = F.map_from_entries(F.collect_list(F.struct("partition", "count")))
     with split_up(changes, "load") as loads:
-        for load, partitions in sorted(loads.groupBy("load").agg(touched).collect()):
+        sizes = loads.groupBy("load", partition).count().groupBy("load").agg(by_partition)
+        for load, counts in sorted(sizes.collect()):
             position = micro_batch * _LOADS_PER_MICRO_BATCH + load
-            table.upsert(position, loads.where(F.col("load") == load), keys, merges, partitions)
+            table.upsert(position, loads.where(F.col("load") == load), keys, merges, counts)

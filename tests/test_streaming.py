@@ -104,6 +104,21 @@ def test_a_prediction_without_a_date_rewrites_one_bucket(spark, tmp_path):
     assert len(rewritten_by_one_row(LatestPredictions(spark, str(tmp_path)), trips, trips.where("trip_id = 'T7'"))) == 1
 
 
+def test_tasks_share_a_large_day_and_the_many_small_buckets_of_a_load(spark, tmp_path):
+    dated = [{"trip_id": f"T{number}", "start_date": "20250303", "stop_id": "S"} for number in range(70_000)]
+    undated = [{"trip_id": f"T{number}", "stop_id": "S"} for number in range(20)]
+    latest, trips = LatestPredictions(spark, str(tmp_path)), frame(spark, TRIPS, dated + undated)
+    latest.apply(trips, 0)
+    latest.apply(trips.where("trip_update_id >= 70000"), 1)
+
+    stored = data_files(Path(latest.path, "rows"))
+    buckets = {file for file in stored if "undated" in file.parent.name}
+    assert len(stored - buckets) > 1
+    assert len({file.parent for file in buckets}) == len(buckets)
+    assert len({file.name.split("-")[1] for file in buckets}) > 1
+    assert_same_rows(latest.read().groupBy("report_count").count().collect(), [(1, 69_999), (2, 21)])
+
+
 def test_a_late_check_rewrites_one_range_of_batches(spark, tmp_path):
     ledger = frame(spark, LEDGER, [{"batch_id": number} for number in range(0, 50_000, 1000)])
     checks = frame(spark, CHECKS, [{"batch_id": 1000, "status": "fail"}])
