@@ -4,10 +4,13 @@ A file is called `<endpoint>_YYYYMMDD_HHMMSS` after the UTC time of the poll, an
 trip updates, or `.err` if it holds the error text of a failed fetch. Other files are ignored.
 
 Spark's own file readers pass over empty files and names that start with an underscore, both of which are polls here. So
-a task lists the folder and tasks read the files, on any file system that Arrow knows.
+a task lists the folder and tasks read the files, on any file system that Arrow knows. Both pass on what they find in
+small batches. Only where a folder is not mounted, as on an object store, does Arrow fetch all its names at once.
 """
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,26 +25,15 @@ RAIL_ENDPOINTS = "current_trains"
 
 _FILE_NAME = r"(?s)\A(.+)_([0-9]{8}_[0-9]{6})\.(xml|pb|err)\z"
 
+NAMES_PER_BATCH = 10_000
+CONTENT_BYTES_PER_BATCH = 1 << 20
+
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Each `file_name` with its `payload`. Only files whose name passes a query's filters and joins are opened."""
     location = files.uri(spark, folder)
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = fs.FileSystem.from_uri(location)
-        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file]
-        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
-
-    @F.arrow_udf("binary")
-    def content(names: pa.Array) -> pa.Array:
-        system, path = fs.FileSystem.from_uri(location)
-        contents = []
-        for name in names.to_pylist():
-            with system.open_input_file(f"{path}/{name}") as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
-
-    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    names = spark.range(1, numPartitions=1).mapInArrow(_name_lister(location), "file_name string")
+    content = F.arrow_udf(_content_reader(location), "binary")
     return names.repartition(spark.sparkContext.defaultParallelism).withColumn("payload", content("file_name"))
 
 
@@ -66,6 +58,41 @@ def landed_polls(landed: DataFrame, source_name: str) -> DataFrame:
     )
 
 
+def _name_lister(location: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def each_name() -> Iterator[str]:
+        system, path = fs.FileSystem.from_uri(location)
+        if isinstance(system, fs.LocalFileSystem):
+            with os.scandir(path) as entries:
+                yield from (entry.name for entry in entries if entry.is_file())
+        else:
+            yield from (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file)
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = each_name()
+        while batch := list(islice(names, NAMES_PER_BATCH)):
+            yield pa.record_batch({"file_name": pa.array(batch, pa.string())})
+
+    return list_names
+
+
+def _content_reader(location: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """A batch of names says nothing about the size of its files, so their contents are batched anew, by bytes."""
+
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, path = fs.FileSystem.from_uri(location)
+        for names in batches:
+            contents, size = [], 0
+            for number, name in enumerate(names.to_pylist(), 1):
+                with system.open_input_file(f"{path}/{name}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= CONTENT_BYTES_PER_BATCH or number == len(names):
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+
+    return content
+
+
 def _poll_files(landed: DataFrame) -> DataFrame:
     endpoint, time, ending = (F.regexp_extract("file_name", _FILE_NAME, part) for part in (1, 2, 3))
     iso_time = F.regexp_replace(time, r"(?!0000)(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")

@@ -2,9 +2,11 @@ from datetime import datetime
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from feedwarden.plans import inspection, loading
+from feedwarden.sources import landing
 from tests.building import train_xml, trip_feed
 from tests.comparing import assert_same_rows
 
@@ -66,3 +68,21 @@ def test_each_poll_file_is_loaded_once_also_if_it_is_empty_or_starts_with_an_und
     ]
     assert [row.file_name for row in ledger[1:]] == list(FILES)[:7]
     assert ledger[3].error_message == "HTTP 503" and ledger[4].error_message
+
+
+def test_a_long_listing_is_passed_on_in_batches(tmp_path):
+    names = {f"poll-{number}" for number in range(landing.NAMES_PER_BATCH + 1)}
+    for name in names:
+        (tmp_path / name).touch()
+    batches = [batch["file_name"].to_pylist() for batch in landing._name_lister(tmp_path.as_uri())(iter([]))]
+    assert [len(batch) for batch in batches] == [landing.NAMES_PER_BATCH, 1]
+    assert {name for batch in batches for name in batch} == names
+
+
+def test_large_files_are_read_whole_and_only_a_few_at_a_time(spark, tmp_path):
+    contents = {f"poll-{number}": bytes([number]) * 600_000 for number in range(41)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    batches = landing._content_reader(tmp_path.as_uri())(iter([pa.array(list(contents))]))
+    assert [len(batch) for batch in batches] == [2] * 20 + [1]
+    assert dict(landing.read_folder(spark, str(tmp_path)).collect()) == contents
