@@ -7,9 +7,15 @@ from feedwarden.functions.text import is_blank
 from feedwarden.operators.groups import join_groups
 from feedwarden.quality.checks import DUPLICATE_STOP_TIME, REQUIRED_TRIP_IDS
 from feedwarden.schemas import STOP_TIME
+from feedwarden.session import with_settings
 from feedwarden.sinks.files import export_parquet
 from feedwarden.workspace import materialise
 
+ROWS_PER_TASK = 500_000
+
+# With room for both destinations' files to be open at once, a task streams its rows instead of sorting them all first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 3}
+
 
 def with_reasons(trips: DataFrame) -> DataFrame:
     """Add `reasons`: the names of the checks that a row breaks, joined by commas, or null for a clean row.
@@ -17,7 +23,11 @@ def with_reasons(trips: DataFrame) -> DataFrame:
     Of rows that duplicate one another the first stays clean, so that the clean table loses no prediction.
     """
     keys = ["batch_id", *STOP_TIME]
-    groups = trips.groupBy(*keys).agg(F.min("trip_update_id").alias("first_id"), F.count("*").alias("rows"))
+    # Nearly every row is a group of its own, and no group outgrows its batch. Grouping before the shuffle would save
+    # little and hold a whole input split in memory, so the keys are first dealt to as many tasks as their number needs.
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, 1 + trips.count() // ROWS_PER_TASK)
+    dealt = trips.select(*keys, "trip_update_id").repartition(tasks, *keys)
+    groups = dealt.groupBy(*keys).agg(F.min("trip_update_id").alias("first_id"), F.count("*").alias("rows"))
     # Duplicates are rare. Knowing their size, Spark broadcasts them if it can and leaves the wide rows in place.
     duplicated = materialise(groups.where(F.col("rows") > 1).drop("rows"), "duplicates")
 
@@ -38,4 +48,5 @@ def quarantine(trips: DataFrame, output_dir: str) -> DataFrame:
     """
     destination = F.when(F.isnull("reasons"), "clean").otherwise("quarantine")
     screened = with_reasons(trips).withColumn("destination", destination)
-    return export_parquet(screened, f"{output_dir}/screened_trip_updates", "destination")
+    with with_settings(trips.sparkSession, _UNSORTED_WRITE):
+        return export_parquet(screened, f"{output_dir}/screened_trip_updates", "destination")
