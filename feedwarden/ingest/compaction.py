@@ -1,26 +1,31 @@
 """Merging the many small files that frequent loads leave in a store into few for each table and day."""
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedwarden.ingest.store import REVISION, Store
-from feedwarden.operators.groups import stack_labelled
+from feedwarden.ingest.store import REVISION, Load, Store
+from feedwarden.operators.groups import stack, stack_labelled
 from feedwarden.schemas import STORED_TABLES, Table
 from feedwarden.session import run_together
+from feedwarden.sinks import files
+from feedwarden.workspace import new_folder
 
 # A day is compact if it has at most one file more than it has multiples of the least size.
 LEAST_FILE_BYTES = 32 << 20
 TARGET_FILE_BYTES = 256 << 20
 
+# Rows take many times more room in memory than in a file, so a task sorts only about so many rows or stored bytes.
+SLICE_ROWS = 500_000
+SLICE_BYTES = 32 << 20
+
 
 def file_inventory(store: Store) -> DataFrame:
     """The number of `files` with rows, and their `bytes`, per `table_name` and `batch_date`."""
-    traced = ("batch_date", "_metadata.file_path", "_metadata.file_size")
-    found = stack_labelled("table_name", {table.name: store.read(table).select(*traced) for table in STORED_TABLES})
-    sizes = (F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    return found.distinct().groupBy("table_name", "batch_date").agg(*sizes)
+    return _day_sizes(store).drop("rows")
 
 
 def compact(store: Store) -> None:
@@ -30,24 +35,61 @@ def compact(store: Store) -> None:
     """
     while True:
         load = store.begin(REVISION)
-        scattered = file_inventory(store).where(F.col("files") > 1 + F.col("bytes") / LEAST_FILE_BYTES).collect()
+        scattered = _day_sizes(store).where(F.col("files") > 1 + F.col("bytes") / LEAST_FILE_BYTES).collect()
         if not scattered:
             return
         plans = {
-            table: plan
+            table: days
             for table in STORED_TABLES
-            if (plan := {str(day.batch_date): day.bytes for day in scattered if day.table_name == table.name})
+            if (days := [day for day in scattered if day.table_name == table.name])
         }
-        writes = [partial(store.stage, load, table, _regrouped(store, table, plan)) for table, plan in plans.items()]
-        run_together(store.spark, writes)
-        store.commit(load, load.free_ids, plans)
-
-
-def _regrouped(store: Store, table: Table, day_bytes: dict[str, int]) -> DataFrame:
-    """The rows of some days, each day in as many tasks as it should have files."""
-    files = {day: 1 + size // TARGET_FILE_BYTES for day, size in day_bytes.items()}
-    files_by_day = F.map_from_arrays(F.lit(list(files)).cast("array<date>"), F.lit(list(files.values())))
-    file = F.pmod(F.xxhash64(F.shiftright(table.key, 16)), files_by_day[F.col("batch_date")])
-    # With more tasks than files, two files seldom fall to the same task.
-    dealt = store.read(table, day_bytes).repartition(2 * sum(files.values()), "batch_date", file)
-    return dealt.sortWithinPartitions("batch_date", table.key)
+        run_together(store.spark, [partial(_stage, store, load, table, days) for table, days in plans.items()])
+        store.commit(load, load.free_ids, {table: _dates(days) for table, days in plans.items()})
+
+
+def _day_sizes(store: Store) -> DataFrame:
+    traced = ("batch_date", "_metadata.file_path", "_metadata.file_size")
+    found = stack_labelled("table_name", {table.name: store.read(table).select(*traced) for table in STORED_TABLES})
+    sizes = (F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
+    return found.groupBy(found.columns).count().groupBy("table_name", "batch_date").agg(*sizes)
+
+
+def _dates(days: Sequence[Row]) -> list[str]:
+    return [str(day.batch_date) for day in days]
+
+
+def _slice_count(day: Row) -> int:
+    return 1 + max(day.rows // SLICE_ROWS, day.bytes // SLICE_BYTES)
+
+
+def _stage(store: Store, load: Load, table: Table, days: Sequence[Row]) -> None:
+    if small := _dates([day for day in days if _slice_count(day) == 1]):
+        task = F.array_position(F.lit(small).cast("array<date>"), F.col("batch_date")).cast("int")
+        dealt = store.read(table, small).repartitionById(len(small), task)
+        store.stage(load, table, dealt.sortWithinPartitions("batch_date", table.key))
+    if large := [day for day in days if _slice_count(day) > 1]:
+        _stage_in_slices(store, load, table, large)
+
+
+def _stage_in_slices(store: Store, load: Load, table: Table, days: Sequence[Row]) -> None:
+    """Many tasks sort one range of keys each. A file is then a run of such slices, copied one after the other."""
+    spark, rows = store.spark, store.read(table, _dates(days))
+    folder, schema = new_folder(spark, "slices"), rows.drop("batch_date").schema
+    ranges = rows.repartitionByRange(sum(map(_slice_count, days)), "batch_date", table.key)
+    slices = ranges.withColumn("slice", F.spark_partition_id()).sortWithinPartitions("batch_date", "slice", table.key)
+
+    def join_slices(day: Row, numbers: Sequence[str]) -> None:
+        paths = (f"{folder}/batch_date={day.batch_date}/slice={number}" for number in numbers)
+        run = stack(spark.read.schema(schema).parquet(path) for path in paths)
+        store.stage_file(load, table, str(day.batch_date), run)
+
+    try:
+        files.replace_folder(slices, folder, "batch_date", "slice")
+        writes = []
+        for day in days:
+            numbers = sorted(files.stored_partitions(spark, f"{folder}/batch_date={day.batch_date}", "slice"), key=int)
+            step = math.ceil(len(numbers) / (1 + day.bytes // TARGET_FILE_BYTES))
+            writes += [partial(join_slices, day, numbers[at : at + step]) for at in range(0, len(numbers), step)]
+        run_together(spark, writes, spark.sparkContext.defaultParallelism)
+    finally:
+        files.remove_scratch(spark, folder)

@@ -90,6 +90,13 @@ class Store:
         present = [column for column in _stored_columns(table) if column in rows.columns]
         rows.select(*present).write.partitionBy("batch_date").parquet(self._staged(load, table.folder))
 
+    def stage_file(self, load: Load, table: Table, day: str, rows: DataFrame) -> None:
+        """Add rows to a day as one file, in the order in which they come. Several calls may run side by side."""
+        draft = self._staged(load, uuid.uuid4().hex)
+        rows.drop("batch_date").coalesce(1).write.parquet(draft)
+        names = {name: name for name in files.data_file_names(self.spark, draft)}
+        files.move(self.spark, draft, self._staged(load, f"{table.folder}/batch_date={day}"), names)
+
     def stage_csv(self, load: Load, table: Table, rows: DataFrame) -> None:
         write_csv(rows.drop(table.key, "created_at"), self._staged(load, load.csv_folder(table)))
 

@@ -52,8 +52,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Submit independent actions at once and return their results. All of them end before a failure is raised."""
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]], most: int | None = None) -> list[Result]:
+    """Run independent actions, all or `most` at once, and return their results. All end before a failure is raised."""
+    with ThreadPoolExecutor(max_workers=most or len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -117,6 +117,11 @@ def stored_partitions(spark: SparkSession, path: str, partition: str) -> list[st
     return [name.removeprefix(f"{partition}=") for name in names if name.startswith(f"{partition}=")]
 
 
+def data_file_names(spark: SparkSession, folder: str) -> list[str]:
+    names = (entry.getPath().getName() for entry in _entries(spark, folder))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def partition_values(rows: DataFrame, partition: str) -> list[str]:
     """The partitions that rows belong to. Partition columns are days or fixed buckets, so the list stays short."""
     return [row[0] for row in rows.select(partition).distinct().select(F.col(partition).cast("string")).collect()]

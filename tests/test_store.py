@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,9 @@ from feedwarden.ingest import intake, loader, replay
 from feedwarden.ingest.backfill import backfill
 from feedwarden.ingest.kinds import FEED_KINDS, RAIL, TRIP
 from feedwarden.ingest.loader import load_polls
-from feedwarden.ingest.store import Store
+from feedwarden.ingest.store import HISTORY, Store
 from feedwarden.plans import loading, monitoring, record_quality
-from feedwarden.schemas import CHECKS, LEDGER, RAIL_POLLS, STORED_TABLES, TRAINS, TRIP_POLLS
+from feedwarden.schemas import CHECKS, LEDGER, RAIL_POLLS, STORED_TABLES, TRAINS, TRIP_POLLS, TRIPS
 from feedwarden.sinks import files
 from feedwarden.sinks.archive import PayloadArchive
 from feedwarden.sources.tables import Days
@@ -236,6 +237,26 @@ def test_compaction_keeps_every_row_across_a_stop_and_the_loader_carries_on(stor
     assert load(store, POLLS) == 1 and contents(store) == LOADED
 
 
+def test_a_large_day_is_sorted_by_several_tasks_and_ends_as_one_ordered_file(spark, store, tmp_path, monkeypatch):
+    rows, history = 1_200_000, store.begin(HISTORY)
+    trips = spark.range(rows, numPartitions=4).selectExpr(f"id * 7919 % {rows} AS trip_update_id", "id AS batch_id")
+    store.stage(history, TRIPS, trips.withColumn("batch_date", F.lit(date(2025, 3, 3))))
+    store.commit(history, history.free_ids)
+    largest_sorts, sort = [], type(trips).sortWithinPartitions
+
+    def counted_sort(unsorted, *columns):
+        largest_sorts.append(unsorted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return sort(unsorted, *columns)
+
+    monkeypatch.setattr(type(trips), "sortWithinPartitions", counted_sort)
+    loading.compact_store(spark, store.root)
+
+    assert max(largest_sorts) < rows / 2
+    [file] = data_files(tmp_path / TRIPS.folder)
+    stored = pq.ParquetFile(file).read(["trip_update_id", "batch_id"]).to_pydict()
+    assert stored["trip_update_id"] == [number * 7919 % rows for number in stored["batch_id"]] == list(range(rows))
+
+
 def test_a_failed_run_is_logged_and_the_next_round_catches_up(store, tmp_path_factory, monkeypatch):
     inbox = tmp_path_factory.mktemp("inbox")
     add_file(inbox, RAIL_POLLS, POLLS * 2)
